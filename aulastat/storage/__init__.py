@@ -1,0 +1,6 @@
+"""Where results go: published tables, and intermediate results in the cluster's shared folder."""
+
+from aulastat.storage.scratch import materialize, output_folder, scratch_scope
+from aulastat.storage.tables import Table
+
+__all__ = ["Table", "materialize", "output_folder", "scratch_scope"]

@@ -1,0 +1,53 @@
+"""The few file operations that jobs need, on any file system that Spark can write to."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(path)
+        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """Names of the folder's entries; none if it does not exist."""
+        if not self._fs.exists(self._root):
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that readers see either whole or not at all."""
+        draft = self._child(f".{name}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._child(name)):
+            raise OSError(f"could not create {self.path}/{name}")
+
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self._fs.exists(self._root):
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self, name: str) -> None:
+        """Remove an entry. Callers pass only names that they generated in this run."""
+        self._fs.delete(self._child(name), True)
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)

@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the shared folder named by `spark.checkpoint.dir`.
+
+They are written as Parquet rather than cached, so they outlive any executor, and Spark plans
+the next step from their real size. Each application works in a subfolder of its own making,
+which is removed when the application ends.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from os import PathLike
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aulastat.storage.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_workspaces: dict[tuple[str, str], Folder] = {}
+_scoped: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scoped", default=None)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, store them, and return them without their lineage."""
+    spark = rows.sparkSession
+    workspace, name = _workspace(spark), uuid4().hex
+    if (scope := _scoped.get()) is not None:
+        scope.append((workspace, name))
+    rows.write.parquet(f"{workspace.path}/{name}")
+    return spark.read.schema(rows.schema).parquet(f"{workspace.path}/{name}")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove whatever `materialize` stores inside the block when the block ends."""
+    made: list[tuple[Folder, str]] = []
+    token = _scoped.set(made)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for workspace, name in made:
+            workspace.remove(name)
+
+
+def output_folder(spark: SparkSession, output: str | PathLike | None) -> str:
+    """The folder a job writes to: `output`, or a new temporary one for a trial run."""
+    if output is None:
+        return f"{_workspace(spark).path}/{uuid4().hex}"
+    return str(output).rstrip("/")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def _workspace(spark: SparkSession) -> Folder:
+    root = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _workspaces:
+        folder = Folder(spark, f"{root}/aulastat-{uuid4().hex}")
+        folder.create_temporary()
+        _workspaces[key] = folder
+    return _workspaces[key]

@@ -1,0 +1,224 @@
+"""Output tables that are never seen half-written and can be written again after a stop.
+
+Plain Parquet folders have no transactions, so every write goes to a new subfolder and counts
+only once a small commit file names it. Nothing is overwritten: the leftovers of a stopped write
+are never read, and readers keep the previous content until the commit. A table has one writer
+at a time.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from aulastat.storage.files import Folder
+
+DELETED = "_deleted"
+_VERSION = "_version"
+
+# Small writes are merged in groups of this many, then of its square, and so on. A row is thus
+# rewritten only a logarithmic number of times, and a reader opens few folders.
+MERGE_FACTOR = 8
+# A long-running writer keeps this many earlier versions readable and removes its older parts.
+KEPT_VERSIONS = 8
+
+
+@dataclass(frozen=True)
+class Part:
+    """A committed subfolder, holding the effect of versions `first` to `last`."""
+
+    first: int
+    last: int
+    name: str
+
+
+class Table:
+    """A table at `path` that can be replaced, appended to or upserted into.
+
+    Writes are numbered. One that is given a `version` which is already committed does nothing,
+    so a stream that replays a batch after a restart does not count its rows twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._commits = Folder(spark, f"{self.path}/_commits")
+        self._own_parts: set[Part] = set()
+
+    def version(self, before: int | None = None) -> int | None:
+        """The newest committed version (below `before`, if given); None if there is none."""
+        parts = _live(self._parts(), before)
+        return parts[-1].last if parts else None
+
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any write (below version `before`, if given) has been committed."""
+        return self.version(before) is not None
+
+    def label(self) -> str | None:
+        """The label of the newest write, by which a resumed job recognises finished work."""
+        parts = _live(self._parts())
+        return self._commit(parts[-1]).get("label") if parts else None
+
+    def folders(self) -> list[str]:
+        """The subfolders that hold the current content; a single one after `replace`."""
+        return [f"{self.path}/{part.name}" for part in _live(self._parts())]
+
+    def replace(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        *,
+        label: str | None = None,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        """Make `rows` the whole content, with one folder per value of `partition_by`."""
+        if partition_by:
+            # Rebalancing gives small values one file each and splits large ones over tasks.
+            rows = rows.hint("rebalance", *partition_by)
+        if (number := self._claim(version)) is not None:
+            details = {"label": label, "format": file_format, "options": dict(options or {})}
+            self._write(rows, 0, number, details, partition_by)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add `rows` to the table."""
+        if (number := self._claim(version)) is not None:
+            self._write(rows, number, number, {})
+            self._merge_small_parts(number, keys=[])
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        version: int | None = None,
+        *,
+        delete: Column | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> None:
+        """Insert or overwrite one row per non-null key, or remove the key where `delete` holds.
+
+        Only these rows are written, so the cost follows the changes and not the table.
+        `columns` are the ones to store, by default all.
+        """
+        if (number := self._claim(version)) is not None:
+            changes = rows.select(
+                *(columns or rows.columns),
+                (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias(DELETED),
+                F.lit(number).cast("long").alias(_VERSION),
+            )
+            self._write(changes, number, number, {"keys": list(keys)})
+            self._merge_small_parts(number, list(keys))
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, as they were ahead of version `before` if that is given.
+
+        `matching` has a single id column (part of the key, if the table has one) and keeps only
+        the rows with those ids. Files outside the range of the ids are skipped.
+        """
+        parts = _live(self._parts(), before)
+        if not parts:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        keys = self._commit(parts[-1]).get("keys")
+        if not keys:
+            return _only(self._load(parts), matching)
+        rows = _only(self._load(parts[:1]), matching)
+        if len(parts) > 1:
+            # The oldest part is the large one. It is filtered by the later keys, never grouped.
+            later = _only(self._load(parts[1:]), matching)
+            rows = rows.join(later, keys, "left_anti").select(rows.columns)
+            rows = rows.unionByName(_newest(later, keys))
+        return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
+
+    def written(self, version: int) -> DataFrame:
+        """The rows of one recent `append` or `upsert`; the latter's have the `DELETED` flag."""
+        [part] = [part for part in self._parts() if part.first == part.last == version]
+        return self._load([part]).drop(_VERSION)
+
+    def _parts(self) -> list[Part]:
+        names = [name[: -len(".json")] for name in self._commits.names() if name.endswith(".json")]
+        return [Part(*map(int, name.split("-")[:2]), name) for name in names]
+
+    def _commit(self, part: Part) -> dict:
+        return json.loads(self._commits.read_text(f"{part.name}.json"))
+
+    def _claim(self, version: int | None) -> int | None:
+        """The number for a new write, or None if `version` has been written already."""
+        newest = self.version()
+        if version is None:
+            return 0 if newest is None else newest + 1
+        return version if newest is None or version > newest else None
+
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
+        commit = self._commit(parts[-1])
+        return self.spark.read.load(
+            [f"{self.path}/{part.name}" for part in parts],
+            commit["format"],
+            StructType.fromJson(commit["schema"]),
+            **commit["options"],
+        ).select(*(field["name"] for field in commit["schema"]["fields"]))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        first: int,
+        last: int,
+        details: Mapping,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        part = Part(first, last, f"{first:08d}-{last:08d}-{uuid4().hex[:12]}")
+        commit = {"format": "parquet", "options": {}, "schema": rows.schema.jsonValue(), **details}
+        writer = rows.write.format(commit["format"]).options(**commit["options"])
+        writer.partitionBy(*partition_by).save(f"{self.path}/{part.name}")
+        self._commits.create_text(f"{part.name}.json", json.dumps(commit))
+        self._own_parts.add(part)
+        self._remove_own_superseded_parts(last)
+
+    def _merge_small_parts(self, version: int, keys: list[str]) -> None:
+        span = 1
+        while version and version % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        if span == 1:
+            return
+        parts = [part for part in _live(self._parts()) if part.first > version - span]
+        if len(parts) > 1:
+            rows = _newest(self._load(parts), keys) if keys else self._load(parts)
+            self._write(rows, parts[0].first, version, {"keys": keys})
+
+    def _remove_own_superseded_parts(self, version: int) -> None:
+        if len(self._own_parts) <= KEPT_VERSIONS:
+            return
+        needed = set(_live(self._parts(), before=version - KEPT_VERSIONS + 1))
+        for part in [part for part in self._own_parts if part not in needed]:
+            if part.last <= version - KEPT_VERSIONS:
+                self._commits.remove(f"{part.name}.json")
+                Folder(self.spark, self.path).remove(part.name)
+                self._own_parts.remove(part)
+
+
+def _live(parts: Sequence[Part], before: int | None = None) -> list[Part]:
+    """The fewest parts that make up the table ahead of version `before`, oldest first."""
+    live: list[Part] = []
+    for part in sorted(parts, key=lambda part: (-part.last, part.first)):
+        if before is None or part.last < before:
+            live.insert(0, part)
+            before = part.first
+    return live
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*(name for name in changes.columns if name not in keys))
+    newest = changes.groupBy(*keys).agg(F.max_by(values, _VERSION).alias("_row"))
+    return newest.select(*keys, "_row.*").select(changes.columns)
+
+
+def _only(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    if ids is None:
+        return rows
+    [name] = ids.columns
+    in_range = F.col(name).between(ids.agg(F.min(name)).scalar(), ids.agg(F.max(name)).scalar())
+    return rows.where(in_range).join(ids.distinct(), name, "left_semi").select(rows.columns)
