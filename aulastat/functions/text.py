@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # What the dashboards show for a school without a usable sales owner.
 UNASSIGNED = "(no asignado)"
 
+_ACCENTED = "áàâäãéèêëíìîïóòôöõúùûüñç"
+_UNACCENTED = "aaaaaeeeeiiiiooooouuuunc"
+
 
 def owner_name(login: Column) -> Column:
     """Turn `first.last@host` into `first last`; any other login, or none, is `UNASSIGNED`.
@@ -21,3 +24,10 @@ def owner_name(login: Column) -> Column:
 def folded(text: Column) -> Column:
     """Text without outer spaces and in lower case; null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+
+def plain_name(name: Column) -> Column:
+    """A name without case, accents, punctuation and remarks in brackets; null if nothing is left."""
+    unaccented = F.translate(F.lower(name), _ACCENTED, _UNACCENTED)
+    bare = F.regexp_replace(unaccented, r"\p{M}|\([^()]*\)", "")
+    return F.nullif(F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " ")), F.lit(""))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import status_code
-from aulastat.operators.joins import broadcast_if_small
+from aulastat.operators.sizes import broadcast_if_small
 
 
 def with_category(
@@ -41,6 +41,12 @@ def flag_leads(leads: DataFrame, first: DataFrame, *others: DataFrame) -> DataFr
     return leads.join(per_lead, "lead_id", "left").fillna(0, flags)
 
 
+def season_flag(leads: DataFrame, flags: DataFrame) -> DataFrame:
+    """The flags of one `flag_leads` input per `partner_id` and `season`: 1 if set on any lead."""
+    highest = [F.max(name).alias(name) for name in flags.columns if name != "lead_id"]
+    return flag_leads(leads, flags).groupBy("partner_id", "season").agg(*highest)
+
+
 def season_flags(flagged_leads: DataFrame) -> DataFrame:
     """Per partner and season: `leads`, `has_adoption`, `has_rival`, `has_info` and `status`."""
     own, rival = F.max("has_adoption"), F.max("has_rival")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.operators.joins import broadcast_if_small
+from aulastat.operators.sizes import broadcast_if_small
 
 ADDRESS_LEVELS = ("commune", "city", "region")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.operators.joins import is_catalogue_sized
+from aulastat.operators.sizes import is_catalogue_sized
 from aulastat.session import shuffle_partitions
 
 

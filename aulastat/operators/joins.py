@@ -1,95 +1,26 @@
-"""Joins that check what they broadcast and survive a key that holds much of a table."""
+"""Two joins that several jobs share."""
 
-from math import prod
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.session import shuffle_partitions
+from aulastat.operators.skew import lookup
 
-# A catalogue (places, users, stages, categories, products) is broadcast up to this stored size.
-CATALOGUE_BYTES = 32 * 1024 * 1024
 
-# A key is hot from this many rows, provided it would also fill a quarter of a shuffle partition.
-HOT_KEY_ROWS = 20_000
-# Only the largest keys get special treatment. Any other holds under a thousandth of the rows
-# and takes the ordinary path, which gives the same result.
-MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 40
+def join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Inner join on columns of the same names, where null is a value like any other."""
+    renamed = {key: f"_{key}" for key in keys}
+    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which comes from file sizes and so costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def touched_by(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` occurs in a stored, usually much smaller, `batch`.
 
-
-def is_catalogue_sized(*catalogues: DataFrame) -> bool:
-    """Whether one entry per combination of the catalogues' rows is small enough to broadcast."""
-    return prod(estimated_bytes(each) for each in catalogues) <= CATALOGUE_BYTES
-
-
-def broadcast_if_small(rows: DataFrame, *bounded_by: DataFrame) -> DataFrame:
-    """Mark a catalogue for broadcast if its size allows; otherwise it is joined by shuffle.
-
-    For a derived table, `bounded_by` names the catalogues whose combinations limit its size.
-    """
-    return F.broadcast(rows) if is_catalogue_sized(*(bounded_by or [rows])) else rows
-
-
-def hot_key_condition(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the values of `key`, null included, that would swamp a task.
-
-    Returns None if there are none. The keys are found from a sample; as they only decide how
-    work is spread, a wrong guess never changes a result.
-    """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = (
-        rows.select(key)
-        .sample(fraction, seed=1)
-        .rollup(key)
-        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-        .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    if not counts:
-        return None
-    total, *largest = counts
-    quarter_partition = total["_rows"] / (4 * shuffle_partitions(rows.sparkSession))
-    least = max(HOT_KEY_ROWS * fraction, quarter_partition)
-    hot = [row[key] for row in largest if row["_rows"] >= least]
-    if not hot:
-        return None
-    listed = F.col(key).isin([value for value in hot if value is not None])
-    return F.col(key).isNull() | listed if None in hot else F.col(key).isNotNull() & listed
-
-
-def lookup(
-    rows: DataFrame,
-    details: DataFrame,
-    key: str,
-    how: str = "inner",
-    sample: DataFrame | None = None,
-) -> DataFrame:
-    """Join `rows` to `details`, which has at most one row per `key`; both may be large.
-
-    `details` is broadcast if it is under the session's broadcast threshold. Beyond that the join
-    is a shuffle, except for hot keys: their rows stay where they are and meet their few details
-    by broadcast. If `rows` is costly to compute, pass a cheaper table with the same spread of
-    keys as `sample`.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(details) <= threshold:
-        return rows.join(F.broadcast(details), key, how)
-    hot = hot_key_condition(rows if sample is None else sample, key)
-    if hot is None:
-        return rows.join(details, key, how)
-    ordinary = rows.where(~hot).join(details, key, how)
-    return ordinary.unionByName(rows.where(hot).join(F.broadcast(details.where(hot)), key, how))
-
-
-def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
-    """Put aggregates of each non-null `key` on all its rows, which are read more than once.
-
-    Unlike a window, this never brings a group's rows together in one task.
+    Files outside the batch's range of keys are skipped, and as long as Spark can broadcast the
+    batch, the large table is not shuffled.
     """
-    return lookup(rows, rows.groupBy(key).agg(*totals), key)
+    in_range = F.col(key).between(batch.agg(F.min(key)).scalar(), batch.agg(F.max(key)).scalar())
+    return lookup(rows.where(in_range), batch.select(key).distinct(), key, "left_semi")

@@ -1,10 +1,12 @@
-"""The first rows of each group."""
+"""Ranks, and the first rows of each group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulastat.operators.sizes import is_catalogue_sized
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SHARDS = 256
 
@@ -28,3 +30,18 @@ def _first_rows(
 ) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def rank_by_score(rows: DataFrame, score: Column, name: str, catalogue: DataFrame) -> DataFrame:
+    """Add column `name`: 1 plus the number of rows with a greater `score`, which is never null.
+
+    There is one row per entry of `catalogue`. If that is too large for one task, only the
+    distinct scores are ranked in one place.
+    """
+    if is_catalogue_sized(catalogue):
+        return rows.withColumn(name, F.rank().over(Window.orderBy(score.desc())))
+    scored = rows.withColumn("_score", score)
+    at_least = F.sum("count").over(Window.orderBy(F.desc("_score")))
+    rank = (1 + at_least - F.col("count")).cast("int").alias(name)
+    ranks = scored.groupBy("_score").count().select("_score", rank)
+    return scored.join(ranks, "_score").drop("_score")

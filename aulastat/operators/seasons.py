@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_seasons(rows: DataFrame, season: Column, back: int = 0) -> DataFrame:
-    """Keep the rows of `season` and of the `back` seasons before it."""
-    return rows.where(F.col("season").between(season - back, season))
+def in_seasons(season: Column, back: int = 0) -> Column:
+    """Whether a row is of `season` or of one of the `back` seasons before it."""
+    return F.col("season").between(season - back, season)
 
 
 def pair_seasons(rows: DataFrame, season: Column, *more: Column) -> DataFrame:

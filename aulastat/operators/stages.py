@@ -8,23 +8,36 @@ is the number of leads times the sum of students.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulastat.operators.changes import is_delete
 from aulastat.operators.geography import with_reported_region
-from aulastat.operators.joins import broadcast_if_small
+from aulastat.operators.sizes import broadcast_if_small
 
 # The stages that the stage report tracks: its column names, and their ids in the CRM.
 TRACKED_STAGES = {"proposal": 4, "negotiation": 5, "qualification": 3, "no_info": 15}
 STAGE_COLUMNS = (*TRACKED_STAGES, "total")
+STAGES_BY_PROGRESS = tuple(
+    TRACKED_STAGES[name] for name in ("no_info", "qualification", "proposal", "negotiation")
+)
 
 # The dashboards' names for the report's two kinds of row.
 STUDENTS_KIND = "Matrículas"
 SCHOOLS_KIND = "Colegios"
 
+# What is kept per region and stage when figures are updated by adding and taking away schools.
+FIGURES = ("partners", "sized_partners", "students")
+
 
 def is_tracked() -> Column:
     """Whether `stage_id` is one of the tracked stages."""
     return F.col("stage_id").isin(*TRACKED_STAGES.values())
 
 
+def report_position(season: Column) -> Column:
+    """The `partner_id` and `stage_id` under which a change leaves its lead counted, else null."""
+    is_counted = ~is_delete() & (F.col("season") == season) & is_tracked()
+    return F.when(is_counted, F.struct("partner_id", "stage_id"))
+
+
 def stage_conditions() -> dict[str, Column]:
     """For each column of the stage report, whether a lead's `stage_id` counts in it."""
     single = {name: F.col("stage_id") == stage for name, stage in TRACKED_STAGES.items()}
@@ -88,8 +101,7 @@ def figure_changes(lead_counts: DataFrame, school_students: DataFrame) -> DataFr
 
 def sum_figures(changes: DataFrame, *keys: str) -> DataFrame:
     """Add up rows of `figure_changes` per `keys`."""
-    figures = ("partners", "sized_partners", "students")
-    return changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+    return changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in FIGURES))
 
 
 def settle_figures(sums: DataFrame) -> DataFrame:

@@ -16,24 +16,36 @@ from aulastat.functions.status import status_code
 from aulastat.functions.text import UNASSIGNED, owner_name
 from aulastat.operators.adoptions import evidence, flag_leads, season_flags, with_category
 from aulastat.operators.geography import with_address
-from aulastat.operators.joins import broadcast_if_small, lookup
 from aulastat.operators.seasons import in_seasons, pair_seasons
+from aulastat.operators.sizes import broadcast_if_small, estimated_bytes
+from aulastat.operators.skew import lookup
 from aulastat.sources import Crm
 
+# With a smaller lead table, reading all adoptions is quicker than finding out which to skip.
+_WORTH_NARROWING_BYTES = 16 * 1024 * 1024
 
-def recent_leads(crm: Crm, back: int = 0) -> DataFrame:
-    """The leads of the current season and of the `back` seasons before it."""
-    return in_seasons(crm["crm_lead"], crm.season(), back)
 
+def recent(crm: Crm, back: int = 0) -> Crm:
+    """Narrow the leads to the current season and the `back` seasons before it.
+
+    The CRM numbers leads as they are opened, so the range of their ids also lets the scans of
+    the two adoption tables skip most of the past. With other ids it merely skips less.
+    """
+    crm = crm.where(in_seasons(crm.season(), back), "crm_lead")
+    if estimated_bytes(crm["crm_lead"]) < _WORTH_NARROWING_BYTES:
+        return crm
+    lowest, highest = crm["crm_lead"].agg(F.min("lead_id"), F.max("lead_id")).first()
+    return crm.where(F.col("lead_id").between(lowest, highest), "own_adoption", "rival_adoption")
 
-def leads_until(crm: Crm, back: int = 0) -> DataFrame:
-    """The leads of all seasons up to the one `back` years before the current one."""
-    return crm["crm_lead"].where(F.col("season") <= crm.season(back))
 
+def until(crm: Crm, back: int = 0) -> Crm:
+    """Narrow the leads to the seasons up to the one `back` years before the current one."""
+    return crm.where(F.col("season") <= crm.season(back), "crm_lead")
 
-def dated_leads(crm: Crm) -> DataFrame:
-    """The leads that have a season, however early or late."""
-    return crm["crm_lead"].where(F.col("season").isNotNull())
+
+def dated(crm: Crm) -> Crm:
+    """Narrow the leads to those that have a season, however early or late."""
+    return crm.where(F.col("season").isNotNull(), "crm_lead")
 
 
 def of_known_partners(crm: Crm, rows: DataFrame) -> DataFrame:
@@ -59,9 +71,10 @@ def with_owner(crm: Crm, partners: DataFrame, assigned_only: bool = False) -> Da
     return owned.fillna(UNASSIGNED, "owner_name")
 
 
-def school_sizes(crm: Crm) -> DataFrame:
-    """`students` per `partner_id` over all enrolment rows; null if none has a head count."""
-    return crm["enrolment"].groupBy("partner_id").agg(F.sum("students").alias("students"))
+def with_school_size(crm: Crm, schools: DataFrame) -> DataFrame:
+    """Add `students`, summed over all of a school's enrolment rows; null without a head count."""
+    sizes = crm["enrolment"].groupBy("partner_id").agg(F.sum("students").alias("students"))
+    return schools.join(sizes, "partner_id", "left")
 
 
 def categorized_adoptions(crm: Crm, filters: Filters = ()) -> DataFrame:
@@ -80,24 +93,30 @@ def product_adoptions(crm: Crm) -> DataFrame:
     return crm["own_adoption"].join(products, "product_id", "left_semi")
 
 
-def on_leads(adoptions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Keep the own or rival adoptions made on `leads` and add their `partner_id` and `season`."""
-    return lookup(adoptions, leads.select("lead_id", "partner_id", "season"), "lead_id")
+def on_leads(crm: Crm, rows: DataFrame, table: str = "own_adoption") -> DataFrame:
+    """Keep the rows, taken from `table`, whose lead is known; add its `partner_id` and `season`."""
+    leads = crm["crm_lead"].select("lead_id", "partner_id", "season")
+    return lookup(rows, leads, "lead_id", sample=crm[table])
+
 
+def adopted_categories(crm: Crm) -> DataFrame:
+    """The distinct `partner_id`, `season` and named `category` with an adoption."""
+    return on_leads(crm, named_adoptions(crm)).select("partner_id", "season", "category").distinct()
 
-def adopted_categories(crm: Crm, leads: DataFrame) -> DataFrame:
-    """The distinct `partner_id`, `season` and `category` adopted on `leads`."""
-    adoptions = on_leads(named_adoptions(crm), leads)
-    return adoptions.select("partner_id", "season", "category").distinct()
 
+def adopting_leads(crm: Crm) -> DataFrame:
+    """The leads on which their school adopts."""
+    return crm["crm_lead"].join(named_adoptions(crm).select("lead_id").distinct(), "lead_id")
 
-def adopting_seasons(crm: Crm, leads: DataFrame) -> DataFrame:
-    """The distinct `partner_id` and `season` with an adoption on `leads`."""
-    adopting_leads = named_adoptions(crm).select("lead_id").distinct()
-    return leads.join(adopting_leads, "lead_id").select("partner_id", "season").distinct()
 
+def with_adopter_flag(crm: Crm, schools: DataFrame) -> DataFrame:
+    """Add `adopts`: whether the school adopts this season."""
+    adopters = adopting_leads(recent(crm)).select("partner_id").distinct()
+    flagged = schools.join(adopters.withColumn("adopts", F.lit(True)), "partner_id", "left")
+    return flagged.fillna(False, "adopts")
 
-def flagged_leads(crm: Crm, leads: DataFrame, filters: Filters = ()) -> DataFrame:
+
+def with_lead_status(crm: Crm, leads: DataFrame, filters: Filters = ()) -> DataFrame:
     """Add each lead's `has_adoption`, `has_rival` and `status`.
 
     Filters narrow the own adoptions only: a rival's product has no category.
@@ -110,17 +129,21 @@ def flagged_leads(crm: Crm, leads: DataFrame, filters: Filters = ()) -> DataFram
     return flagged.withColumn("status", status_code(F.col("has_adoption"), F.col("has_rival")))
 
 
-def season_statuses(crm: Crm, leads: DataFrame, filters: Filters = ()) -> DataFrame:
-    """Flags and `status` for each `partner_id` and `season` of `leads`."""
-    return season_flags(flagged_leads(crm, leads, filters))
+def flagged_leads(crm: Crm, filters: Filters = ()) -> DataFrame:
+    """The lead table with the columns of `with_lead_status`."""
+    return with_lead_status(crm, crm["crm_lead"], filters)
+
+
+def season_statuses(crm: Crm, filters: Filters = ()) -> DataFrame:
+    """Flags and `status` for each `partner_id` and `season` with leads."""
+    return season_flags(flagged_leads(crm, filters))
 
 
 def current_statuses(crm: Crm) -> DataFrame:
     """The `status` of each `partner_id` that has leads this season."""
-    leads = flagged_leads(crm, recent_leads(crm))
-    return leads.groupBy("partner_id").agg(F.min("status").alias("status"))
+    return flagged_leads(recent(crm)).groupBy("partner_id").agg(F.min("status").alias("status"))
 
 
 def status_pairs(crm: Crm, filters: Filters = ()) -> DataFrame:
     """`status_current` and `status_prev` of each `partner_id` with leads this season or last."""
-    return pair_seasons(flagged_leads(crm, recent_leads(crm, back=1), filters), crm.season())
+    return pair_seasons(flagged_leads(recent(crm, back=1), filters), crm.season())

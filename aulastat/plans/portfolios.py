@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
-from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED
+from aulastat.functions.status import ADOPTED, status_code
+from aulastat.operators.adoptions import evidence, flag_leads
 from aulastat.operators.seasons import pair_seasons
 from aulastat.plans import facts
 from aulastat.sources import Crm
-from aulastat.storage import materialize
+from aulastat.sinks import materialize
 
 
 def build_portfolios(crm: Crm, filters: Filters = ()) -> DataFrame:
@@ -21,16 +22,17 @@ def build_portfolios(crm: Crm, filters: Filters = ()) -> DataFrame:
 
     The sold categories and the grid both come from these rows, so the large tables are read once.
     """
-    leads = facts.recent_leads(crm, back=1)
+    crm = facts.recent(crm, back=1)
     own = facts.categorized_adoptions(crm, filters).select(
         "lead_id", "category", F.col("category").isNull().alias("unnamed")
     )
-    rival = crm["rival_adoption"].select("lead_id", F.lit(NOT_ADOPTED).alias("status"))
-    sightings = facts.on_leads(own.unionByName(rival, allowMissingColumns=True), leads)
-    worked = leads.select("partner_id", "season", F.lit(NO_INFO).alias("status"))
+    leads = flag_leads(crm["crm_lead"], evidence(crm["rival_adoption"], "has_rival"))
+    other_status = status_code(F.lit(0), F.col("has_rival")).alias("status")
     is_current = F.col("season") == crm.season()
     portfolios = pair_seasons(
-        sightings.unionByName(worked, allowMissingColumns=True),
+        leads.select("partner_id", "season", other_status).unionByName(
+            facts.on_leads(crm, own), allowMissingColumns=True
+        ),
         crm.season(),
         F.collect_set(F.when(is_current, F.col("category"))).alias("adopted_current"),
         F.collect_set(F.when(~is_current, F.col("category"))).alias("adopted_prev"),
@@ -58,16 +60,18 @@ def comparison_axis(portfolios: DataFrame) -> DataFrame:
     return sold_names(portfolios).withColumn("only", F.explode_outer(sides))
 
 
-def category_status(side: str) -> Column:
-    """A portfolio's status in `category` for `side` "current" or "prev"; null without leads."""
-    adopted = F.array_contains(f"adopted_{side}", F.col("category"))
-    return F.when(adopted, ADOPTED).otherwise(F.col(f"other_{side}"))
+def category_status(adopted: str, other: str) -> Column:
+    """The status in `category`, from one season's two columns of a portfolio."""
+    return F.when(F.array_contains(adopted, F.col("category")), ADOPTED).otherwise(F.col(other))
 
 
 def compare_seasons(grid: DataFrame) -> DataFrame:
     """Add `status_current` and `status_prev` to portfolios expanded along `comparison_axis`."""
     statuses = {
-        f"status_{side}": F.when(F.coalesce("only", F.lit(side)) == side, category_status(side))
+        f"status_{side}": F.when(
+            F.col("only").isNull() | (F.col("only") == side),
+            category_status(f"adopted_{side}", f"other_{side}"),
+        )
         for side in ("current", "prev")
     }
     return grid.withColumns(statuses).where(

@@ -1,4 +1,8 @@
-"""The four dashboard reports."""
+"""The four dashboard reports.
+
+Each compares or describes the season that is set in `company`. It fails if that table has
+several rows and returns nothing if it has none.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +15,8 @@ from aulastat.functions.status import (
     change_label,
 )
 from aulastat.operators.grid import expand_in_order
-from aulastat.operators.joins import lookup
+from aulastat.operators.seasons import in_seasons
+from aulastat.operators.skew import lookup
 from aulastat.operators.stages import in_known_stage, stack_kinds, stage_totals, students_by_region
 from aulastat.plans import facts
 from aulastat.plans.portfolios import build_portfolios, compare_seasons, comparison_axis
@@ -28,7 +33,7 @@ def category_status_change(spark: SparkSession, source: Source, filters: Filters
     crm = Crm(spark, source)
     portfolios = build_portfolios(crm, filters)
     is_worked = F.col("other_current").isNotNull()
-    schools = portfolios.join(_with_namesake_flag(facts.located_partners(crm)), "partner_id")
+    schools = portfolios.join(_partners_with_namesake_flag(crm), "partner_id")
     grid = expand_in_order(
         schools.withColumn("name", F.when(is_worked, F.col("display_name"))),
         comparison_axis(portfolios),
@@ -41,3 +46,90 @@ def category_status_change(spark: SparkSession, source: Source, filters: Filters
         *_shown_if_current("name", "region", "category", "partner_id"),
         *_status_columns(CATEGORY_CHANGE_LABELS),
     )
+
+
+def partner_status_change(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
+    """The partner report: each school's status this season against last, with its sales owner.
+
+    Only own adoptions in categories that pass all `filters` count. A school without leads this
+    season is not identified, so such lines repeat. Rows are ordered by name, nulls last.
+    """
+    crm = Crm(spark, source)
+    schools = facts.status_pairs(crm, filters).join(_described_partners(crm), "partner_id")
+    name, *details = _shown_if_current("name", "region", "owner_name", "partner_id", "adm_dep")
+    # The id lets the sort spread the nameless lines, or a very common name, over many tasks.
+    ordered = schools.withColumn("name", name).orderBy(F.asc_nulls_last("name"), "partner_id")
+    return ordered.select("name", *details, *_status_columns(PARTNER_CHANGE_LABELS))
+
+
+def partner_season_flags_assigned(
+    spark: SparkSession, source: Source, filters: Filters = ()
+) -> DataFrame:
+    """The chart dataset: flags for this season and last, for schools that have a sales user.
+
+    `filters` narrow the own adoptions that set the flags; they remove no row.
+    """
+    return _season_flags(Crm(spark, source), filters, assigned_only=True)
+
+
+def partner_season_flags_all(
+    spark: SparkSession, source: Source, filters: Filters = ()
+) -> DataFrame:
+    """The chart dataset including the schools that have no sales user."""
+    return _season_flags(Crm(spark, source), filters, assigned_only=False)
+
+
+def stage_report_by_region(spark: SparkSession, source: Source) -> DataFrame:
+    """The stage report: this season's students and schools by reported region and sales stage.
+
+    Each region has a row of either kind. A school's students count once for each of its leads;
+    `stage_students_once` is the variant that counts them only once.
+    """
+    return stack_kinds(_stage_totals(Crm(spark, source)))
+
+
+def stage_students_by_region(spark: SparkSession, source: Source) -> DataFrame:
+    """The students half of the stage report."""
+    return _stage_totals(Crm(spark, source)).select("region", "students.*")
+
+
+def stage_partners_by_region(spark: SparkSession, source: Source) -> DataFrame:
+    """The schools half of the stage report."""
+    return _stage_totals(Crm(spark, source)).select("region", "schools.*")
+
+
+def _stage_totals(crm: Crm) -> DataFrame:
+    leads = in_known_stage(crm["crm_lead"].where(in_seasons(crm.season())), crm["crm_stage"])
+    return stage_totals(leads, students_by_region(crm["enrolment"], crm["place"]))
+
+
+def _season_flags(crm: Crm, filters: Filters, assigned_only: bool) -> DataFrame:
+    flags = facts.season_statuses(facts.recent(crm, back=1), filters)
+    return flags.join(_described_partners(crm, assigned_only), "partner_id").select(
+        "name", "region", "partner_id", "adm_dep", "season", "owner_name", "has_adoption", "has_info"
+    )
+
+
+def _described_partners(crm: Crm, assigned_only: bool = False) -> DataFrame:
+    partners = facts.with_owner(crm, facts.located_partners(crm), assigned_only)
+    return partners.withColumnRenamed("display_name", "name")
+
+
+def _partners_with_namesake_flag(crm: Crm) -> DataFrame:
+    """Flag the schools whose name is null or shared. Flagging one too many only costs time."""
+    name_hash = F.xxhash64("display_name").alias("name_hash")
+    hashes = crm["partner"].select(name_hash)
+    shared = hashes.groupBy("name_hash").count().where(F.col("count") > 1)
+    partners = facts.located_partners(crm).select("*", name_hash)
+    partners = lookup(partners, shared, "name_hash", "left", sample=hashes)
+    has_namesake = F.col("count").isNotNull() | F.col("display_name").isNull()
+    return partners.withColumn("has_namesake", has_namesake)
+
+
+def _shown_if_current(*columns: str) -> list[Column]:
+    return [F.when(F.col("status_current").isNotNull(), F.col(name)).alias(name) for name in columns]
+
+
+def _status_columns(labels: ChangeLabels) -> list[Column]:
+    current, previous = F.col("status_current"), F.col("status_prev")
+    return [current, previous, change_label(previous, current, labels).alias("status_change")]

@@ -1,7 +1,11 @@
-"""A Spark session for the command line. Every job also runs on a session of your own."""
+"""A Spark session for the command line, and the settings that jobs read from any session."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -14,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CATALOGUE_SIZE_SETTING = "spark.aulastat.catalogueSize"
+HOT_KEY_ROWS_SETTING = "spark.aulastat.hotKeyRows"
+CONCURRENT_ACTIONS = 4
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,6 +33,49 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block and restore the session's own afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Call `action` on a few items at a time, so that one's small stages leave no executors idle."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [call.result() for call in calls]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a join side by itself."""
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def catalogue_limit(spark: SparkSession) -> int:
+    """The stored size in bytes up to which a catalogue, such as the places, is broadcast."""
+    return _bytes(spark.conf.get(CATALOGUE_SIZE_SETTING, "32m"))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows below which no key is worth spreading over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -6,49 +6,51 @@ which is removed when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from os import PathLike
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aulastat.storage.files import Folder
+from aulastat.sinks.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that a job writes to; None makes a trial run whose files end with the application.
+Output = str | PathLike | None
+
 _workspaces: dict[tuple[str, str], Folder] = {}
-_scoped: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scoped", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, store them, and return them without their lineage."""
-    spark = rows.sparkSession
-    workspace, name = _workspace(spark), uuid4().hex
-    if (scope := _scoped.get()) is not None:
-        scope.append((workspace, name))
-    rows.write.parquet(f"{workspace.path}/{name}")
-    return spark.read.schema(rows.schema).parquet(f"{workspace.path}/{name}")
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
+) -> DataFrame:
+    """Compute `rows` once, store them, and read them back (into `session`) without their lineage."""
+    spark = session or rows.sparkSession
+    workspace = _workspace(spark)
+    name = workspace.new_name("step")
+    if scope := _scope.get():
+        scope.callback(workspace.discard, name)
+    path = f"{workspace.path}/{name}"
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove whatever `materialize` stores inside the block when the block ends."""
-    made: list[tuple[Folder, str]] = []
-    token = _scoped.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scoped.reset(token)
-        for workspace, name in made:
-            workspace.remove(name)
 
 
-def output_folder(spark: SparkSession, output: str | PathLike | None) -> str:
+def output_folder(spark: SparkSession, output: Output) -> str:
     """The folder a job writes to: `output`, or a new temporary one for a trial run."""
     if output is None:
-        return f"{_workspace(spark).path}/{uuid4().hex}"
+        workspace = _workspace(spark)
+        return f"{workspace.path}/{workspace.new_name('output')}"
     return str(output).rstrip("/")
 
 
@@ -67,7 +69,5 @@ def _workspace(spark: SparkSession) -> Folder:
     root = shared_folder(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _workspaces:
-        folder = Folder(spark, f"{root}/aulastat-{uuid4().hex}")
-        folder.create_temporary()
-        _workspaces[key] = folder
+        _workspaces[key] = Folder(spark, Folder(spark, root).create_temporary("aulastat"))
     return _workspaces[key]

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Mapping
+from copy import copy
 from functools import cached_property
 from os import PathLike
 
@@ -26,6 +27,7 @@ class Crm:
         self.spark = spark
         self._source = source
         self._tables: dict[str, DataFrame] = {}
+        self._conditions: list[tuple[str, Column]] = []
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -35,7 +37,13 @@ class Crm:
                 if path
                 else self._source[name].to(SCHEMAS[name])
             )
-        return self._tables[name]
+        return self._filtered(name, self._tables[name])
+
+    def where(self, condition: Column, *names: str) -> "Crm":
+        """A view of the same source in which the named tables are filtered."""
+        view = copy(self)
+        view._conditions = [*self._conditions, *((name, condition) for name in names)]
+        return view
 
     def path(self, name: str) -> str | None:
         """Where a table is stored, or None if it was handed over as a DataFrame."""
@@ -54,7 +62,8 @@ class Crm:
         # The file source insists on a folder unless the path is a pattern, so the last step is
         # put in braces: a pattern with one alternative, which a single file matches as well.
         pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        rows = self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        return self._filtered(name, rows)
 
     @cached_property
     def current_season(self) -> int | None:
@@ -73,6 +82,18 @@ class Crm:
         season = self.current_season
         return F.lit(None if season is None else season - back).cast("int")
 
+    def fingerprint(self, names: Iterable[str], *parameters: object) -> str | None:
+        """A label that changes whenever a file of these tables, or one of `parameters`, does.
+
+        Only the file listing is read. None if a table was handed over as a DataFrame.
+        """
+        paths = [self.path(name) for name in names]
+        if None in paths:
+            return None
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        [[digest]] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).take(1)
+        return repr((digest, *parameters))
+
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise if a table is absent, lacks a declared column or stores it as another type.
 
@@ -82,6 +103,12 @@ class Crm:
         if problems:
             raise InputError("; ".join(problems))
 
+    def _filtered(self, name: str, rows: DataFrame) -> DataFrame:
+        for table, condition in self._conditions:
+            if table == name:
+                rows = rows.where(condition)
+        return rows
+
     def _schema_problems(self, name: str) -> list[str]:
         path = self.path(name)
         try:
