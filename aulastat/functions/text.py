@@ -8,6 +8,8 @@ UNASSIGNED = "(no asignado)"
 
 _ACCENTED = "áàâäãéèêëíìîïóòôöõúùûüñç"
 _UNACCENTED = "aaaaaeeeeiiiiooooouuuunc"
+# Remarks on a name: anything in brackets, and the campus ("sede") after a comma.
+_REMARK = r"\([^()]*\)|, *sede\b[^,]*"
 
 
 def owner_name(login: Column) -> Column:
@@ -27,7 +29,7 @@ def folded(text: Column) -> Column:
 
 
 def plain_name(name: Column) -> Column:
-    """A name without case, accents, punctuation and remarks in brackets; null if nothing is left."""
+    """A name without case, accents, punctuation and remarks; null if nothing is left."""
     unaccented = F.translate(F.lower(name), _ACCENTED, _UNACCENTED)
-    bare = F.regexp_replace(unaccented, r"\p{M}|\([^()]*\)", "")
+    bare = F.regexp_replace(unaccented, r"\p{M}|" + _REMARK, "")
     return F.nullif(F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " ")), F.lit(""))

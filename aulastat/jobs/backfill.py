@@ -54,9 +54,9 @@ def _write_seasons(crm: Crm, tables: dict[int, Table]) -> None:
         statuses = materialize(facts.of_known_partners(crm, statuses), partition_by=["season"])
 
         def write(year: int) -> None:
-            season = F.lit(year)
+            season = F.lit(year).cast("long")
             pairs = pair_seasons(statuses.where(in_seasons(season, back=1)), season)
-            columns = season.alias("season"), "partner_id", "status_prev", "status_current"
+            columns = F.lit(year).alias("season"), "partner_id", "status_prev", "status_current"
             tables[year].replace(pairs.select(*columns))
 
         side_by_side(crm.spark, write, tables)

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulastat.operators.changes import is_delete, pending_changes, stage_spells, with_last_change
+from aulastat.operators.changes import (
+    ahead_of_feed,
+    is_delete,
+    pending_changes,
+    stage_spells,
+    with_last_change,
+)
 from aulastat.plans import facts
 from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import Crm, Source
@@ -15,15 +21,16 @@ def lead_change_merge(spark: SparkSession, source: Source, output: Output = None
     """Merge the change feed into the stored table `crm_lead`, and return that table.
 
     The first run starts it as a copy of the snapshot. Only the affected leads are written, in one
-    commit, and merging the same changes again leaves the same rows.
+    commit. The table remembers each lead's last change, even a delete, so the feed may be merged
+    in any pieces, in any order and any number of times.
     """
     crm = Crm(spark, source)
     table = Table(spark, f"{output_folder(spark, output)}/crm_lead")
-    table.upsert(crm["crm_lead"], ["lead_id"], version=0)
-    leads = table.read()
+    table.upsert(ahead_of_feed(crm["crm_lead"]), ["lead_id"], version=0)
+    leads = table.read(with_deleted=True)
     changes = pending_changes(leads, crm["lead_change"])
     table.upsert(changes, ["lead_id"], delete=is_delete(), columns=leads.columns)
-    return table.read()
+    return table.read().drop("change_id")
 
 
 def partner_status_upsert(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -55,7 +62,8 @@ def apply_status_changes(table: Table, changes: DataFrame) -> None:
 
 def _statuses_before_and_after(crm: Crm) -> DataFrame:
     """A lead's own status does not depend on the feed, so one pass gives both sides."""
-    leads = facts.with_lead_status(crm, with_last_change(crm["crm_lead"], crm["lead_change"], "full"))
+    leads = with_last_change(ahead_of_feed(crm["crm_lead"]), crm["lead_change"], "full")
+    leads = facts.with_lead_status(crm, leads)
     status, change = F.col("status"), F.col("change")
     in_snapshot = F.struct(
         *STATUS_KEYS,

@@ -5,26 +5,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aulastat.operators.seasons import in_seasons
 from aulastat.plans import facts
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
 FEATURES = ("has_rival", "breadth", "adopting_seasons", "rival_seasons")
 LOOKBACK_SEASONS = 3
+# The CRM's first seasons have no past to look back on and would bias the fit.
+TRAINING_SEASONS = 3
 REGULARIZATION = 0.001
 
 
 def adoption_loss_model(spark: SparkSession, source: Source) -> DataFrame:
     """For each school that adopted last season: the `risk` of losing it, and whether it was `lost`.
 
-    A logistic regression learns from all earlier changes of season. It sees whether a rival is
+    A logistic regression learns from the last few changes of season. It sees whether a rival is
     present too, how many products the school takes, and its record in the seasons before. This
     season's leads decide `lost` and nothing else, so that column is a fair test of the scores.
     """
-    crm = facts.until(Crm(spark, source))
+    crm = facts.recent(Crm(spark, source), back=1 + TRAINING_SEASONS + LOOKBACK_SEASONS)
     examples = materialize(_adopting_seasons(crm))
-    risk = _fit(examples.where(F.col("season") < crm.season(back=1)))
-    last_season = examples.where(F.col("season") == crm.season(back=1))
+    risk = _fit(examples.where(in_seasons(crm.season(back=2), TRAINING_SEASONS - 1)))
+    last_season = examples.where(in_seasons(crm.season(back=1)))
     return last_season.select("partner_id", risk.alias("risk"), "lost")
 
 

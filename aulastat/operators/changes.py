@@ -29,10 +29,19 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 
 def with_last_change(leads: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-    """Join leads and their last `change`, which is null if the lead was updated after it."""
-    is_overtaken = F.col("updated_at") > F.col("change.changed_at")
+    """Join leads and their last `change`, which is null unless it is newer than the lead.
+
+    A lead's place in the feed is its `updated_at` and `change_id`; a null counts as earliest.
+    """
+    lead_position = F.struct(F.col("updated_at").alias("changed_at"), "change_id")
+    is_newer = F.struct(*(f"change.{name}" for name in CHANGE_ORDER)) > lead_position
     joined = leads.join(last_changes(changes), "lead_id", how)
-    return joined.withColumn("change", F.when(is_overtaken, None).otherwise(F.col("change")))
+    return joined.withColumn("change", F.when(is_newer, F.col("change")))
+
+
+def ahead_of_feed(snapshot: DataFrame) -> DataFrame:
+    """The snapshot's leads with a null `change_id`, so that a change of equal time applies."""
+    return snapshot.withColumn("change_id", F.lit(None).cast("long"))
 
 
 def pending_changes(leads: DataFrame, changes: DataFrame) -> DataFrame:
@@ -41,7 +50,7 @@ def pending_changes(leads: DataFrame, changes: DataFrame) -> DataFrame:
     Columns that the feed lacks keep the lead's values.
     """
     pending = with_last_change(leads, changes, "right").where(F.col("change").isNotNull())
-    values = {name: F.col("change")[name] for name in LEAD_VALUES}
+    values = {name: F.col("change")[name] for name in (*LEAD_VALUES, "change_id")}
     updated = pending.withColumns({**values, "updated_at": F.col("change.changed_at")})
     return updated.select(*leads.columns, "change.op")
 

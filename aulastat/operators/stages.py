@@ -55,13 +55,14 @@ def students_by_region(enrolment: DataFrame, place: DataFrame) -> DataFrame:
     return rows.groupBy("partner_id", "region").agg(F.sum("students").alias("students"))
 
 
-def stage_totals(leads: DataFrame, school_students: DataFrame) -> DataFrame:
+def stage_totals(leads: DataFrame, school_students: DataFrame, *by: str) -> DataFrame:
     """Per region, the structs `students` and `schools`, each with the `STAGE_COLUMNS` as fields.
 
-    `school_students` comes from `students_by_region`. Students count once per lead, and a stage
-    without any head count is null. Schools count once per column, and a stage without any is 0.
+    `school_students` comes from `students_by_region`; `by` are columns of the leads to group by as
+    well. Students count once per lead, and a stage without any head count is null. Schools count
+    once per column, and a stage without any is 0.
     """
-    lead_counts = leads.groupBy("partner_id").agg(
+    lead_counts = leads.groupBy("partner_id", *by).agg(
         *(F.count_if(condition).alias(name) for name, condition in stage_conditions().items())
     )
     students = [
@@ -71,7 +72,7 @@ def stage_totals(leads: DataFrame, school_students: DataFrame) -> DataFrame:
     schools = [F.count_if(F.col(name) > 0).alias(name) for name in STAGE_COLUMNS]
     return (
         school_students.join(lead_counts, "partner_id")
-        .groupBy("region")
+        .groupBy(*by, "region")
         .agg(F.struct(*students).alias("students"), F.struct(*schools).alias("schools"))
     )
 

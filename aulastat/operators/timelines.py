@@ -13,8 +13,7 @@ Named = Mapping[str, Column]
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 8
-_SEARCH_STEPS = 14
-_MAX_CUTS = 2**_SEARCH_STEPS - 1
+_MAX_CUTS = 20_000
 
 
 class Timelines:
@@ -29,7 +28,7 @@ class Timelines:
         """`sample` is a stored table with about the keys and positions of the rows to come."""
         self._keys, self._order = list(keys), list(order)
         self._hot = find_hot_keys(sample, F.xxhash64(*keys))
-        self._slice = None if self._hot is None else self._slice_number(sample, self._hot)
+        self._cuts = None if self._hot is None else self._pick_cuts(sample, self._hot)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop copies. Without hot keys this shares the shuffle and sort of `annotate`."""
@@ -58,7 +57,7 @@ class Timelines:
     ) -> DataFrame:
         # In a struct, a neighbour's null value differs from there being no neighbour.
         previous, following = _boxed(previous), _boxed(following)
-        sliced = materialize(rows.withColumn(_SLICE, self._slice))
+        sliced = materialize(self._with_slice(rows))
         slice_keys = [*self._keys, _SLICE]
         inside = _windowed(slice_keys, self._order, previous, following, running)
         outside = self._beyond_each_slice(sliced, previous, following, running)
@@ -93,20 +92,24 @@ class Timelines:
             *(F.sum(name).over(earlier).alias(name) for name in running),
         )
 
-    def _slice_number(self, sample: DataFrame, hot: HotKeys) -> Column:
-        """Pick random rows of the hot keys as cuts; a row's slice is the number of cuts below it."""
-        wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(sample.sparkSession), _MAX_CUTS // 2)
-        position = F.struct(*self._keys, *self._order)
-        picked = sample.where(hot.condition).sample(min(1.0, wanted / hot.rows), seed=1)
-        picked = materialize(picked.select(position.alias("cut")).limit(_MAX_CUTS))
-        cuts = picked.agg(F.sort_array(F.collect_list("cut"))).scalar()
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
-
-        strides = F.lit([2**step for step in reversed(range(_SEARCH_STEPS))])
-        return F.when(hot.condition, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    def _pick_cuts(self, sample: DataFrame, hot: HotKeys) -> DataFrame:
+        """Random rows of the hot keys, which cut them evenly however their rows are spread."""
+        wanted = _SLICES_PER_PARTITION * shuffle_partitions(sample.sparkSession)
+        fraction = min(1.0, min(wanted, _MAX_CUTS // 2) / hot.rows)
+        picked = sample.where(hot.condition).sample(fraction, seed=1)
+        cut = F.struct(*self._keys, *self._order).alias("cut")
+        return materialize(picked.select(cut).limit(_MAX_CUTS))
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """A row's slice is the number of cuts up to it, found by binary search."""
+        cuts = self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar()
+        position, passed = F.struct(*self._keys, *self._order), F.col(_SLICE)
+        rows = rows.withColumns({_SLICE: F.lit(0), "_is_hot": self._hot.condition})
+        for step in reversed(range(self._cuts.count().bit_length())):
+            further = passed + 2**step
+            is_beyond = F.col("_is_hot") & (F.get(cuts, further - 1) <= position)
+            rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(passed))
+        return rows.drop("_is_hot")
 
 
 def _windowed(

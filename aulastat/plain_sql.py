@@ -6,18 +6,28 @@ fast, and the tests compare the Spark jobs with them.
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 
+def has_plain_sql(job: Callable) -> bool:
+    """Whether a statement under the job's own name gives its exact result."""
+    return _file(_package(job), job.__name__).is_file()
+
+
 def plain_sql(job: Callable, category_filter: str = "TRUE", name: str | None = None) -> str:
     """The job's statement, or the one called `name` beside it, with the shared definitions.
 
     `category_filter` is an SQL condition on a category's `name`.
     """
-    definitions = Template(_read("aulastat.plans", "definitions"))
-    statement = _read(job.__module__.rpartition(".")[0], name or job.__name__)
+    definitions = Template(_file("aulastat.plans", "definitions").read_text("utf-8"))
+    statement = _file(_package(job), name or job.__name__).read_text("utf-8")
     return f"{definitions.substitute(category_filter=category_filter)}SELECT * FROM (\n{statement})"
 
 
-def _read(package: str, name: str) -> str:
-    return files(package).joinpath("sql", f"{name}.sql").read_text("utf-8")
+def _package(job: Callable) -> str:
+    return job.__module__.rpartition(".")[0]
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files(package).joinpath("sql", f"{name}.sql")

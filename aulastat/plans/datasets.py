@@ -12,8 +12,9 @@ from aulastat.plans import facts
 from aulastat.plans.portfolios import (
     build_portfolios,
     category_status,
-    compare_seasons,
-    comparison_axis,
+    current_lines,
+    is_worked,
+    past_lines,
     sold_names,
 )
 from aulastat.sources import Crm, Source
@@ -126,9 +127,10 @@ def season_pair_by_category(
     """Each school's status per sold category this season and last, always with id and category."""
     crm = Crm(spark, source)
     portfolios = build_portfolios(crm, filters)
-    schools = facts.of_known_partners(crm, portfolios)
-    grid = compare_seasons(expand(schools, comparison_axis(portfolios), crm["category"]))
-    return grid.select("partner_id", "category", "status_current", "status_prev")
+    worked = facts.of_known_partners(crm, portfolios.where(is_worked()))
+    lines = current_lines(expand(worked, sold_names(portfolios), crm["category"]))
+    lines = lines.unionByName(past_lines(crm, portfolios))
+    return lines.select("partner_id", "category", "status_current", "status_prev")
 
 
 def status_transition(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:

@@ -12,6 +12,9 @@ from aulastat.sources import Crm, Source
 
 # In a shorter name, one letter is too large a part to be taken for a slip.
 MIN_LENGTH_FOR_TYPOS = 12
+# A name is a stock name if it is in use in more than this share, and this number, of places.
+STOCK_NAME_SHARE = 0.03
+STOCK_NAME_PLACES = 3
 
 
 def duplicate_partner_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,31 +44,42 @@ def duplicate_partner_clusters(spark: SparkSession, source: Source) -> DataFrame
 def partner_name_matching(spark: SparkSession, source: Source) -> DataFrame:
     """The records that share their commune and, but for the way it was typed, their name.
 
-    Names match regardless of case, accents, punctuation and remarks in brackets, and with one
-    letter missing, added, changed or moved. Numbers in them must agree. Records without a name
-    or a known place match nothing. One row per record that has a match: `match_id` is the lowest
-    id of its group. `places_with_name` counts the places where the name is in use; a high number
-    marks a stock name that different schools of one commune may well share.
+    Names match regardless of case, accents, punctuation and remarks, and with one letter missing,
+    added, changed or moved. Numbers in them must agree. A stock name, such as that of the rural
+    school which every other commune has, does not identify a school and matches nothing.
+
+    Returns one row per record that has a match; `match_id` is the lowest id in its group.
     """
-    crm = Crm(spark, source)
-    name = plain_name(F.col("display_name")).alias("plain_name")
-    records = facts.located_partners(crm).select(
-        "partner_id", "display_name", "commune_id", "commune", "region", name
-    )
-    records = materialize(records).dropna(subset=["commune_id", "plain_name"])
+    records = materialize(_identifiable_records(Crm(spark, source)))
     heads = connected_components(link_by_key(_spelling_keys(records)))
     members = heads.union(heads.select("head", "head").distinct()).toDF("partner_id", "match_id")
-    matched = materialize(records.join(members, "partner_id"))
-    usage = records.groupBy("plain_name").agg(F.count_distinct("commune_id").alias("places_with_name"))
-    sized = with_group_totals(matched, "match_id", F.count("*").alias("match_size"))
-    return lookup(sized, usage, "plain_name", sample=matched).select(
-        "partner_id",
-        "match_id",
-        "match_size",
-        F.col("display_name").alias("name"),
-        "commune",
-        "region",
-        "places_with_name",
+    sized = with_group_totals(members, "match_id", F.count("*").alias("match_size"))
+    return sized.join(records, "partner_id").select(
+        "partner_id", "match_id", "match_size", "name", "commune", "region"
+    )
+
+
+def _identifiable_records(crm: Crm) -> DataFrame:
+    """The records with a telling `plain_name` and a `commune_id`.
+
+    A record without a known place takes the commune of its namesakes, if they have only one.
+    """
+    name, commune = F.col("display_name"), F.col("commune_id")
+    records = facts.located_partners(crm).select(
+        "partner_id", name.alias("name"), plain_name(name).alias("plain_name"), commune, "commune", "region"
+    )
+    records = materialize(records).dropna(subset="plain_name")
+    most_places = max(STOCK_NAME_PLACES, STOCK_NAME_SHARE * crm["place"].count())
+    telling = (
+        records.groupBy("plain_name")
+        .agg(F.count_distinct(commune).alias("places"), F.min(commune).alias("only_place"))
+        .where(F.col("places") <= most_places)
+    )
+    borrowed = F.when(F.col("places") == 1, F.col("only_place"))
+    return (
+        lookup(records, telling, "plain_name")
+        .withColumn("commune_id", F.coalesce(commune, borrowed))
+        .dropna(subset="commune_id")
     )
 
 

@@ -1,11 +1,13 @@
-"""Quick figures over all seasons, from summaries whose size does not grow with the tables."""
+"""Figures over all seasons for which a close estimate is good enough.
+
+Sketches are used where they save work or can be combined later. Where the rows have to be
+reduced one by one in any case, counting them costs no more, and the figures carry no error.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aulastat.operators.geography import with_reported_region
-from aulastat.operators.skew import lookup
-from aulastat.operators.stages import in_known_stage, stage_conditions
+from aulastat.operators.stages import in_known_stage, stage_totals, students_by_region
 from aulastat.plans import facts
 from aulastat.sinks import Output, Table, output_folder
 from aulastat.sources import Crm, Source
@@ -18,28 +20,11 @@ SIZE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 
 
 def approx_stage_partners(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimates of the stage report's distinct schools, for every season on record.
-
-    A sketch ignores repeats, so the leads need no grouping of their own.
-    """
+    """The stage report's distinct schools per region, for every season on record."""
     crm = facts.dated(Crm(spark, source))
-    regions = (
-        with_reported_region(crm["enrolment"], crm["place"])
-        .groupBy("partner_id")
-        .agg(F.collect_set(F.struct("region")).alias("regions"))
-    )
     leads = in_known_stage(crm["crm_lead"], crm["crm_stage"])
-    sketches = (
-        lookup(leads, regions, "partner_id", sample=crm["crm_lead"])
-        .select("partner_id", "season", "stage_id", F.inline("regions"))
-        .groupBy("season", "region", "stage_id")
-        .agg(F.hll_sketch_agg("partner_id", SKETCH_BITS).alias("sketch"))
-    )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(counts, F.col("sketch")))).alias(name)
-        for name, counts in stage_conditions().items()
-    ]
-    return sketches.groupBy("season", "region").agg(*estimates)
+    totals = stage_totals(leads, students_by_region(crm["enrolment"], crm["place"]), "season")
+    return totals.select("season", "region", "schools.*")
 
 
 def approx_category_reach(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -92,11 +77,7 @@ def approx_school_size_quantiles(spark: SparkSession, source: Source) -> DataFra
 def approx_frequent_products(
     spark: SparkSession, source: Source, min_share: float = 0.0025
 ) -> DataFrame:
-    """The products that make up at least `min_share` of a season's adoptions, with their counts.
-
-    Redeliveries have to be dropped row by row in any case. After that, counting per product costs
-    no more than a sketch would, so the counts carry no error.
-    """
+    """The products that make up at least `min_share` of a season's adoptions, with their counts."""
     crm = facts.dated(Crm(spark, source))
     adoptions = facts.on_leads(crm, crm["own_adoption"].where(F.col("product_id").isNotNull()))
     counts = (

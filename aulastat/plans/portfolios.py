@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aulastat.functions.filters import Filters
 from aulastat.functions.status import ADOPTED, status_code
 from aulastat.operators.adoptions import evidence, flag_leads
+from aulastat.operators.grid import expand
 from aulastat.operators.seasons import pair_seasons
 from aulastat.plans import facts
 from aulastat.sources import Crm
@@ -50,30 +51,32 @@ def sold_names(portfolios: DataFrame) -> DataFrame:
     return portfolios.select(F.explode(names).alias("category")).distinct()
 
 
-def comparison_axis(portfolios: DataFrame) -> DataFrame:
-    """The sold names as the lines of a season comparison.
-
-    A null name cannot be told to be the same in both seasons, so it gets a line for each:
-    `only` is "current" or "prev" on those two, and null on the lines that cover both.
-    """
-    sides = F.when(F.col("category").isNull(), F.lit(["current", "prev"]))
-    return sold_names(portfolios).withColumn("only", F.explode_outer(sides))
-
-
 def category_status(adopted: str, other: str) -> Column:
     """The status in `category`, from one season's two columns of a portfolio."""
     return F.when(F.array_contains(adopted, F.col("category")), ADOPTED).otherwise(F.col(other))
 
 
-def compare_seasons(grid: DataFrame) -> DataFrame:
-    """Add `status_current` and `status_prev` to portfolios expanded along `comparison_axis`."""
-    statuses = {
-        f"status_{side}": F.when(
-            F.col("only").isNull() | (F.col("only") == side),
-            category_status(f"adopted_{side}", f"other_{side}"),
-        )
-        for side in ("current", "prev")
-    }
-    return grid.withColumns(statuses).where(
-        F.col("only").isNull() | F.coalesce("status_current", "status_prev").isNotNull()
+def is_worked() -> Column:
+    """Whether a portfolio's school has leads this season."""
+    return F.col("other_current").isNotNull()
+
+
+def current_lines(grid: DataFrame) -> DataFrame:
+    """Add `status_current` and `status_prev` to worked schools expanded along the sold names.
+
+    A null name cannot be told to be the same in both seasons, so last season gets its own line.
+    """
+    previous = F.when(F.col("category").isNotNull(), category_status("adopted_prev", "other_prev"))
+    current = category_status("adopted_current", "other_current")
+    return grid.withColumns({"status_current": current, "status_prev": previous})
+
+
+def past_lines(crm: Crm, portfolios: DataFrame) -> DataFrame:
+    """The lines with only a `status_prev`: of schools that are not worked, and of the null name."""
+    schools = facts.of_known_partners(crm, portfolios.where(F.col("other_prev").isNotNull()))
+    return (
+        expand(schools, sold_names(portfolios), crm["category"])
+        .where(~is_worked() | F.col("category").isNull())
+        .withColumn("status_current", F.lit(None).cast("int"))
+        .withColumn("status_prev", category_status("adopted_prev", "other_prev"))
     )

@@ -19,7 +19,13 @@ from aulastat.operators.seasons import in_seasons
 from aulastat.operators.skew import lookup
 from aulastat.operators.stages import in_known_stage, stack_kinds, stage_totals, students_by_region
 from aulastat.plans import facts
-from aulastat.plans.portfolios import build_portfolios, compare_seasons, comparison_axis
+from aulastat.plans.portfolios import (
+    build_portfolios,
+    current_lines,
+    is_worked,
+    past_lines,
+    sold_names,
+)
 from aulastat.sources import Crm, Source
 
 
@@ -32,20 +38,20 @@ def category_status_change(spark: SparkSession, source: Source, filters: Filters
     """
     crm = Crm(spark, source)
     portfolios = build_portfolios(crm, filters)
-    is_worked = F.col("other_current").isNotNull()
-    schools = portfolios.join(_partners_with_namesake_flag(crm), "partner_id")
+    worked = portfolios.where(is_worked()).join(_partners_with_namesake_flag(crm), "partner_id")
     grid = expand_in_order(
-        schools.withColumn("name", F.when(is_worked, F.col("display_name"))),
-        comparison_axis(portfolios),
+        worked.withColumnRenamed("display_name", "name"),
+        sold_names(portfolios),
         crm["category"],
         by="name",
-        interleave=is_worked & F.col("has_namesake"),
+        interleave=F.col("has_namesake"),
         tiebreak="partner_id",
     )
-    return compare_seasons(grid).select(
-        *_shown_if_current("name", "region", "category", "partner_id"),
-        *_status_columns(CATEGORY_CHANGE_LABELS),
-    )
+    statuses = _status_columns(CATEGORY_CHANGE_LABELS)
+    identified = current_lines(grid).select("name", "region", "category", "partner_id", *statuses)
+    # These lines have neither name nor category, so they belong at the end without being sorted.
+    anonymous = past_lines(crm, portfolios).select(*statuses)
+    return identified.unionByName(anonymous, allowMissingColumns=True)
 
 
 def partner_status_change(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
@@ -56,7 +62,10 @@ def partner_status_change(spark: SparkSession, source: Source, filters: Filters
     """
     crm = Crm(spark, source)
     schools = facts.status_pairs(crm, filters).join(_described_partners(crm), "partner_id")
-    name, *details = _shown_if_current("name", "region", "owner_name", "partner_id", "adm_dep")
+    name, *details = (
+        F.when(F.col("status_current").isNotNull(), F.col(column)).alias(column)
+        for column in ("name", "region", "owner_name", "partner_id", "adm_dep")
+    )
     # The id lets the sort spread the nameless lines, or a very common name, over many tasks.
     ordered = schools.withColumn("name", name).orderBy(F.asc_nulls_last("name"), "partner_id")
     return ordered.select("name", *details, *_status_columns(PARTNER_CHANGE_LABELS))
@@ -116,18 +125,13 @@ def _described_partners(crm: Crm, assigned_only: bool = False) -> DataFrame:
 
 
 def _partners_with_namesake_flag(crm: Crm) -> DataFrame:
-    """Flag the schools whose name is null or shared. Flagging one too many only costs time."""
+    """Flag the schools whose name is shared. Flagging one too many only costs time."""
     name_hash = F.xxhash64("display_name").alias("name_hash")
     hashes = crm["partner"].select(name_hash)
     shared = hashes.groupBy("name_hash").count().where(F.col("count") > 1)
     partners = facts.located_partners(crm).select("*", name_hash)
     partners = lookup(partners, shared, "name_hash", "left", sample=hashes)
-    has_namesake = F.col("count").isNotNull() | F.col("display_name").isNull()
-    return partners.withColumn("has_namesake", has_namesake)
-
-
-def _shown_if_current(*columns: str) -> list[Column]:
-    return [F.when(F.col("status_current").isNotNull(), F.col(name)).alias(name) for name in columns]
+    return partners.withColumn("has_namesake", F.col("count").isNotNull())
 
 
 def _status_columns(labels: ChangeLabels) -> list[Column]:

@@ -45,7 +45,8 @@ standing AS (
         greatest(has_adoption, has_rival) AS has_info,
         3 - has_info - has_adoption AS status
     FROM school_lead
-    LEFT JOIN (SELECT DISTINCT lead_id FROM sale) own ON own.lead_id = school_lead.lead_id
+    LEFT JOIN (SELECT DISTINCT lead_id FROM sale WHERE category IS NOT NULL) own
+        ON own.lead_id = school_lead.lead_id
     LEFT JOIN (SELECT DISTINCT lead_id FROM rival_adoption) rival
         ON rival.lead_id = school_lead.lead_id
     WHERE season IS NOT NULL

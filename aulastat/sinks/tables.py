@@ -69,14 +69,19 @@ class Table:
         """The subfolders that hold the current content; a single one after `replace`."""
         return [f"{self.path}/{name}" for name in self._newest().folders]
 
-    def read(self, before: int | None = None, only: Selection = _everything) -> DataFrame:
+    def read(
+        self, before: int | None = None, only: Selection = _everything, with_deleted: bool = False
+    ) -> DataFrame:
         """The table's rows, as they were ahead of version `before` if that is given.
 
-        `only` selects rows by their key. It is applied before upserts are reconciled.
+        `only` selects rows by their key; it is applied before upserts are reconciled.
+        `with_deleted` includes the rows by which keys were removed.
         """
         commit = self._newest(before)
         rows = self._combine(commit, commit.folders, only)
-        return rows.where(~F.col(_DELETED)).drop(_DELETED, _VERSION) if commit.keys else rows
+        if commit.keys and not with_deleted:
+            rows = rows.where(~F.col(_DELETED))
+        return rows.drop(_DELETED, _VERSION)
 
     def replace(
         self,

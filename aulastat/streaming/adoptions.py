@@ -12,7 +12,7 @@ from aulastat.operators.skew import lookup
 from aulastat.plans import facts
 from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import Crm, Source
-from aulastat.streaming.runner import Batch, Pace, first_deliveries, read_or_empty, run_stream
+from aulastat.streaming.runner import Batch, Pace, read_or_empty, run_stream
 
 
 def stream_partner_status(
@@ -70,14 +70,19 @@ def stream_sold_categories(
 ) -> DataFrame:
     """Keep the list of categories sold this season current: adoptions, schools, first and last time.
 
-    A second table remembers which schools each category has counted already.
+    Two further tables remember which adoptions, and which schools per category, are counted.
     """
     crm = facts.recent(Crm(spark, source))
     folder = f"{output_folder(spark, output)}/sold_categories_{crm.current_season}"
-    totals, buyers = Table(spark, f"{folder}/categories"), Table(spark, f"{folder}/buyers")
+    totals, seen, buyers = (
+        Table(spark, f"{folder}/{name}") for name in ("categories", "counted_adoptions", "buyers")
+    )
+
+    def this_season(arrivals: DataFrame) -> DataFrame:
+        return facts.on_leads(crm, arrivals).drop("copies", "season").distinct()
 
     def apply(batch: Batch) -> None:
-        adoptions = lookup(batch.rows, crm["crm_lead"].select("lead_id", "partner_id"), "lead_id")
+        adoptions = batch.first_deliveries(seen, "adoption_id")
         # In a struct, the null name equals itself in the join below.
         sales = materialize(
             with_category(adoptions, crm["product"], crm["category"])
@@ -98,8 +103,8 @@ def stream_sold_categories(
         figures = {"adoptions": F.sum, "partners": F.sum, "first_at": F.min, "last_at": F.max}
         batch.add_to_totals(totals, gains.select("name.*", *figures), ["category"], **figures)
 
-    arrivals = crm.stream("own_adoption", pace.source_options(spark)).drop("copies")
-    run_stream(first_deliveries(arrivals), folder, pace, apply)
+    arrivals = crm.stream("own_adoption", pace.source_options(spark))
+    run_stream(arrivals, folder, pace, apply, condense=this_season)
     return read_or_empty(
         totals, "category string, adoptions long, partners long, first_at timestamp, last_at timestamp"
     )
@@ -111,23 +116,22 @@ def stream_weekly_adoptions(
     """Keep adoptions and copies per UTC week and region current; a late row joins its own week."""
     crm = Crm(spark, source)
     folder = f"{output_folder(spark, output)}/weekly_adoptions"
-    table = Table(spark, f"{folder}/weeks")
+    table, seen = Table(spark, f"{folder}/weeks"), Table(spark, f"{folder}/counted_adoptions")
     school_regions = facts.located_partners(crm).select("partner_id", "region")
 
-    def per_lead_and_week(adoptions: DataFrame) -> DataFrame:
-        week = utc_week_start(F.col("recorded_at")).alias("week_start")
-        return adoptions.groupBy("lead_id", week).agg(
-            F.count("*").alias("adoptions"), F.sum("copies").alias("copies")
-        )
-
     def apply(batch: Batch) -> None:
-        leads = touched_by(crm["crm_lead"].select("lead_id", "partner_id"), batch.rows, "lead_id")
+        adoptions = batch.first_deliveries(seen, "adoption_id")
+        leads = touched_by(crm["crm_lead"].select("lead_id", "partner_id"), adoptions, "lead_id")
         regions = lookup(materialize(leads), school_regions, "partner_id")
-        located = batch.rows.join(regions, "lead_id", "left")
-        batch.add_to_totals(table, located, ["week_start", "region"], adoptions=F.sum, copies=F.sum)
+        weeks = (
+            adoptions.groupBy("lead_id", utc_week_start(F.col("recorded_at")).alias("week_start"))
+            .agg(F.count("*").alias("adoptions"), F.sum("copies").alias("copies"))
+            .join(regions, "lead_id", "left")
+        )
+        batch.add_to_totals(table, weeks, ["week_start", "region"], adoptions=F.sum, copies=F.sum)
 
     arrivals = crm.stream("own_adoption", pace.source_options(spark)).dropna(subset="recorded_at")
-    run_stream(first_deliveries(arrivals), folder, pace, apply, condense=per_lead_and_week)
+    run_stream(arrivals, folder, pace, apply, condense=_distinct)
     return read_or_empty(table, "week_start date, region string, adoptions long, copies long")
 
 
@@ -170,10 +174,14 @@ def stream_contested_leads(
         )
         for name, key in (("own_adoption", "adoption_id"), ("rival_adoption", "rival_id"))
     )
-    run_stream(own.unionByName(rival).dropna(), folder, pace, apply, condense=lambda rows: rows.distinct())
+    run_stream(own.unionByName(rival).dropna(), folder, pace, apply, condense=_distinct)
     return read_or_empty(flags, "lead_id long, matches long, contested_at timestamp")
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _near(sightings: DataFrame, batch: DataFrame, reach: int) -> DataFrame:
     """The sightings within `reach` of the time span that `batch` covers on the same lead."""
     start, end = F.min("micros") - reach, F.max("micros") + reach

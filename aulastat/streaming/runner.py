@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aulastat.operators.joins import touched_by
 from aulastat.session import overridden, shuffle_partitions
@@ -66,6 +65,17 @@ class Batch:
         keys = self.rows if among is None else among
         return table.read(before=self.version, only=lambda rows: touched_by(rows, keys, key))
 
+    def first_deliveries(self, seen: Table, key: str) -> DataFrame:
+        """The batch's rows, which are distinct, whose id is not in `seen` yet; it is added there.
+
+        Ids grow over time, so the look-up skips all but the newest files of that table.
+        """
+        rows = self.rows
+        if (known := self.earlier(seen, key)) is not None:
+            rows = materialize(rows.join(known, key, "left_anti"))
+        seen.append(rows.select(key).sortWithinPartitions(key), self.version)
+        return rows
+
     def add_to_totals(
         self, table: Table, rows: DataFrame, keys: Sequence[str], **combine: Callable[[str], Column]
     ) -> None:
@@ -106,17 +116,6 @@ def run_stream(
         query.stop()
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation merges copies
-    ahead of the shuffle, and a row is new as long as all its copies bear one batch's timestamp.
-    """
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
 def read_or_empty(table: Table, schema: str) -> DataFrame:
     """A stream's table, which does not exist until a first file has arrived."""
     return table.read() if table.exists() else table.spark.createDataFrame([], schema)
