@@ -29,9 +29,12 @@ _MODULES = (
     *(forecasts, attrition, head_counts, recommendations, segments),
 )
 
+
+def _is_job(member: object) -> bool:
+    parameters = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
+    return parameters[:2] == ["spark", "source"]
+
+
 JOBS: dict[str, Callable] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
+    name: member for module in _MODULES for name, member in vars(module).items() if _is_job(member)
 }

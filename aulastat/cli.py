@@ -60,13 +60,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
         if name == "filters":
-            command.add_argument(
-                "--in", dest="lists", nargs="+", action="append", default=[], metavar="CATEGORY"
-            )
-            command.add_argument("--like", type=Like, action="append", default=[], metavar="PATTERN")
-            command.add_argument(
-                "--filters", type=_filters, default=[], help="filters as a dashboard's JSON list"
-            )
+            _add_filter_options(command)
         elif name == "presets":
             command.add_argument(
                 "--presets", type=_presets, default=default, help="a JSON object of filter lists"
@@ -77,8 +71,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "redo":
             command.add_argument("--redo", type=int, nargs="+", default=default, metavar="SEASON")
         elif isinstance(default, int | float):
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=type(default), default=default, help=f"default {default}")
+            option, kind = f"--{name.replace('_', '-')}", type(default)
+            command.add_argument(option, type=kind, default=default, help=f"default {default}")
+
+
+def _add_filter_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("category filters", "Any number of them; all must hold.")
+    group.add_argument("--in", dest="lists", nargs="+", action="append", default=[], metavar="NAME")
+    group.add_argument("--like", type=Like, action="append", default=[], metavar="PATTERN")
+    group.add_argument("--filters", type=_filters, default=[], help="a dashboard's JSON list")
 
 
 def _filters(text: str) -> list:

@@ -32,7 +32,7 @@ def season_status_backfill(
         season: Table(spark, f"{folder}/season={season}")
         for season in sorted(_compared_seasons(crm) | redo)
     }
-    due = {season: table for season, table in tables.items() if season in redo or not table.exists()}
+    due = {year: table for year, table in tables.items() if year in redo or not table.exists()}
     if due:
         _write_seasons(crm, due)
     paths = [path for table in tables.values() for path in table.folders()]

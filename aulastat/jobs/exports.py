@@ -25,7 +25,15 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
-_INPUTS = ("company", "partner", "crm_lead", "own_adoption", "rival_adoption", "product", "category")
+_INPUTS = (
+    "company",
+    "category",
+    "product",
+    "partner",
+    "crm_lead",
+    "own_adoption",
+    "rival_adoption",
+)
 
 
 def lost_partner_export(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -40,7 +48,8 @@ def lost_partner_export(spark: SparkSession, source: Source, output: Output = No
 
     def build() -> DataFrame:
         # Ranges give most users a single file and still spread a very long list over tasks.
-        return lost_partners(crm).repartitionByRange(shuffle_partitions(spark), "user_id", "partner_id")
+        tasks = shuffle_partitions(spark)
+        return lost_partners(crm).repartitionByRange(tasks, "user_id", "partner_id")
 
     layout = {"partition_by": ["user_id"], "file_format": "csv", "options": CSV_OPTIONS}
     return table.refresh(crm.fingerprint(_INPUTS), build, **layout)

@@ -5,6 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aulastat.functions.bitsets import single_bit
+from aulastat.operators.adoptions import evidence, flags_per_season
 from aulastat.operators.seasons import in_seasons
 from aulastat.plans import facts
 from aulastat.sinks import materialize
@@ -34,30 +36,21 @@ def adoption_loss_model(spark: SparkSession, source: Source) -> DataFrame:
 def _adopting_seasons(crm: Crm) -> DataFrame:
     """A row per school and season with an adoption: features up to then, `lost` from the next."""
     # Each product sets one of 64 bits, which counts products well enough and ignores repeats.
-    product_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("product_id"))
-    own = facts.named_adoptions(crm).select("lead_id", product_bit.alias("products"))
-    rival = crm["rival_adoption"].select("lead_id", F.lit(1).alias("has_rival"))
-    combined = F.bit_or("products").alias("products"), F.max("has_rival").alias("has_rival")
-    seasons = (
-        own.unionByName(rival, allowMissingColumns=True)
-        .groupBy("lead_id")
-        .agg(*combined)
-        .join(crm["crm_lead"], "lead_id")
-        .groupBy("partner_id", "season")
-        .agg(*combined)
-    )
-    by_season = Window.partitionBy("partner_id").orderBy(F.col("season").cast("long"))
+    product_bit = single_bit(F.hash("product_id")).alias("products")
+    own = facts.named_adoptions(crm).select("lead_id", product_bit)
+    seasons = flags_per_season(crm["crm_lead"], own, evidence(crm["rival_adoption"], "has_rival"))
+    adopts = F.col("products") != 0
+    by_season = Window.partitionBy("partner_id").orderBy("season")
     before, after = by_season.rangeBetween(-LOOKBACK_SEASONS, -1), by_season.rangeBetween(1, 1)
-    examples = facts.of_known_partners(crm, seasons).select(
-        "partner_id",
-        "season",
-        F.zeroifnull("has_rival").alias("has_rival"),
-        F.log(F.bit_count("products")).alias("breadth"),
-        F.count("products").over(before).alias("adopting_seasons"),
-        F.count("has_rival").over(before).alias("rival_seasons"),
-        (F.count("products").over(after) == 0).cast("int").alias("lost"),
+    examples = facts.of_known_partners(crm, seasons).withColumns(
+        {
+            "breadth": F.log(F.bit_count("products")),
+            "adopting_seasons": F.count_if(adopts).over(before),
+            "rival_seasons": F.count_if(F.col("has_rival") == 1).over(before),
+            "lost": (F.count_if(adopts).over(after) == 0).cast("int"),
+        }
     )
-    return examples.where(F.col("breadth").isNotNull())
+    return examples.where(adopts).drop("products")
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -70,7 +63,7 @@ def _fit(examples: DataFrame) -> Column:
     total, lost = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("lost"))).fillna(0).first()
     if lost in (0, total):
         return F.lit((lost + 1) / (total + 2))
-    training = cells.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = LogisticRegression(labelCol="lost", weightCol="count", regParam=REGULARIZATION).fit(training)
+    regression = LogisticRegression(labelCol="lost", weightCol="count", regParam=REGULARIZATION)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*FEATURES))))
     terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,8 +1,5 @@
 """Projections that assume the past goes on: of statuses, of category demand, and of wins."""
 
-from functools import reduce
-from operator import add
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,45 +25,52 @@ def status_forecast(
     The rates between states are those of the last `history` changes of season. A state that no
     school has been in stays as it is.
     """
-    crm = facts.recent(Crm(spark, source), back=history)
+    moves = _state_moves(facts.recent(Crm(spark, source), back=history), history)
+    start = [_sum_if(F.col("target") == state, "latest").cast("double") for state in STATES]
+    inflows = [F.array(*(_rate(origin, target) for origin in STATES)) for target in STATES]
+    chains = moves.groupBy("adm_dep").agg(
+        F.array(*start).alias("start"), F.array(*inflows).alias("inflows")
+    )
+
+    def next_season(schools: Column, _: Column) -> Column:
+        return F.transform("inflows", lambda rates: sum(schools[s] * rates[s] for s in STATES))
+
+    expected = F.aggregate(F.sequence(F.lit(1), "seasons_ahead"), "start", next_season)
+    seasons_ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    return chains.withColumn("seasons_ahead", seasons_ahead).select(
+        "adm_dep", "seasons_ahead", F.posexplode(expected).alias("state", "expected_partners")
+    )
+
+
+def _state_moves(crm: Crm, history: int) -> DataFrame:
+    """Per `adm_dep`, the `moves` from `origin` to `target`; `latest` are those into this season."""
     statuses = [
         F.min(F.when(F.col("season") == crm.season(back), F.col("status")))
         for back in range(history + 1)
     ]
     courses = facts.flagged_leads(crm).groupBy("partner_id").agg(F.array(*statuses).alias("course"))
-    back = F.col("back")
-    moves = (
+    course, back = F.col("course"), F.col("back")
+    return (
         crm["partner"]
         .join(courses, "partner_id", "left")
         .withColumn("back", F.explode(F.lit(list(range(history)))))
         .groupBy(
             "adm_dep",
-            F.zeroifnull(F.col("course")[back + 1]).alias("origin"),
-            F.zeroifnull(F.col("course")[back]).alias("target"),
+            F.zeroifnull(course[back + 1]).alias("origin"),
+            F.zeroifnull(course[back]).alias("target"),
         )
-        .agg(F.count("*").alias("moves"), F.count_if(back == 0).alias("now"))
+        .agg(F.count("*").alias("moves"), F.count_if(back == 0).alias("latest"))
     )
 
-    def total(column: str, **states: int) -> Column:
-        matches = [F.col(name) == state for name, state in states.items()]
-        return F.sum(F.when(reduce(Column.__and__, matches), F.col(column)).otherwise(0))
 
-    def rate(origin: int, target: int) -> Column:
-        share = F.try_divide(total("moves", origin=origin, target=target), total("moves", origin=origin))
-        return F.coalesce(share, F.lit(float(origin == target)))
+def _rate(origin: int, target: int) -> Column:
+    leaves, arrives = F.col("origin") == origin, F.col("target") == target
+    share = F.try_divide(_sum_if(leaves & arrives, "moves"), _sum_if(leaves, "moves"))
+    return F.coalesce(share, F.lit(float(origin == target)))
 
-    chains = moves.groupBy("adm_dep").agg(
-        F.array(*(total("now", target=state).cast("double") for state in STATES)).alias("start"),
-        F.array(*(F.array(*(rate(origin, target) for origin in STATES)) for target in STATES)).alias("inflows"),
-    )
 
-    def next_season(schools: Column, _: Column) -> Column:
-        return F.transform("inflows", lambda rates: reduce(add, (schools[s] * rates[s] for s in STATES)))
-
-    expected = F.aggregate(F.sequence(F.lit(1), "seasons_ahead"), "start", next_season)
-    return chains.withColumn("seasons_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
-        "adm_dep", "seasons_ahead", F.posexplode(expected).alias("state", "expected_partners")
-    )
+def _sum_if(condition: Column, column: str) -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
 
 def category_adoption_trend(spark: SparkSession, source: Source, seasons: int = 5) -> DataFrame:

@@ -1,6 +1,8 @@
 """Estimates for the head counts that schools did not report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import log
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.operators.skew import lookup
@@ -9,8 +11,8 @@ from aulastat.sources import Crm, Source
 
 # A grade or dependency needs this many reports for a parameter of its own.
 MIN_REPORTS = 5
-# A report is taken for a slip if it is 0, or more than this factor from its grade's median.
-OUTLIER_FACTOR = 20
+# A report is taken for a slip if it is 0, or over 20 times larger or smaller than is typical.
+MAX_EXCESS = log(20)
 # The fit is the same for all schools with at least this many other grades.
 ENOUGH_GRADES = 4
 
@@ -23,50 +25,54 @@ def missing_students_model(spark: SparkSession, source: Source) -> DataFrame:
     on how schools of its administrative dependency do. A row's own report is never an input, so
     the two columns can be compared to assess the model. All sizes are handled as logarithms.
     """
-    crm = Crm(spark, source)
-    reported = F.avg(F.when(F.col("students") >= 0, F.col("students"))).alias("reported")
-    graded = crm["enrolment"].dropna(subset="grade").groupBy("partner_id", "grade").agg(reported)
-    schools = crm["partner"].select("partner_id", F.xxhash64("adm_dep").alias("dependency"))
-    rows = materialize(graded.join(schools, "partner_id"))
-    rows = materialize(_with_other_grades(_with_excess(rows), sample=rows))
+    reports = materialize(_reports(Crm(spark, source)))
+    rows = materialize(_with_other_grades(_with_excess(reports), sample=reports))
 
-    usual = _parameters(rows, "dependency", F.avg("excess").alias("usual"))
-    clue = F.coalesce("others_excess", "usual", F.lit(0.0))
+    usual = _fitted(rows, "dependency", F.avg("excess").alias("usual_excess"))
+    clue = F.coalesce("others_excess", "usual_excess", F.lit(0.0))
     rows = lookup(rows, usual, "dependency", "left").withColumn("clue", clue)
-    lines = _parameters(
+    lines = _fitted(
         rows,
         "others",
         F.regr_slope("excess", "clue").alias("slope"),
         F.regr_intercept("excess", "clue").alias("intercept"),
     )
+
     scale = F.coalesce(F.col("intercept") + F.col("slope") * F.col("clue"), "clue")
-    limit = F.log(F.lit(OUTLIER_FACTOR))
-    estimate = F.expm1(F.col("typical") + F.greatest(-limit, F.least(scale, limit)))
+    size = F.col("typical") + F.greatest(F.lit(-MAX_EXCESS), F.least(scale, F.lit(MAX_EXCESS)))
     return rows.join(lines, "others", "left").select(
-        "partner_id", "grade", "reported", F.greatest(estimate, F.lit(0.0)).alias("estimate")
+        "partner_id", "grade", "reported", F.greatest(F.expm1(size), F.lit(0.0)).alias("estimate")
     )
 
 
+def _reports(crm: Crm) -> DataFrame:
+    """`reported` per school and grade, and a never-null key for the school's `dependency`."""
+    reported = F.avg(F.when(F.col("students") >= 0, F.col("students"))).alias("reported")
+    graded = crm["enrolment"].dropna(subset="grade").groupBy("partner_id", "grade").agg(reported)
+    schools = crm["partner"].select("partner_id", F.xxhash64("adm_dep").alias("dependency"))
+    return graded.join(schools, "partner_id")
+
+
 def _with_excess(rows: DataFrame) -> DataFrame:
     """Add the grade's `typical` size, and the report's `excess` over it unless that is a slip."""
     size = F.when(F.col("reported") > 0, F.log1p("reported"))
-    medians = rows.rollup("grade").agg(
-        F.percentile_approx(size, 0.5).alias("typical"), F.count(size).alias("reports")
-    )
-    medians = materialize(medians)
+    median = F.percentile_approx(size, 0.5, accuracy=1_000).alias("typical")
+    medians = materialize(rows.rollup("grade").agg(median, F.count(size).alias("reports")))
     overall = medians.where(F.isnull("grade")).select("typical").scalar()
     grades = medians.where(F.col("reports") >= MIN_REPORTS).drop("reports")
     excess = size - F.col("typical")
     return (
         lookup(rows, grades, "grade", "left")
         .withColumn("typical", F.coalesce("typical", overall, F.lit(0.0)))
-        .withColumn("excess", F.when(F.abs(excess) <= F.log(F.lit(OUTLIER_FACTOR)), excess))
+        .withColumn("excess", F.when(F.abs(excess) <= MAX_EXCESS, excess))
     )
 
 
 def _with_other_grades(rows: DataFrame, sample: DataFrame) -> DataFrame:
-    """Add the number of the school's `others` grades with a report, and their mean excess."""
-    schools = rows.groupBy("partner_id").agg(F.sum("excess").alias("sum"), F.count("excess").alias("count"))
+    """Add `others`, the number of the school's other reported grades, and their mean excess."""
+    schools = rows.groupBy("partner_id").agg(
+        F.sum("excess").alias("sum"), F.count("excess").alias("count")
+    )
     others = F.col("count") - F.isnotnull("excess").cast("int")
     return (
         lookup(rows, schools, "partner_id", sample=sample)
@@ -76,7 +82,7 @@ def _with_other_grades(rows: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def _parameters(rows: DataFrame, key: str, *estimates) -> DataFrame:
-    """Stored estimates per `key`, for the keys that have enough usable reports."""
-    fitted = rows.groupBy(key).agg(F.count("excess").alias("reports"), *estimates)
+def _fitted(rows: DataFrame, key: str, *parameters: Column) -> DataFrame:
+    """Stored parameters per `key`, for the keys that have enough usable reports."""
+    fitted = rows.groupBy(key).agg(F.count("excess").alias("reports"), *parameters)
     return materialize(fitted.where(F.col("reports") >= MIN_REPORTS).drop("reports"))

@@ -30,8 +30,17 @@ def product_recommendations(spark: SparkSession, source: Source, limit: int = 10
     """
     crm = facts.until(Crm(spark, source))
     schools = materialize(_histories(crm))
-    model = broadcast_if_small(materialize(_companions(schools).unionByName(_best_sellers(schools))))
+    model = materialize(_companions(schools).unionByName(_best_sellers(schools)))
+    scores = _scores(schools, broadcast_if_small(model), limit)
+    best = top_per_group(scores, ["partner_id"], [F.desc("score"), "product_id"], limit)
+    hit = F.array_contains("current", F.col("product_id")).cast("int").alias("hit")
+    return best.join(schools.select("partner_id", "current"), "partner_id").select(
+        "partner_id", "position", "product_id", "score", hit
+    )
+
 
+def _scores(schools: DataFrame, model: DataFrame, limit: int) -> DataFrame:
+    """A `score` for each product that a school's votes reach and that is new to it."""
     votes = F.transform(
         "history", lambda each: _vote(each.product_id, False, F.pow(DECAY, each.age))
     )
@@ -39,19 +48,14 @@ def product_recommendations(spark: SparkSession, source: Source, limit: int = 10
     ranks = F.sequence(F.lit(1).cast("long"), F.size("history") + limit)
     fallbacks = F.transform(ranks, lambda rank: _vote(rank, True, F.lit(POPULARITY_WEIGHT)))
     # The shuffle comes before the rows multiply; scoring and ranking then need none of their own.
-    scores = (
-        schools.repartition(shuffle_partitions(spark), "partner_id")
-        .select("partner_id", F.col("history.product_id").alias("owned"), F.concat(votes, fallbacks).alias("votes"))
+    return (
+        schools.repartition(shuffle_partitions(schools.sparkSession), "partner_id")
+        .withColumns({"owned": F.col("history.product_id"), "votes": F.concat(votes, fallbacks)})
         .select("partner_id", "owned", F.inline("votes"))
         .join(model, ["seed", "is_rank"])
         .where(~F.array_contains("owned", F.col("product_id")))
         .groupBy("partner_id", "product_id")
-        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 15).alias("score"))
-    )
-    best = top_per_group(scores, ["partner_id"], [F.desc("score"), "product_id"], limit)
-    hit = F.array_contains("current", F.col("product_id")).cast("int").alias("hit")
-    return best.join(schools.select("partner_id", "current"), "partner_id").select(
-        "partner_id", "position", "product_id", "score", hit
+        .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
     )
 
 
@@ -109,7 +113,7 @@ def _companions(schools: DataFrame) -> DataFrame:
 
 def _best_sellers(schools: DataFrame) -> DataFrame:
     """Every adopted product, with its rank by number of schools as the `seed`."""
-    counts = schools.select(F.explode("history.product_id").alias("product_id")).groupBy("product_id").count()
+    counts = schools.select(F.inline("history")).groupBy("product_id").count()
     rank = F.row_number().over(Window.orderBy(F.desc("count"), "product_id")).cast("long")
     return counts.select(
         rank.alias("seed"), F.lit(True).alias("is_rank"), "product_id", (1 / rank).alias("share")

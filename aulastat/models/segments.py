@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.operators.sizes import broadcast_if_small
@@ -10,8 +10,10 @@ from aulastat.plans import facts
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
-# With more category names than this, several share an axis while the segments are being found.
+# Beyond this many category names, the rarest share one axis while the segments are being found.
 MAX_AXES = 512
+# The search ends once no centre moves by more than this much.
+TOLERANCE = 0.002
 
 
 def partner_segments(
@@ -22,61 +24,50 @@ def partner_segments(
     `distance` is the squared distance from a school's shares to the mean of its segment.
     """
     crm = Crm(spark, source)
-    names = crm["category"].select(F.col("name").alias("category")).dropna().distinct()
-    axes = materialize(names.withColumn("axis", F.row_number().over(Window.orderBy("category")) - 1))
-    schools = materialize(_category_mixes(crm, axes))
-    if schools.isEmpty():
-        return _with_distance(schools.withColumn("segment", F.lit(0)))
-    width = min(axes.count(), MAX_AXES)
-    shares = F.aggregate(
-        "mix",
-        F.array_repeat(F.lit(0.0), width),
-        lambda sums, part: F.transform(
-            sums, lambda total, axis: F.when(axis == part.axis % width, total + part.share).otherwise(total)
-        ),
+    schools = _with_segment(materialize(_category_mixes(crm)), segments, seed)
+    means = broadcast_if_small(_segment_means(schools), crm["category"])
+    squares = F.map_zip_with("mix", "mean", lambda _, a, b: (F.zeroifnull(a) - b) ** 2)
+    return schools.join(means, "segment").select(
+        "partner_id", "adoptions", "segment", _total(F.map_values(squares)).alias("distance")
     )
-    points = schools.withColumn("features", array_to_vector(shares))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(points)
-    return _with_distance(materialize(model.transform(points).drop("features")))
-
-
-def _category_mixes(crm: Crm, axes: DataFrame) -> DataFrame:
-    """Per school, its `adoptions` and their `mix`: the `share` of each name's `axis`."""
-    counts = (
-        facts.on_leads(crm, facts.named_adoptions(crm))
-        .select("lead_id", "adoption_id", "partner_id", "category")
-        .distinct()
-        .groupBy("partner_id", "category")
-        .count()
-        .join(broadcast_if_small(axes), "category")
-    )
-    parts = F.sort_array(F.collect_list(F.struct("axis", "count")))
-    schools = (
+
+
+def _category_mixes(crm: Crm) -> DataFrame:
+    """Per school, its `adoptions` and their `mix`: a map from category name to share."""
+    adoptions = facts.in_named_category(crm, facts.adoptions_once(crm))
+    counts = adoptions.groupBy("partner_id", "category").count()
+    return (
         facts.of_known_partners(crm, counts)
         .groupBy("partner_id")
-        .agg(F.sum("count").alias("adoptions"), parts.alias("mix"))
-    )
-    return schools.withColumn(
-        "mix",
-        F.transform("mix", lambda part: F.struct(part.axis.alias("axis"), (part["count"] / F.col("adoptions")).alias("share"))),
+        .agg(F.sum("count").alias("adoptions"), _shares("count").alias("mix"))
     )
 
 
-def _with_distance(schools: DataFrame) -> DataFrame:
-    """Start from the distance of an empty mix, and correct it on the axes that a school uses."""
-    parts = schools.select("partner_id", "adoptions", "segment", F.inline("mix"))
-    segment = Window.partitionBy("segment")
-    # Each school's shares add up to 1, so all shares of a segment add up to its size.
-    means = (
-        parts.groupBy("segment", "axis")
-        .agg(F.sum("share").alias("sum"))
-        .withColumn("mean", F.col("sum") / F.round(F.sum("sum").over(segment)))
-        .withColumn("from_empty", F.sum(F.col("mean") ** 2).over(segment))
-    )
-    correction = (F.col("share") - F.col("mean")) ** 2 - F.col("mean") ** 2
-    distance = F.greatest(F.max("from_empty") + F.sum(correction), F.lit(0.0))
-    return (
-        parts.join(broadcast_if_small(materialize(means)), ["segment", "axis"])
-        .groupBy("partner_id", "adoptions", "segment")
-        .agg(distance.alias("distance"))
-    )
+def _with_segment(schools: DataFrame, segments: int, seed: int) -> DataFrame:
+    usage = schools.select(F.explode("mix")).groupBy("key").count()
+    axes = [row.key for row in usage.orderBy(F.desc("count"), "key").take(MAX_AXES)]
+    if not axes:
+        return schools.withColumn("segment", F.lit(0))
+    shares = F.transform(F.lit(axes), lambda name: F.zeroifnull(F.try_element_at("mix", name)))
+    rest = 1 - _total(F.col("shares"))
+    vector = array_to_vector(F.array_append("shares", rest)).alias("features")
+    points = materialize(schools.withColumn("shares", shares).select(*schools.columns, vector))
+    model = KMeans(k=segments, seed=seed, tol=TOLERANCE, predictionCol="segment").fit(points)
+    return materialize(model.transform(points).select(*schools.columns, "segment"))
+
+
+def _segment_means(schools: DataFrame) -> DataFrame:
+    """A school's shares add up to 1, so a segment's `mean` is the shares of its summed shares."""
+    parts = schools.select("segment", F.explode("mix").alias("category", "share"))
+    sums = parts.groupBy("segment", "category").agg(F.sum("share").alias("share"))
+    return sums.groupBy("segment").agg(_shares("share").alias("mean"))
+
+
+def _shares(amount: str) -> Column:
+    """Aggregate: a map from each `category` of the group to its part of the group's `amount`."""
+    amounts = F.map_from_entries(F.collect_list(F.struct("category", amount)))
+    return F.transform_values(amounts, lambda _, part: part / F.sum(amount))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -8,6 +8,13 @@ from aulastat.functions.status import status_code
 from aulastat.operators.sizes import broadcast_if_small
 
 
+def via_product(adoptions: DataFrame, product: DataFrame, categories: DataFrame) -> DataFrame:
+    """Join rows that have a `product_id` to the row of `categories` for its `category_id`."""
+    products = broadcast_if_small(product.select("product_id", "category_id"))
+    categorized = adoptions.join(products, "product_id")
+    return categorized.join(broadcast_if_small(categories), "category_id")
+
+
 def with_category(
     adoptions: DataFrame, product: DataFrame, category: DataFrame, filters: Filters = ()
 ) -> DataFrame:
@@ -15,11 +22,9 @@ def with_category(
 
     Rows are dropped if their product or its category is unknown, or if the name fails a filter.
     """
-    products = product.select("product_id", "category_id")
-    names = category.where(passes(F.col("name"), filters))
-    names = names.select("category_id", F.col("name").alias("category"))
-    categorized = adoptions.join(broadcast_if_small(products), "product_id")
-    return categorized.join(broadcast_if_small(names), "category_id")
+    name = F.col("name")
+    names = category.where(passes(name, filters)).select("category_id", name.alias("category"))
+    return via_product(adoptions, product, names)
 
 
 def evidence(rows: DataFrame, flag: str) -> DataFrame:
@@ -28,26 +33,27 @@ def evidence(rows: DataFrame, flag: str) -> DataFrame:
 
 
 def flag_leads(leads: DataFrame, first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Add 0/1 flags to leads from tables that hold a `lead_id` and some flag columns.
+    """Add flags to leads from tables that hold a `lead_id` and columns of one or more bits.
 
-    A flag is 1 if any row sets it. All tables are reduced to one row per lead in a single
+    A bit is 1 if any row sets it. All tables are reduced to one row per lead in a single
     grouping ahead of the join, so a lead with very many rows weighs no more than any other.
     """
     rows = first
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
     flags = [name for name in rows.columns if name != "lead_id"]
-    per_lead = rows.groupBy("lead_id").agg(*(F.max(flag).alias(flag) for flag in flags))
+    per_lead = rows.groupBy("lead_id").agg(*(F.bit_or(flag).alias(flag) for flag in flags))
     return leads.join(per_lead, "lead_id", "left").fillna(0, flags)
 
 
-def season_flag(leads: DataFrame, flags: DataFrame) -> DataFrame:
-    """The flags of one `flag_leads` input per `partner_id` and `season`: 1 if set on any lead."""
-    highest = [F.max(name).alias(name) for name in flags.columns if name != "lead_id"]
-    return flag_leads(leads, flags).groupBy("partner_id", "season").agg(*highest)
+def flags_per_season(leads: DataFrame, *flagging: DataFrame) -> DataFrame:
+    """The flags of `flag_leads` per `partner_id` and `season`: a bit is 1 if it is on any lead."""
+    flagged = flag_leads(leads, *flagging)
+    flags = [F.bit_or(name).alias(name) for name in flagged.columns if name not in leads.columns]
+    return flagged.groupBy("partner_id", "season").agg(*flags)
 
 
-def season_flags(flagged_leads: DataFrame) -> DataFrame:
+def status_per_season(flagged_leads: DataFrame) -> DataFrame:
     """Per partner and season: `leads`, `has_adoption`, `has_rival`, `has_info` and `status`."""
     own, rival = F.max("has_adoption"), F.max("has_rival")
     return flagged_leads.groupBy("partner_id", "season").agg(

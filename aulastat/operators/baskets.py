@@ -14,7 +14,9 @@ from aulastat.sinks import materialize
 _SLOTS = ("first", "second", "third")
 
 
-def association_rules(baskets: DataFrame, min_support: Fraction, min_confidence: float) -> DataFrame:
+def association_rules(
+    baskets: DataFrame, min_support: Fraction, min_confidence: float
+) -> DataFrame:
     """Rules `antecedent` -> `consequent` over baskets, each an array of distinct non-null `items`.
 
     `baskets` counts those that hold the whole rule, at least the share `min_support` of all.

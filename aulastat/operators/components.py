@@ -46,5 +46,5 @@ def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
     for end in ("high", "low"):
         moved = lookup(moved, heads.toDF(end, "head"), end, "left", sample=edges)
         moved = moved.withColumn(end, F.coalesce("head", end)).drop("head")
-    crossing = moved.where(F.col("high") != F.col("low"))
-    return crossing.select(F.greatest("high", "low"), F.least("high", "low")).toDF("high", "low").distinct()
+    ends = F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")
+    return moved.where(F.col("high") != F.col("low")).select(*ends).distinct()

@@ -1,4 +1,4 @@
-"""Dense grids: every row of a large table repeated for each value of a catalogue-sized axis."""
+"""Dense grids: every row of a large table repeated for each row of a catalogue-sized axis."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,49 +7,42 @@ from aulastat.operators.sizes import is_catalogue_sized
 from aulastat.session import shuffle_partitions
 
 
-def expand(rows: DataFrame, axis: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Repeat each row once per value of the one-column `axis`, which is no larger than `catalogue`.
+def expand(rows: DataFrame, axis: DataFrame) -> DataFrame:
+    """Repeat each row once per row of `axis`.
 
     The axis normally travels as one array that each task unrolls in place, without a join or a
-    shuffle. If the catalogue is too large for that, it is cut into pages that are joined by key.
+    shuffle. If it is too large for that, it is cut into pages that are joined by key.
     """
-    [label] = axis.columns
-    if is_catalogue_sized(catalogue):
-        return rows.withColumn(label, F.explode(_sorted_values(axis)))
+    if is_catalogue_sized(axis):
+        return rows.select("*", F.inline(_sorted_entries(axis)))
     pages = shuffle_partitions(rows.sparkSession)
-    paged_axis = axis.withColumn("_page", F.pmod(F.hash(label), F.lit(pages)))
+    paged_axis = axis.withColumn("_page", F.pmod(F.hash(*axis.columns), F.lit(pages)))
     paged_rows = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
     return paged_rows.join(paged_axis, "_page").drop("_page")
 
 
 def expand_in_order(
-    rows: DataFrame,
-    axis: DataFrame,
-    catalogue: DataFrame,
-    *,
-    by: str,
-    interleave: Column,
-    tiebreak: str,
+    rows: DataFrame, axis: DataFrame, *, by: str, interleave: Column, tiebreak: str
 ) -> DataFrame:
-    """Like `expand`, ordered by column `by` and then by the axis, nulls last.
+    """Like `expand`, ordered by column `by` and then by the axis's first column, nulls last.
 
     Sorting the finished grid would shuffle every cell. A row that is alone with its value of `by`
     is therefore sorted as one row and unrolled afterwards along the sorted axis. `interleave` must
     hold for rows that share their value, as their cells alternate and are sorted one by one. The
     unique column `tiebreak` lets the sort spread a very frequent value over many tasks.
     """
-    [label] = axis.columns
-    order = [F.asc_nulls_last(by), F.asc_nulls_last(label), tiebreak]
-    if not is_catalogue_sized(catalogue):
-        return expand(rows, axis, catalogue).orderBy(*order)
-    values = _sorted_values(axis)
-    early = F.posexplode_outer(F.when(interleave, values)).alias("_cell", label)
-    late = F.explode(F.when(F.isnull("_cell"), values).otherwise(F.array(label)))
-    return rows.select("*", early).orderBy(*order).select(*rows.columns, late.alias(label))
-
-
-def _sorted_values(axis: DataFrame) -> Column:
-    """The axis as one array with null last. A struct keeps the aggregate from skipping null."""
-    [label] = axis.columns
-    entries = F.collect_list(F.struct(F.isnull(label), label))
-    return axis.agg(F.sort_array(entries)[label]).scalar()
+    label = axis.columns[0]
+    if not is_catalogue_sized(axis):
+        return expand(rows, axis).orderBy(F.asc_nulls_last(by), F.asc_nulls_last(label), tiebreak)
+    entries, entry = _sorted_entries(axis), F.col("_entry")
+    return (
+        rows.withColumn("_entry", F.explode_outer(F.when(interleave, entries)))
+        .orderBy(F.asc_nulls_last(by), entry[label].asc_nulls_last(), tiebreak)
+        .select(*rows.columns, F.inline(F.when(entry.isNull(), entries).otherwise(F.array(entry))))
+    )
+
+
+def _sorted_entries(axis: DataFrame) -> Column:
+    """The axis as one array of structs, in the order of its first column with null last."""
+    sortable = F.struct(F.isnull(axis.columns[0]), F.struct(*axis.columns).alias("entry"))
+    return axis.agg(F.sort_array(F.collect_list(sortable))["entry"]).scalar()

@@ -30,9 +30,10 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
     repeated = shapes.where(F.col("ids") > 1).select("shape", "shape").toDF("shape_a", "shape_b")
     pairs = _candidate_pairs(shapes, threshold).unionByName(repeated)
+    details = shapes.select("shape", "items", _tile_count("ids").alias("tiles"))
     for side in "ab":
-        details = shapes.select("shape", "items", _tile_count("ids"))
-        pairs = pairs.join(details.toDF(f"shape_{side}", f"items_{side}", f"tiles_{side}"), f"shape_{side}")
+        of_side = details.toDF(*(f"{name}_{side}" for name in details.columns))
+        pairs = pairs.join(of_side, f"shape_{side}")
     pairs = pairs.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
     union = F.size("items_a") + F.size("items_b") - F.col("shared")
     pairs = pairs.withColumn("similarity", F.col("shared") / union)
@@ -44,7 +45,7 @@ def _candidate_pairs(shapes: DataFrame, threshold: float) -> DataFrame:
     """Distinct shapes that agree in a whole band and whose bitmaps do not rule them out."""
     entries = materialize(_band_entries(shapes, threshold))
     buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = lookup(entries, buckets.select("bucket", _tile_count("count").alias("tiles")), "bucket")
+    entries = lookup(entries, buckets, "bucket").withColumn("tiles", _tile_count("count"))
     entry = F.struct("shape", "size", "bitmap")
     in_every_tile = entries.select("bucket", _every_tile("tiles"), entry.alias("a"))
     in_own_tile = entries.select("bucket", _own_tile("shape", F.col("tiles")), entry.alias("b"))

@@ -51,8 +51,10 @@ def in_known_stage(rows: DataFrame, stage: DataFrame) -> DataFrame:
 
 def students_by_region(enrolment: DataFrame, place: DataFrame) -> DataFrame:
     """`students` per `partner_id` and reported `region`; regions with equal names merge."""
-    rows = with_reported_region(enrolment, place)
-    return rows.groupBy("partner_id", "region").agg(F.sum("students").alias("students"))
+    students = F.sum("students").alias("students")
+    by_id = with_reported_region(enrolment.groupBy("partner_id", "region_id").agg(students), place)
+    # Merging by name then uses the partitioning that the join with the leads needs anyway.
+    return by_id.repartition("partner_id").groupBy("partner_id", "region").agg(students)
 
 
 def stage_totals(leads: DataFrame, school_students: DataFrame, *by: str) -> DataFrame:

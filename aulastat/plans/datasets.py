@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
 from aulastat.functions.status import ADOPTED, NO_INFO, PARTNER_CHANGE_LABELS, change_label
-from aulastat.operators.adoptions import evidence, season_flag
+from aulastat.operators.adoptions import evidence, flags_per_season
 from aulastat.operators.grid import expand
 from aulastat.operators.seasons import in_seasons
 from aulastat.plans import facts
@@ -15,7 +15,6 @@ from aulastat.plans.portfolios import (
     current_lines,
     is_worked,
     past_lines,
-    sold_names,
 )
 from aulastat.sources import Crm, Source
 
@@ -41,7 +40,7 @@ def owner_label(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sold_categories(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
-    """The category names adopted this season, with their leads and products: the filter's choices."""
+    """The choices for the category filter: the names adopted this season, with their reach."""
     crm = facts.recent(Crm(spark, source))
     adoptions = facts.on_leads(crm, facts.categorized_adoptions(crm, filters))
     return adoptions.groupBy("category").agg(
@@ -59,14 +58,14 @@ def own_adoption_flag(spark: SparkSession, source: Source, filters: Filters = ()
     """Whether each school adopts, for this season and last where it has leads."""
     crm = facts.recent(Crm(spark, source), back=1)
     own = evidence(facts.named_adoptions(crm, filters), "has_adoption")
-    return facts.of_known_partners(crm, season_flag(crm["crm_lead"], own))
+    return facts.of_known_partners(crm, flags_per_season(crm["crm_lead"], own))
 
 
 def rival_adoption_flag(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a rival's product is seen at each school, for this season and last."""
     crm = facts.recent(Crm(spark, source), back=1)
     rival = evidence(crm["rival_adoption"], "has_rival")
-    return facts.of_known_partners(crm, season_flag(crm["crm_lead"], rival))
+    return facts.of_known_partners(crm, flags_per_season(crm["crm_lead"], rival))
 
 
 def info_flag(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
@@ -79,15 +78,12 @@ def info_flag(spark: SparkSession, source: Source, filters: Filters = ()) -> Dat
 def own_adoption_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The products and copies that each school adopted per season and category name."""
     crm = facts.dated(Crm(spark, source))
-    keys = ["partner_id", "season", "category"]
-    adoptions = facts.on_leads(crm, facts.named_adoptions(crm))
-    # With `lead_id` among the columns, dropping redeliveries reuses the partitioning of the join.
-    delivered_once = adoptions.select("lead_id", "adoption_id", "product_id", "copies", *keys)
-    per_product = delivered_once.distinct().groupBy(*keys, "product_id").sum("copies")
+    copies = F.sum("copies").alias("copies")
+    products = facts.adoptions_once(crm, "copies").groupBy("partner_id", "season", "product_id")
     return (
-        facts.of_known_partners(crm, per_product)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("products"), F.sum("sum(copies)").alias("copies"))
+        facts.of_known_partners(crm, facts.in_named_category(crm, products.agg(copies)))
+        .groupBy("partner_id", "season", "category")
+        .agg(F.count("*").alias("products"), copies)
     )
 
 
@@ -103,8 +99,12 @@ def partner_category_grid(spark: SparkSession, source: Source, filters: Filters
         )
         for back, side in enumerate(("current", "prev"))
     ]
-    seasons = facts.of_known_partners(crm, portfolios).select("partner_id", F.inline(F.array(*sides)))
-    grid = expand(seasons.where(F.col("other").isNotNull()), sold_names(portfolios), crm["category"])
+    seasons = (
+        facts.of_known_partners(crm, portfolios.schools)
+        .select("partner_id", F.inline(F.array(*sides)))
+        .where(F.col("other").isNotNull())
+    )
+    grid = expand(seasons, portfolios.sold)
     status = category_status("adopted", "other")
     return grid.select(
         "partner_id",
@@ -127,8 +127,8 @@ def season_pair_by_category(
     """Each school's status per sold category this season and last, always with id and category."""
     crm = Crm(spark, source)
     portfolios = build_portfolios(crm, filters)
-    worked = facts.of_known_partners(crm, portfolios.where(is_worked()))
-    lines = current_lines(expand(worked, sold_names(portfolios), crm["category"]))
+    worked = facts.of_known_partners(crm, portfolios.schools.where(is_worked()))
+    lines = current_lines(expand(worked, portfolios.sold))
     lines = lines.unionByName(past_lines(crm, portfolios))
     return lines.select("partner_id", "category", "status_current", "status_prev")
 

@@ -26,7 +26,7 @@ def duplicate_partner_clusters(spark: SparkSession, source: Source) -> DataFrame
     crm = Crm(spark, source)
     partners = crm["partner"]
     keys = [F.concat(F.lit(f"{name}:"), folded(F.col(name))) for name in ("school_code", "email")]
-    keyed = partners.select(F.col("partner_id").alias("node"), F.explode(F.array(*keys)).alias("key"))
+    keyed = partners.select("partner_id", F.explode(F.array(*keys))).toDF("node", "key")
     heads = connected_components(link_by_key(keyed)).withColumnRenamed("node", "partner_id")
     records = (
         partners.join(heads, "partner_id", "left")
@@ -65,9 +65,8 @@ def _identifiable_records(crm: Crm) -> DataFrame:
     A record without a known place takes the commune of its namesakes, if they have only one.
     """
     name, commune = F.col("display_name"), F.col("commune_id")
-    records = facts.located_partners(crm).select(
-        "partner_id", name.alias("name"), plain_name(name).alias("plain_name"), commune, "commune", "region"
-    )
+    names = name.alias("name"), plain_name(name).alias("plain_name")
+    records = facts.located_partners(crm).select("partner_id", *names, commune, "commune", "region")
     records = materialize(records).dropna(subset="plain_name")
     most_places = max(STOCK_NAME_PLACES, STOCK_NAME_SHARE * crm["place"].count())
     telling = (

@@ -79,10 +79,9 @@ def approx_frequent_products(
 ) -> DataFrame:
     """The products that make up at least `min_share` of a season's adoptions, with their counts."""
     crm = facts.dated(Crm(spark, source))
-    adoptions = facts.on_leads(crm, crm["own_adoption"].where(F.col("product_id").isNotNull()))
     counts = (
-        adoptions.select("lead_id", "adoption_id", "season", "product_id")
-        .distinct()
+        facts.adoptions_once(crm)
+        .where(F.col("product_id").isNotNull())
         .groupBy("season", "product_id")
         .agg(F.count("*").alias("adoptions"))
     )

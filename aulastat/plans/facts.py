@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aulastat.functions.filters import Filters
 from aulastat.functions.status import status_code
 from aulastat.functions.text import UNASSIGNED, owner_name
-from aulastat.operators.adoptions import evidence, flag_leads, season_flags, with_category
+from aulastat.operators.adoptions import evidence, flag_leads, status_per_season, with_category
 from aulastat.operators.geography import with_address
 from aulastat.operators.seasons import in_seasons, pair_seasons
 from aulastat.operators.sizes import broadcast_if_small, estimated_bytes
@@ -82,9 +82,15 @@ def categorized_adoptions(crm: Crm, filters: Filters = ()) -> DataFrame:
     return with_category(crm["own_adoption"], crm["product"], crm["category"], filters)
 
 
+def in_named_category(crm: Crm, rows: DataFrame, filters: Filters = ()) -> DataFrame:
+    """Keep the rows whose product is in a named `category` that passes the filters, and add it."""
+    categorized = with_category(rows, crm["product"], crm["category"], filters)
+    return categorized.where(F.col("category").isNotNull())
+
+
 def named_adoptions(crm: Crm, filters: Filters = ()) -> DataFrame:
-    """The own adoptions that make a school an adopter: those in a named `category`."""
-    return categorized_adoptions(crm, filters).where(F.col("category").isNotNull())
+    """The own adoptions that make a school an adopter."""
+    return in_named_category(crm, crm["own_adoption"], filters)
 
 
 def product_adoptions(crm: Crm) -> DataFrame:
@@ -99,6 +105,13 @@ def on_leads(crm: Crm, rows: DataFrame, table: str = "own_adoption") -> DataFram
     return lookup(rows, leads, "lead_id", sample=crm[table])
 
 
+def adoptions_once(crm: Crm, *columns: str) -> DataFrame:
+    """Each own adoption on a known lead once, with school, season, product and `columns`."""
+    # With `lead_id` among the columns, dropping redeliveries reuses the partitioning of the join.
+    adoptions = crm["own_adoption"].select("lead_id", "adoption_id", "product_id", *columns)
+    return on_leads(crm, adoptions).distinct()
+
+
 def adopted_categories(crm: Crm) -> DataFrame:
     """The distinct `partner_id`, `season` and named `category` with an adoption."""
     return on_leads(crm, named_adoptions(crm)).select("partner_id", "season", "category").distinct()
@@ -136,7 +149,7 @@ def flagged_leads(crm: Crm, filters: Filters = ()) -> DataFrame:
 
 def season_statuses(crm: Crm, filters: Filters = ()) -> DataFrame:
     """Flags and `status` for each `partner_id` and `season` with leads."""
-    return season_flags(flagged_leads(crm, filters))
+    return status_per_season(flagged_leads(crm, filters))
 
 
 def current_statuses(crm: Crm) -> DataFrame:

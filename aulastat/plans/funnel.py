@@ -1,4 +1,4 @@
-"""The sales funnel beyond the stage report: without double counting, month by month, and its flow."""
+"""The sales funnel beyond the stage report: counted once, month by month, and as a flow."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ The windows here run over a school's distinct seasons, however many leads or ado
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aulastat.operators.adoptions import evidence, season_flag
+from aulastat.operators.adoptions import evidence, flags_per_season
 from aulastat.plans import facts
 from aulastat.sources import Crm, Source
 
@@ -32,7 +32,7 @@ def category_portfolio_change(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Per category and season: the schools kept, won back, newly won and lost, and the rate kept."""
+    """Per category and season: schools kept, won back, newly won and lost, and the rate kept."""
     crm = facts.until(Crm(spark, source))
     season, last_time = F.col("season"), F.col("last_time")
     history = Window.partitionBy("partner_id", "category").orderBy("season")
@@ -83,7 +83,7 @@ def adoption_streaks(spark: SparkSession, source: Source) -> DataFrame:
     )
     # One map per school, so that the runs are joined where the partner join has left them.
     rivals = (
-        season_flag(crm["crm_lead"], evidence(crm["rival_adoption"], "has_rival"))
+        flags_per_season(crm["crm_lead"], evidence(crm["rival_adoption"], "has_rival"))
         .groupBy("partner_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("season", "has_rival"))).alias("rivals"))
     )

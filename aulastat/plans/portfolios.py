@@ -1,59 +1,71 @@
-"""Each school's standing in every category, held sparsely until a dense result is asked for."""
+"""Each school's standing in every category, held in one row until a dense result is asked for."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulastat.functions.filters import Filters
+from aulastat.functions import bitsets
+from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import ADOPTED, status_code
-from aulastat.operators.adoptions import evidence, flag_leads
+from aulastat.operators.adoptions import evidence, flag_leads, via_product
 from aulastat.operators.grid import expand
 from aulastat.operators.seasons import pair_seasons
 from aulastat.plans import facts
-from aulastat.sources import Crm
 from aulastat.sinks import materialize
+from aulastat.sources import Crm
 
 
-def build_portfolios(crm: Crm, filters: Filters = ()) -> DataFrame:
-    """One stored row per `partner_id` on this or last season's leads, even if null or unknown.
-
-    `adopted_current` and `adopted_prev` list the category names it adopts, at most one entry per
-    row of the category table. `other_current` and `other_prev` are its status in every other
-    category: a rival adoption is information about all of them. `buys_unnamed` says whether it
-    takes a product of a category without a name this season.
+@dataclass(frozen=True)
+class Portfolios:
+    """`schools` has a row per `partner_id` on this or last season's leads, even null or unknown.
 
-    The sold categories and the grid both come from these rows, so the large tables are read once.
+    In it, `adopted_current` and `adopted_prev` are the sets of category names that it adopts, and
+    `other_current` and `other_prev` its status in every other category: a rival adoption is
+    information about all of them. `sold` has each `category` name, null included, that anyone
+    adopts this season, with the `number` that stands for it in the sets.
     """
+
+    schools: DataFrame
+    sold: DataFrame
+
+
+def build_portfolios(crm: Crm, filters: Filters = ()) -> Portfolios:
+    """Store the portfolios, so that a grid and its axis need only one read of the large tables."""
     crm = facts.recent(crm, back=1)
-    own = facts.categorized_adoptions(crm, filters).select(
-        "lead_id", "category", F.col("category").isNull().alias("unnamed")
+    names = _numbered_names(crm["category"], filters)
+    words = bitsets.singleton(F.col("number"), limit=names.count())
+    own = via_product(crm["own_adoption"], crm["product"], names).withColumns(words)
+    leads = flag_leads(
+        crm["crm_lead"], own.select("lead_id", *words), evidence(crm["rival_adoption"], "has_rival")
     )
-    leads = flag_leads(crm["crm_lead"], evidence(crm["rival_adoption"], "has_rival"))
-    other_status = status_code(F.lit(0), F.col("has_rival")).alias("status")
-    is_current = F.col("season") == crm.season()
-    portfolios = pair_seasons(
-        leads.select("partner_id", "season", other_status).unionByName(
-            facts.on_leads(crm, own), allowMissingColumns=True
-        ),
+
+    def adopted(back: int) -> Column:
+        counts = F.col("season") == crm.season(back)
+        return F.array(*(F.bit_or(F.when(counts, F.col(word))) for word in words))
+
+    pairs = pair_seasons(
+        leads.withColumn("status", status_code(F.lit(0), F.col("has_rival"))),
         crm.season(),
-        F.collect_set(F.when(is_current, F.col("category"))).alias("adopted_current"),
-        F.collect_set(F.when(~is_current, F.col("category"))).alias("adopted_prev"),
-        F.bool_or(is_current & F.col("unnamed")).alias("buys_unnamed"),
+        adopted(back=0).alias("adopted_current"),
+        adopted(back=1).alias("adopted_prev"),
     )
     renamed = {"status_current": "other_current", "status_prev": "other_prev"}
-    return materialize(portfolios.withColumnsRenamed(renamed))
+    schools = materialize(pairs.withColumnsRenamed(renamed))
+    by_anyone = [F.bit_or(F.col("adopted_current")[index]) for index in range(len(words))]
+    is_sold = bitsets.contains(schools.agg(F.array(*by_anyone)).scalar(), F.col("number"))
+    return Portfolios(schools, names.where(is_sold).select("category", "number").distinct())
 
 
-def sold_names(portfolios: DataFrame) -> DataFrame:
-    """The distinct `category` names, null included, adopted on any lead of this season."""
-    named = F.col("adopted_current")
-    with_null = F.array_append(named, F.lit(None).cast("string"))
-    names = F.when(F.col("buys_unnamed"), with_null).otherwise(named)
-    return portfolios.select(F.explode(names).alias("category")).distinct()
+def _numbered_names(category: DataFrame, filters: Filters) -> DataFrame:
+    """The categories that pass the filters. Those with equal names get the same `number`.
 
-
-def category_status(adopted: str, other: str) -> Column:
-    """The status in `category`, from one season's two columns of a portfolio."""
-    return F.when(F.array_contains(adopted, F.col("category")), ADOPTED).otherwise(F.col(other))
+    One task does the numbering: the list is no longer than a single school's part of a grid.
+    """
+    name = F.col("name")
+    number = F.dense_rank().over(Window.orderBy(name)) - 1
+    chosen = category.where(passes(name, filters)).coalesce(1)
+    return chosen.select("category_id", name.alias("category"), number.alias("number"))
 
 
 def is_worked() -> Column:
@@ -61,6 +73,16 @@ def is_worked() -> Column:
     return F.col("other_current").isNotNull()
 
 
+def adopts(adopted: str) -> Column:
+    """Whether the set in column `adopted` holds a grid cell's category. None holds a null name."""
+    return F.col("category").isNotNull() & bitsets.contains(F.col(adopted), F.col("number"))
+
+
+def category_status(adopted: str, other: str) -> Column:
+    """The status in a grid cell, from one season's two columns of a portfolio."""
+    return F.when(adopts(adopted), ADOPTED).otherwise(F.col(other))
+
+
 def current_lines(grid: DataFrame) -> DataFrame:
     """Add `status_current` and `status_prev` to worked schools expanded along the sold names.
 
@@ -71,11 +93,11 @@ def current_lines(grid: DataFrame) -> DataFrame:
     return grid.withColumns({"status_current": current, "status_prev": previous})
 
 
-def past_lines(crm: Crm, portfolios: DataFrame) -> DataFrame:
+def past_lines(crm: Crm, portfolios: Portfolios) -> DataFrame:
     """The lines with only a `status_prev`: of schools that are not worked, and of the null name."""
-    schools = facts.of_known_partners(crm, portfolios.where(F.col("other_prev").isNotNull()))
+    schools = portfolios.schools.where(F.col("other_prev").isNotNull())
     return (
-        expand(schools, sold_names(portfolios), crm["category"])
+        expand(facts.of_known_partners(crm, schools), portfolios.sold)
         .where(~is_worked() | F.col("category").isNull())
         .withColumn("status_current", F.lit(None).cast("int"))
         .withColumn("status_prev", category_status("adopted_prev", "other_prev"))

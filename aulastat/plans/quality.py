@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.operators.geography import with_reported_region
@@ -33,8 +33,9 @@ def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     crm = Crm(spark, source)
     tables = sorted({link.split(".")[0] for link in LINKS} | set(LINKS.values()))
+    # Links whose tables are empty get their line of zeros from these rows.
     every_link = spark.range(len(LINKS), numPartitions=1).select(
-        F.col("id").cast("int").alias("link"), F.lit(None).alias("value"), F.lit(True).alias("is_id")
+        F.inline(F.array(_mention(F.col("id").cast("int"), F.lit(None), is_id=True)))
     )
     mentions = reduce(DataFrame.unionByName, (_mentions(crm, name) for name in tables), every_link)
     values = mentions.groupBy("link", "value").agg(
@@ -54,18 +55,18 @@ def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
 def _mentions(crm: Crm, table: str) -> DataFrame:
     """A row per value of the table's links, and per id for each link that points at the table."""
     rows = crm[table]
-    ends = []
+    mentions = []
     for number, (link, target) in enumerate(LINKS.items()):
         origin, column = link.split(".")
         if origin == table:
-            ends.append((number, column, False))
+            mentions.append(_mention(F.lit(number), rows[column], is_id=False))
         if target == table:
-            ends.append((number, rows.columns[0], True))
-    entries = [
-        F.struct(F.lit(number).alias("link"), rows[name].alias("value"), F.lit(is_id).alias("is_id"))
-        for number, name, is_id in ends
-    ]
-    return rows.select(F.inline(F.array(*entries)))
+            mentions.append(_mention(F.lit(number), rows[0], is_id=True))
+    return rows.select(F.inline(F.array(*mentions)))
+
+
+def _mention(link: Column, value: Column, is_id: bool) -> Column:
+    return F.struct(link.alias("link"), value.alias("value"), F.lit(is_id).alias("is_id"))
 
 
 def region_path_mismatch(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,13 +19,7 @@ from aulastat.operators.seasons import in_seasons
 from aulastat.operators.skew import lookup
 from aulastat.operators.stages import in_known_stage, stack_kinds, stage_totals, students_by_region
 from aulastat.plans import facts
-from aulastat.plans.portfolios import (
-    build_portfolios,
-    current_lines,
-    is_worked,
-    past_lines,
-    sold_names,
-)
+from aulastat.plans.portfolios import build_portfolios, current_lines, is_worked, past_lines
 from aulastat.sources import Crm, Source
 
 
@@ -38,11 +32,10 @@ def category_status_change(spark: SparkSession, source: Source, filters: Filters
     """
     crm = Crm(spark, source)
     portfolios = build_portfolios(crm, filters)
-    worked = portfolios.where(is_worked()).join(_partners_with_namesake_flag(crm), "partner_id")
+    worked = portfolios.schools.where(is_worked())
     grid = expand_in_order(
-        worked.withColumnRenamed("display_name", "name"),
-        sold_names(portfolios),
-        crm["category"],
+        worked.join(_partners_with_namesake_flag(crm), "partner_id"),
+        portfolios.sold,
         by="name",
         interleave=F.col("has_namesake"),
         tiebreak="partner_id",
@@ -114,9 +107,9 @@ def _stage_totals(crm: Crm) -> DataFrame:
 
 def _season_flags(crm: Crm, filters: Filters, assigned_only: bool) -> DataFrame:
     flags = facts.season_statuses(facts.recent(crm, back=1), filters)
-    return flags.join(_described_partners(crm, assigned_only), "partner_id").select(
-        "name", "region", "partner_id", "adm_dep", "season", "owner_name", "has_adoption", "has_info"
-    )
+    schools = flags.join(_described_partners(crm, assigned_only), "partner_id")
+    identity = "name", "region", "partner_id", "adm_dep"
+    return schools.select(*identity, "season", "owner_name", "has_adoption", "has_info")
 
 
 def _described_partners(crm: Crm, assigned_only: bool = False) -> DataFrame:
@@ -131,7 +124,8 @@ def _partners_with_namesake_flag(crm: Crm) -> DataFrame:
     shared = hashes.groupBy("name_hash").count().where(F.col("count") > 1)
     partners = facts.located_partners(crm).select("*", name_hash)
     partners = lookup(partners, shared, "name_hash", "left", sample=hashes)
-    return partners.withColumn("has_namesake", F.col("count").isNotNull())
+    flagged = partners.withColumn("has_namesake", F.col("count").isNotNull())
+    return flagged.withColumnRenamed("display_name", "name")
 
 
 def _status_columns(labels: ChangeLabels) -> list[Column]:

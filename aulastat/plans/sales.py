@@ -4,38 +4,38 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulastat.functions.dates import utc_date
-from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED, is_adopted
+from aulastat.functions.status import ADOPTED, NOT_ADOPTED, is_adopted
 from aulastat.functions.text import folded, owner_name
 from aulastat.operators.grid import expand
 from aulastat.operators.ranking import rank_by_score, top_per_group
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.plans import facts
-from aulastat.plans.portfolios import build_portfolios, category_status, sold_names
+from aulastat.plans.portfolios import adopts, build_portfolios, category_status
 from aulastat.sources import Crm, Source
 
 
 def category_transition_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Per sold category, how many schools moved between statuses since last season.
 
-    `share` is among the schools with the same previous status. The grid of schools and categories
-    is never built: every category starts as if nobody adopted it, and each adoption then moves
-    one school from that cell to its real one.
+    `share` is among the schools with the same previous status. Most cells of the grid are never
+    counted one by one: every category starts as if nobody adopted it, and each adoption then moves
+    one school from that pair of statuses to its real one.
     """
     crm = Crm(spark, source)
     portfolios = build_portfolios(crm)
-    schools = facts.of_known_partners(crm, portfolios)
-    sold = sold_names(portfolios).where(F.col("category").isNotNull())
+    schools = facts.of_known_partners(crm, portfolios.schools)
+    sold = portfolios.sold.where(F.col("category").isNotNull())
     others = F.col("other_prev"), F.col("other_current")
     real = [category_status(f"adopted_{side}", f"other_{side}") for side in ("prev", "current")]
 
-    start = schools.groupBy(*others).agg(_cell(*others, F.count("*")).alias("cell")).select("cell.*")
+    start = schools.groupBy(*others).count().toDF("status_prev", "status_current", "partners")
     moves = (
-        schools.withColumn("category", F.explode(F.array_union("adopted_prev", "adopted_current")))
-        .join(broadcast_if_small(sold, crm["category"]), "category", "left_semi")
+        expand(schools, sold)
+        .where(adopts("adopted_prev") | adopts("adopted_current"))
         .select("category", F.inline(F.array(_cell(*others, F.lit(-1)), _cell(*real, F.lit(1)))))
     )
     cells = (
-        expand(start, sold, crm["category"])
+        expand(start, sold.select("category"))
         .unionByName(moves)
         .groupBy("category", "status_prev", "status_current")
         .agg(F.sum("partners").alias("partners"))
@@ -109,7 +109,7 @@ def students_by_status_change(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_products_by_region(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
-    """Each region's products with the most adopting schools this season, and last season's count."""
+    """Each region's products with the most schools this season, and last season's count."""
     crm = facts.recent(Crm(spark, source), back=1)
     adoptions = facts.on_leads(crm, facts.product_adoptions(crm))
     choices = adoptions.select("partner_id", "season", "product_id").distinct()
@@ -117,7 +117,9 @@ def top_products_by_region(spark: SparkSession, source: Source, limit: int = 10)
     reach = (
         facts.with_region(crm, choices)
         .groupBy("region", "product_id")
-        .agg(F.count_if(is_current).alias("partners"), F.count_if(~is_current).alias("partners_prev"))
+        .agg(
+            F.count_if(is_current).alias("partners"), F.count_if(~is_current).alias("partners_prev")
+        )
         .where(F.col("partners") > 0)
     )
     names = crm["product"].select("product_id", F.col("name").alias("product_name"))

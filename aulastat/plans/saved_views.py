@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters, In, Like, passes
-from aulastat.operators.adoptions import evidence, flag_leads
-from aulastat.operators.sizes import broadcast_if_small
+from aulastat.operators.adoptions import evidence, flags_per_season, via_product
 from aulastat.plans import datasets, facts, reports
 from aulastat.sources import Crm, Source
 
@@ -84,15 +83,12 @@ def status_counts_by_filter(
         "category_id",
         *(passes(name, presets[preset]).cast("int").alias(flag) for preset, flag in flags.items()),
     )
-    own = facts.categorized_adoptions(crm).join(broadcast_if_small(categories), "category_id")
-    leads = flag_leads(
+    own = via_product(crm["own_adoption"], crm["product"], categories)
+    schools = flags_per_season(
         crm["crm_lead"],
         own.select("lead_id", *flags.values()),
         evidence(crm["rival_adoption"], "has_rival"),
     )
-    schools = leads.groupBy("partner_id", "season").agg(
-        *(F.max(flag).alias(flag) for flag in ("has_rival", *flags.values()))
-    )
     lines = [
         _status_counts(preset, flag, crm.season(back))
         for preset, flag in flags.items()

@@ -37,10 +37,10 @@ def place_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_tree_adoption(spark: SparkSession, source: Source) -> DataFrame:
-    """For every category, the distinct schools that adopt in it or below it: now, last season, both."""
+    """Per category, the schools that adopt in or below it: this season, last season and in both."""
     crm = facts.recent(Crm(spark, source), back=1)
-    paths = ancestor_paths(crm["category"].select("category_id", "parent_id").toDF("node", "parent"))
-    paths = paths.select(F.col("node").alias("category_id"), "path")
+    links = crm["category"].select("category_id", "parent_id").toDF("node", "parent")
+    paths = ancestor_paths(links).select(F.col("node").alias("category_id"), "path")
     is_current = F.col("season") == crm.season()
     now, before = F.col("now"), F.col("before")
     counts = {"partners_current": now, "partners_prev": before, "partners_both": now & before}

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hash table rather than by sorting wherever every partition turns out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops and streams run the same plans again and again; keep their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,7 +54,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Call `action` on a few items at a time, so that one's small stages leave no executors idle."""
+    """Call `action` on a few items at a time, so that small stages leave no executors idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in calls]

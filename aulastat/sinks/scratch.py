@@ -27,7 +27,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
 ) -> DataFrame:
-    """Compute `rows` once, store them, and read them back (into `session`) without their lineage."""
+    """Compute `rows` once, store them, and read them back (into `session`) without lineage."""
     spark = session or rows.sparkSession
     workspace = _workspace(spark)
     name = workspace.new_name("step")

@@ -36,11 +36,12 @@ def stream_partner_status(
         table.upsert(improved.drop("stored"), keys, batch.version)
 
     def per_school(sightings: DataFrame) -> DataFrame:
-        return _best_evidence(_best_evidence(sightings, "lead_id").join(crm["crm_lead"], "lead_id"), *keys)
+        leads = _best_evidence(sightings, "lead_id").join(crm["crm_lead"], "lead_id")
+        return _best_evidence(leads, *keys)
 
     options = pace.source_options(spark)
-    own = with_category(crm.stream("own_adoption", options), crm["product"], crm["category"])
-    own = own.where(F.col("category").isNotNull()).select("lead_id", *_evidence(ADOPTED))
+    own = facts.in_named_category(crm, crm.stream("own_adoption", options))
+    own = own.select("lead_id", *_evidence(ADOPTED))
     rival = crm.stream("rival_adoption", options).select("lead_id", *_evidence(NOT_ADOPTED))
     run_stream(own.unionByName(rival), folder, pace, apply, condense=per_school)
     return table.read()
@@ -68,7 +69,7 @@ def _best_evidence(rows: DataFrame, *keys: str) -> DataFrame:
 def stream_sold_categories(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the list of categories sold this season current: adoptions, schools, first and last time.
+    """Keep this season's sold categories current, with adoptions, schools, first and last time.
 
     Two further tables remember which adoptions, and which schools per category, are counted.
     """
@@ -105,9 +106,8 @@ def stream_sold_categories(
 
     arrivals = crm.stream("own_adoption", pace.source_options(spark))
     run_stream(arrivals, folder, pace, apply, condense=this_season)
-    return read_or_empty(
-        totals, "category string, adoptions long, partners long, first_at timestamp, last_at timestamp"
-    )
+    schema = "category string, adoptions long, partners long, first_at timestamp, last_at timestamp"
+    return read_or_empty(totals, schema)
 
 
 def stream_weekly_adoptions(
@@ -136,9 +136,13 @@ def stream_weekly_adoptions(
 
 
 def stream_contested_leads(
-    spark: SparkSession, source: Source, output: Output = None, pace: Pace = Pace(), hours: int = 168
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    pace: Pace = Pace(),
+    hours: int = 7 * 24,
 ) -> DataFrame:
-    """Flag the leads on which an own and a rival adoption are recorded within `hours` of each other.
+    """Flag the leads on which an own and a rival adoption are recorded at most `hours` apart.
 
     A join of the two streams would emit every matching pair of a busy lead. Instead, the stored
     sightings near a batch's are counted with and without the batch, and the difference is added.

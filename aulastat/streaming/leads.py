@@ -22,6 +22,8 @@ from aulastat.sinks import Output, Table, materialize, output_folder, scratch_sc
 from aulastat.sources import Crm, Source
 from aulastat.streaming.runner import Batch, Pace, read_or_empty, run_stream
 
+STALL_HOURS = 30 * 24
+
 _POSITION = ["partner_id", "stage_id"]
 
 
@@ -57,7 +59,8 @@ def stream_stage_report(
     def apply(batch: Batch) -> None:
         moved = materialize(_new_lead_counts(batch, counted, counts))
         effects = figure_changes(in_known_stage(moved, crm["crm_stage"]), school_students)
-        batch.add_to_totals(report, effects, ["region", "stage_id"], **dict.fromkeys(FIGURES, F.sum))
+        sums = dict.fromkeys(FIGURES, F.sum)
+        batch.add_to_totals(report, effects, ["region", "stage_id"], **sums)
         columns = [*_POSITION, "leads"]
         counts.upsert(moved, _POSITION, batch.version, delete=F.col("leads") == 0, columns=columns)
         counted.upsert(batch.rows, ["lead_id"], batch.version, delete=F.isnull("partner_id"))
@@ -84,11 +87,15 @@ def _new_lead_counts(batch: Batch, counted: Table, counts: Table) -> DataFrame:
         before = F.lit(0).cast("long")
     else:
         net, before = net.join(stored, _POSITION, "left"), F.zeroifnull("leads")
-    return net.select(*_POSITION, before.alias("leads_before"), (before + F.col("step")).alias("leads"))
+    return net.withColumns({"leads_before": before, "leads": before + F.col("step")}).drop("step")
 
 
 def stream_stalled_leads(
-    spark: SparkSession, source: Source, output: Output = None, pace: Pace = Pace(), hours: int = 720
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    pace: Pace = Pace(),
+    hours: int = STALL_HOURS,
 ) -> DataFrame:
     """An alert for each time that a lead sat in a tracked stage for over `hours` without a change.
 
@@ -102,7 +109,8 @@ def stream_stalled_leads(
     def apply(batch: Batch) -> None:
         periods = batch.rows
         if (stored := batch.earlier(table, "lead_id")) is not None:
-            periods = periods.unionByName(stored.drop("resumed_at").join(periods, keys, "left_anti"))
+            unchanged = stored.join(periods, keys, "left_anti")
+            periods = periods.unionByName(unchanged.drop("resumed_at"))
         resumed_at = F.lead("first_at").over(Window.partitionBy("lead_id").orderBy("period"))
         table.upsert(periods.withColumn("resumed_at", resumed_at), keys, batch.version)
 
@@ -117,7 +125,7 @@ def stream_stalled_leads(
     return stall_alerts(read_or_empty(table, f"{ends.schema.toDDL()}, resumed_at timestamp"), hours)
 
 
-def stall_alerts(periods: DataFrame, hours: int = 720) -> DataFrame:
+def stall_alerts(periods: DataFrame, hours: int = STALL_HOURS) -> DataFrame:
     """The alerts in the table of `stream_stalled_leads`; this may be called while that runs.
 
     A gap that has not ended is measured up to the newest change of any lead, not by the clock.

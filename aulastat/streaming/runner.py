@@ -37,10 +37,9 @@ class Pace:
     def source_options(self, spark: SparkSession) -> dict[str, str]:
         """The options for Spark's file source."""
         if self.files_per_batch:
-            limit = {"maxFilesPerTrigger": str(self.files_per_batch)}
-        else:
-            limit = {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))}
-        return {"maxFileAge": _ANY_FILE_AGE, **limit}
+            return {"maxFileAge": _ANY_FILE_AGE, "maxFilesPerTrigger": str(self.files_per_batch)}
+        size = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+        return {"maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": str(size)}
 
     def trigger(self) -> dict[str, str | bool]:
         """The arguments for the stream writer's trigger."""
@@ -59,7 +58,7 @@ class Batch:
     version: int
 
     def earlier(self, table: Table, key: str, among: DataFrame | None = None) -> DataFrame | None:
-        """The table's rows for the keys of this batch (or of `among`); None if it has no rows yet."""
+        """The table's rows for the keys of this batch (or of `among`); None if it is new."""
         if not table.exists(before=self.version):
             return None
         keys = self.rows if among is None else among

@@ -37,7 +37,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(each.name, "list" if pa.types.is_list(each.type) else str(each.type)) for each in table.schema]
+    kinds = ["list" if pa.types.is_list(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds))
 
 
 def _sort_key(row: tuple) -> list:

@@ -47,7 +47,8 @@ def day(number: float) -> datetime:
 
 def arrow_table(schema: StructType, rows: list[tuple]) -> pa.Table:
     """Rows as an Arrow table; columns left out at the end of a row are null."""
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
@@ -149,8 +150,9 @@ def _ids(rows: list[tuple]) -> list[int]:
 def _catalogues(draw: _Draw) -> dict[str, list[tuple]]:
     regions = [(1, "Norte"), (2, "Sur"), (3, "Sur"), (4, None), (5, "SUR", -99)]
     cities = [(10 + number, f"Ciudad {number}", 1 + number % 5) for number in range(5)]
-    communes = [(20 + number, draw.or_null(f"Comuna {number}"), 10 + number % 5) for number in range(20)]
-    tangled = [(50, "Barrio", 20), (51, "Ida", 52), (52, "Vuelta", 51), (53, "Sola", 53), (54, "Cola", 51)]
+    communes = [(20 + n, draw.or_null(f"Comuna {n}"), 10 + n % 5) for n in range(20)]
+    tangled = [(50, "Barrio", 20), (51, "Ida", 52), (52, "Vuelta", 51)]
+    tangled += [(53, "Sola", 53), (54, "Cola", 51)]
     names = ["Matemática", "Matemática", "Matema\N{COMBINING ACUTE ACCENT}tica"]
     names += ["Lenguaje", "Lenguaje ", "Ciencias"]
     names += ["Ciencias del mar", "ciencias", "Reader's Corner", "Aula 100% digital", "Aula 1000"]

@@ -5,8 +5,6 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
-import pytest
-
 from aulastat.operators import similarity
 from aulastat.operators.baskets import frequent_itemsets
 from aulastat.plain_sql import plain_sql
@@ -45,12 +43,14 @@ def test_crowded_buckets_and_equal_sets_are_tiled_without_loss(spark, at_either_
 
 def test_frequent_itemsets_with_baskets_that_hold_everything(spark):
     draw = random.Random(7)
-    baskets = [draw.sample(range(9), draw.randint(1, 4)) for _ in range(97)] + [list(range(40))] * 3
+    baskets = [sorted(draw.sample(range(9), draw.randint(1, 4))) for _ in range(97)]
+    baskets += [list(range(40))] * 3
     counts = Counter(
-        subset for basket in baskets for size in range(4) for subset in combinations(sorted(basket), size)
+        subset for basket in baskets for size in range(4) for subset in combinations(basket, size)
     )
-    found = frequent_itemsets(frame(spark, "items array<int>", [(each,) for each in baskets]), Fraction(1, 25))
-    assert rows_of(found) == sorted((list(items), count) for items, count in counts.items() if count >= 4)
+    expected = sorted((list(items), count) for items, count in counts.items() if count >= 4)
+    rows = frame(spark, "items array<int>", [(basket[::-1],) for basket in baskets])
+    assert rows_of(frequent_itemsets(rows, Fraction(1, 25))) == expected
 
 
 def test_names_match_within_a_commune_despite_typing(spark, tmp_path, at_either_size):

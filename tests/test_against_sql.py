@@ -4,19 +4,19 @@ import pytest
 
 from aulastat.catalog import JOBS
 from aulastat.plain_sql import has_plain_sql, plain_sql
-from aulastat.plans import datasets, reports, saved_views
+from aulastat.plans.saved_views import CORE_SUBJECTS_SQL, MATHS_AND_READING_SQL, SCIENCES_SQL
 from aulastat.session import overridden
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import write_tables
 
 STATEMENTS = {name: plain_sql(job) for name, job in JOBS.items() if has_plain_sql(job)}
 SAVED_VIEWS = {
-    saved_views.category_status_change_filtered: (reports.category_status_change, saved_views.CORE_SUBJECTS_SQL),
-    saved_views.partner_status_change_filtered: (reports.partner_status_change, saved_views.SCIENCES_SQL),
-    saved_views.partner_season_flags_filtered: (reports.partner_season_flags_assigned, saved_views.MATHS_AND_READING_SQL),
-    saved_views.own_adoption_flag_filtered: (datasets.own_adoption_flag, saved_views.SCIENCES_SQL),
-    saved_views.sold_categories_in: (datasets.sold_categories, saved_views.MATHS_AND_READING_SQL),
-    saved_views.sold_categories_like: (datasets.sold_categories, saved_views.SCIENCES_SQL),
+    "category_status_change_filtered": ("category_status_change", CORE_SUBJECTS_SQL),
+    "partner_status_change_filtered": ("partner_status_change", SCIENCES_SQL),
+    "partner_season_flags_filtered": ("partner_season_flags_assigned", MATHS_AND_READING_SQL),
+    "own_adoption_flag_filtered": ("own_adoption_flag", SCIENCES_SQL),
+    "sold_categories_in": ("sold_categories", MATHS_AND_READING_SQL),
+    "sold_categories_like": ("sold_categories", SCIENCES_SQL),
 }
 
 
@@ -48,6 +48,7 @@ def test_on_empty_tables(spark, tmp_path, name):
 
 @pytest.mark.parametrize("view", SAVED_VIEWS)
 def test_saved_views(spark, awkward, view):
-    expected = run_sql(awkward, plain_sql(*SAVED_VIEWS[view]))
+    unfiltered, category_filter = SAVED_VIEWS[view]
+    expected = run_sql(awkward, plain_sql(JOBS[unfiltered], category_filter))
     assert expected.num_rows
-    assert_same_rows(view(spark, awkward), expected)
+    assert_same_rows(JOBS[view](spark, awkward), expected)

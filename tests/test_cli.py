@@ -22,8 +22,9 @@ def test_reports_are_published_under_all_given_filters(spark, awkward, tmp_path,
     filters += ["--filters", '[{"op": "LIKE", "val": "%\'%"}]']
     main(["report_refresh", f"--input={awkward}", f"--output={tmp_path}", *filters])
     assert "partner_status_change" in capsys.readouterr().out
-    expected = run_sql(awkward, plain_sql(reports.category_status_change, "name = 'Reader''s Corner'"))
-    assert_same_rows(Table(spark, tmp_path / "category_status_change").read(), expected)
+    statement = plain_sql(reports.category_status_change, "name = 'Reader''s Corner'")
+    published = Table(spark, tmp_path / "category_status_change").read()
+    assert_same_rows(published, run_sql(awkward, statement))
 
 
 def test_numeric_parameters_become_options(spark, awkward, tmp_path):
@@ -33,7 +34,8 @@ def test_numeric_parameters_become_options(spark, awkward, tmp_path):
 
 
 def test_presets_are_given_as_json(spark, awkward, capsys):
-    main(["status_counts_by_filter", f"--input={awkward}", '--presets={"mine": [{"op": "IN", "val": []}]}'])
+    presets = '{"mine": [{"op": "IN", "val": []}]}'
+    main(["status_counts_by_filter", f"--input={awkward}", f"--presets={presets}"])
     assert capsys.readouterr().out.count("mine") == 2
 
 

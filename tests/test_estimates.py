@@ -24,7 +24,8 @@ def exact(folder, name):
 
 
 def test_stage_partners(spark, folder):
-    assert rows_of(estimates.approx_stage_partners(spark, folder)) == exact(folder, "exact_stage_partners")
+    found = rows_of(estimates.approx_stage_partners(spark, folder))
+    assert found == exact(folder, "exact_stage_partners")
 
 
 def test_category_reach_and_its_stored_sketches(spark, folder, tmp_path):
@@ -60,11 +61,11 @@ def test_school_size_quantiles(spark, folder):
 
 
 def test_audit_sample_fills_every_stratum(spark, folder):
-    strata = {school: (region, status) for school, region, status, _ in exact(folder, "school_strata")}
+    strata = {row[0]: row[1:3] for row in exact(folder, "school_strata")}
     sizes = Counter(strata.values())
     sample = rows_of(status_audit_sample(spark, folder))
     assert len({row[0] for row in sample}) == len(sample)
-    assert Counter(row[1:3] for row in sample) == {key: min(size, 20) for key, size in sizes.items()}
+    assert Counter(row[1:3] for row in sample) == {key: min(sizes[key], 20) for key in sizes}
     for school, region, status, size, weight in sample:
         assert strata[school] == (region, status)
         assert (size, weight) == (sizes[region, status], size / min(size, 20))
@@ -72,8 +73,8 @@ def test_audit_sample_fills_every_stratum(spark, folder):
 
 def test_audit_sample_depends_on_the_seed_and_not_on_order_or_id(spark, tmp_path):
     def draw(ids, seed):
-        tables = {"partner": [(each,) for each in ids], "crm_lead": [(each, each, SEASON) for each in ids]}
-        folder = write_tables(tmp_path / f"{ids[0]}-{seed}", **tables)
+        partners, leads = [(each,) for each in ids], [(each, each, SEASON) for each in ids]
+        folder = write_tables(tmp_path / f"{ids[0]}-{seed}", partner=partners, crm_lead=leads)
         return {row.partner_id for row in status_audit_sample(spark, folder, 500, seed).collect()}
 
     ids = range(2000)

@@ -47,7 +47,7 @@ def test_folding_removes_only_plain_outer_spaces(spark):
 
 
 def test_plain_names(spark):
-    values = ["ESCUELA  Ñandú, N° 12 (anexo)", "Li\N{COMBINING ACUTE ACCENT}ceo", "(sin nombre)", None]
+    values = ["ESCUELA  Ñandú, N° 12 (anexo)", "Li\N{COMBINING ACUTE ACCENT}ceo", "(?)", None]
     assert applied(spark, plain_name, values) == ["escuela nandu n 12", "liceo", None, None]
 
 
@@ -97,7 +97,11 @@ def test_all_filters_must_hold(spark, filters, expected):
 
 
 def test_filters_are_read_from_the_dashboards_form():
-    specs = [{"op": "IN", "val": ["a", "b"]}, {"op": "IN", "val": "ab"}, {"op": "LIKE", "val": "a%"}]
+    specs = [
+        {"op": "IN", "val": ["a", "b"]},
+        {"op": "IN", "val": "ab"},
+        {"op": "LIKE", "val": "a%"},
+    ]
     assert parse_filters(specs) == [In("a", "b"), In("ab"), Like("a%")]
 
 

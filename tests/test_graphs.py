@@ -13,7 +13,7 @@ def tangled_parents() -> dict[int, int]:
     draw = random.Random(4)
     nodes = draw.sample(range(100, 2000), 420)
     chain, ring, tail, rest = nodes[:150], nodes[150:190], nodes[190:220], nodes[220:]
-    parents = dict(pairwise(chain)) | dict(pairwise([*ring, ring[0]])) | dict(pairwise([*tail, ring[7]]))
+    parents = dict([*pairwise(chain), *pairwise([*ring, ring[0]]), *pairwise([*tail, ring[7]])])
     parents |= {node: draw.choice([chain[90], draw.choice(nodes)]) for node in rest}
     # A tail of low ids into a short cycle, and a node that is its own parent.
     return parents | {1: 2, 2: 3, 3: 51, 51: 50, 50: 51, 60: 60, 4: 60}

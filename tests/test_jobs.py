@@ -76,7 +76,12 @@ def test_report_refresh_needs_one_company_row(spark, tmp_path, company):
 
 @pytest.mark.parametrize(
     "job",
-    [loads.lead_extract_load, loads.adoption_extract_load, merges.lead_stage_history, lost_partner_export],
+    [
+        loads.lead_extract_load,
+        loads.adoption_extract_load,
+        merges.lead_stage_history,
+        lost_partner_export,
+    ],
 )
 def test_a_second_run_leaves_the_same_files(spark, awkward, tmp_path, job):
     with stopped_at_commit(0):

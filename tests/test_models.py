@@ -43,7 +43,8 @@ def test_risks_rank_and_add_up_to_the_real_losses(spark, data_root):
 
 
 def test_this_seasons_leads_change_no_risk(spark, awkward, awkward_without_this_season):
-    with_it, without = (checked_risks(spark, each) for each in (awkward, awkward_without_this_season))
+    with_it = checked_risks(spark, awkward)
+    without = checked_risks(spark, awkward_without_this_season)
     assert list(with_it.risk) == list(without.risk)
 
 
@@ -72,8 +73,8 @@ def checked_head_counts(spark, folder):
 def test_head_counts_beat_the_grades_medians(spark, data_root):
     rows = checked_head_counts(spark, data_root / "sf0.01").dropna()
     baseline = rows.groupby("grade").reported.transform("median")
-    error, baseline_error = ((each - rows.reported).abs().median() for each in (rows.estimate, baseline))
-    assert error <= 0.35 * baseline_error
+    error = (rows.estimate - rows.reported).abs().median()
+    assert error <= 0.35 * (baseline - rows.reported).abs().median()
 
 
 def test_head_counts_on_awkward_tables(spark, awkward, at_either_size):
@@ -82,10 +83,15 @@ def test_head_counts_on_awkward_tables(spark, awkward, at_either_size):
 
 def test_a_rows_own_report_is_not_an_input_to_its_estimate(spark, tmp_path):
     def estimate(own_report):
-        rows = [(school, 1, grade, (10 + school) * (1 + grade)) for school in range(200) for grade in range(3)]
-        rows[300] = (100, 1, 0, own_report)
-        folder = write_tables(tmp_path / str(own_report), enrolment=rows, partner=[(n,) for n in range(200)])
-        return missing_students_model(spark, folder).where("partner_id = 100 AND grade = 0").first().estimate
+        sizes = {(n, grade): (10 + n) * (1 + grade) for n in range(200) for grade in range(3)}
+        sizes[100, 0] = own_report
+        folder = write_tables(
+            tmp_path / str(own_report),
+            enrolment=[(school, 1, grade, size) for (school, grade), size in sizes.items()],
+            partner=[(school,) for school in range(200)],
+        )
+        estimates = missing_students_model(spark, folder)
+        return estimates.where("partner_id = 100 AND grade = 0").first().estimate
 
     assert [estimate(None), estimate(900)] == pytest.approx([110, 110], rel=0.02)
 
@@ -94,7 +100,10 @@ def checked_hits(spark, folder):
     """The hits of the recommendations and those of offering everyone the best sellers."""
     history, current, offers = defaultdict(set), set(), defaultdict(list)
     for school, product, is_current in rows_of(facts(folder, "adopted_products")):
-        current.add((school, product)) if is_current else history[school].add(product)
+        if is_current:
+            current.add((school, product))
+        else:
+            history[school].add(product)
     schools_per_product = Counter(product for products in history.values() for product in products)
     best_sellers = sorted(schools_per_product, key=lambda each: (-schools_per_product[each], each))
     for school, *offer in rows_of(product_recommendations(spark, folder)):
@@ -102,10 +111,11 @@ def checked_hits(spark, folder):
     assert set(offers) <= set(history)
     hits = plain_hits = 0
     for school, owned in history.items():
-        eligible = [product for product in best_sellers[: 10 + len(owned)] if product not in owned][:10]
+        eligible = [each for each in best_sellers[: 10 + len(owned)] if each not in owned][:10]
+        assert len(offers[school]) == len(eligible)
         positions, products, scores, flags = zip(*offers[school]) if eligible else [()] * 4
-        assert len(offers[school]) == len(set(products) & schools_per_product.keys() - owned) == len(eligible)
-        assert not owned & set(products)
+        assert len(set(products) - owned) == len(products)
+        assert all(product in schools_per_product for product in products)
         assert positions == tuple(range(1, len(eligible) + 1))
         assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
         assert flags == tuple((school, product) in current for product in products)
@@ -136,7 +146,7 @@ def checked_segments(spark, folder):
     counts = facts(folder, "adoptions_per_category").to_pandas()
     counts = counts.pivot(index="partner_id", columns="category", values="adoptions").fillna(0)
     shares = counts.div(counts.sum(axis=1), axis=0)
-    found = partner_segments(spark, folder).toArrow().to_pandas().set_index("partner_id").sort_index()
+    found = partner_segments(spark, folder).toPandas().set_index("partner_id").sort_index()
     assert list(found.adoptions.items()) == list(counts.sum(axis=1).items())
     means = shares.groupby(found.segment).transform("mean")
     np.testing.assert_allclose(found.distance, ((shares - means) ** 2).sum(axis=1), atol=1e-12)
@@ -159,6 +169,6 @@ def test_segments_on_awkward_tables(spark, awkward, at_either_size):
 def test_win_chances_with_loops_dead_ends_and_moves_after_the_end():
     outcomes = [None, None, "won", "lost", None, None, None]
     moves = np.zeros((7, 7), dtype=int)
-    for origin, target, count in [(0, 1, 1), (0, 3, 1), (1, 0, 1), (1, 2, 1), (3, 2, 5), (4, 5, 1), (5, 4, 1)]:
-        moves[origin, target] = count
+    for origin, target in [(0, 1), (0, 3), (1, 0), (1, 2), (3, 2), (4, 5), (5, 4)]:
+        moves[origin, target] = 2
     assert win_chances(moves, outcomes) == pytest.approx([1 / 3, 2 / 3, 1, 0, 0, 0, 0])

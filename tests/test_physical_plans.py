@@ -17,12 +17,16 @@ def plan_of(spark, awkward, capsys):
 
 
 def scans(plan, table):
-    return [block for block in plan.split("\n\n") if re.search(rf"Location: .*/{table}\.parquet", block)]
+    return [block for block in plan.split("\n\n") if f"/{table}.parquet]" in block]
 
 
 @pytest.mark.parametrize(
     "job",
-    [reports.category_status_change, datasets.partner_category_grid, sales.category_transition_matrix],
+    [
+        reports.category_status_change,
+        datasets.partner_category_grid,
+        sales.category_transition_matrix,
+    ],
 )
 def test_grids_are_built_without_a_cross_join(plan_of, at_either_size, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(job))
@@ -51,6 +55,8 @@ def test_oversized_catalogues_are_not_broadcast(plan_of, as_if_large):
     assert "Broadcast" not in plan_of(reports.partner_status_change)
 
 
-@pytest.mark.parametrize("job", [call_lists.largest_uninformed_partners, call_lists.status_audit_sample])
+@pytest.mark.parametrize(
+    "job", [call_lists.largest_uninformed_partners, call_lists.status_audit_sample]
+)
 def test_top_rows_are_picked_ahead_of_the_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))

@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 
 from aulastat.functions import In, Like
+from aulastat.plain_sql import plain_sql
 from aulastat.plans import datasets, reports
 from aulastat.sources import SCHEMAS, Crm, InputError
+from tests.comparing import assert_same_rows, run_sql
 from tests.tables import write_tables
 
 TABLES = {
@@ -69,10 +71,22 @@ def test_category_report(spark, tables):
 
 def test_a_nameless_category_is_never_adopted_and_never_paired(spark, tmp_path):
     folder = write_tables(tmp_path, **{**TABLES, "own_adoption": [(1, 11, 4)]})
-    rows = reports.category_status_change(spark, folder).select("name", "status_current", "status_prev")
+    report = reports.category_status_change(spark, folder)
+    rows = report.select("name", "status_current", "status_prev")
     assert tuples(rows) == [("Alfa", 3, None), ("Beta", 2, None), *[(None, None, 3)] * 3]
 
 
+def test_a_catalogue_of_hundreds_of_names(spark, tmp_path):
+    numbers = range(200)
+    catalogue = {
+        "category": [(each, f"Tema {each}") for each in numbers],
+        "product": [(each, None, each) for each in numbers],
+        "own_adoption": [(each, (11, 13, 21, 31)[each % 4], each % 199) for each in range(450)],
+    }
+    folder, report = write_tables(tmp_path, **TABLES | catalogue), reports.category_status_change
+    assert_same_rows(report(spark, folder), run_sql(folder, plain_sql(report)))
+
+
 def test_a_filter_that_matches_nothing_empties_the_category_report(spark, tables):
     assert reports.category_status_change(spark, tables, [In("Artes"), Like("C%")]).isEmpty()
 
@@ -114,7 +128,10 @@ def test_stage_report_counts_students_per_lead_and_schools_once(spark, tables):
 
 @pytest.mark.parametrize(
     ("report", "keys"),
-    [(reports.category_status_change, ["name", "category"]), (reports.partner_status_change, ["name"])],
+    [
+        (reports.category_status_change, ["name", "category"]),
+        (reports.partner_status_change, ["name"]),
+    ],
 )
 def test_rows_come_in_order_with_nulls_last(spark, awkward, at_either_size, report, keys):
     rows = report(spark, awkward).collect()

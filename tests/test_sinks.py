@@ -38,7 +38,7 @@ def test_a_replayed_version_is_written_once(spark, tmp_path, rows):
     assert rows_of(table.read(before=2)) == [(1, "x")]
 
 
-def test_a_long_running_writer_merges_folders_and_removes_only_its_own(spark, tmp_path, rows, monkeypatch):
+def test_a_writer_merges_folders_and_removes_only_its_own(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)
     expected = {number: "first" for number in range(500)}

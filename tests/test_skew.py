@@ -66,22 +66,24 @@ def test_timelines_equal_a_plain_window(events, at_either_size):
         following={"after": value},
         running={"total": F.zeroifnull(value)},
     )
-    plain = [each.over(window) for each in (F.lag(value), F.lead(value), F.sum(F.zeroifnull(value)))]
-    assert rows_of(annotated) == rows_of(events.select("*", *plain))
+    plain = F.lag(value), F.lead(value), F.sum(F.zeroifnull(value))
+    assert rows_of(annotated) == rows_of(events.select("*", *(each.over(window) for each in plain)))
 
 
 def test_timelines_spread_a_hot_key_despite_tied_times(spark, events, as_if_large):
     with overridden(spark, WITHOUT_COALESCING):
-        counted = Timelines(events, ["key"], ["time", "id"]).annotate(events, running={"n": F.lit(1)})
+        timelines = Timelines(events, ["key"], ["time", "id"])
+        counted = timelines.annotate(events, running={"n": F.lit(1)})
         tasks = counted.withColumn("task", F.spark_partition_id()).where("n > 0")
         assert largest_task_share(tasks) < 0.3
 
 
 def test_medians_are_exact(spark, at_either_size):
     draw = random.Random(2)
-    groups = {1: [4], 2: [1, 8], 3: [2, 2, 2, 9], 4: [1, 1, 6, 6], 5: draw.choices(range(900), k=600)}
-    rows = frame(spark, "key int, x long", [(key, x) for key, values in groups.items() for x in values])
-    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    groups = [[4], [1, 8], [2, 2, 2, 9], [1, 1, 6, 6], draw.choices(range(900), k=600)]
+    values = [(key, value) for key, group in enumerate(groups) for value in group]
+    rows = frame(spark, "key int, x long", values)
+    expected = list(enumerate(map(statistics.median, groups)))
     assert rows_of(exact_medians(rows, ["key"], "x")) == expected
 
 

@@ -23,6 +23,7 @@ STREAMS = {
     leads.stream_stage_report: 3,
     leads.stream_stalled_leads: 1,
 }
+STREAMED_TABLES = ("own_adoption", "rival_adoption", "lead_change")
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
@@ -30,8 +31,9 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 def test_shuffled_deliveries_with_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     static = awkward_tables(seed=3)
-    streamed = {name: static.pop(name) for name in ("own_adoption", "rival_adoption", "lead_change")}
-    source = write_tables(tmp_path / "in", **static, **{name: rows[::4] for name, rows in streamed.items()})
+    streamed = {name: static.pop(name) for name in STREAMED_TABLES}
+    first_files = {name: rows[::4] for name, rows in streamed.items()}
+    source = write_tables(tmp_path / "in", **static, **first_files)
 
     def run_and_check():
         result = job(spark, source, tmp_path / "out", FILE_BY_FILE)
@@ -90,7 +92,8 @@ def test_with_an_interval_the_job_follows_new_files_until_it_is_stopped(spark, t
             time.sleep(0.1)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(leads.stream_lead_state, spark, source, tmp_path / "out", Pace("1 second"))
+        pace = Pace(interval="1 second")
+        running = pool.submit(leads.stream_lead_state, spark, source, tmp_path / "out", pace)
         try:
             wait_for_version(1)
             add_file(tmp_path, "lead_change", [(2, 8, "insert", day(2))])
