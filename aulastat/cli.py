@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -21,6 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("aulastat").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
     except InputError as error:

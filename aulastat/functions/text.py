@@ -28,8 +28,12 @@ def folded(text: Column) -> Column:
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 
+def unaccented(text: Column) -> Column:
+    """Text in lower case and without accents, whichever Unicode form they have."""
+    return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"\p{M}", "")
+
+
 def plain_name(name: Column) -> Column:
     """A name without case, accents, punctuation and remarks; null if nothing is left."""
-    unaccented = F.translate(F.lower(name), _ACCENTED, _UNACCENTED)
-    bare = F.regexp_replace(unaccented, r"\p{M}|" + _REMARK, "")
+    bare = F.regexp_replace(unaccented(name), _REMARK, "")
     return F.nullif(F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " ")), F.lit(""))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED
 from aulastat.operators.changes import lead_timelines, stage_moves
 from aulastat.operators.seasons import in_seasons
-from aulastat.operators.stages import in_known_stage
+from aulastat.operators.stages import LOST, WON, in_known_stage
 from aulastat.plans import facts
 from aulastat.sources import Crm, InputError, Source
 
@@ -131,8 +131,8 @@ def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:
 
 def win_chances(moves: np.ndarray, outcomes: list[str | None]) -> np.ndarray:
     """For counts of moves between stages, each stage's chance to reach `won` before `lost`."""
-    is_won = np.array([outcome == "won" for outcome in outcomes], dtype=bool)
-    is_open = np.array([outcome not in ("won", "lost") for outcome in outcomes], dtype=bool)
+    is_won = np.array([outcome == WON for outcome in outcomes], dtype=bool)
+    is_open = np.array([outcome not in (WON, LOST) for outcome in outcomes], dtype=bool)
     # Leaving out the stages that have no way to a win makes the system regular.
     can_win = is_won
     while (grown := can_win | is_open & moves[:, can_win].any(axis=1)).sum() > can_win.sum():

@@ -1,5 +1,6 @@
 """Finding keys that hold much of a table, and joining without sending them to one task."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from aulastat.operators.sizes import estimated_bytes
 from aulastat.session import broadcast_threshold, hot_key_rows, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # Only the largest keys get special treatment. Any other holds under a thousandth of the rows
 # and takes the ordinary path, which gives the same result.
 MAX_HOT_KEYS = 1_000
@@ -49,6 +52,7 @@ def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys | None:
     hot = {row.key: row.rows for row in largest if row.rows >= least_rows}
     if not hot:
         return None
+    log.info("%d hot keys hold about %d of %d rows", len(hot), sum(hot.values()), total.rows)
     is_listed = key.isin([value for value in hot if value is not None])
     return HotKeys(F.when(key.isNull(), None in hot).otherwise(is_listed), int(sum(hot.values())))
 

@@ -19,6 +19,9 @@ STAGES_BY_PROGRESS = tuple(
     TRACKED_STAGES[name] for name in ("no_info", "qualification", "proposal", "negotiation")
 )
 
+# The outcomes that close a lead; the stages of open leads have none.
+WON, LOST = "won", "lost"
+
 # The dashboards' names for the report's two kinds of row.
 STUDENTS_KIND = "Matrículas"
 SCHOOLS_KIND = "Colegios"

@@ -19,20 +19,19 @@ from aulastat.operators.geography import with_address
 from aulastat.operators.seasons import in_seasons, pair_seasons
 from aulastat.operators.sizes import broadcast_if_small, estimated_bytes
 from aulastat.operators.skew import lookup
+from aulastat.session import broadcast_threshold
 from aulastat.sources import Crm
 
-# With a smaller lead table, reading all adoptions is quicker than finding out which to skip.
-_WORTH_NARROWING_BYTES = 16 * 1024 * 1024
-
 
 def recent(crm: Crm, back: int = 0) -> Crm:
     """Narrow the leads to the current season and the `back` seasons before it.
 
     The CRM numbers leads as they are opened, so the range of their ids also lets the scans of
-    the two adoption tables skip most of the past. With other ids it merely skips less.
+    the two adoption tables skip most of the past. With other ids it merely skips less. For a
+    small lead table, finding the range would take longer than it saves.
     """
     crm = crm.where(in_seasons(crm.season(), back), "crm_lead")
-    if estimated_bytes(crm["crm_lead"]) < _WORTH_NARROWING_BYTES:
+    if estimated_bytes(crm["crm_lead"]) <= broadcast_threshold(crm.spark):
         return crm
     lowest, highest = crm["crm_lead"].agg(F.min("lead_id"), F.max("lead_id")).first()
     return crm.where(F.col("lead_id").between(lowest, highest), "own_adoption", "rival_adoption")

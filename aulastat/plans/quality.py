@@ -2,10 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aulastat.functions.status import is_adopted
+from aulastat.functions.text import unaccented
+from aulastat.operators.changes import LEAD_VALUES, last_changes
 from aulastat.operators.geography import with_reported_region
+from aulastat.operators.sizes import broadcast_if_small
+from aulastat.operators.stages import LOST, WON
 from aulastat.plans import facts
 from aulastat.sources import Crm, Source
 
@@ -95,3 +100,62 @@ def region_path_mismatch(spark: SparkSession, source: Source) -> DataFrame:
             "students",
         )
     )
+
+
+def category_name_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Category names of this season that differ only in case, accents or outer spaces.
+
+    The reports compare names exactly, so such variants split one subject over several lines and
+    slip past filters. `partners` counts the schools under a name, `subject_partners` those under
+    any of its variants.
+    """
+    crm = facts.recent(Crm(spark, source))
+    adopted = facts.of_known_partners(crm, facts.adopted_categories(crm))
+    first_name = F.min("category").over(Window.partitionBy("partner_id", "subject"))
+    subject = Window.partitionBy("subject")
+    return (
+        adopted.withColumn("subject", unaccented(F.trim("category")))
+        .withColumn("is_first", F.col("category") == first_name)
+        .groupBy("subject", "category")
+        .agg(F.count("*").alias("partners"), F.count_if("is_first").alias("counted_here"))
+        .withColumn("subject_partners", F.sum("counted_here").over(subject))
+        .withColumn("variants", F.count("*").over(subject))
+        .where(F.col("variants") > 1)
+        .select("subject", "category", "partners", "subject_partners")
+    )
+
+
+def stage_outcome_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """This season's closed leads on which the stage and the adoptions tell different stories.
+
+    A lead is listed if it is won without an adoption that the status reports count, or lost
+    despite one.
+    """
+    crm = facts.recent(Crm(spark, source))
+    outcome = F.col("outcome")
+    closing = crm["crm_stage"].where(outcome.isin(WON, LOST)).select("stage_id", outcome)
+    closed = crm["crm_lead"].join(broadcast_if_small(closing), "stage_id")
+    return (
+        facts.with_lead_status(crm, closed)
+        .where((outcome == WON) != is_adopted("status"))
+        .select("lead_id", "partner_id", "stage_id", "outcome", "status")
+    )
+
+
+def lead_feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Leads whose snapshot is no older than their last change and yet shows other values.
+
+    The feed has missed a change of theirs, so every table that is built from the feed alone is
+    wrong about them. `differs_in` names the columns.
+    """
+    crm = Crm(spark, source)
+    change = F.col("change")
+    differing = [F.when(~F.col(name).eqNullSafe(change[name]), name) for name in LEAD_VALUES]
+    return (
+        crm["crm_lead"]
+        .join(last_changes(crm["lead_change"]), "lead_id")
+        .where(F.col("updated_at") >= change["changed_at"])
+        .withColumn("differs_in", F.array_compact(F.array(*differing)))
+        .where(F.size("differs_in") > 0)
+        .select("lead_id", "updated_at", "change.change_id", "change.changed_at", "differs_in")
+    )

@@ -6,6 +6,7 @@ and readers keep the previous content until the commit. A table has one writer a
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from aulastat.sinks.files import Folder
 
+log = logging.getLogger(__name__)
+
 _DELETED = "_deleted"
 _VERSION = "_version"
 
@@ -69,6 +72,11 @@ class Table:
         """The subfolders that hold the current content; a single one after `replace`."""
         return [f"{self.path}/{name}" for name in self._newest().folders]
 
+    def unused_folders(self) -> list[str]:
+        """The subfolders of older versions and stopped writes, for an operator to clear out."""
+        written = {f"{self.path}/{name}" for name in self._data.names() if name.startswith("v")}
+        return sorted(written.difference(self.folders() if self.exists() else ()))
+
     def read(
         self, before: int | None = None, only: Selection = _everything, with_deleted: bool = False
     ) -> DataFrame:
@@ -108,7 +116,9 @@ class Table:
         With a fingerprint of the inputs as the label, a second run finds its work done.
         `layout` is passed on to `replace`.
         """
-        if label is None or not self.exists() or self._newest().label != label:
+        if label is not None and self.exists() and self._newest().label == label:
+            log.info("%s is up to date", self.path)
+        else:
             self.replace(build(), label=label, **layout)
         return self.read()
 
@@ -171,6 +181,11 @@ class Table:
 
     def _commit(self, version: int, commit: Commit) -> None:
         self._commits.create_text(_commit_file(version), json.dumps(asdict(commit)))
+        log.info("published version %d of %s", version, self.path)
+        self._discard_expired(version)
+
+    def _discard_expired(self, version: int) -> None:
+        """Remove what only the version that has just expired needs, if this object wrote it."""
         oldest_kept = self.version(before=version - KEPT_VERSIONS + 2)
         if oldest_kept is None or (expired := self.version(before=oldest_kept)) is None:
             return

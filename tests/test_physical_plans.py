@@ -5,6 +5,8 @@ import re
 import pytest
 
 from aulastat.plans import call_lists, datasets, quality, reports, sales
+from aulastat.sources import Crm
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -38,6 +40,15 @@ def test_the_season_reaches_the_scan_and_notes_are_not_read(plan_of):
     assert "note" not in leads
 
 
+def test_leads_stored_by_season_are_pruned_by_folder(spark, awkward, tmp_path, capsys):
+    Crm(spark, awkward)["crm_lead"].write.partitionBy("season").parquet(f"{tmp_path}/leads")
+    source = {"company": f"{awkward}/company.parquet", "crm_lead": f"{tmp_path}/leads"}
+    scoped = datasets.season_scope(spark, source)
+    scoped.explain("formatted")
+    assert re.search(r"PartitionFilters: .*season#\d+ >= 2025", capsys.readouterr().out)
+    assert rows_of(scoped) == rows_of(datasets.season_scope(spark, awkward))
+
+
 @pytest.mark.parametrize("job", [reports.partner_status_change, quality.broken_link_audit])
 def test_large_tables_are_read_once(plan_of, job):
     plan = plan_of(job)
