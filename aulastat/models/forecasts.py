@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED
-from aulastat.operators.changes import lead_timelines, stage_moves
+from aulastat.operators.changes import stage_moves
 from aulastat.operators.seasons import in_seasons
 from aulastat.operators.stages import LOST, WON, in_known_stage
 from aulastat.plans import facts
@@ -108,7 +108,7 @@ def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:
     outcomes = dict(stages.select("stage_id", "outcome").take(MAX_STAGES + 1))
     if len(outcomes) > MAX_STAGES:
         raise InputError(f"crm_stage has more than {MAX_STAGES} rows")
-    routes = stage_moves(in_known_stage(changes, stages), lead_timelines(changes))
+    routes = stage_moves(in_known_stage(changes, stages))
     index = {stage: number for number, stage in enumerate(outcomes)}
     moves = np.zeros((len(index), len(index)), dtype=np.int64)
     for origin, target, count in routes.groupBy("from_stage", "to_stage").count().collect():

@@ -52,8 +52,9 @@ def _with_segment(schools: DataFrame, segments: int, seed: int) -> DataFrame:
     rest = 1 - _total(F.col("shares"))
     vector = array_to_vector(F.array_append("shares", rest)).alias("features")
     points = materialize(schools.withColumn("shares", shares).select(*schools.columns, vector))
-    model = KMeans(k=segments, seed=seed, tol=TOLERANCE, predictionCol="segment").fit(points)
-    return materialize(model.transform(points).select(*schools.columns, "segment"))
+    # Spark's block solver fails if there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=TOLERANCE, solver="row", predictionCol="segment")
+    return materialize(kmeans.fit(points).transform(points).drop("features"))
 
 
 def _segment_means(schools: DataFrame) -> DataFrame:

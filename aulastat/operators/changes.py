@@ -7,7 +7,7 @@ are ordered by `changed_at`, then `change_id`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.operators.timelines import Timelines
+from aulastat.operators.timelines import Timelines, along_timelines
 
 CHANGE_ORDER = ("changed_at", "change_id")
 LEAD_VALUES = ("partner_id", "season", "stage_id")
@@ -55,22 +55,22 @@ def pending_changes(leads: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.select(*leads.columns, "change.op")
 
 
-def lead_timelines(changes: DataFrame) -> Timelines:
-    """The order of each lead's changes in a stored feed."""
-    return Timelines(changes, ["lead_id"], CHANGE_ORDER)
-
-
 def stage_spells(changes: DataFrame) -> DataFrame:
     """One row per unbroken stay of a lead in a stage, numbered from 1 in `spell`.
 
     A delete ends a spell and starts none. `valid_to` is null while the spell lasts, and `changes`
     counts the distinct changes within it.
     """
-    timelines = lead_timelines(changes)
-    state = F.when(~is_delete(), F.struct("stage_id"))
-    rows = timelines.distinct(changes.select("lead_id", *CHANGE_ORDER, state.alias("state")))
+    state = F.when(~is_delete(), F.struct("stage_id")).alias("state")
+    rows = changes.select("lead_id", *CHANGE_ORDER, state)
+    return along_timelines(rows, ["lead_id"], CHANGE_ORDER, _spells, sample=changes)
+
+
+def _spells(rows: DataFrame, timelines: Timelines) -> DataFrame:
     rows = timelines.annotate(
-        rows, previous={"state_before": F.col("state")}, following={"next_at": F.col("changed_at")}
+        timelines.distinct(rows),
+        previous={"state_before": F.col("state")},
+        following={"next_at": F.col("changed_at")},
     )
     starts_spell = ~F.col("state").eqNullSafe(F.col("state_before"))
     rows = timelines.annotate(
@@ -85,14 +85,18 @@ def stage_spells(changes: DataFrame) -> DataFrame:
     )
 
 
-def stage_moves(changes: DataFrame, timelines: Timelines) -> DataFrame:
+def stage_moves(changes: DataFrame) -> DataFrame:
     """One row per move of a lead, with `from_stage`, `to_stage` and the `micros` it had stayed.
 
     Deletes and changes without a stage are passed over, and a stay counts from its first change.
     """
     staged = changes.where(~is_delete() & F.col("stage_id").isNotNull())
-    rows = timelines.distinct(staged.select("lead_id", *CHANGE_ORDER, "stage_id"))
-    rows = timelines.annotate(rows, previous={"from_stage": F.col("stage_id")})
+    rows = staged.select("lead_id", *CHANGE_ORDER, "stage_id")
+    return along_timelines(rows, ["lead_id"], CHANGE_ORDER, _moves, sample=rows)
+
+
+def _moves(rows: DataFrame, timelines: Timelines) -> DataFrame:
+    rows = timelines.annotate(timelines.distinct(rows), previous={"from_stage": F.col("stage_id")})
     entries = rows.where(~F.col("stage_id").eqNullSafe(F.col("from_stage")))
     entries = timelines.annotate(entries, previous={"entered_at": F.col("changed_at")})
     return entries.where(F.col("from_stage").isNotNull()).select(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.operators.timelines import Timelines
+from aulastat.operators.skew import lookup
+from aulastat.operators.timelines import Timelines, along_timelines
 
 
 def close_pairs(sightings: DataFrame, reach: int) -> DataFrame:
@@ -15,11 +16,32 @@ def close_pairs(sightings: DataFrame, reach: int) -> DataFrame:
     A sighting stays open for `reach`. Sweeping through time, each arrival matches the open
     sightings of the other kind, so n rows on a lead cost a sort and not n squared.
     """
+    candidates = lookup(sightings, _leads_with_both_kinds(sightings, reach), "lead_id", "left_semi")
+    return along_timelines(
+        _steps(candidates, reach),
+        ["lead_id"],
+        ["at", "step", "is_own", "id"],
+        _sweep,
+        sample=_steps(sightings, reach),
+    )
+
+
+def _leads_with_both_kinds(sightings: DataFrame, reach: int) -> DataFrame:
+    """Most leads drop out here: the time spans of their two kinds do not come within reach."""
+    own, rival = F.when(F.col("is_own"), F.col("micros")), F.when(~F.col("is_own"), F.col("micros"))
+    meet = (F.min(own) - reach <= F.max(rival)) & (F.min(rival) - reach <= F.max(own))
+    return sightings.groupBy("lead_id").agg(meet.alias("meet")).where("meet")
+
+
+def _steps(sightings: DataFrame, reach: int) -> DataFrame:
     arrival = F.struct(F.col("micros").alias("at"), F.lit(1).alias("step"))
     expiry = F.struct((F.col("micros") + (reach + 1)).alias("at"), F.lit(-1).alias("step"))
-    steps = sightings.select("lead_id", "is_own", "id", F.inline(F.array(arrival, expiry)))
+    return sightings.select("lead_id", "is_own", "id", F.inline(F.array(arrival, expiry)))
+
+
+def _sweep(steps: DataFrame, timelines: Timelines) -> DataFrame:
     is_own, step = F.col("is_own"), F.col("step")
-    swept = Timelines(steps, ["lead_id"], ["at", "step", "is_own", "id"]).annotate(
+    swept = timelines.annotate(
         steps,
         running={
             "open_own": F.when(is_own, step).otherwise(0),

@@ -1,11 +1,11 @@
 """Neighbouring rows and running totals per key, when one key may hold much of the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulastat.operators.skew import HotKeys, find_hot_keys
+from aulastat.operators.skew import find_hot_keys
 from aulastat.session import shuffle_partitions
 from aulastat.sinks import materialize
 
@@ -13,27 +13,18 @@ Named = Mapping[str, Column]
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 8
+# Fewer cuts only make the slices longer; every row is in a slice whatever their number.
 _MAX_CUTS = 20_000
 
 
 class Timelines:
-    """The rows of each non-null key, in an order that only copies of a row share.
+    """The rows of each non-null key, in an order that only copies of a row share: plain windows."""
 
-    Normally this is a plain window. A window takes all rows of a key in one task, though, so hot
-    keys are cut into consecutive slices. Each slice is a window of its own, and what it needs
-    from the other slices (the row on either side, the total so far) reaches it by broadcast.
-    """
-
-    def __init__(self, sample: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        """`sample` is a stored table with about the keys and positions of the rows to come."""
+    def __init__(self, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._hot = find_hot_keys(sample, F.xxhash64(*keys))
-        self._cuts = None if self._hot is None else self._pick_cuts(sample, self._hot)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop copies. Without hot keys this shares the shuffle and sort of `annotate`."""
-        if self._hot is not None:
-            return rows.distinct()
+        """Drop copies, in the same shuffle and sort that `annotate` needs."""
         position = F.struct(*self._order)
         rows = self.annotate(rows, previous={"_earlier": position})
         return rows.where(~position.eqNullSafe(F.col("_earlier"))).drop("_earlier")
@@ -47,12 +38,30 @@ class Timelines:
         running: Named | None = None,
     ) -> DataFrame:
         """Add new columns: values on the previous and following row, and totals up to this row."""
-        previous, following, running = previous or {}, following or {}, running or {}
-        if self._hot is not None:
-            return self._annotate_slices(rows, previous, following, running)
+        return self._annotate(rows, previous or {}, following or {}, running or {})
+
+    def _annotate(
+        self, rows: DataFrame, previous: Named, following: Named, running: Named
+    ) -> DataFrame:
         return rows.withColumns(_windowed(self._keys, self._order, previous, following, running))
 
-    def _annotate_slices(
+
+class SlicedTimelines(Timelines):
+    """Timelines too long for one task, cut into consecutive slices at the rows in `cuts`.
+
+    Each slice is a window of its own. What it needs from the other slices (the row on either side,
+    the total so far) reaches it by broadcast, as one row per slice.
+    """
+
+    def __init__(self, keys: Sequence[str], order: Sequence[str], cuts: DataFrame):
+        super().__init__(keys, order)
+        self._cuts = materialize(cuts.select(F.struct(*keys, *order).alias("cut")).limit(_MAX_CUTS))
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop copies ahead of the shuffle, since no cut can separate them."""
+        return rows.distinct()
+
+    def _annotate(
         self, rows: DataFrame, previous: Named, following: Named, running: Named
     ) -> DataFrame:
         # In a struct, a neighbour's null value differs from there being no neighbour.
@@ -65,22 +74,28 @@ class Timelines:
             F.coalesce(inside[name], name)["value"].alias(name) for name in (*previous, *following)
         ]
         totals = [(inside[name] + F.zeroifnull(name)).alias(name) for name in running]
-        joined = sliced.join(F.broadcast(outside), slice_keys, "left")
+        joined = sliced.join(F.broadcast(outside), slice_keys)
         return joined.select(*rows.columns, *neighbours, *totals)
 
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """A row's slice is the number of cuts up to it, found by binary search."""
+        cuts = self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar()
+        position, passed = F.struct(*self._keys, *self._order), F.col(_SLICE)
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for step in reversed(range(self._cuts.count().bit_length())):
+            further = passed + 2**step
+            is_beyond = F.get(cuts, further - 1) <= position
+            rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(passed))
+        return rows
+
     def _beyond_each_slice(
         self, sliced: DataFrame, previous: Named, following: Named, running: Named
     ) -> DataFrame:
-        """One row per slice of a hot key, so at most `_MAX_CUTS` plus one per hot key."""
         position = F.struct(*self._order)
-        ends = (
-            sliced.where(self._hot.condition)
-            .groupBy(*self._keys, _SLICE)
-            .agg(
-                *(F.max_by(value, position).alias(name) for name, value in previous.items()),
-                *(F.min_by(value, position).alias(name) for name, value in following.items()),
-                *(F.sum(value).alias(name) for name, value in running.items()),
-            )
+        ends = sliced.groupBy(*self._keys, _SLICE).agg(
+            *(F.max_by(value, position).alias(name) for name, value in previous.items()),
+            *(F.min_by(value, position).alias(name) for name, value in following.items()),
+            *(F.sum(value).alias(name) for name, value in running.items()),
         )
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -92,24 +107,44 @@ class Timelines:
             *(F.sum(name).over(earlier).alias(name) for name in running),
         )
 
-    def _pick_cuts(self, sample: DataFrame, hot: HotKeys) -> DataFrame:
-        """Random rows of the hot keys, which cut them evenly however their rows are spread."""
-        wanted = _SLICES_PER_PARTITION * shuffle_partitions(sample.sparkSession)
-        fraction = min(1.0, min(wanted, _MAX_CUTS // 2) / hot.rows)
-        picked = sample.where(hot.condition).sample(fraction, seed=1)
-        cut = F.struct(*self._keys, *self._order).alias("cut")
-        return materialize(picked.select(cut).limit(_MAX_CUTS))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """A row's slice is the number of cuts up to it, found by binary search."""
-        cuts = self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar()
-        position, passed = F.struct(*self._keys, *self._order), F.col(_SLICE)
-        rows = rows.withColumns({_SLICE: F.lit(0), "_is_hot": self._hot.condition})
-        for step in reversed(range(self._cuts.count().bit_length())):
-            further = passed + 2**step
-            is_beyond = F.col("_is_hot") & (F.get(cuts, further - 1) <= position)
-            rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(passed))
-        return rows.drop("_is_hot")
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, Timelines], DataFrame],
+    sample: DataFrame,
+) -> DataFrame:
+    """Apply `compute`, which treats each key by itself, to ordinary and to hot keys separately.
+
+    `sample` is a stored table with about the same keys and positions as `rows`. Random rows of it
+    serve as cuts, which makes the slices even however a key's rows are spread over time.
+    """
+    plain = Timelines(keys, order)
+    hot = find_hot_keys(sample, F.xxhash64(*keys))
+    if hot is None:
+        return compute(rows, plain)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS // 2)
+    cuts = sample.where(hot.condition).sample(min(1.0, slices / hot.rows), seed=1)
+    long_ones = compute(rows.where(hot.condition), SlicedTimelines(keys, order, cuts))
+    return compute(rows.where(~hot.condition), plain).unionByName(long_ones)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `median` of a non-null number per group, for stored `rows` with groups of any size.
+
+    Spark's own median gathers a group's values in one task. Here equal values are counted, and
+    a running count over the ordered values shows which of them hold the middle ranks.
+    """
+
+    def count_up(counts: DataFrame, timelines: Timelines) -> DataFrame:
+        return timelines.annotate(counts, running={"reached": F.col("count")})
+
+    ranked = along_timelines(rows.groupBy(*keys, value).count(), keys, [value], count_up, rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    is_middle = F.col("size").between(2 * (F.col("reached") - F.col("count")), 2 * F.col("reached"))
+    middles = ranked.join(materialize(sizes), list(keys)).where(is_middle)
+    return middles.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
 def _windowed(
@@ -126,19 +161,3 @@ def _windowed(
 
 def _boxed(values: Named) -> Named:
     return {name: F.struct(value.alias("value")) for name, value in values.items()}
-
-
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `median` of a non-null number per group, for stored `rows` with groups of any size.
-
-    Spark's own median gathers a group's values in one task. Here equal values are counted, and
-    a running count over the ordered values shows which of them hold the middle ranks.
-    """
-    counts = rows.groupBy(*keys, value).count()
-    ranked = Timelines(rows, keys, [value]).annotate(counts, running={"_reached": F.col("count")})
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    is_middle = F.col("_size").between(
-        2 * (F.col("_reached") - F.col("count")), 2 * F.col("_reached")
-    )
-    middles = ranked.join(sizes, list(keys)).where(is_middle)
-    return middles.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulastat.functions.dates import MICROS_PER_DAY, utc_month_start
-from aulastat.operators.changes import latest, lead_timelines, stage_moves
+from aulastat.operators.changes import latest, stage_moves
 from aulastat.operators.seasons import in_seasons
 from aulastat.operators.stages import (
     FIGURES,
@@ -87,8 +87,7 @@ def _monthly_lead_counts(crm: Crm, changes: DataFrame) -> DataFrame:
 
 def stage_flow(spark: SparkSession, source: Source) -> DataFrame:
     """How often leads move from one stage to another, and the days they stay before moving."""
-    changes = Crm(spark, source)["lead_change"]
-    moves = materialize(stage_moves(changes, lead_timelines(changes)))
+    moves = materialize(stage_moves(Crm(spark, source)["lead_change"]))
     route = ["from_stage", "to_stage"]
     totals = moves.groupBy(*route).agg(
         F.count("*").alias("moves"),

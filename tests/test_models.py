@@ -48,7 +48,7 @@ def test_this_seasons_leads_change_no_risk(spark, awkward, awkward_without_this_
     assert list(with_it.risk) == list(without.risk)
 
 
-def test_risk_without_any_earlier_season_is_even(spark, tmp_path):
+def test_a_single_adoption_is_enough_for_every_model(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         category=[(1, "Artes")],

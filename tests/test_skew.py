@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aulastat.operators.proximity import close_pairs
 from aulastat.operators.ranking import top_per_group
 from aulastat.operators.skew import find_hot_keys, lookup
-from aulastat.operators.timelines import Timelines, exact_medians
+from aulastat.operators.timelines import along_timelines, exact_medians
 from aulastat.session import overridden
 from tests.comparing import rows_of
 from tests.tables import frame
@@ -59,21 +59,26 @@ def test_lookup_does_not_gather_a_hot_key(spark, events, as_if_large):
 
 def test_timelines_equal_a_plain_window(events, at_either_size):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("time", "id")
-    timelines = Timelines(events, ["key"], ["time", "id"])
-    annotated = timelines.annotate(
-        timelines.distinct(events.union(events)),
-        previous={"before": value},
-        following={"after": value},
-        running={"total": F.zeroifnull(value)},
-    )
+
+    def annotate(rows, timelines):
+        return timelines.annotate(
+            timelines.distinct(rows),
+            previous={"before": value},
+            following={"after": value},
+            running={"total": F.zeroifnull(value)},
+        )
+
+    annotated = along_timelines(events.union(events), ["key"], ["time", "id"], annotate, events)
     plain = F.lag(value), F.lead(value), F.sum(F.zeroifnull(value))
     assert rows_of(annotated) == rows_of(events.select("*", *(each.over(window) for each in plain)))
 
 
 def test_timelines_spread_a_hot_key_despite_tied_times(spark, events, as_if_large):
+    def count_up(rows, timelines):
+        return timelines.annotate(rows, running={"n": F.lit(1)})
+
     with overridden(spark, WITHOUT_COALESCING):
-        timelines = Timelines(events, ["key"], ["time", "id"])
-        counted = timelines.annotate(events, running={"n": F.lit(1)})
+        counted = along_timelines(events, ["key"], ["time", "id"], count_up, events)
         tasks = counted.withColumn("task", F.spark_partition_id()).where("n > 0")
         assert largest_task_share(tasks) < 0.3
 
