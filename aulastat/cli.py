@@ -71,6 +71,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "pace":
             command.add_argument("--interval", help="keep looking for files, such as '1 minute'")
             command.add_argument("--files-per-batch", type=int)
+        elif name == "view_schema":
+            command.add_argument("--view-schema", help="a catalog schema for views of the reports")
         elif name == "redo":
             command.add_argument("--redo", type=int, nargs="+", default=default, metavar="SEASON")
         elif isinstance(default, int | float):

@@ -13,13 +13,19 @@ from aulastat.sources import REPORT_TABLES, Crm, InputError, Source
 
 
 def report_refresh(
-    spark: SparkSession, source: Source, output: Output = None, filters: Filters = ()
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    filters: Filters = (),
+    view_schema: str | None = None,
 ) -> DataFrame:
     """Publish the four reports as tables under `output`, and return a line of totals for each.
 
     Nothing is written unless all inputs have their declared columns and `company` has one row.
     Readers see a report's previous content until the new one is complete. A report that is
-    already published from the same files and filters is kept, so a stopped run resumes.
+    already published from the same files and filters is kept, so a stopped run resumes. With
+    `view_schema`, an existing schema in Spark's catalog, each report also becomes a view there,
+    which gives dashboards a fixed name to query.
     """
     crm = Crm(spark, source)
     crm.check_schemas(REPORT_TABLES)
@@ -30,8 +36,11 @@ def report_refresh(
 
     def publish(build: partial) -> DataFrame:
         name = build.func.__name__
+        table = Table(spark, f"{folder}/{name}")
         with scratch_scope():
-            rows = Table(spark, f"{folder}/{name}").refresh(label, build)
+            rows = table.refresh(label, build)
+        if view_schema:
+            table.expose_as(f"{view_schema}.{name}")
         return rows.agg(
             F.lit(name).alias("report"),
             crm.season().alias("season"),

@@ -7,6 +7,7 @@ and readers keep the previous content until the commit. A table has one writer a
 
 import json
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 _DELETED = "_deleted"
 _VERSION = "_version"
+_DATA_FOLDER = re.compile(r"v\d{8}-\w+")
 
 # Small appends and upserts are merged once a table consists of this many folders.
 MAX_FOLDERS = 16
@@ -60,9 +62,8 @@ class Table:
 
     def version(self, before: int | None = None) -> int | None:
         """The newest committed version (below `before`, if given); None if there is none."""
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        versions = [int(name.removesuffix(".json")) for name in names]
-        return max((each for each in versions if before is None or each < before), default=None)
+        earlier = [each for each in self._versions() if before is None or each < before]
+        return max(earlier, default=None)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write (below version `before`, if given) has been committed."""
@@ -72,10 +73,24 @@ class Table:
         """The subfolders that hold the current content; a single one after `replace`."""
         return [f"{self.path}/{name}" for name in self._newest().folders]
 
-    def unused_folders(self) -> list[str]:
-        """The subfolders of older versions and stopped writes, for an operator to clear out."""
-        written = {f"{self.path}/{name}" for name in self._data.names() if name.startswith("v")}
-        return sorted(written.difference(self.folders() if self.exists() else ()))
+    def unused_paths(self) -> list[str]:
+        """The files and folders of old versions and stopped writes, for an operator to clear out.
+
+        The version before the current one counts as in use: a replayed batch reads it.
+        """
+        versions = self._versions()
+        used = {name for version in versions[-2:] for name in self._at(version).folders}
+        written = {name for name in self._data.names() if _DATA_FOLDER.fullmatch(name)}
+        commits = [f"{self._commits.path}/{_commit_file(version)}" for version in versions[:-2]]
+        return [*commits, *(f"{self.path}/{name}" for name in sorted(written - used))]
+
+    def expose_as(self, view: str) -> None:
+        """Point a view in Spark's catalog at the Parquet folder that `replace` last wrote."""
+        commit = self._newest()
+        if commit.keys or len(commit.folders) > 1 or commit.file_format != "parquet":
+            raise ValueError(f"{self.path} is not one plain Parquet folder")
+        folder = self.folders()[0].replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
     def read(
         self, before: int | None = None, only: Selection = _everything, with_deleted: bool = False
@@ -150,6 +165,10 @@ class Table:
         )
         self._add(changes, version, list(keys))
 
+    def _versions(self) -> list[int]:
+        names = [name for name in self._commits.names() if name.endswith(".json")]
+        return sorted(int(name.removesuffix(".json")) for name in names)
+
     def _claim(self, version: int | None) -> int | None:
         """The number for a new write, or None if `version` has been written already."""
         newest = self.version()
@@ -182,13 +201,14 @@ class Table:
     def _commit(self, version: int, commit: Commit) -> None:
         self._commits.create_text(_commit_file(version), json.dumps(asdict(commit)))
         log.info("published version %d of %s", version, self.path)
-        self._discard_expired(version)
+        self._discard_expired()
 
-    def _discard_expired(self, version: int) -> None:
+    def _discard_expired(self) -> None:
         """Remove what only the version that has just expired needs, if this object wrote it."""
-        oldest_kept = self.version(before=version - KEPT_VERSIONS + 2)
-        if oldest_kept is None or (expired := self.version(before=oldest_kept)) is None:
+        versions = self._versions()
+        if len(versions) <= KEPT_VERSIONS:
             return
+        expired, oldest_kept = versions[-KEPT_VERSIONS - 1], versions[-KEPT_VERSIONS]
         unused = set(self._at(expired).folders) - set(self._at(oldest_kept).folders)
         self._commits.discard(_commit_file(expired))
         for name in unused:

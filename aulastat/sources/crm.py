@@ -31,12 +31,10 @@ class Crm:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            path = self.path(name)
-            self._tables[name] = (
-                self.spark.read.schema(SCHEMAS[name]).parquet(path)
-                if path
-                else self._source[name].to(SCHEMAS[name])
-            )
+            path, schema = self.path(name), SCHEMAS[name]
+            rows = self.spark.read.schema(schema).parquet(path) if path else self._source[name]
+            # This also puts a column that the folders are partitioned by back in its place.
+            self._tables[name] = rows if rows.schema == schema else rows.to(schema)
         return self._filtered(name, self._tables[name])
 
     def where(self, condition: Column, *names: str) -> "Crm":

@@ -44,12 +44,13 @@ def test_report_refresh_resumes_repeats_and_follows_its_filters(spark, awkward,
         assert_same_rows(table.read(), run_sql(awkward, plain_sql(report)))
 
     written = files_under(tmp_path)
-    assert_runs_right(report_refresh, spark, awkward, tmp_path)
+    assert_runs_right(report_refresh, spark, awkward, tmp_path, view_schema="default")
     assert files_under(tmp_path) == written
 
-    report_refresh(spark, awkward, tmp_path, [Like("Len%")])
-    for report, table in tables.items():
-        assert_same_rows(table.read(), run_sql(awkward, plain_sql(report, "name LIKE 'Len%'")))
+    report_refresh(spark, awkward, tmp_path, [Like("Len%")], view_schema="default")
+    for report in PUBLISHED:
+        expected = run_sql(awkward, plain_sql(report, "name LIKE 'Len%'"))
+        assert_same_rows(spark.table(report.__name__), expected)
 
 
 @pytest.mark.parametrize(

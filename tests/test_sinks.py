@@ -28,7 +28,8 @@ def test_a_stopped_write_is_never_seen(spark, tmp_path, rows):
     with stopped_at_commit(0):
         table.replace(rows((2, "new")))
     assert rows_of(Table(spark, tmp_path).read()) == [(1, "old")]
-    assert rows_of(spark.read.parquet(*table.unused_folders())) == [(1, "lost"), (2, "new")]
+    table.replace(rows((3, "newest")))
+    assert rows_of(spark.read.parquet(*table.unused_paths())) == [(1, "lost"), (2, "new")]
 
 
 def test_a_replayed_version_is_written_once(spark, tmp_path, rows):

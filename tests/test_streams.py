@@ -8,6 +8,7 @@ import pytest
 
 from aulastat.plain_sql import plain_sql
 from aulastat.sinks import Table, tables
+from aulastat.sources import SCHEMAS
 from aulastat.streaming import Pace, adoptions, leads
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.stopping import stopped_at_commit
@@ -59,6 +60,16 @@ def test_a_finished_batch_that_is_replayed_counts_once(spark, awkward, tmp_path,
     assert_same_rows(job(spark, awkward, tmp_path), run_sql(awkward, plain_sql(job)))
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_before_any_file_has_arrived_the_result_has_its_columns(spark, tmp_path, job):
+    folder = write_tables(tmp_path / "in")
+    source = {name: folder / f"{name}.parquet" for name in SCHEMAS}
+    for name in STREAMED_TABLES:
+        source[name] = tmp_path / name
+        source[name].mkdir()
+    assert_same_rows(job(spark, source), run_sql(folder, plain_sql(job)))
+
+
 def test_a_late_change_withdraws_an_alert_and_a_new_one_moves_the_clock(spark, tmp_path):
     def deliver(change_id, lead_id, on_day):
         add_file(source, "lead_change", [(change_id, lead_id, "update", day(on_day), 1, SEASON, 4)])
