@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.operators.skew import lookup
+from aulastat.plans import facts
 from aulastat.sinks import Output, Table, output_folder
 from aulastat.sources import Crm, Source
 
@@ -56,17 +57,17 @@ def _load(
 
 
 def _validated_leads(crm: Crm) -> DataFrame:
-    partners = crm["partner"].select("partner_id", F.lit(True).alias("has_partner"))
+    unknown = facts.unknown_partners(crm).withColumn("is_unknown", F.lit(True))
     stages = crm["crm_stage"].select("stage_id", F.lit(True).alias("has_stage"))
     verdict = (
         F.when(F.isnull("partner_id"), "no_partner")
-        .when(F.isnull("has_partner"), "unknown_partner")
+        .when(F.col("is_unknown"), "unknown_partner")
         .when(F.isnull("season"), "no_season")
         .when(F.isnull("has_stage"), "unknown_stage")
         .otherwise(ACCEPTED)
     )
     return (
-        lookup(crm["crm_lead"], partners, "partner_id", "left")
+        lookup(crm["crm_lead"], unknown, "partner_id", "left")
         .join(broadcast_if_small(stages), "stage_id", "left")
         .select(*crm["crm_lead"].columns, verdict.alias("verdict"))
     )

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from aulastat.operators.changes import (
     ahead_of_feed,
     is_delete,
+    last_changes,
     pending_changes,
     stage_spells,
     with_last_change,
 )
+from aulastat.operators.joins import touched_by
+from aulastat.operators.sizes import fits_broadcast
 from aulastat.plans import facts
 from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import Crm, Source
@@ -27,8 +30,11 @@ def lead_change_merge(spark: SparkSession, source: Source, output: Output = None
     crm = Crm(spark, source)
     table = Table(spark, f"{output_folder(spark, output)}/crm_lead")
     table.upsert(ahead_of_feed(crm["crm_lead"]), ["lead_id"], version=0)
-    leads = table.read(with_deleted=True)
-    changes = pending_changes(leads, crm["lead_change"])
+    feed, leads = crm["lead_change"], table.read(with_deleted=True)
+    if fits_broadcast(feed) and not fits_broadcast(leads):
+        # A small feed picks out its leads by broadcast, which spares the table a shuffle.
+        leads = table.read(only=lambda rows: touched_by(rows, feed, "lead_id"), with_deleted=True)
+    changes = pending_changes(leads, last_changes(feed))
     table.upsert(changes, ["lead_id"], delete=is_delete(), columns=leads.columns)
     return table.read().drop("change_id")
 
@@ -62,8 +68,8 @@ def apply_status_changes(table: Table, changes: DataFrame) -> None:
 
 def _statuses_before_and_after(crm: Crm) -> DataFrame:
     """A lead's own status does not depend on the feed, so one pass gives both sides."""
-    leads = with_last_change(ahead_of_feed(crm["crm_lead"]), crm["lead_change"], "full")
-    leads = facts.with_lead_status(crm, leads)
+    snapshot, last = ahead_of_feed(crm["crm_lead"]), last_changes(crm["lead_change"])
+    leads = facts.with_lead_status(crm, with_last_change(snapshot, last, "full"))
     status, change = F.col("status"), F.col("change")
     in_snapshot = F.struct(
         *STATUS_KEYS,

@@ -28,14 +28,14 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("lead_id").agg(latest("op", *LEAD_VALUES).alias("change"))
 
 
-def with_last_change(leads: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-    """Join leads and their last `change`, which is null unless it is newer than the lead.
+def with_last_change(leads: DataFrame, last: DataFrame, how: str) -> DataFrame:
+    """Join leads and `last_changes`; `change` is null unless it is newer than the lead.
 
     A lead's place in the feed is its `updated_at` and `change_id`; a null counts as earliest.
     """
     lead_position = F.struct(F.col("updated_at").alias("changed_at"), "change_id")
     is_newer = F.struct(*(f"change.{name}" for name in CHANGE_ORDER)) > lead_position
-    joined = leads.join(last_changes(changes), "lead_id", how)
+    joined = leads.join(last, "lead_id", how)
     return joined.withColumn("change", F.when(is_newer, F.col("change")))
 
 
@@ -44,12 +44,12 @@ def ahead_of_feed(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("change_id", F.lit(None).cast("long"))
 
 
-def pending_changes(leads: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes that apply to `leads`, as new rows of that table plus their `op`.
+def pending_changes(leads: DataFrame, last: DataFrame) -> DataFrame:
+    """The `last_changes` that apply to `leads`, as new rows of that table plus their `op`.
 
     Columns that the feed lacks keep the lead's values.
     """
-    pending = with_last_change(leads, changes, "right").where(F.col("change").isNotNull())
+    pending = with_last_change(leads, last, "right").where(F.col("change").isNotNull())
     values = {name: F.col("change")[name] for name in (*LEAD_VALUES, "change_id")}
     updated = pending.withColumns({**values, "updated_at": F.col("change.changed_at")})
     return updated.select(*leads.columns, "change.op")

@@ -1,5 +1,7 @@
 """The two ways in which a school gets a region: from its address, or as it reported it."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,12 @@ def with_address(rows: DataFrame, place: DataFrame) -> DataFrame:
     They are the place, its parent and that one's parent, whatever their real level. From the
     first link that is null or leads nowhere the remaining levels are null; no row is lost.
     """
-    rows = rows.withColumn("_link", F.col("place_id"))
-    place = broadcast_if_small(place.select("place_id", "name", "parent_id"))
-    for level in ADDRESS_LEVELS:
-        places = place.toDF(f"{level}_id", level, "_parent")
-        rows = rows.join(places, F.col("_link") == F.col(f"{level}_id"), "left")
-        rows = rows.drop("_link").withColumnRenamed("_parent", "_link")
-    return rows.drop("_link")
+    places = broadcast_if_small(place.select("place_id", "name", "parent_id"))
+    links = ["place_id", *(f"_{level}_parent" for level in ADDRESS_LEVELS)]
+    for level, (link, parent) in zip(ADDRESS_LEVELS, pairwise(links)):
+        at_level = places.toDF(f"{level}_id", level, parent)
+        rows = rows.join(at_level, F.col(link) == F.col(f"{level}_id"), "left")
+    return rows.drop(*links[1:])
 
 
 def with_reported_region(enrolment: DataFrame, place: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.operators.sizes import estimated_bytes
+from aulastat.operators.sizes import fits_broadcast
 from aulastat.operators.skew import lookup
-from aulastat.session import broadcast_threshold
 from aulastat.sinks import materialize
 
 _JUMPS_WITHOUT_SHUFFLE = 5
@@ -80,5 +79,4 @@ def _continue_walks(walks: DataFrame) -> DataFrame:
 
 def _jumps_per_pass(onward: DataFrame) -> int:
     """While Spark broadcasts the walks, more jumps in a pass are nearly free."""
-    is_broadcast = estimated_bytes(onward) <= broadcast_threshold(onward.sparkSession)
-    return _JUMPS_WITHOUT_SHUFFLE if is_broadcast else 1
+    return _JUMPS_WITHOUT_SHUFFLE if fits_broadcast(onward) else 1

@@ -9,7 +9,7 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.session import catalogue_limit
+from aulastat.session import broadcast_threshold, catalogue_limit
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast `rows` in a join without being told to."""
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
 def is_catalogue_sized(*catalogues: DataFrame) -> bool:
     """Whether one entry per combination of the catalogues' rows is small enough to broadcast."""
     size = prod(estimated_bytes(each) for each in catalogues)

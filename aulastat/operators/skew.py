@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.operators.sizes import estimated_bytes
-from aulastat.session import broadcast_threshold, hot_key_rows, shuffle_partitions
+from aulastat.operators.sizes import estimated_bytes, fits_broadcast
+from aulastat.session import hot_key_rows, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def lookup(
     as `sample`. `how` is any join type that keeps or drops each of `rows` on its own.
     """
     hot = None
-    if estimated_bytes(details) > broadcast_threshold(rows.sparkSession):
+    if not fits_broadcast(details):
         hot = find_hot_keys(rows if sample is None else sample, F.col(key))
     if hot is None:
         return rows.join(details, key, how)

@@ -7,13 +7,17 @@ reduced one by one in any case, counting them costs no more, and the figures car
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aulastat.operators.skew import lookup
 from aulastat.operators.stages import in_known_stage, stage_totals, students_by_region
 from aulastat.plans import facts
+from aulastat.session import overridden
 from aulastat.sinks import Output, Table, output_folder
 from aulastat.sources import Crm, Source
 
 # HyperLogLog sketches with 2**14 buckets have a standard error of 0.8%.
 SKETCH_BITS = 14
+# A task keeps this many sketches, of 16 KB each, in memory before it falls back to sorting.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 SIZE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
@@ -34,10 +38,13 @@ def approx_category_reach(spark: SparkSession, source: Source, output: Output =
     estimates any other span without the adoptions.
     """
     crm = facts.dated(Crm(spark, source))
-    adopted = facts.of_known_partners(crm, facts.adopted_categories(crm))
+    adoptions = facts.on_leads(crm, facts.named_adoptions(crm)).dropna(subset="partner_id")
+    unknown = facts.unknown_partners(crm)
+    adoptions = lookup(adoptions, unknown, "partner_id", "left_anti", sample=crm["crm_lead"])
     sketch = F.hll_sketch_agg("partner_id", SKETCH_BITS).alias("sketch")
     table = Table(spark, f"{output_folder(spark, output)}/category_sketches")
-    table.replace(adopted.groupBy("category", "season").agg(sketch))
+    with overridden(spark, _SKETCHES_IN_MEMORY):
+        table.replace(adoptions.groupBy("category", "season").agg(sketch))
     seasons = Window.partitionBy("category").orderBy(F.col("season").cast("long"))
     return table.read().select(
         "category",

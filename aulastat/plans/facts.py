@@ -17,9 +17,9 @@ from aulastat.functions.text import UNASSIGNED, owner_name
 from aulastat.operators.adoptions import evidence, flag_leads, status_per_season, with_category
 from aulastat.operators.geography import with_address
 from aulastat.operators.seasons import in_seasons, pair_seasons
-from aulastat.operators.sizes import broadcast_if_small, estimated_bytes
+from aulastat.operators.sizes import broadcast_if_small, fits_broadcast
 from aulastat.operators.skew import lookup
-from aulastat.session import broadcast_threshold
+from aulastat.sinks import materialize
 from aulastat.sources import Crm
 
 
@@ -31,7 +31,7 @@ def recent(crm: Crm, back: int = 0) -> Crm:
     small lead table, finding the range would take longer than it saves.
     """
     crm = crm.where(in_seasons(crm.season(), back), "crm_lead")
-    if estimated_bytes(crm["crm_lead"]) <= broadcast_threshold(crm.spark):
+    if fits_broadcast(crm["crm_lead"]):
         return crm
     lowest, highest = crm["crm_lead"].agg(F.min("lead_id"), F.max("lead_id")).first()
     return crm.where(F.col("lead_id").between(lowest, highest), "own_adoption", "rival_adoption")
@@ -52,6 +52,16 @@ def of_known_partners(crm: Crm, rows: DataFrame) -> DataFrame:
     return rows.join(crm["partner"].select("partner_id"), "partner_id")
 
 
+def unknown_partners(crm: Crm) -> DataFrame:
+    """The stored `partner_id` values of leads that the partner table lacks.
+
+    They are usually few enough for Spark to broadcast, so checking wide or unreduced rows against
+    them saves the shuffle that a join with the partner table takes.
+    """
+    mentioned = crm["crm_lead"].select("partner_id").dropna().distinct()
+    return materialize(mentioned.join(crm["partner"], "partner_id", "left_anti"))
+
+
 def located_partners(crm: Crm) -> DataFrame:
     """The partner table with each school's commune, city and region."""
     return with_address(crm["partner"], crm["place"])

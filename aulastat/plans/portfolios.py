@@ -52,8 +52,9 @@ def build_portfolios(crm: Crm, filters: Filters = ()) -> Portfolios:
     )
     renamed = {"status_current": "other_current", "status_prev": "other_prev"}
     schools = materialize(pairs.withColumnsRenamed(renamed))
-    by_anyone = [F.bit_or(F.col("adopted_current")[index]) for index in range(len(words))]
-    is_sold = bitsets.contains(schools.agg(F.array(*by_anyone)).scalar(), F.col("number"))
+    union = [F.bit_or(F.col("adopted_current")[index]) for index in range(len(words))]
+    by_anyone = F.lit(list(schools.agg(*union).first())).cast("array<long>")
+    is_sold = bitsets.contains(by_anyone, F.col("number"))
     return Portfolios(schools, names.where(is_sold).select("category", "number").distinct())
 
 

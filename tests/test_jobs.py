@@ -14,6 +14,7 @@ from aulastat.jobs.exports import lost_partner_export
 from aulastat.jobs.refresh import report_refresh
 from aulastat.plain_sql import plain_sql
 from aulastat.plans import datasets, reports
+from aulastat.session import overridden
 from aulastat.sinks import Table
 from aulastat.sources import InputError
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -125,6 +126,23 @@ def test_a_feed_can_be_merged_as_it_grows(spark, tmp_path):
         assert_runs_right(merges.lead_change_merge, spark, source, tmp_path / "out")
 
 
+def test_small_pieces_of_a_feed_can_be_merged_in_any_order(spark, awkward, tmp_path):
+    feed = awkward_tables(seed=1)["lead_change"]
+    leads = spark.read.parquet(f"{awkward}/crm_lead.parquet")
+    # Further leads, which no change touches, make the table too large to broadcast.
+    padding = spark.range(10**6, 10**6 + 100_000).toDF("lead_id")
+    padded = leads.unionByName(padding, allowMissingColumns=True)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        for piece in range(3):
+            folder = tmp_path / f"piece-{piece}"
+            add_file(folder, "lead_change", feed[piece::3])
+            source = {"crm_lead": padded, "lead_change": f"{folder}/lead_change.parquet"}
+            merged = merges.lead_change_merge(spark, source, tmp_path / "out")
+    expected = run_sql(awkward, plain_sql(merges.lead_change_merge))
+    assert_same_rows(merged.join(padding, "lead_id", "left_anti"), expected)
+    assert merged.count() == expected.num_rows + 100_000
+
+
 def test_the_status_table_follows_a_lead_that_moves_and_returns(spark, tmp_path):
     source = write_tables(
         tmp_path / "in",
