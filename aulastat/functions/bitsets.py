@@ -10,23 +10,34 @@ from pyspark.sql import functions as F
 WORD_BITS = 64
 
 
+def word_index(number: Column) -> Column:
+    """Which word of a set has the bit for `number`."""
+    return F.shiftright(number, WORD_BITS.bit_length() - 1)
+
+
 def single_bit(number: Column) -> Column:
     """A word with one bit set. Numbers beyond a word wrap around."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
 
-def singleton(number: Column, limit: int) -> dict[str, Column]:
-    """The set of just `number`, which is below `limit`, as named word columns."""
+def has_bit(word: Column | str, number: Column) -> Column:
+    """Whether the `single_bit` of `number` is set in a word."""
+    return F.bit_get(word, number.bitwiseAND(WORD_BITS - 1)) == 1
+
+
+def singleton(number: Column, highest: int) -> dict[str, Column]:
+    """The set of just `number`, which is at most `highest`, as named word columns."""
     return {
-        f"word_{index}": F.when(_word_index(number) == index, single_bit(number)).otherwise(0)
-        for index in range(limit // WORD_BITS + 1)
+        f"word_{index}": F.when(word_index(number) == index, single_bit(number)).otherwise(0)
+        for index in range(highest // WORD_BITS + 1)
     }
 
 
 def contains(words: Column, number: Column) -> Column:
     """Whether a set, given as an array of its words, holds `number`."""
-    return F.bit_get(words[_word_index(number)], number % WORD_BITS) == 1
+    return has_bit(words[word_index(number)], number)
 
 
-def _word_index(number: Column) -> Column:
-    return F.shiftright(number, WORD_BITS.bit_length() - 1)
+def size(words: Column) -> Column:
+    """How many numbers a set holds."""
+    return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))

@@ -1,16 +1,24 @@
 """Publishing the four dashboard reports."""
 
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
 from aulastat.plans import reports
+from aulastat.plans.portfolios import build_portfolios, overall_statuses
 from aulastat.session import side_by_side
 from aulastat.sinks import Output, Table, output_folder, scratch_scope
 from aulastat.sources import REPORT_TABLES, Crm, InputError, Source
 
+STATUS_REPORTS = (
+    "category_status_change",
+    "partner_status_change",
+    "partner_season_flags_assigned",
+)
+STAGE_REPORT = "stage_report_by_region"
+
 
 def report_refresh(
     spark: SparkSession,
@@ -33,26 +41,37 @@ def report_refresh(
         raise InputError("company has no row, so there is no season to report on")
     folder = output_folder(spark, output)
     label = crm.fingerprint(REPORT_TABLES, *filters)
-
-    def publish(build: partial) -> DataFrame:
-        name = build.func.__name__
-        table = Table(spark, f"{folder}/{name}")
-        with scratch_scope():
-            rows = table.refresh(label, build)
-        if view_schema:
+    tables = {name: Table(spark, f"{folder}/{name}") for name in (*STATUS_REPORTS, STAGE_REPORT)}
+    due = {name: table for name, table in tables.items() if not table.holds(label)}
+    with scratch_scope():
+        contents = {STAGE_REPORT: reports.stage_report_by_region(spark, source)}
+        if due.keys() & STATUS_REPORTS:
+            contents |= _status_reports(crm, filters)
+        side_by_side(spark, lambda name: due[name].replace(contents[name], label=label), due)
+    if view_schema:
+        for name, table in tables.items():
             table.expose_as(f"{view_schema}.{name}")
-        return rows.agg(
-            F.lit(name).alias("report"),
-            crm.season().alias("season"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("region").alias("regions"),
-            F.count_if(F.col("region").isNull()).alias("rows_without_region"),
-        )
-
-    builds = [
-        partial(reports.category_status_change, spark, source, filters),
-        partial(reports.partner_status_change, spark, source, filters),
-        partial(reports.partner_season_flags_assigned, spark, source, filters),
-        partial(reports.stage_report_by_region, spark, source),
-    ]
-    return reduce(DataFrame.unionByName, side_by_side(spark, publish, builds))
+    totals = [_totals(name, table.read(), crm.season()) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def _status_reports(crm: Crm, filters: Filters) -> dict[str, DataFrame]:
+    """The three reports on adoptions, from a single pass over the leads and adoptions."""
+    portfolios = build_portfolios(crm, filters)
+    statuses = overall_statuses(portfolios)
+    contents = (
+        reports.category_report(crm, portfolios),
+        reports.partner_report(crm, statuses),
+        reports.chart_dataset(crm, statuses, assigned_only=True),
+    )
+    return dict(zip(STATUS_REPORTS, contents))
+
+
+def _totals(name: str, report: DataFrame, season: Column) -> DataFrame:
+    return report.agg(
+        F.lit(name).alias("report"),
+        season.alias("season"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("region").alias("regions"),
+        F.count_if(F.col("region").isNull()).alias("rows_without_region"),
+    )

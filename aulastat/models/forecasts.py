@@ -9,6 +9,7 @@ from aulastat.operators.changes import stage_moves
 from aulastat.operators.seasons import in_seasons
 from aulastat.operators.stages import LOST, WON, in_known_stage
 from aulastat.plans import facts
+from aulastat.plans.choices import packed_choices, unpack
 from aulastat.sources import Crm, InputError, Source
 
 # A school's state is its status, or 0 in a season without leads.
@@ -87,7 +88,7 @@ def category_adoption_trend(spark: SparkSession, source: Source, seasons: int =
     slope = F.sum(offset) / sum((index - middle) ** 2 for index in range(seasons))
     forecast = F.count("*") / seasons + slope * (middle + 1)
     return (
-        facts.with_region(crm, facts.adopted_categories(crm))
+        unpack(crm, facts.with_region(crm, packed_choices(crm)))
         .groupBy("region", "category")
         .agg(
             F.count_if(F.col("season") == crm.season()).alias("adopters"),

@@ -1,12 +1,15 @@
 """From adoption rows to categories, and to flags on leads and on a partner's seasons."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import status_code
 from aulastat.operators.sizes import broadcast_if_small
 
+# The number that `numbered_names` gives to the categories without a name.
+NAMELESS = 0
+
 
 def via_product(adoptions: DataFrame, product: DataFrame, categories: DataFrame) -> DataFrame:
     """Join rows that have a `product_id` to the row of `categories` for its `category_id`."""
@@ -27,6 +30,17 @@ def with_category(
     return via_product(adoptions, product, names)
 
 
+def numbered_names(category: DataFrame) -> DataFrame:
+    """Each `category_id` with its name, `category`, and that name's `number`, counted from 1.
+
+    One task does the numbering: the list is no longer than a single school's part of a report.
+    """
+    name = F.col("name")
+    rank = F.dense_rank().over(Window.orderBy(name.asc_nulls_last()))
+    number = F.when(name.isNull(), NAMELESS).otherwise(rank).alias("number")
+    return category.coalesce(1).select("category_id", name.alias("category"), number)
+
+
 def evidence(rows: DataFrame, flag: str) -> DataFrame:
     """The leads that `rows` mention, with `flag` set: an input for `flag_leads`."""
     return rows.select("lead_id", F.lit(1).alias(flag))

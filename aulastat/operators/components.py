@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.operators.hierarchies import follow_to_heads
+from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup
 from aulastat.sinks import materialize
 
@@ -17,9 +18,9 @@ def link_by_key(keyed: DataFrame) -> DataFrame:
     """
     keyed = keyed.where(F.col("key").isNotNull())
     ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = ends.where(F.col("low") < F.col("high")).drop("high")
-    edges = lookup(keyed, shared, "key").select(F.col("node").alias("high"), "low")
-    return edges.where(F.col("high") != F.col("low"))
+    shared = materialize(ends.where(F.col("low") < F.col("high")).drop("high"))
+    edges = lookup(keyed, joined_by_own_size(shared), "key").withColumnRenamed("node", "high")
+    return edges.where(F.col("high") != F.col("low")).select("high", "low").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

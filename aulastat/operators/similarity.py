@@ -44,8 +44,10 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 def _candidate_pairs(shapes: DataFrame, threshold: float) -> DataFrame:
     """Distinct shapes that agree in a whole band and whose bitmaps do not rule them out."""
     entries = materialize(_band_entries(shapes, threshold))
-    buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = lookup(entries, buckets, "bucket").withColumn("tiles", _tile_count("count"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    buckets = materialize(sizes.select("bucket", _tile_count("count").alias("tiles")))
+    # Most entries are alone in their bucket and end here.
+    entries = materialize(lookup(entries, buckets, "bucket"))
     entry = F.struct("shape", "size", "bitmap")
     in_every_tile = entries.select("bucket", _every_tile("tiles"), entry.alias("a"))
     in_own_tile = entries.select("bucket", _own_tile("shape", F.col("tiles")), entry.alias("b"))
@@ -56,7 +58,7 @@ def _candidate_pairs(shapes: DataFrame, threshold: float) -> DataFrame:
     )
     most_unshared = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold))
     return (
-        in_every_tile.join(in_own_tile, ["bucket", "tile"])
+        in_every_tile.join(in_own_tile.hint("merge"), ["bucket", "tile"])
         .where((F.col("a.shape") < F.col("b.shape")) & (least_unshared <= most_unshared + 1e-6))
         .select(F.col("a.shape").alias("shape_a"), F.col("b.shape").alias("shape_b"))
         .distinct()

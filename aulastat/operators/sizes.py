@@ -1,7 +1,7 @@
 """Size checks ahead of a broadcast.
 
-Only *catalogues* are ever marked for broadcast: places, users, stages, categories and products,
-which do not grow with the number of schools. Even so, their size is checked each time.
+*Catalogues* are the places, users, stages, categories and products. They do not grow with the
+number of schools and are normally broadcast, but even their size is checked each time.
 """
 
 from math import prod
@@ -22,6 +22,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
+def joined_by_own_size(stored: DataFrame) -> DataFrame:
+    """Mark a stored table to be broadcast if it fits, and otherwise to be joined by shuffle.
+
+    Use this against exploded rows. Spark takes them for no more than the rows they came from,
+    and would broadcast them at many times its threshold.
+    """
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
+
+
 def is_catalogue_sized(*catalogues: DataFrame) -> bool:
     """Whether one entry per combination of the catalogues' rows is small enough to broadcast."""
     size = prod(estimated_bytes(each) for each in catalogues)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aulastat.operators.baskets import association_rules
 from aulastat.operators.similarity import similar_sets
 from aulastat.plans import facts
+from aulastat.plans.choices import choices_by_school, unpack
 from aulastat.sources import Crm, Source
 
 
@@ -39,7 +40,7 @@ def category_basket_rules(
     """
     crm = facts.dated(Crm(spark, source))
     baskets = (
-        facts.of_known_partners(crm, facts.adopted_categories(crm))
+        unpack(crm, choices_by_school(crm))
         .groupBy("partner_id", "season")
         .agg(F.collect_list("category").alias("items"))
     )

@@ -7,9 +7,9 @@ reduced one by one in any case, counting them costs no more, and the figures car
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aulastat.operators.skew import lookup
 from aulastat.operators.stages import in_known_stage, stage_totals, students_by_region
 from aulastat.plans import facts
+from aulastat.plans.choices import packed_choices, unpack
 from aulastat.session import overridden
 from aulastat.sinks import Output, Table, output_folder
 from aulastat.sources import Crm, Source
@@ -38,9 +38,7 @@ def approx_category_reach(spark: SparkSession, source: Source, output: Output =
     estimates any other span without the adoptions.
     """
     crm = facts.dated(Crm(spark, source))
-    adoptions = facts.on_leads(crm, facts.named_adoptions(crm)).dropna(subset="partner_id")
-    unknown = facts.unknown_partners(crm)
-    adoptions = lookup(adoptions, unknown, "partner_id", "left_anti", sample=crm["crm_lead"])
+    adoptions = unpack(crm, facts.of_known_partners(crm, packed_choices(crm)))
     sketch = F.hll_sketch_agg("partner_id", SKETCH_BITS).alias("sketch")
     table = Table(spark, f"{output_folder(spark, output)}/category_sketches")
     with overridden(spark, _SKETCHES_IN_MEMORY):

@@ -121,11 +121,6 @@ def adoptions_once(crm: Crm, *columns: str) -> DataFrame:
     return on_leads(crm, adoptions).distinct()
 
 
-def adopted_categories(crm: Crm) -> DataFrame:
-    """The distinct `partner_id`, `season` and named `category` with an adoption."""
-    return on_leads(crm, named_adoptions(crm)).select("partner_id", "season", "category").distinct()
-
-
 def adopting_leads(crm: Crm) -> DataFrame:
     """The leads on which their school adopts."""
     return crm["crm_lead"].join(named_adoptions(crm).select("lead_id").distinct(), "lead_id")

@@ -3,11 +3,12 @@
 The windows here run over a school's distinct seasons, however many leads or adoptions it has.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aulastat.operators.adoptions import evidence, flags_per_season
 from aulastat.plans import facts
+from aulastat.plans.choices import choices_by_school, holds, packed_choices, unpack
 from aulastat.sources import Crm, Source
 
 
@@ -34,17 +35,19 @@ def category_portfolio_change(spark: SparkSession, source: Source) -> DataFrame:
 def category_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Per category and season: schools kept, won back, newly won and lost, and the rate kept."""
     crm = facts.until(Crm(spark, source))
-    season, last_time = F.col("season"), F.col("last_time")
-    history = Window.partitionBy("partner_id", "category").orderBy("season")
+    season = F.col("season")
+    earlier = _seasons_in_order().rowsBetween(Window.unboundedPreceding, -1)
+    choices = choices_by_school(crm).withColumns(
+        {"before": _adopted_at(-1), "ever": F.zeroifnull(F.bit_or("adopted").over(earlier))}
+    )
     arrivals = (
-        facts.of_known_partners(crm, facts.adopted_categories(crm))
-        .withColumn("last_time", F.lag("season").over(history))
+        unpack(crm, choices)
         .groupBy("category", "season")
         .agg(
             F.struct(
-                F.count_if(last_time + 1 == season).alias("kept"),
-                F.count_if(last_time + 1 < season).alias("won_back"),
-                F.count_if(last_time.isNull()).alias("first_time"),
+                F.count_if(holds("before")).alias("kept"),
+                F.count_if(holds("ever") & ~holds("before")).alias("won_back"),
+                F.count_if(~holds("ever")).alias("first_time"),
             ).alias("arrived"),
             F.count("*").alias("adopters"),
         )
@@ -74,37 +77,49 @@ def adoption_streaks(spark: SparkSession, source: Source) -> DataFrame:
     `ending` is `running`, or else describes the next season: `no_lead`, `rival` or `no_info`.
     """
     crm = facts.until(Crm(spark, source))
-    history = Window.partitionBy("partner_id", "category").orderBy("season")
-    runs = (
-        facts.of_known_partners(crm, facts.adopted_categories(crm))
-        .withColumn("run", F.col("season").cast("long") - F.row_number().over(history))
-        .groupBy("partner_id", "category", "run")
-        .agg(F.min("season").alias("first_season"), F.max("season").alias("last_season"))
-    )
-    # One map per school, so that the runs are joined where the partner join has left them.
-    rivals = (
-        flags_per_season(crm["crm_lead"], evidence(crm["rival_adoption"], "has_rival"))
-        .groupBy("partner_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("season", "has_rival"))).alias("rivals"))
+    season, adopted = F.col("season"), F.col("adopted")
+    next_leads = crm["crm_lead"].withColumn("season", F.try_subtract(season, F.lit(1)))
+    aftermath = flags_per_season(next_leads, evidence(crm["rival_adoption"], "rival_next"))
+    packed = packed_choices(crm).join(aftermath, ["partner_id", "season"], "left")
+    choices = choices_by_school(crm, packed).withColumns(
+        {
+            "starts": adopted.bitwiseAND(F.bitwise_not(_adopted_at(-1))),
+            "ends": adopted.bitwiseAND(F.bitwise_not(_adopted_at(1))),
+        }
     )
-    last = F.col("last_season")
-    rival_next = F.try_element_at("rivals", last + 1)
+    # Only a run's first and last season are unpacked, so its start is at most one row back.
+    limits = unpack(crm, choices, F.col("starts").bitwiseOR(F.col("ends")))
+    one_back = F.lag(season).over(Window.partitionBy("partner_id", "number").orderBy(season))
+    first_season = F.when(holds("starts"), season).otherwise(one_back)
+    runs = limits.withColumn("first_season", first_season).where(holds("ends"))
     ending = (
-        F.when(last == crm.season(), "running")
-        .when(rival_next == 1, "rival")
-        .when(rival_next == 0, "no_info")
+        F.when(season == crm.season(), "running")
+        .when(F.col("rival_next") == 1, "rival")
+        .when(F.col("rival_next") == 0, "no_info")
         .otherwise("no_lead")
     )
-    return runs.join(rivals, "partner_id").select(
+    return runs.select(
         "partner_id",
         "category",
         "first_season",
-        "last_season",
-        (last - F.col("first_season") + 1).alias("seasons"),
+        season.alias("last_season"),
+        (season - F.col("first_season") + 1).alias("seasons"),
         ending.alias("ending"),
     )
 
 
+def _seasons_in_order() -> WindowSpec:
+    return Window.partitionBy("partner_id", "word").orderBy("season")
+
+
+def _adopted_at(offset: int) -> Column:
+    """What a packed row's school adopts one season later (1) or earlier (-1)."""
+    season, adopted = (
+        F.lead(name, offset).over(_seasons_in_order()) for name in ("season", "adopted")
+    )
+    return F.when(season.cast("long") - F.col("season") == offset, adopted).otherwise(0)
+
+
 def adoption_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Schools grouped by their first adopting season, and how many adopt in each later one."""
     crm = facts.until(Crm(spark, source))

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.functions import bitsets
 from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import ADOPTED, status_code
-from aulastat.operators.adoptions import evidence, flag_leads, via_product
+from aulastat.operators.adoptions import NAMELESS, evidence, flag_leads, numbered_names, via_product
 from aulastat.operators.grid import expand
 from aulastat.operators.seasons import pair_seasons
 from aulastat.plans import facts
@@ -33,8 +33,8 @@ class Portfolios:
 def build_portfolios(crm: Crm, filters: Filters = ()) -> Portfolios:
     """Store the portfolios, so that a grid and its axis need only one read of the large tables."""
     crm = facts.recent(crm, back=1)
-    names = _numbered_names(crm["category"], filters)
-    words = bitsets.singleton(F.col("number"), limit=names.count())
+    names = numbered_names(crm["category"].where(passes(F.col("name"), filters)))
+    words = bitsets.singleton(F.col("number"), highest=names.count())
     own = via_product(crm["own_adoption"], crm["product"], names).withColumns(words)
     leads = flag_leads(
         crm["crm_lead"], own.select("lead_id", *words), evidence(crm["rival_adoption"], "has_rival")
@@ -58,15 +58,15 @@ def build_portfolios(crm: Crm, filters: Filters = ()) -> Portfolios:
     return Portfolios(schools, names.where(is_sold).select("category", "number").distinct())
 
 
-def _numbered_names(category: DataFrame, filters: Filters) -> DataFrame:
-    """The categories that pass the filters. Those with equal names get the same `number`.
+def overall_statuses(portfolios: Portfolios) -> DataFrame:
+    """The rows of `facts.status_pairs`, without another read of the leads and adoptions."""
 
-    One task does the numbering: the list is no longer than a single school's part of a grid.
-    """
-    name = F.col("name")
-    number = F.dense_rank().over(Window.orderBy(name)) - 1
-    chosen = category.where(passes(name, filters)).coalesce(1)
-    return chosen.select("category_id", name.alias("category"), number.alias("number"))
+    def status(side: str) -> Column:
+        adopted = F.col(f"adopted_{side}")
+        named = bitsets.size(adopted) - bitsets.contains(adopted, F.lit(NAMELESS)).cast("int")
+        return F.when(named > 0, ADOPTED).otherwise(F.col(f"other_{side}")).alias(f"status_{side}")
+
+    return portfolios.schools.select("partner_id", status("current"), status("prev"))
 
 
 def is_worked() -> Column:

@@ -12,6 +12,7 @@ from aulastat.operators.geography import with_reported_region
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.operators.stages import LOST, WON
 from aulastat.plans import facts
+from aulastat.plans.choices import choices_by_school, unpack
 from aulastat.sources import Crm, Source
 
 # Every link that the reports follow, and the table whose id it should hold.
@@ -110,7 +111,7 @@ def category_name_variants(spark: SparkSession, source: Source) -> DataFrame:
     any of its variants.
     """
     crm = facts.recent(Crm(spark, source))
-    adopted = facts.of_known_partners(crm, facts.adopted_categories(crm))
+    adopted = unpack(crm, choices_by_school(crm))
     first_name = F.min("category").over(Window.partitionBy("partner_id", "subject"))
     subject = Window.partitionBy("subject")
     return (

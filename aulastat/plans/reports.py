@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
 from aulastat.functions.status import (
+    ADOPTED,
     CATEGORY_CHANGE_LABELS,
+    NO_INFO,
     PARTNER_CHANGE_LABELS,
     ChangeLabels,
     change_label,
@@ -19,7 +21,13 @@ from aulastat.operators.seasons import in_seasons
 from aulastat.operators.skew import lookup
 from aulastat.operators.stages import in_known_stage, stack_kinds, stage_totals, students_by_region
 from aulastat.plans import facts
-from aulastat.plans.portfolios import build_portfolios, current_lines, is_worked, past_lines
+from aulastat.plans.portfolios import (
+    Portfolios,
+    build_portfolios,
+    current_lines,
+    is_worked,
+    past_lines,
+)
 from aulastat.sources import Crm, Source
 
 
@@ -31,20 +39,7 @@ def category_status_change(spark: SparkSession, source: Source, filters: Filters
     ordered by name, then category, nulls last.
     """
     crm = Crm(spark, source)
-    portfolios = build_portfolios(crm, filters)
-    worked = portfolios.schools.where(is_worked())
-    grid = expand_in_order(
-        worked.join(_partners_with_namesake_flag(crm), "partner_id"),
-        portfolios.sold,
-        by="name",
-        interleave=F.col("has_namesake"),
-        tiebreak="partner_id",
-    )
-    statuses = _status_columns(CATEGORY_CHANGE_LABELS)
-    identified = current_lines(grid).select("name", "region", "category", "partner_id", *statuses)
-    # These lines have neither name nor category, so they belong at the end without being sorted.
-    anonymous = past_lines(crm, portfolios).select(*statuses)
-    return identified.unionByName(anonymous, allowMissingColumns=True)
+    return category_report(crm, build_portfolios(crm, filters))
 
 
 def partner_status_change(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
@@ -54,14 +49,7 @@ def partner_status_change(spark: SparkSession, source: Source, filters: Filters
     season is not identified, so such lines repeat. Rows are ordered by name, nulls last.
     """
     crm = Crm(spark, source)
-    schools = facts.status_pairs(crm, filters).join(_described_partners(crm), "partner_id")
-    name, *details = (
-        F.when(F.col("status_current").isNotNull(), F.col(column)).alias(column)
-        for column in ("name", "region", "owner_name", "partner_id", "adm_dep")
-    )
-    # The id lets the sort spread the nameless lines, or a very common name, over many tasks.
-    ordered = schools.withColumn("name", name).orderBy(F.asc_nulls_last("name"), "partner_id")
-    return ordered.select("name", *details, *_status_columns(PARTNER_CHANGE_LABELS))
+    return partner_report(crm, facts.status_pairs(crm, filters))
 
 
 def partner_season_flags_assigned(
@@ -71,14 +59,16 @@ def partner_season_flags_assigned(
 
     `filters` narrow the own adoptions that set the flags; they remove no row.
     """
-    return _season_flags(Crm(spark, source), filters, assigned_only=True)
+    crm = Crm(spark, source)
+    return chart_dataset(crm, facts.status_pairs(crm, filters), assigned_only=True)
 
 
 def partner_season_flags_all(
     spark: SparkSession, source: Source, filters: Filters = ()
 ) -> DataFrame:
     """The chart dataset including the schools that have no sales user."""
-    return _season_flags(Crm(spark, source), filters, assigned_only=False)
+    crm = Crm(spark, source)
+    return chart_dataset(crm, facts.status_pairs(crm, filters), assigned_only=False)
 
 
 def stage_report_by_region(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,18 +90,59 @@ def stage_partners_by_region(spark: SparkSession, source: Source) -> DataFrame:
     return _stage_totals(Crm(spark, source)).select("region", "schools.*")
 
 
+def category_report(crm: Crm, portfolios: Portfolios) -> DataFrame:
+    """The lines of `category_status_change` for portfolios that are already built."""
+    worked = portfolios.schools.where(is_worked())
+    grid = expand_in_order(
+        worked.join(_partners_with_namesake_flag(crm), "partner_id"),
+        portfolios.sold,
+        by="name",
+        interleave=F.col("has_namesake"),
+        tiebreak="partner_id",
+    )
+    statuses = _status_columns(CATEGORY_CHANGE_LABELS)
+    identified = current_lines(grid).select("name", "region", "category", "partner_id", *statuses)
+    # These lines have neither name nor category, so they belong at the end without being sorted.
+    anonymous = past_lines(crm, portfolios).select(*statuses)
+    return identified.unionByName(anonymous, allowMissingColumns=True)
+
+
+def partner_report(crm: Crm, status_pairs: DataFrame) -> DataFrame:
+    """The lines of `partner_status_change` for statuses that are already worked out."""
+    schools = status_pairs.join(_described_partners(crm), "partner_id")
+    name, *details = (
+        F.when(F.col("status_current").isNotNull(), F.col(column)).alias(column)
+        for column in ("name", "region", "owner_name", "partner_id", "adm_dep")
+    )
+    # The id lets the sort spread the nameless lines, or a very common name, over many tasks.
+    ordered = schools.withColumn("name", name).orderBy(F.asc_nulls_last("name"), "partner_id")
+    return ordered.select("name", *details, *_status_columns(PARTNER_CHANGE_LABELS))
+
+
+def chart_dataset(crm: Crm, status_pairs: DataFrame, assigned_only: bool) -> DataFrame:
+    """The chart dataset for such statuses. A school is joined once for both of its seasons."""
+    seasons = [
+        F.struct(crm.season(back).alias("season"), F.col(status).alias("status"))
+        for back, status in enumerate(("status_current", "status_prev"))
+    ]
+    status = F.col("status")
+    return (
+        status_pairs.join(_described_partners(crm, assigned_only), "partner_id")
+        .select("*", F.inline(F.array(*seasons)))
+        .where(status.isNotNull())
+        .select(
+            *("name", "region", "partner_id", "adm_dep", "season", "owner_name"),
+            (status == ADOPTED).cast("int").alias("has_adoption"),
+            (status != NO_INFO).cast("int").alias("has_info"),
+        )
+    )
+
+
 def _stage_totals(crm: Crm) -> DataFrame:
     leads = in_known_stage(crm["crm_lead"].where(in_seasons(crm.season())), crm["crm_stage"])
     return stage_totals(leads, students_by_region(crm["enrolment"], crm["place"]))
 
 
-def _season_flags(crm: Crm, filters: Filters, assigned_only: bool) -> DataFrame:
-    flags = facts.season_statuses(facts.recent(crm, back=1), filters)
-    schools = flags.join(_described_partners(crm, assigned_only), "partner_id")
-    identity = "name", "region", "partner_id", "adm_dep"
-    return schools.select(*identity, "season", "owner_name", "has_adoption", "has_info")
-
-
 def _described_partners(crm: Crm, assigned_only: bool = False) -> DataFrame:
     partners = facts.with_owner(crm, facts.located_partners(crm), assigned_only)
     return partners.withColumnRenamed("display_name", "name")

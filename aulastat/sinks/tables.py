@@ -69,6 +69,10 @@ class Table:
         """Whether any write (below version `before`, if given) has been committed."""
         return self.version(before) is not None
 
+    def holds(self, label: str | None) -> bool:
+        """Whether the current content was written under `label`; never true for None."""
+        return label is not None and self.exists() and self._newest().label == label
+
     def folders(self) -> list[str]:
         """The subfolders that hold the current content; a single one after `replace`."""
         return [f"{self.path}/{name}" for name in self._newest().folders]
@@ -131,7 +135,7 @@ class Table:
         With a fingerprint of the inputs as the label, a second run finds its work done.
         `layout` is passed on to `replace`.
         """
-        if label is not None and self.exists() and self._newest().label == label:
+        if self.holds(label):
             log.info("%s is up to date", self.path)
         else:
             self.replace(build(), label=label, **layout)
