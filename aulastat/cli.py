@@ -14,7 +14,7 @@ from aulastat.functions.filters import In, Like, parse_filters
 from aulastat.jobs.extract import crm_database_extract, latest_extract
 from aulastat.session import build_session
 from aulastat.sinks import Table
-from aulastat.sources import Database, InputError
+from aulastat.sources import Database, InputError, Source, catalog_tables
 from aulastat.streaming import Pace
 
 
@@ -37,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in JOBS.values():
         command = _command(commands, job, _run_job)
-        command.add_argument("--input", required=True, help="a folder of tables, or of extracts")
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", help="a folder of tables, or of extracts")
+        source.add_argument("--input-schema", help="a catalog schema that holds the tables")
         _add_job_options(command, job)
     command = _command(commands, crm_database_extract, _run_extract)
     command.add_argument(
@@ -73,6 +75,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--files-per-batch", type=int)
         elif name == "view_schema":
             command.add_argument("--view-schema", help="a catalog schema for views of the reports")
+        elif name == "store":
+            command.add_argument("--store", help="a folder that speeds up runs with other filters")
         elif name == "redo":
             command.add_argument("--redo", type=int, nargs="+", default=default, metavar="SEASON")
         elif isinstance(default, int | float):
@@ -106,7 +110,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         options["filters"] = [*(In(*names) for names in args.lists), *args.like, *args.filters]
     if "pace" in parameters:
         options["pace"] = Pace(args.interval, args.files_per_batch)
-    result = job(spark, latest_extract(spark, args.input) or args.input, **options)
+    result = job(spark, _source(spark, args), **options)
     if _writes_tables(job) or args.output is None:
         return result
     table = Table(spark, f"{args.output}/{job.__name__}")
@@ -114,6 +118,12 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    if args.input_schema:
+        return catalog_tables(spark, args.input_schema)
+    return latest_extract(spark, args.input) or args.input
+
+
 def _run_extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database = Database(**json.loads(args.database.read_text("utf-8")))
     return crm_database_extract(spark, database, args.output)

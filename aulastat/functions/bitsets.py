@@ -4,6 +4,10 @@ Their union is `bit_or`, which Spark aggregates in place and ahead of any shuffl
 same sets as arrays takes a sort and about twice the time.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +42,6 @@ def contains(words: Column, number: Column) -> Column:
     return has_bit(words[word_index(number)], number)
 
 
-def size(words: Column) -> Column:
-    """How many numbers a set holds."""
-    return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
+def intersects(words: Column, others: Sequence[Column]) -> Column:
+    """Whether a set, given as an array of its words, shares a number with the words `others`."""
+    return reduce(or_, (words[index].bitwiseAND(word) != 0 for index, word in enumerate(others)))

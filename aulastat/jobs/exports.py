@@ -25,16 +25,6 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
-_INPUTS = (
-    "company",
-    "category",
-    "product",
-    "partner",
-    "crm_lead",
-    "own_adoption",
-    "rival_adoption",
-)
-
 
 def lost_partner_export(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Export the schools that adopted last season but not this one, with their latest visit note.
@@ -52,7 +42,7 @@ def lost_partner_export(spark: SparkSession, source: Source, output: Output = No
         return lost_partners(crm).repartitionByRange(tasks, "user_id", "partner_id")
 
     layout = {"partition_by": ["user_id"], "file_format": "csv", "options": CSV_OPTIONS}
-    return table.refresh(crm.fingerprint(_INPUTS), build, **layout)
+    return table.refresh(crm.fingerprint([*facts.STATUS_TABLES, "partner"]), build, **layout)
 
 
 def lost_partners(crm: Crm) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.operators.skew import lookup
-from aulastat.plans import facts
-from aulastat.sinks import Output, Table, output_folder
+from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import Crm, Source
 
 ACCEPTED = "accepted"
@@ -57,7 +56,7 @@ def _load(
 
 
 def _validated_leads(crm: Crm) -> DataFrame:
-    unknown = facts.unknown_partners(crm).withColumn("is_unknown", F.lit(True))
+    unknown = _unknown_partners(crm).withColumn("is_unknown", F.lit(True))
     stages = crm["crm_stage"].select("stage_id", F.lit(True).alias("has_stage"))
     verdict = (
         F.when(F.isnull("partner_id"), "no_partner")
@@ -73,6 +72,16 @@ def _validated_leads(crm: Crm) -> DataFrame:
     )
 
 
+def _unknown_partners(crm: Crm) -> DataFrame:
+    """The stored `partner_id` values of leads that the partner table lacks.
+
+    They are usually few enough for Spark to broadcast. The leads, with their long notes, are then
+    spared the shuffle that a join with the partner table takes.
+    """
+    mentioned = crm["crm_lead"].select("partner_id").dropna().distinct()
+    return materialize(mentioned.join(crm["partner"], "partner_id", "left_anti"))
+
+
 def _validated_adoptions(crm: Crm) -> DataFrame:
     leads = crm["crm_lead"].select("lead_id", "partner_id", "season", F.lit(True).alias("has_lead"))
     products = crm["product"].select("product_id", "category_id", F.lit(True).alias("has_product"))
@@ -84,12 +93,14 @@ def _validated_adoptions(crm: Crm) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     adoptions = crm["own_adoption"]
-    delivered = lookup(adoptions, leads, "lead_id", "left")
     return (
-        delivered.groupBy(*delivered.columns)
-        .agg(F.count("*").alias("deliveries"))
+        lookup(adoptions, leads, "lead_id", "left", then=_count_deliveries)
         .join(broadcast_if_small(products), "product_id", "left")
         .join(broadcast_if_small(categories), "category_id", "left")
         .withColumn("verdict", verdict)
         .select(*adoptions.columns, "partner_id", "season", "category", "deliveries", "verdict")
     )
+
+
+def _count_deliveries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))

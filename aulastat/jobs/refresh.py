@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
 from aulastat.plans import reports
-from aulastat.plans.portfolios import build_portfolios, overall_statuses
+from aulastat.plans.portfolios import Portfolios, build_portfolios, overall_statuses
 from aulastat.session import side_by_side
-from aulastat.sinks import Output, Table, output_folder, scratch_scope
+from aulastat.sinks import Output, Table, output_folder
 from aulastat.sources import REPORT_TABLES, Crm, InputError, Source
 
 STATUS_REPORTS = (
@@ -34,6 +34,9 @@ def report_refresh(
     already published from the same files and filters is kept, so a stopped run resumes. With
     `view_schema`, an existing schema in Spark's catalog, each report also becomes a view there,
     which gives dashboards a fixed name to query.
+
+    The leads and adoptions are read once for all three reports on them. `output` then also serves
+    as the `store` from which these reports answer any other filters.
     """
     crm = Crm(spark, source)
     crm.check_schemas(REPORT_TABLES)
@@ -43,11 +46,10 @@ def report_refresh(
     label = crm.fingerprint(REPORT_TABLES, *filters)
     tables = {name: Table(spark, f"{folder}/{name}") for name in (*STATUS_REPORTS, STAGE_REPORT)}
     due = {name: table for name, table in tables.items() if not table.holds(label)}
-    with scratch_scope():
-        contents = {STAGE_REPORT: reports.stage_report_by_region(spark, source)}
-        if due.keys() & STATUS_REPORTS:
-            contents |= _status_reports(crm, filters)
-        side_by_side(spark, lambda name: due[name].replace(contents[name], label=label), due)
+    contents = {STAGE_REPORT: reports.stage_report_by_region(spark, source)}
+    if due.keys() & STATUS_REPORTS:
+        contents |= _status_reports(crm, build_portfolios(crm, filters, store=folder))
+    side_by_side(spark, lambda name: due[name].replace(contents[name], label=label), due)
     if view_schema:
         for name, table in tables.items():
             table.expose_as(f"{view_schema}.{name}")
@@ -55,9 +57,7 @@ def report_refresh(
     return reduce(DataFrame.unionByName, totals)
 
 
-def _status_reports(crm: Crm, filters: Filters) -> dict[str, DataFrame]:
-    """The three reports on adoptions, from a single pass over the leads and adoptions."""
-    portfolios = build_portfolios(crm, filters)
+def _status_reports(crm: Crm, portfolios: Portfolios) -> dict[str, DataFrame]:
     statuses = overall_statuses(portfolios)
     contents = (
         reports.category_report(crm, portfolios),

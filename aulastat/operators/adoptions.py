@@ -7,9 +7,6 @@ from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import status_code
 from aulastat.operators.sizes import broadcast_if_small
 
-# The number that `numbered_names` gives to the categories without a name.
-NAMELESS = 0
-
 
 def via_product(adoptions: DataFrame, product: DataFrame, categories: DataFrame) -> DataFrame:
     """Join rows that have a `product_id` to the row of `categories` for its `category_id`."""
@@ -31,13 +28,12 @@ def with_category(
 
 
 def numbered_names(category: DataFrame) -> DataFrame:
-    """Each `category_id` with its name, `category`, and that name's `number`, counted from 1.
+    """Each `category_id` with its name, `category`, and that name's `number`, counted from 0.
 
     One task does the numbering: the list is no longer than a single school's part of a report.
     """
     name = F.col("name")
-    rank = F.dense_rank().over(Window.orderBy(name.asc_nulls_last()))
-    number = F.when(name.isNull(), NAMELESS).otherwise(rank).alias("number")
+    number = (F.dense_rank().over(Window.orderBy(name)) - 1).alias("number")
     return category.coalesce(1).select("category_id", name.alias("category"), number)
 
 

@@ -1,6 +1,7 @@
 """Finding keys that hold much of a table, and joining without sending them to one task."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,7 @@ def lookup(
     key: str,
     how: str = "inner",
     sample: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
 ) -> DataFrame:
     """Join `rows` to `details`, which has at most one row per `key`; both may be large.
 
@@ -70,15 +72,19 @@ def lookup(
     rows stay where they are and meet their details, at most `MAX_HOT_KEYS` rows, by broadcast.
     If `rows` is a stream or costly to compute, pass a stored table with the same spread of keys
     as `sample`. `how` is any join type that keeps or drops each of `rows` on its own.
+
+    `then` is a next step that treats each key by itself. It runs before the two kinds of rows are
+    put together again, while the ordinary ones are still partitioned by their key.
     """
-    hot = None
-    if not fits_broadcast(details):
-        hot = find_hot_keys(rows if sample is None else sample, F.col(key))
+    sample = rows if sample is None else sample
+    if how in ("inner", "left_semi"):
+        sample = sample.where(F.col(key).isNotNull())
+    hot = None if fits_broadcast(details) else find_hot_keys(sample, F.col(key))
     if hot is None:
-        return rows.join(details, key, how)
+        return then(rows.join(details, key, how))
     ordinary = rows.where(~hot.condition).join(details, key, how)
-    hot_details = F.broadcast(details.where(hot.condition))
-    return ordinary.unionByName(rows.where(hot.condition).join(hot_details, key, how))
+    frequent = rows.where(hot.condition).join(F.broadcast(details.where(hot.condition)), key, how)
+    return then(ordinary).unionByName(then(frequent))
 
 
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulastat.functions.filters import Filters
 from aulastat.functions.text import folded, plain_name
 from aulastat.operators.components import connected_components, link_by_key
 from aulastat.operators.skew import lookup, with_group_totals
 from aulastat.plans import facts
+from aulastat.plans.reports import partner_report
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
@@ -24,15 +26,7 @@ def duplicate_partner_clusters(spark: SparkSession, source: Source) -> DataFrame
     `cluster_status` is this season's status over the leads of all its records.
     """
     crm = Crm(spark, source)
-    partners = crm["partner"]
-    keys = [F.concat(F.lit(f"{name}:"), folded(F.col(name))) for name in ("school_code", "email")]
-    keyed = partners.select("partner_id", F.explode(F.array(*keys))).toDF("node", "key")
-    heads = connected_components(link_by_key(keyed)).withColumnRenamed("node", "partner_id")
-    records = (
-        partners.join(heads, "partner_id", "left")
-        .join(facts.current_statuses(crm), "partner_id", "left")
-        .select("partner_id", F.coalesce("head", "partner_id").alias("cluster_id"), "status")
-    )
+    records = _clustered_records(crm).join(facts.current_statuses(crm), "partner_id", "left")
     return with_group_totals(
         materialize(records),
         "cluster_id",
@@ -41,26 +35,56 @@ def duplicate_partner_clusters(spark: SparkSession, source: Source) -> DataFrame
     ).select("partner_id", "cluster_id", "cluster_size", "cluster_status")
 
 
+def merged_school_status_change(
+    spark: SparkSession, source: Source, filters: Filters = ()
+) -> DataFrame:
+    """The partner report with one line per cluster of duplicate records, under its lowest id.
+
+    A school that was entered again between the seasons shows up in the plain report as one loss
+    and one win. Here its status in each season is the best over all its records.
+    """
+    crm = Crm(spark, source)
+    statuses = (
+        _clustered_records(crm)
+        .join(facts.status_pairs(crm, filters), "partner_id")
+        .groupBy(F.col("cluster_id").alias("partner_id"))
+        .agg(*(F.min(name).alias(name) for name in ("status_current", "status_prev")))
+    )
+    return partner_report(crm, statuses)
+
+
+def _clustered_records(crm: Crm) -> DataFrame:
+    """Every `partner_id` with its `cluster_id`."""
+    keys = [F.concat(F.lit(f"{name}:"), folded(F.col(name))) for name in ("school_code", "email")]
+    keyed = crm["partner"].select("partner_id", F.explode(F.array(*keys))).toDF("node", "key")
+    heads = connected_components(link_by_key(keyed)).withColumnRenamed("node", "partner_id")
+    records = crm["partner"].join(heads, "partner_id", "left")
+    return records.select("partner_id", F.coalesce("head", "partner_id").alias("cluster_id"))
+
+
 def partner_name_matching(spark: SparkSession, source: Source) -> DataFrame:
     """The records that share their commune and, but for the way it was typed, their name.
 
     Names match regardless of case, accents, punctuation and remarks, and with one letter missing,
-    added, changed or moved. Numbers in them must agree. A stock name, such as that of the rural
-    school which every other commune has, does not identify a school and matches nothing.
+    added, changed or moved. Numbers in them must agree.
 
-    Returns one row per record that has a match; `match_id` is the lowest id in its group.
+    Returns one row per record that has a match; `match_id` is the lowest id in its group. Where
+    `is_stock_name` is set, many communes have a school of that name, as with "rural school", so
+    one commune may well have two: check those groups before merging them.
     """
-    records = materialize(_identifiable_records(Crm(spark, source)))
+    records = materialize(_placed_records(Crm(spark, source)))
     heads = connected_components(link_by_key(_spelling_keys(records)))
     members = heads.union(heads.select("head", "head").distinct()).toDF("partner_id", "match_id")
-    sized = with_group_totals(members, "match_id", F.count("*").alias("match_size"))
-    return sized.join(records, "partner_id").select(
-        "partner_id", "match_id", "match_size", "name", "commune", "region"
-    )
+    return with_group_totals(
+        materialize(members.join(records, "partner_id")),
+        "match_id",
+        F.count("*").alias("match_size"),
+        F.bool_or("is_widespread").alias("is_stock_name"),
+    ).select("partner_id", "match_id", "match_size", "is_stock_name", "name", "commune", "region")
 
 
-def _identifiable_records(crm: Crm) -> DataFrame:
-    """The records with a telling `plain_name` and a `commune_id`.
+def _placed_records(crm: Crm) -> DataFrame:
+    """The records with a `plain_name` and a `commune_id`, and whether the name `is_widespread`.
 
     A record without a known place takes the commune of its namesakes, if they have only one.
     """
@@ -68,15 +92,14 @@ def _identifiable_records(crm: Crm) -> DataFrame:
     names = name.alias("name"), plain_name(name).alias("plain_name")
     records = facts.located_partners(crm).select("partner_id", *names, commune, "commune", "region")
     records = materialize(records).dropna(subset="plain_name")
-    most_places = max(STOCK_NAME_PLACES, STOCK_NAME_SHARE * crm["place"].count())
-    telling = (
-        records.groupBy("plain_name")
-        .agg(F.count_distinct(commune).alias("places"), F.min(commune).alias("only_place"))
-        .where(F.col("places") <= most_places)
+    usage = records.groupBy("plain_name").agg(
+        F.count_distinct(commune).alias("places"), F.min(commune).alias("only_place")
     )
+    most_places = max(STOCK_NAME_PLACES, STOCK_NAME_SHARE * crm["place"].count())
     borrowed = F.when(F.col("places") == 1, F.col("only_place"))
     return (
-        lookup(records, telling, "plain_name")
+        lookup(records, usage, "plain_name")
+        .withColumn("is_widespread", F.col("places") > most_places)
         .withColumn("commune_id", F.coalesce(commune, borrowed))
         .dropna(subset="commune_id")
     )

@@ -19,9 +19,11 @@ from aulastat.operators.geography import with_address
 from aulastat.operators.seasons import in_seasons, pair_seasons
 from aulastat.operators.sizes import broadcast_if_small, fits_broadcast
 from aulastat.operators.skew import lookup
-from aulastat.sinks import materialize
 from aulastat.sources import Crm
 
+# The tables from which a school's status follows.
+STATUS_TABLES = ("company", "category", "product", "crm_lead", "own_adoption", "rival_adoption")
+
 
 def recent(crm: Crm, back: int = 0) -> Crm:
     """Narrow the leads to the current season and the `back` seasons before it.
@@ -52,16 +54,6 @@ def of_known_partners(crm: Crm, rows: DataFrame) -> DataFrame:
     return rows.join(crm["partner"].select("partner_id"), "partner_id")
 
 
-def unknown_partners(crm: Crm) -> DataFrame:
-    """The stored `partner_id` values of leads that the partner table lacks.
-
-    They are usually few enough for Spark to broadcast, so checking wide or unreduced rows against
-    them saves the shuffle that a join with the partner table takes.
-    """
-    mentioned = crm["crm_lead"].select("partner_id").dropna().distinct()
-    return materialize(mentioned.join(crm["partner"], "partner_id", "left_anti"))
-
-
 def located_partners(crm: Crm) -> DataFrame:
     """The partner table with each school's commune, city and region."""
     return with_address(crm["partner"], crm["place"])
@@ -108,17 +100,24 @@ def product_adoptions(crm: Crm) -> DataFrame:
     return crm["own_adoption"].join(products, "product_id", "left_semi")
 
 
-def on_leads(crm: Crm, rows: DataFrame, table: str = "own_adoption") -> DataFrame:
-    """Keep the rows, taken from `table`, whose lead is known; add its `partner_id` and `season`."""
-    leads = crm["crm_lead"].select("lead_id", "partner_id", "season")
-    return lookup(rows, leads, "lead_id", sample=crm[table])
+def on_leads(crm: Crm, rows: DataFrame, taken_from: DataFrame | None = None) -> DataFrame:
+    """Keep the rows whose lead is known, and add its `partner_id` and `season`.
+
+    `taken_from` is the stored table that the rows come from, if not that of the own adoptions.
+    """
+    sample = crm["own_adoption"] if taken_from is None else taken_from
+    return lookup(rows, _lead_keys(crm), "lead_id", sample=sample)
 
 
 def adoptions_once(crm: Crm, *columns: str) -> DataFrame:
     """Each own adoption on a known lead once, with school, season, product and `columns`."""
     # With `lead_id` among the columns, dropping redeliveries reuses the partitioning of the join.
     adoptions = crm["own_adoption"].select("lead_id", "adoption_id", "product_id", *columns)
-    return on_leads(crm, adoptions).distinct()
+    return lookup(adoptions, _lead_keys(crm), "lead_id", then=lambda rows: rows.distinct())
+
+
+def _lead_keys(crm: Crm) -> DataFrame:
+    return crm["crm_lead"].select("lead_id", "partner_id", "season")
 
 
 def adopting_leads(crm: Crm) -> DataFrame:

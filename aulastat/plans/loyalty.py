@@ -17,14 +17,14 @@ def category_portfolio_change(spark: SparkSession, source: Source) -> DataFrame:
     crm = facts.recent(Crm(spark, source), back=1)
     is_current = F.col("season") == crm.season()
     portfolios = (
-        facts.on_leads(crm, facts.named_adoptions(crm))
+        unpack(crm, choices_by_school(crm))
         .groupBy("partner_id")
         .agg(
-            F.collect_set(F.when(is_current, F.col("category"))).alias("now"),
-            F.collect_set(F.when(~is_current, F.col("category"))).alias("before"),
+            F.collect_list(F.when(is_current, F.col("category"))).alias("now"),
+            F.collect_list(F.when(~is_current, F.col("category"))).alias("before"),
         )
     )
-    return facts.of_known_partners(crm, portfolios).select(
+    return portfolios.select(
         "partner_id",
         F.sort_array(F.array_intersect("now", "before")).alias("kept"),
         F.sort_array(F.array_except("now", "before")).alias("gained"),

@@ -1,6 +1,7 @@
 """Each school's standing in every category, held in one row until a dense result is asked for."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from aulastat.functions import bitsets
 from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import ADOPTED, status_code
-from aulastat.operators.adoptions import NAMELESS, evidence, flag_leads, numbered_names, via_product
+from aulastat.operators.adoptions import evidence, flag_leads, numbered_names, via_product
 from aulastat.operators.grid import expand
 from aulastat.operators.seasons import pair_seasons
 from aulastat.plans import facts
-from aulastat.sinks import materialize
+from aulastat.sinks import Output, Table, materialize
 from aulastat.sources import Crm
 
 
@@ -22,19 +23,39 @@ class Portfolios:
 
     In it, `adopted_current` and `adopted_prev` are the sets of category names that it adopts, and
     `other_current` and `other_prev` its status in every other category: a rival adoption is
-    information about all of them. `sold` has each `category` name, null included, that anyone
-    adopts this season, with the `number` that stands for it in the sets.
+    information about all of them. Of the names that pass the filters, `sold` has each `category`,
+    null included, that anyone adopts this season, with the `number` that stands for it in the
+    sets, and `counted` is the set of those that make a school an adopter.
     """
 
     schools: DataFrame
     sold: DataFrame
+    counted: list[Column]
 
 
-def build_portfolios(crm: Crm, filters: Filters = ()) -> Portfolios:
-    """Store the portfolios, so that a grid and its axis need only one read of the large tables."""
-    crm = facts.recent(crm, back=1)
-    names = numbered_names(crm["category"].where(passes(F.col("name"), filters)))
+def build_portfolios(crm: Crm, filters: Filters = (), store: Output = None) -> Portfolios:
+    """Work out the portfolios in one read of the leads and adoptions, and store them.
+
+    In the folder `store` they are kept for all categories, so that later calls with any filters
+    read neither leads nor adoptions until one of the input files changes.
+    """
+    names = numbered_names(crm["category"].where(passes(F.col("name"), () if store else filters)))
     words = bitsets.singleton(F.col("number"), highest=names.count())
+    build = partial(_school_portfolios, crm, names, words)
+    if store:
+        table = Table(crm.spark, f"{store}/portfolios")
+        schools = table.refresh(crm.fingerprint(facts.STATUS_TABLES), build)
+    else:
+        schools = materialize(build())
+    chosen = names.where(passes(F.col("category"), filters)).select("category", "number").distinct()
+    union = [F.bit_or(F.col("adopted_current")[index]) for index in range(len(words))]
+    by_anyone = F.lit(list(schools.agg(*union).first())).cast("array<long>")
+    counted = [chosen.dropna().agg(F.bit_or(word)).scalar() for word in words.values()]
+    return Portfolios(schools, chosen.where(bitsets.contains(by_anyone, F.col("number"))), counted)
+
+
+def _school_portfolios(crm: Crm, names: DataFrame, words: dict[str, Column]) -> DataFrame:
+    crm = facts.recent(crm, back=1)
     own = via_product(crm["own_adoption"], crm["product"], names).withColumns(words)
     leads = flag_leads(
         crm["crm_lead"], own.select("lead_id", *words), evidence(crm["rival_adoption"], "has_rival")
@@ -51,20 +72,15 @@ def build_portfolios(crm: Crm, filters: Filters = ()) -> Portfolios:
         adopted(back=1).alias("adopted_prev"),
     )
     renamed = {"status_current": "other_current", "status_prev": "other_prev"}
-    schools = materialize(pairs.withColumnsRenamed(renamed))
-    union = [F.bit_or(F.col("adopted_current")[index]) for index in range(len(words))]
-    by_anyone = F.lit(list(schools.agg(*union).first())).cast("array<long>")
-    is_sold = bitsets.contains(by_anyone, F.col("number"))
-    return Portfolios(schools, names.where(is_sold).select("category", "number").distinct())
+    return pairs.withColumnsRenamed(renamed)
 
 
 def overall_statuses(portfolios: Portfolios) -> DataFrame:
     """The rows of `facts.status_pairs`, without another read of the leads and adoptions."""
 
     def status(side: str) -> Column:
-        adopted = F.col(f"adopted_{side}")
-        named = bitsets.size(adopted) - bitsets.contains(adopted, F.lit(NAMELESS)).cast("int")
-        return F.when(named > 0, ADOPTED).otherwise(F.col(f"other_{side}")).alias(f"status_{side}")
+        adopts_any = bitsets.intersects(F.col(f"adopted_{side}"), portfolios.counted)
+        return F.when(adopts_any, ADOPTED).otherwise(F.col(f"other_{side}")).alias(f"status_{side}")
 
     return portfolios.schools.select("partner_id", status("current"), status("prev"))
 

@@ -2,6 +2,9 @@
 
 Each compares or describes the season that is set in `company`. It fails if that table has
 several rows and returns nothing if it has none.
+
+A dashboard asks for the three reports on adoptions again and again under other filters. Given the
+same `store` folder each time, only the first call reads the leads and adoptions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,12 +29,16 @@ from aulastat.plans.portfolios import (
     build_portfolios,
     current_lines,
     is_worked,
+    overall_statuses,
     past_lines,
 )
+from aulastat.sinks import Output
 from aulastat.sources import Crm, Source
 
 
-def category_status_change(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
+def category_status_change(
+    spark: SparkSession, source: Source, filters: Filters = (), store: Output = None
+) -> DataFrame:
     """The category report: each school's status in every sold category, this season against last.
 
     The categories are those adopted by anyone this season whose name passes all `filters`. A line
@@ -39,36 +46,38 @@ def category_status_change(spark: SparkSession, source: Source, filters: Filters
     ordered by name, then category, nulls last.
     """
     crm = Crm(spark, source)
-    return category_report(crm, build_portfolios(crm, filters))
+    return category_report(crm, build_portfolios(crm, filters, store))
 
 
-def partner_status_change(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
+def partner_status_change(
+    spark: SparkSession, source: Source, filters: Filters = (), store: Output = None
+) -> DataFrame:
     """The partner report: each school's status this season against last, with its sales owner.
 
     Only own adoptions in categories that pass all `filters` count. A school without leads this
     season is not identified, so such lines repeat. Rows are ordered by name, nulls last.
     """
     crm = Crm(spark, source)
-    return partner_report(crm, facts.status_pairs(crm, filters))
+    return partner_report(crm, _status_pairs(crm, filters, store))
 
 
 def partner_season_flags_assigned(
-    spark: SparkSession, source: Source, filters: Filters = ()
+    spark: SparkSession, source: Source, filters: Filters = (), store: Output = None
 ) -> DataFrame:
     """The chart dataset: flags for this season and last, for schools that have a sales user.
 
     `filters` narrow the own adoptions that set the flags; they remove no row.
     """
     crm = Crm(spark, source)
-    return chart_dataset(crm, facts.status_pairs(crm, filters), assigned_only=True)
+    return chart_dataset(crm, _status_pairs(crm, filters, store), assigned_only=True)
 
 
 def partner_season_flags_all(
-    spark: SparkSession, source: Source, filters: Filters = ()
+    spark: SparkSession, source: Source, filters: Filters = (), store: Output = None
 ) -> DataFrame:
     """The chart dataset including the schools that have no sales user."""
     crm = Crm(spark, source)
-    return chart_dataset(crm, facts.status_pairs(crm, filters), assigned_only=False)
+    return chart_dataset(crm, _status_pairs(crm, filters, store), assigned_only=False)
 
 
 def stage_report_by_region(spark: SparkSession, source: Source) -> DataFrame:
@@ -138,6 +147,12 @@ def chart_dataset(crm: Crm, status_pairs: DataFrame, assigned_only: bool) -> Dat
     )
 
 
+def _status_pairs(crm: Crm, filters: Filters, store: Output) -> DataFrame:
+    if store:
+        return overall_statuses(build_portfolios(crm, filters, store))
+    return facts.status_pairs(crm, filters)
+
+
 def _stage_totals(crm: Crm) -> DataFrame:
     leads = in_known_stage(crm["crm_lead"].where(in_seasons(crm.season())), crm["crm_stage"])
     return stage_totals(leads, students_by_region(crm["enrolment"], crm["place"]))

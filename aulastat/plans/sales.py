@@ -134,7 +134,8 @@ def rival_gains(spark: SparkSession, source: Source) -> DataFrame:
     """Per region and rival publisher: the schools it holds, shares with us, and took from us."""
     crm = Crm(spark, source)
     current = facts.recent(crm)
-    sightings = facts.on_leads(current, current["rival_adoption"], "rival_adoption")
+    rivals = current["rival_adoption"]
+    sightings = facts.on_leads(current, rivals, taken_from=rivals)
     held = sightings.select("partner_id", folded(F.col("publisher")).alias("publisher")).distinct()
     schools = facts.with_region(crm, facts.status_pairs(crm))
     was_taken = (F.col("status_prev") == ADOPTED) & (F.col("status_current") == NOT_ADOPTED)

@@ -24,6 +24,25 @@ school AS (
     LEFT JOIN place middle ON middle.place_id = low.parent_id
     LEFT JOIN place high ON high.place_id = middle.parent_id
 ),
+-- Each partner record with every record, itself included, that codes and e-mails chain it to.
+same_school AS (
+    WITH RECURSIVE mark AS (
+        SELECT partner_id, unnest([
+            'code ' || nullif(lower(trim(school_code, ' ')), ''),
+            'mail ' || nullif(lower(trim(email, ' ')), '')
+        ]) AS label
+        FROM partner
+    ),
+    reached AS (
+        SELECT partner_id, partner_id AS other FROM partner
+        UNION
+        SELECT reached.partner_id, onward.partner_id
+        FROM reached
+        JOIN mark ON mark.partner_id = other
+        JOIN mark onward USING (label)
+    )
+    SELECT * FROM reached
+),
 sales_user AS (
     SELECT
         user_id,

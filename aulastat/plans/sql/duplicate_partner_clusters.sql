@@ -1,23 +1,8 @@
-WITH RECURSIVE mark AS (
-    SELECT partner_id, unnest([
-        'code ' || nullif(lower(trim(school_code, ' ')), ''),
-        'mail ' || nullif(lower(trim(email, ' ')), '')
-    ]) AS label
-    FROM partner
-),
-reached AS (
-    SELECT partner_id, partner_id AS other FROM partner
-    UNION
-    SELECT reached.partner_id, onward.partner_id
-    FROM reached
-    JOIN mark ON mark.partner_id = other
-    JOIN mark onward USING (label)
-)
 SELECT
-    reached.partner_id,
+    same_school.partner_id,
     min(other) AS cluster_id,
     count(*) AS cluster_size,
     min(status_current) AS cluster_status
-FROM reached
+FROM same_school
 LEFT JOIN status_pair ON status_pair.partner_id = other
 GROUP BY ALL

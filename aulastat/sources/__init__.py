@@ -1,7 +1,7 @@
 """Where the CRM tables come from: Parquet extracts, streams of them, or the live database."""
 
-from aulastat.sources.crm import Crm, InputError, Source
+from aulastat.sources.crm import Crm, InputError, Source, catalog_tables
 from aulastat.sources.database import Database
 from aulastat.sources.schemas import REPORT_TABLES, SCHEMAS
 
-__all__ = ["REPORT_TABLES", "SCHEMAS", "Crm", "Database", "InputError", "Source"]
+__all__ = ["REPORT_TABLES", "SCHEMAS", "Crm", "Database", "InputError", "Source", "catalog_tables"]

@@ -20,6 +20,13 @@ class InputError(ValueError):
     """The input tables are not fit to report on."""
 
 
+def catalog_tables(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
+    """The CRM tables in a schema of Spark's catalog, as a source for any job but the streams."""
+    names = {name: f"{schema}.{name}" for name in SCHEMAS}
+    exists = spark.catalog.tableExists
+    return {name: spark.table(table) for name, table in names.items() if exists(table)}
+
+
 class Crm:
     """Gives jobs the tables of a source by name (`crm["partner"]`) and the configured season."""
 

@@ -31,19 +31,21 @@ def stream_partner_status(
     table.upsert(worked.select(*keys, *nothing_yet), keys, version=0)
 
     def apply(batch: Batch) -> None:
-        stored = batch.earlier(table, "partner_id").select(*keys, _strength().alias("stored"))
-        improved = batch.rows.join(stored, keys).where(_strength() < F.col("stored"))
-        table.upsert(improved.drop("stored"), keys, batch.version)
+        leads = batch.rows.join(crm["crm_lead"], "lead_id")
+        schools = materialize(_best_evidence(leads, *keys))
+        stored = batch.earlier(table, "partner_id", among=schools)
+        compared = schools.join(stored.select(*keys, _strength().alias("stored")), keys)
+        improved = compared.where(_strength() < F.col("stored")).drop("stored")
+        table.upsert(improved, keys, batch.version)
 
-    def per_school(sightings: DataFrame) -> DataFrame:
-        leads = _best_evidence(sightings, "lead_id").join(crm["crm_lead"], "lead_id")
-        return _best_evidence(leads, *keys)
+    def per_lead(sightings: DataFrame) -> DataFrame:
+        return _best_evidence(sightings, "lead_id")
 
     options = pace.source_options(spark)
     own = facts.in_named_category(crm, crm.stream("own_adoption", options))
     own = own.select("lead_id", *_evidence(ADOPTED))
     rival = crm.stream("rival_adoption", options).select("lead_id", *_evidence(NOT_ADOPTED))
-    run_stream(own.unionByName(rival), folder, pace, apply, condense=per_school)
+    run_stream(own.unionByName(rival), folder, pace, apply, condense=per_lead)
     return table.read()
 
 
@@ -79,11 +81,9 @@ def stream_sold_categories(
         Table(spark, f"{folder}/{name}") for name in ("categories", "counted_adoptions", "buyers")
     )
 
-    def this_season(arrivals: DataFrame) -> DataFrame:
-        return facts.on_leads(crm, arrivals).drop("copies", "season").distinct()
-
     def apply(batch: Batch) -> None:
-        adoptions = batch.first_deliveries(seen, "adoption_id")
+        fresh = batch.first_deliveries(seen, "adoption_id")
+        adoptions = facts.on_leads(crm, fresh, taken_from=fresh)
         # In a struct, the null name equals itself in the join below.
         sales = materialize(
             with_category(adoptions, crm["product"], crm["category"])
@@ -104,8 +104,8 @@ def stream_sold_categories(
         figures = {"adoptions": F.sum, "partners": F.sum, "first_at": F.min, "last_at": F.max}
         batch.add_to_totals(totals, gains.select("name.*", *figures), ["category"], **figures)
 
-    arrivals = crm.stream("own_adoption", pace.source_options(spark))
-    run_stream(arrivals, folder, pace, apply, condense=this_season)
+    arrivals = crm.stream("own_adoption", pace.source_options(spark)).drop("copies")
+    run_stream(arrivals, folder, pace, apply, condense=_distinct)
     schema = "category string, adoptions long, partners long, first_at timestamp, last_at timestamp"
     return read_or_empty(totals, schema)
 

@@ -77,9 +77,11 @@ def test_names_match_within_a_commune_despite_typing(spark, tmp_path, at_either_
     }
     partners = [(each, name, None, place) for each, (name, place) in names.items()]
     folder = write_tables(tmp_path, partner=partners, place=[(1,), (2,), (3,), (4,)])
-    matches = partner_name_matching(spark, folder).select("partner_id", "match_id", "match_size")
-    groups = [(1, 2, 3, 4), (9, 11, 17)]
-    assert rows_of(matches) == [(each, group[0], len(group)) for group in groups for each in group]
+    matches = partner_name_matching(spark, folder).drop("name", "commune", "region")
+    telling, stock = [(1, 2, 3, 4), (9, 11, 17)], [(20, 21), (22, 23), (24, 25), (26, 27)]
+    assert rows_of(matches) == [
+        (each, group[0], len(group), group in stock) for group in telling + stock for each in group
+    ]
 
 
 def pairs_within_groups(rows):

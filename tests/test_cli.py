@@ -7,6 +7,7 @@ from aulastat.cli import main
 from aulastat.plain_sql import plain_sql
 from aulastat.plans import reports
 from aulastat.sinks import Table
+from aulastat.sources import Crm
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.tables import write_tables
 
@@ -44,6 +45,15 @@ def test_a_stream_takes_its_pace(spark, awkward, tmp_path):
     assert Table(spark, tmp_path / "lead_state" / "leads").exists()
 
 
+def test_the_tables_may_lie_in_a_catalog_schema(spark, awkward, tmp_path):
+    spark.sql("CREATE SCHEMA crm")
+    for name in ("partner", "app_user"):
+        Crm(spark, awkward)[name].write.saveAsTable(f"crm.{name}")
+    main(["owner_label", "--input-schema=crm", f"--output={tmp_path}"])
+    labels = Table(spark, tmp_path / "owner_label").read()
+    assert_same_rows(labels, run_sql(awkward, plain_sql(JOBS["owner_label"])))
+
+
 def test_unfit_input_ends_with_a_message(spark, tmp_path, capsys):
     source = write_tables(tmp_path, company=[(1, 2025), (2, 2026)])
     with pytest.raises(SystemExit) as exit_info:

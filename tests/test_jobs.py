@@ -35,8 +35,10 @@ def assert_runs_right(job, spark, source, output, **options):
 
 def test_report_refresh_resumes_repeats_and_follows_its_filters(spark, awkward, tmp_path):
     tables = {report: Table(spark, tmp_path / report.__name__) for report in PUBLISHED}
-    with stopped_at_commit(2):
+    portfolios = Table(spark, tmp_path / "portfolios")
+    with stopped_at_commit(3):
         report_refresh(spark, awkward, tmp_path)
+    assert portfolios.exists()
     assert sum(table.exists() for table in tables.values()) == 2
 
     assert_runs_right(report_refresh, spark, awkward, tmp_path)
@@ -52,6 +54,7 @@ def test_report_refresh_resumes_repeats_and_follows_its_filters(spark, awkward,
     for report in PUBLISHED:
         expected = run_sql(awkward, plain_sql(report, "name LIKE 'Len%'"))
         assert_same_rows(spark.table(report.__name__), expected)
+    assert portfolios.version() == 0
 
 
 @pytest.mark.parametrize(

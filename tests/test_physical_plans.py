@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aulastat.plans import call_lists, datasets, quality, reports, sales
+from aulastat.plans import call_lists, datasets, facts, quality, reports, sales
 from aulastat.sources import Crm
 from tests.comparing import rows_of
 
@@ -49,6 +49,11 @@ def test_leads_stored_by_season_are_pruned_by_folder(spark, awkward, tmp_path, c
     assert rows_of(scoped) == rows_of(datasets.season_scope(spark, awkward))
 
 
+def test_repeats_are_dropped_before_hot_leads_rejoin_the_rest(spark, awkward, as_if_large, capsys):
+    facts.adoptions_once(Crm(spark, awkward)).explain()
+    assert re.search(r"isFinalPlan=false\s+\+- Union", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("job", [reports.partner_status_change, quality.broken_link_audit])
 def test_large_tables_are_read_once(plan_of, job):
     plan = plan_of(job)

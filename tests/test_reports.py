@@ -7,9 +7,10 @@ import pytest
 from aulastat.functions import In, Like
 from aulastat.plain_sql import plain_sql
 from aulastat.plans import datasets, reports
+from aulastat.sinks import Table
 from aulastat.sources import SCHEMAS, Crm, InputError
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import write_tables
+from tests.tables import add_file, write_tables
 
 TABLES = {
     "place": [(1, "Norte"), (2, "Norte"), (3, "Sur"), (10, "Ciudad", 1), (100, "Comuna", 10)],
@@ -85,6 +86,30 @@ def test_a_catalogue_of_hundreds_of_names(spark, tmp_path):
     }
     folder, report = write_tables(tmp_path, **TABLES | catalogue), reports.category_status_change
     assert_same_rows(report(spark, folder), run_sql(folder, plain_sql(report)))
+    report = reports.partner_status_change
+    narrowed = report(spark, folder, [In("Tema 99")], store=tmp_path / "store")
+    assert_same_rows(narrowed, run_sql(folder, plain_sql(report, "name = 'Tema 99'")))
+
+
+@pytest.mark.parametrize("report", [*REPORTS[:3], reports.partner_season_flags_all])
+def test_one_store_answers_every_filter(spark, awkward, tmp_path, report):
+    views = {"name LIKE '%ica'": [Like("%ica")], "TRUE": [], "FALSE": [In()], "name = ''": [In("")]}
+    for condition, filters in views.items():
+        result = report(spark, awkward, filters, store=tmp_path)
+        assert not any("adoption" in path or "lead" in path for path in result.inputFiles())
+        assert_same_rows(result, run_sql(awkward, plain_sql(report, condition)))
+    assert Table(spark, tmp_path / "portfolios").version() == 0
+
+
+def test_a_store_is_renewed_when_an_adoption_arrives(spark, tmp_path):
+    def current_statuses():
+        report = reports.partner_status_change(spark, folder, store=tmp_path / "store")
+        return [row.status_current for row in report.collect()]
+
+    folder = write_tables(tmp_path / "in", **TABLES)
+    assert current_statuses() == [1, 2, None]
+    add_file(folder, "own_adoption", [(5, 21, 1)])
+    assert current_statuses() == [1, 1, None]
 
 
 def test_a_filter_that_matches_nothing_empties_the_category_report(spark, tables):
