@@ -17,6 +17,12 @@ from aulastat.sinks import Table
 from aulastat.sources import Database, InputError, Source, catalog_tables
 from aulastat.streaming import Pace
 
+_TEXT_OPTIONS = {
+    "store": "a folder that spares later runs, with any filters, the large tables",
+    "collation": "the alphabet to order names by, such as es; by default code points",
+    "view_schema": "a catalog schema for views of the reports",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
@@ -63,7 +69,7 @@ def _command(commands, job: Callable, run: Callable) -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        default = parameter.default
+        option, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "filters":
             _add_filter_options(command)
         elif name == "presets":
@@ -73,14 +79,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "pace":
             command.add_argument("--interval", help="keep looking for files, such as '1 minute'")
             command.add_argument("--files-per-batch", type=int)
-        elif name == "view_schema":
-            command.add_argument("--view-schema", help="a catalog schema for views of the reports")
-        elif name == "store":
-            command.add_argument("--store", help="a folder that speeds up runs with other filters")
+        elif name in _TEXT_OPTIONS:
+            command.add_argument(option, help=_TEXT_OPTIONS[name])
         elif name == "redo":
             command.add_argument("--redo", type=int, nargs="+", default=default, metavar="SEASON")
         elif isinstance(default, int | float):
-            option, kind = f"--{name.replace('_', '-')}", type(default)
+            kind = type(default)
             command.add_argument(option, type=kind, default=default, help=f"default {default}")
 
 

@@ -23,6 +23,16 @@ def owner_name(login: Column) -> Column:
     return F.when(login.contains("@") & (dot > 0), readable).otherwise(UNASSIGNED)
 
 
+def sort_keys(text: Column, collation: str | None = None) -> list[Column]:
+    """What to sort text by: code points, after the alphabet of a `collation` such as "es"."""
+    return [F.collate(text, collation), text] if collation else [text]
+
+
+def text_order(text: Column, collation: str | None = None) -> list[Column]:
+    """The ascending order of `sort_keys`, with null last."""
+    return [key.asc_nulls_last() for key in sort_keys(text, collation)]
+
+
 def folded(text: Column) -> Column:
     """Text without outer spaces and in lower case; null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))

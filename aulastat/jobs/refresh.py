@@ -26,6 +26,7 @@ def report_refresh(
     output: Output = None,
     filters: Filters = (),
     view_schema: str | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Publish the four reports as tables under `output`, and return a line of totals for each.
 
@@ -43,12 +44,12 @@ def report_refresh(
     if crm.current_season is None:
         raise InputError("company has no row, so there is no season to report on")
     folder = output_folder(spark, output)
-    label = crm.fingerprint(REPORT_TABLES, *filters)
+    label = crm.fingerprint(REPORT_TABLES, collation, *filters)
     tables = {name: Table(spark, f"{folder}/{name}") for name in (*STATUS_REPORTS, STAGE_REPORT)}
     due = {name: table for name, table in tables.items() if not table.holds(label)}
     contents = {STAGE_REPORT: reports.stage_report_by_region(spark, source)}
     if due.keys() & STATUS_REPORTS:
-        contents |= _status_reports(crm, build_portfolios(crm, filters, store=folder))
+        contents |= _status_reports(crm, build_portfolios(crm, filters, store=folder), collation)
     side_by_side(spark, lambda name: due[name].replace(contents[name], label=label), due)
     if view_schema:
         for name, table in tables.items():
@@ -57,11 +58,13 @@ def report_refresh(
     return reduce(DataFrame.unionByName, totals)
 
 
-def _status_reports(crm: Crm, portfolios: Portfolios) -> dict[str, DataFrame]:
+def _status_reports(
+    crm: Crm, portfolios: Portfolios, collation: str | None
+) -> dict[str, DataFrame]:
     statuses = overall_statuses(portfolios)
     contents = (
-        reports.category_report(crm, portfolios),
-        reports.partner_report(crm, statuses),
+        reports.category_report(crm, portfolios, collation),
+        reports.partner_report(crm, statuses, collation),
         reports.chart_dataset(crm, statuses, assigned_only=True),
     )
     return dict(zip(STATUS_REPORTS, contents))

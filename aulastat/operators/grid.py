@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulastat.functions.text import sort_keys, text_order
 from aulastat.operators.sizes import is_catalogue_sized
 from aulastat.session import shuffle_partitions
 
@@ -22,27 +23,37 @@ def expand(rows: DataFrame, axis: DataFrame) -> DataFrame:
 
 
 def expand_in_order(
-    rows: DataFrame, axis: DataFrame, *, by: str, interleave: Column, tiebreak: str
+    rows: DataFrame,
+    axis: DataFrame,
+    *,
+    by: str,
+    interleave: Column,
+    tiebreak: str,
+    collation: str | None = None,
 ) -> DataFrame:
-    """Like `expand`, ordered by column `by` and then by the axis's first column, nulls last.
+    """Like `expand`, in the `text_order` of column `by` and then of the axis's first column.
 
     Sorting the finished grid would shuffle every cell. A row that is alone with its value of `by`
     is therefore sorted as one row and unrolled afterwards along the sorted axis. `interleave` must
     hold for rows that share their value, as their cells alternate and are sorted one by one. The
     unique column `tiebreak` lets the sort spread a very frequent value over many tasks.
     """
-    label = axis.columns[0]
+
+    def order(label: Column) -> list[Column | str]:
+        return [*text_order(F.col(by), collation), *text_order(label, collation), tiebreak]
+
     if not is_catalogue_sized(axis):
-        return expand(rows, axis).orderBy(F.asc_nulls_last(by), F.asc_nulls_last(label), tiebreak)
-    entries, entry = _sorted_entries(axis), F.col("_entry")
+        return expand(rows, axis).orderBy(order(F.col(axis.columns[0])))
+    entries, entry = _sorted_entries(axis, collation), F.col("_entry")
     return (
         rows.withColumn("_entry", F.explode_outer(F.when(interleave, entries)))
-        .orderBy(F.asc_nulls_last(by), entry[label].asc_nulls_last(), tiebreak)
+        .orderBy(order(entry[axis.columns[0]]))
         .select(*rows.columns, F.inline(F.when(entry.isNull(), entries).otherwise(F.array(entry))))
     )
 
 
-def _sorted_entries(axis: DataFrame) -> Column:
+def _sorted_entries(axis: DataFrame, collation: str | None = None) -> Column:
     """The axis as one array of structs, in the order of its first column with null last."""
-    sortable = F.struct(F.isnull(axis.columns[0]), F.struct(*axis.columns).alias("entry"))
+    label, entry = F.col(axis.columns[0]), F.struct(*axis.columns).alias("entry")
+    sortable = F.struct(label.isNull(), *sort_keys(label, collation), entry)
     return axis.agg(F.sort_array(F.collect_list(sortable))["entry"]).scalar()

@@ -10,7 +10,7 @@ from aulastat.operators.timelines import Timelines, along_timelines
 def close_pairs(sightings: DataFrame, reach: int) -> DataFrame:
     """Per `lead_id`, the `matches` of an own and a rival sighting at most `reach` micros apart.
 
-    `sightings` is stored and has distinct rows of `lead_id`, `is_own`, `id` and `micros`.
+    `sightings` is stored and has `lead_id`, `is_own`, `id` and `micros`; copies count once.
     `contested_at` is the moment at which the first match became complete.
 
     A sighting stays open for `reach`. Sweeping through time, each arrival matches the open
@@ -42,7 +42,7 @@ def _steps(sightings: DataFrame, reach: int) -> DataFrame:
 def _sweep(steps: DataFrame, timelines: Timelines) -> DataFrame:
     is_own, step = F.col("is_own"), F.col("step")
     swept = timelines.annotate(
-        steps,
+        timelines.distinct(steps),
         running={
             "open_own": F.when(is_own, step).otherwise(0),
             "open_rival": F.when(is_own, 0).otherwise(step),

@@ -5,6 +5,8 @@ several rows and returns nothing if it has none.
 
 A dashboard asks for the three reports on adoptions again and again under other filters. Given the
 same `store` folder each time, only the first call reads the leads and adoptions.
+
+Names are ordered by code point, or by the alphabet of a `collation` such as "es".
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from aulastat.functions.status import (
     ChangeLabels,
     change_label,
 )
+from aulastat.functions.text import text_order
 from aulastat.operators.grid import expand_in_order
 from aulastat.operators.seasons import in_seasons
 from aulastat.operators.skew import lookup
@@ -37,7 +40,11 @@ from aulastat.sources import Crm, Source
 
 
 def category_status_change(
-    spark: SparkSession, source: Source, filters: Filters = (), store: Output = None
+    spark: SparkSession,
+    source: Source,
+    filters: Filters = (),
+    store: Output = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """The category report: each school's status in every sold category, this season against last.
 
@@ -46,11 +53,15 @@ def category_status_change(
     ordered by name, then category, nulls last.
     """
     crm = Crm(spark, source)
-    return category_report(crm, build_portfolios(crm, filters, store))
+    return category_report(crm, build_portfolios(crm, filters, store), collation)
 
 
 def partner_status_change(
-    spark: SparkSession, source: Source, filters: Filters = (), store: Output = None
+    spark: SparkSession,
+    source: Source,
+    filters: Filters = (),
+    store: Output = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """The partner report: each school's status this season against last, with its sales owner.
 
@@ -58,7 +69,7 @@ def partner_status_change(
     season is not identified, so such lines repeat. Rows are ordered by name, nulls last.
     """
     crm = Crm(spark, source)
-    return partner_report(crm, _status_pairs(crm, filters, store))
+    return partner_report(crm, _status_pairs(crm, filters, store), collation)
 
 
 def partner_season_flags_assigned(
@@ -99,7 +110,7 @@ def stage_partners_by_region(spark: SparkSession, source: Source) -> DataFrame:
     return _stage_totals(Crm(spark, source)).select("region", "schools.*")
 
 
-def category_report(crm: Crm, portfolios: Portfolios) -> DataFrame:
+def category_report(crm: Crm, portfolios: Portfolios, collation: str | None = None) -> DataFrame:
     """The lines of `category_status_change` for portfolios that are already built."""
     worked = portfolios.schools.where(is_worked())
     grid = expand_in_order(
@@ -108,6 +119,7 @@ def category_report(crm: Crm, portfolios: Portfolios) -> DataFrame:
         by="name",
         interleave=F.col("has_namesake"),
         tiebreak="partner_id",
+        collation=collation,
     )
     statuses = _status_columns(CATEGORY_CHANGE_LABELS)
     identified = current_lines(grid).select("name", "region", "category", "partner_id", *statuses)
@@ -116,7 +128,7 @@ def category_report(crm: Crm, portfolios: Portfolios) -> DataFrame:
     return identified.unionByName(anonymous, allowMissingColumns=True)
 
 
-def partner_report(crm: Crm, status_pairs: DataFrame) -> DataFrame:
+def partner_report(crm: Crm, status_pairs: DataFrame, collation: str | None = None) -> DataFrame:
     """The lines of `partner_status_change` for statuses that are already worked out."""
     schools = status_pairs.join(_described_partners(crm), "partner_id")
     name, *details = (
@@ -124,7 +136,8 @@ def partner_report(crm: Crm, status_pairs: DataFrame) -> DataFrame:
         for column in ("name", "region", "owner_name", "partner_id", "adm_dep")
     )
     # The id lets the sort spread the nameless lines, or a very common name, over many tasks.
-    ordered = schools.withColumn("name", name).orderBy(F.asc_nulls_last("name"), "partner_id")
+    order = [*text_order(F.col("name"), collation), "partner_id"]
+    ordered = schools.withColumn("name", name).orderBy(order)
     return ordered.select("name", *details, *_status_columns(PARTNER_CHANGE_LABELS))
 
 

@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aulastat.functions.dates import utc_date
-from aulastat.functions.status import ADOPTED, NOT_ADOPTED, is_adopted
+from aulastat.functions.dates import MICROS_PER_DAY, utc_date
+from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED, is_adopted
 from aulastat.functions.text import folded, owner_name
 from aulastat.operators.grid import expand
 from aulastat.operators.ranking import rank_by_score, top_per_group
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.plans import facts
 from aulastat.plans.portfolios import adopts, build_portfolios, category_status
+from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
+_BEFORE_ALL_TIMES = -(2**63)
+
 
 def category_transition_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Per sold category, how many schools moved between statuses since last season.
@@ -171,3 +174,39 @@ def season_pace(spark: SparkSession, source: Source) -> DataFrame:
     return days.withColumns(
         {f"total_{side}": F.sum(f"new_{side}").over(so_far) for side in ("current", "prev")}
     )
+
+
+def recent_status_moves(spark: SparkSession, source: Source, days: int = 60) -> DataFrame:
+    """The schools whose status this season changed in the last `days`: why a dashboard has moved.
+
+    The days count back from the season's newest adoption, own or rival, and not from the clock.
+    An adoption without a time is taken to be an old one.
+    """
+    crm = facts.recent(Crm(spark, source))
+    schools = materialize(_first_sightings(crm))
+    cutoff = schools.agg(F.max("newest")).scalar() - days * MICROS_PER_DAY
+    own, rival = F.col("own_since"), F.col("rival_since")
+    before = F.when(rival <= cutoff, NOT_ADOPTED).otherwise(NO_INFO)
+    moved_at = F.coalesce(own, rival)
+    return schools.where(moved_at > cutoff).select(
+        "partner_id",
+        "name",
+        "user_id",
+        before.alias("status_before"),
+        F.when(own.isNotNull(), ADOPTED).otherwise(NOT_ADOPTED).alias("status_current"),
+        F.timestamp_micros(moved_at).alias("moved_at"),
+    )
+
+
+def _first_sightings(crm: Crm) -> DataFrame:
+    """Per school, the micros of its first own and first rival adoption, and of the `newest`."""
+    micros = F.unix_micros("recorded_at").alias("newest")
+    since = F.coalesce(micros, F.lit(_BEFORE_ALL_TIMES))
+    own = facts.named_adoptions(crm).select("lead_id", micros, since.alias("own_since"))
+    rival = crm["rival_adoption"].select("lead_id", micros, since.alias("rival_since"))
+    combine = {"own_since": F.min, "rival_since": F.min, "newest": F.max}
+    times = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+    leads = own.unionByName(rival, allowMissingColumns=True).groupBy("lead_id").agg(*times)
+    schools = leads.join(crm["crm_lead"], "lead_id").groupBy("partner_id").agg(*times)
+    partners = crm["partner"].select("partner_id", F.col("display_name").alias("name"), "user_id")
+    return schools.join(partners, "partner_id")

@@ -137,8 +137,13 @@ class Table:
         """
         if self.holds(label):
             log.info("%s is up to date", self.path)
-        else:
+            return self.read()
+        try:
             self.replace(build(), label=label, **layout)
+        except FileExistsError:
+            # Another caller was faster, which does no harm if it published the same content.
+            if not self.holds(label):
+                raise
         return self.read()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:

@@ -155,18 +155,17 @@ def stream_contested_leads(
     def apply(batch: Batch) -> None:
         if history.exists(before=batch.version):
             nearby = materialize(_near(history.read(before=batch.version), batch.rows, reach))
-            fresh = materialize(batch.rows.join(nearby, batch.rows.columns, "left_anti"))
             contested = (
-                close_pairs(nearby.unionByName(fresh), reach)
+                close_pairs(nearby.unionByName(batch.rows), reach)
                 .unionByName(close_pairs(nearby, reach).withColumn("matches", -F.col("matches")))
                 .unionByName(batch.earlier(flags, "lead_id"))
                 .groupBy("lead_id")
                 .agg(F.sum("matches").alias("matches"), F.min("contested_at").alias("contested_at"))
             )
         else:
-            fresh, contested = batch.rows, close_pairs(batch.rows, reach)
+            contested = close_pairs(batch.rows, reach)
         flags.upsert(contested, ["lead_id"], batch.version)
-        history.append(fresh, batch.version)
+        history.append(batch.rows, batch.version)
 
     options = pace.source_options(spark)
     own, rival = (
@@ -178,7 +177,7 @@ def stream_contested_leads(
         )
         for name, key in (("own_adoption", "adoption_id"), ("rival_adoption", "rival_id"))
     )
-    run_stream(own.unionByName(rival).dropna(), folder, pace, apply, condense=_distinct)
+    run_stream(own.unionByName(rival).dropna(), folder, pace, apply)
     return read_or_empty(flags, "lead_id long, matches long, contested_at timestamp")
 
 

@@ -164,6 +164,24 @@ def test_rows_come_in_order_with_nulls_last(spark, awkward, at_either_size, repo
     assert order == sorted(order)
 
 
+def test_a_collation_orders_names_by_its_alphabet(spark, tmp_path, at_either_size):
+    names = ["Álamo", "beta", "Nube", "Ñandú", "Oso"]
+    numbers = range(10)
+    folder = write_tables(
+        tmp_path,
+        partner=[(each, names[-each % 5] if each < 7 else None) for each in numbers],
+        category=[(each, names[-each % 5]) for each in numbers],
+        product=[(each, None, each) for each in numbers],
+        crm_lead=[(each, each, 2026) for each in numbers],
+        own_adoption=[(each, each, each) for each in numbers],
+    )
+    schools = reports.partner_status_change(spark, folder, collation="es").collect()
+    assert [row.name for row in schools] == ["Álamo", *names, "Oso", None, None, None]
+    cells = reports.category_status_change(spark, folder, collation="es").collect()
+    order = [([*names, None].index(row.name), names.index(row.category)) for row in cells]
+    assert len(order) == 50 and order == sorted(order)
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_no_company_row_gives_no_rows(spark, tmp_path, report):
     assert report(spark, write_tables(tmp_path, **TABLES, company=[])).isEmpty()

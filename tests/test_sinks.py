@@ -40,6 +40,17 @@ def test_a_replayed_version_is_written_once(spark, tmp_path, rows):
     assert rows_of(table.read(before=2)) == [(1, "x")]
 
 
+def test_of_two_refreshes_at_once_the_slower_accepts_only_the_same_content(spark, tmp_path, rows):
+    def overtaken_by(label):
+        Table(spark, tmp_path).replace(rows((1, "faster")), label=label)
+        return rows((1, "slower"))
+
+    table = Table(spark, tmp_path)
+    assert rows_of(table.refresh("a", lambda: overtaken_by("a"))) == [(1, "faster")]
+    with pytest.raises(FileExistsError):
+        table.refresh("b", lambda: overtaken_by("c"))
+
+
 def test_a_writer_merges_folders_and_removes_only_its_own(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)

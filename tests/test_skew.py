@@ -103,7 +103,8 @@ def test_close_pairs_equal_listing_all_pairs(spark, at_either_size):
         for other_lead, other_is_own, _, other_time in rows:
             if lead == other_lead and is_own > other_is_own and abs(time - other_time) <= 7:
                 completed[lead].append(max(time, other_time))
-    found = close_pairs(frame(spark, "lead_id long, is_own boolean, id long, micros long", rows), 7)
+    schema = "lead_id long, is_own boolean, id long, micros long"
+    found = close_pairs(frame(spark, schema, rows + rows[::3]), 7)
     assert rows_of(found.withColumn("contested_at", F.unix_micros("contested_at"))) == sorted(
         (lead, len(times), min(times)) for lead, times in completed.items()
     )
