@@ -96,17 +96,20 @@ def _companions(schools: DataFrame) -> DataFrame:
 
     Pairing a product with its context alone keeps the work linear in the length of a history.
     """
-    distances = [distance for distance in range(-CONTEXT, CONTEXT + 1) if distance]
-    counts = (
+    neighbour = F.get("products", F.col("index") + F.col("distance")).alias("neighbour")
+    ends = "product", "neighbour"
+    pairs = (
         schools.select(F.col("history.product_id").alias("products"))
-        .select("products", F.posexplode("products").alias("index", "seed"))
-        .withColumn("distance", F.explode(F.lit(distances)))
-        .select("seed", F.get("products", F.col("index") + F.col("distance")).alias("product_id"))
+        .select("products", F.posexplode("products").alias("index", "product"))
+        .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(CONTEXT))))
+        .select("product", neighbour)
         .dropna()
-        .groupBy("seed", "product_id")
+        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("seed")))
     )
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("seed", "product_id")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("seed"))
+    counts = pairs.select(both_ways, "count").withColumn("share", share)
     closest = top_per_group(counts, ["seed"], [F.desc("count"), "product_id"], COMPANIONS)
     return closest.select("seed", F.lit(False).alias("is_rank"), "product_id", "share")
 

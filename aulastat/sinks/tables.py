@@ -9,6 +9,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,13 +139,13 @@ class Table:
         if self.holds(label):
             log.info("%s is up to date", self.path)
             return self.read()
-        try:
-            self.replace(build(), label=label, **layout)
-        except FileExistsError:
-            # Another caller was faster, which does no harm if it published the same content.
-            if not self.holds(label):
-                raise
-        return self.read()
+        # Another caller may be faster, which does no harm if it publishes the same content.
+        version = self._claim(None)
+        with suppress(FileExistsError):
+            self.replace(build(), version, label=label, **layout)
+        if self._at(version).label != label:
+            raise FileExistsError(f"another job has just published other content at {self.path}")
+        return self.read(before=version + 1)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` to the table."""

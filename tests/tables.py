@@ -2,13 +2,14 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aulastat.sources import SCHEMAS
 
@@ -113,6 +114,31 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return tables
 
 
+def extreme_tables(seed: int) -> dict[str, list[tuple]]:
+    """Awkward tables with ids, counts and times moved to the far ends of what their types hold."""
+    draw, tables = _Draw(seed), awkward_tables(seed)
+    firsts = {row[0] for name in tables.keys() - {"crm_stage"} for row in tables[name][:2]}
+    movable = sorted(firsts - {None, *_ids(tables["crm_stage"])})
+    ends = (end for step in range(len(movable)) for end in (2**63 - 1 - step, step - 2**63))
+    moved = dict(zip(draw.sample(movable, len(movable)), ends))
+
+    # Equal values stay equal, so that a redelivered row remains a copy.
+    @cache
+    def stretched(column: StructField, value):
+        if isinstance(column.dataType, LongType):
+            return moved.get(value, value)
+        if isinstance(value, datetime) and draw.random() < 0.03:
+            return value + timedelta(days=draw.choice([-60_000, -20_454, 30_000]))
+        if column.name in ("copies", "grade", "students") and draw.random() < 0.1:
+            return draw.choice([2**31 - 1, -(2**31)])
+        return value
+
+    return {
+        name: [tuple(map(stretched, SCHEMAS[name], row)) for row in rows]
+        for name, rows in tables.items()
+    }
+
+
 class _Draw(random.Random):
     def ids(self, count: int) -> list[int]:
         numbers = self.sample(range(1, 3 * count), count)

@@ -7,7 +7,7 @@ from aulastat.plain_sql import has_plain_sql, plain_sql
 from aulastat.plans.saved_views import CORE_SUBJECTS_SQL, MATHS_AND_READING_SQL, SCIENCES_SQL
 from aulastat.session import overridden
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import write_tables
+from tests.tables import extreme_tables, write_tables
 
 STATEMENTS = {name: plain_sql(job) for name, job in JOBS.items() if has_plain_sql(job)}
 SAVED_VIEWS = {
@@ -37,6 +37,16 @@ def test_on_awkward_tables_in_another_time_zone(spark, awkward, at_either_size,
         assert check(spark, name, awkward).num_rows
 
 
+@pytest.fixture(scope="module")
+def extreme(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=11))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_extreme_values(spark, extreme, name):
+    check(spark, name, extreme)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path)
