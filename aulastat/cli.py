@@ -28,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.view and not args.output:
+        parser.error("--view needs --output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aulastat").setLevel(logging.INFO)
     try:
@@ -46,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", help="a folder of tables, or of extracts")
         source.add_argument("--input-schema", help="a catalog schema that holds the tables")
+        if not _writes_tables(job):
+            command.add_argument("--view", help="a catalog view to point at the written result")
         _add_job_options(command, job)
     command = _command(commands, crm_database_extract, _run_extract)
     command.add_argument(
@@ -60,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 def _command(commands, job: Callable, run: Callable) -> argparse.ArgumentParser:
     about = inspect.getdoc(job)
     command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
-    command.set_defaults(job=job, run=run)
+    command.set_defaults(job=job, run=run, view=None)
     command.add_argument("--output", required=_writes_tables(job), help="the folder to write to")
     command.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     command.add_argument("--show", type=int, default=20, help="how many result rows to print")
@@ -119,6 +123,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return result
     table = Table(spark, f"{args.output}/{job.__name__}")
     table.replace(result)
+    if args.view:
+        table.expose_as(args.view)
     return table.read()
 
 

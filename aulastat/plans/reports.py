@@ -22,6 +22,7 @@ from aulastat.functions.status import (
     change_label,
 )
 from aulastat.functions.text import text_order
+from aulastat.operators.adoptions import evidence
 from aulastat.operators.grid import expand_in_order
 from aulastat.operators.seasons import in_seasons
 from aulastat.operators.skew import lookup
@@ -38,6 +39,8 @@ from aulastat.plans.portfolios import (
 from aulastat.sinks import Output
 from aulastat.sources import Crm, Source
 
+_CHART_DIMENSIONS = ("name", "region", "partner_id", "adm_dep", "season", "owner_name")
+
 
 def category_status_change(
     spark: SparkSession,
@@ -91,6 +94,28 @@ def partner_season_flags_all(
     return chart_dataset(crm, _status_pairs(crm, filters, store), assigned_only=False)
 
 
+def partner_season_categories(spark: SparkSession, source: Source) -> DataFrame:
+    """The chart dataset with the adopted `categories` listed, for dashboards that filter in SQL.
+
+    Under any filter, a school adopts if one of these names passes it; failing that, `has_rival`
+    tells whether there is information.
+    """
+    crm = facts.recent(Crm(spark, source), back=1)
+    own = facts.named_adoptions(crm).select("lead_id", "category")
+    rival = evidence(crm["rival_adoption"], "has_rival")
+    seasons = (
+        crm["crm_lead"]
+        .join(own.unionByName(rival, allowMissingColumns=True).distinct(), "lead_id", "left")
+        .groupBy("partner_id", "season")
+        .agg(
+            F.sort_array(F.collect_set("category")).alias("categories"),
+            F.zeroifnull(F.max("has_rival")).alias("has_rival"),
+        )
+    )
+    schools = seasons.join(_described_partners(crm), "partner_id")
+    return schools.select(*_CHART_DIMENSIONS, "categories", "has_rival")
+
+
 def stage_report_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """The stage report: this season's students and schools by reported region and sales stage.
 
@@ -153,7 +178,7 @@ def chart_dataset(crm: Crm, status_pairs: DataFrame, assigned_only: bool) -> Dat
         .select("*", F.inline(F.array(*seasons)))
         .where(status.isNotNull())
         .select(
-            *("name", "region", "partner_id", "adm_dep", "season", "owner_name"),
+            *_CHART_DIMENSIONS,
             (status == ADOPTED).cast("int").alias("has_adoption"),
             (status != NO_INFO).cast("int").alias("has_info"),
         )

@@ -102,7 +102,8 @@ def stream_sold_categories(
             new_buyers.withColumn("partners", F.lit(1)), allowMissingColumns=True
         )
         figures = {"adoptions": F.sum, "partners": F.sum, "first_at": F.min, "last_at": F.max}
-        batch.add_to_totals(totals, gains.select("name.*", *figures), ["category"], **figures)
+        gains = gains.select("name.*", *figures)
+        totals.replace(batch.new_totals(totals, gains, ["category"], **figures), batch.version)
 
     arrivals = crm.stream("own_adoption", pace.source_options(spark)).drop("copies")
     run_stream(arrivals, folder, pace, apply, condense=_distinct)
@@ -128,7 +129,9 @@ def stream_weekly_adoptions(
             .agg(F.count("*").alias("adoptions"), F.sum("copies").alias("copies"))
             .join(regions, "lead_id", "left")
         )
-        batch.add_to_totals(table, weeks, ["week_start", "region"], adoptions=F.sum, copies=F.sum)
+        sums = {"adoptions": F.sum, "copies": F.sum}
+        totals = batch.new_totals(table, weeks, ["week_start", "region"], **sums)
+        table.replace(totals, batch.version)
 
     arrivals = crm.stream("own_adoption", pace.source_options(spark)).dropna(subset="recorded_at")
     run_stream(arrivals, folder, pace, apply, condense=_distinct)

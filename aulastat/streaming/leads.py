@@ -60,7 +60,8 @@ def stream_stage_report(
         moved = materialize(_new_lead_counts(batch, counted, counts))
         effects = figure_changes(in_known_stage(moved, crm["crm_stage"]), school_students)
         sums = dict.fromkeys(FIGURES, F.sum)
-        batch.add_to_totals(report, effects, ["region", "stage_id"], **sums)
+        totals = batch.new_totals(report, effects, ["region", "stage_id"], **sums)
+        report.replace(settle_figures(totals), batch.version)
         columns = [*_POSITION, "leads"]
         counts.upsert(moved, _POSITION, batch.version, delete=F.col("leads") == 0, columns=columns)
         counted.upsert(batch.rows, ["lead_id"], batch.version, delete=F.isnull("partner_id"))
@@ -71,10 +72,8 @@ def stream_stage_report(
     with scratch_scope():
         school_students = materialize(students_by_region(crm["enrolment"], crm["place"]))
         run_stream(positions, folder, pace, apply)
-    sums = read_or_empty(
-        report, "region string, stage_id long, partners long, sized_partners long, students long"
-    )
-    return settle_figures(sums).drop("sized_partners")
+    schema = "region string, stage_id long, partners long, sized_partners long, students long"
+    return read_or_empty(report, schema).drop("sized_partners")
 
 
 def _new_lead_counts(batch: Batch, counted: Table, counts: Table) -> DataFrame:

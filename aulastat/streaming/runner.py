@@ -75,15 +75,15 @@ class Batch:
         seen.append(rows.select(key).sortWithinPartitions(key), self.version)
         return rows
 
-    def add_to_totals(
+    def new_totals(
         self, table: Table, rows: DataFrame, keys: Sequence[str], **combine: Callable[[str], Column]
-    ) -> None:
-        """Fold `rows` into a small table of totals; `combine` gives each column's aggregate."""
+    ) -> DataFrame:
+        """A small table of totals with `rows` folded in; `combine` has each column's aggregate."""
         rows = rows.select(*keys, *combine)
         if table.exists(before=self.version):
             rows = rows.unionByName(table.read(before=self.version))
         totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-        table.replace(rows.groupBy(*keys).agg(*totals), self.version)
+        return rows.groupBy(*keys).agg(*totals)
 
 
 def run_stream(

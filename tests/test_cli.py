@@ -54,6 +54,18 @@ def test_the_tables_may_lie_in_a_catalog_schema(spark, awkward, tmp_path):
     assert_same_rows(labels, run_sql(awkward, plain_sql(JOBS["owner_label"])))
 
 
+def test_a_dashboard_applies_its_own_filter_in_sql(spark, awkward, tmp_path):
+    main(["partner_season_categories", f"--input={awkward}", f"--output={tmp_path}", "--view=own"])
+    flags = spark.sql("""
+        SELECT * EXCEPT (categories, has_rival),
+            int(exists(categories, category -> category LIKE 'Ciencias%')) AS has_adoption,
+            greatest(has_adoption, has_rival) AS has_info
+        FROM own
+    """)
+    statement = plain_sql(reports.partner_season_flags_all, "name LIKE 'Ciencias%'")
+    assert_same_rows(flags, run_sql(awkward, statement))
+
+
 def test_unfit_input_ends_with_a_message(spark, tmp_path, capsys):
     source = write_tables(tmp_path, company=[(1, 2025), (2, 2026)])
     with pytest.raises(SystemExit) as exit_info:

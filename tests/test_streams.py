@@ -82,6 +82,17 @@ def test_a_late_change_withdraws_an_alert_and_a_new_one_moves_the_clock(spark, t
     assert deliver(4, 8, on_day=81) == [(2, 7, 4, day(50), None)]
 
 
+def test_a_stage_that_its_last_lead_has_left_is_gone_from_the_stored_report(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "in", place=[(1, "Norte")], crm_stage=[(4,), (5,)], enrolment=[(1, 1, 1, 30)]
+    )
+    table = Table(spark, tmp_path / "out" / f"stage_report_{SEASON}" / "report")
+    for change_id, stage in enumerate([4, 5, 4]):
+        add_file(source, "lead_change", [(change_id, 7, "update", day(1), 1, SEASON, stage)])
+        leads.stream_stage_report(spark, source, tmp_path / "out")
+        assert rows_of(table.read().drop("sized_partners")) == [("Norte", stage, 1, 30)]
+
+
 def test_a_late_change_in_an_old_file_is_read_but_revives_no_deleted_lead(spark, tmp_path):
     source = write_tables(tmp_path / "in", lead_change=[(2, 7, "delete", day(2))])
     assert leads.stream_lead_state(spark, source, tmp_path / "out").isEmpty()
