@@ -80,8 +80,9 @@ def _histories(crm: Crm) -> DataFrame:
         F.hash("partner_id", "product_id").alias("lot"),
         "product_id",
     )
+    # Lists do not shrink when they are merged, so they are built only after the shuffle.
     return (
-        facts.of_known_partners(crm, products)
+        facts.of_known_partners(crm, products.repartition("partner_id"))
         .groupBy("partner_id")
         .agg(
             F.sort_array(F.collect_list(F.when(F.isnotnull("age"), entry))).alias("history"),

@@ -39,19 +39,25 @@ def build_portfolios(crm: Crm, filters: Filters = (), store: Output = None) -> P
     In the folder `store` they are kept for all categories, so that later calls with any filters
     read neither leads nor adoptions until one of the input files changes.
     """
-    names = numbered_names(crm["category"].where(passes(F.col("name"), () if store else filters)))
+    # The label comes first, so that a file which lands while this runs makes the store stale.
+    label = crm.fingerprint(facts.STATUS_TABLES, crm.current_season) if store else None
+    categories = crm["category"] if store else crm["category"].where(passes(F.col("name"), filters))
+    names = numbered_names(categories)
     words = bitsets.singleton(F.col("number"), highest=names.count())
     build = partial(_school_portfolios, crm, names, words)
     if store:
-        table = Table(crm.spark, f"{store}/portfolios")
-        schools = table.refresh(crm.fingerprint(facts.STATUS_TABLES), build)
+        schools = Table(crm.spark, f"{store}/portfolios").refresh(label, build)
     else:
         schools = materialize(build())
+
     chosen = names.where(passes(F.col("category"), filters)).select("category", "number").distinct()
     union = [F.bit_or(F.col("adopted_current")[index]) for index in range(len(words))]
     by_anyone = F.lit(list(schools.agg(*union).first())).cast("array<long>")
-    counted = [chosen.dropna().agg(F.bit_or(word)).scalar() for word in words.values()]
-    return Portfolios(schools, chosen.where(bitsets.contains(by_anyone, F.col("number"))), counted)
+    return Portfolios(
+        schools,
+        sold=chosen.where(bitsets.contains(by_anyone, F.col("number"))),
+        counted=[chosen.dropna().agg(F.bit_or(word)).scalar() for word in words.values()],
+    )
 
 
 def _school_portfolios(crm: Crm, names: DataFrame, words: dict[str, Column]) -> DataFrame:

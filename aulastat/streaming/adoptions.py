@@ -125,7 +125,7 @@ def stream_weekly_adoptions(
         leads = touched_by(crm["crm_lead"].select("lead_id", "partner_id"), adoptions, "lead_id")
         regions = lookup(materialize(leads), school_regions, "partner_id")
         weeks = (
-            adoptions.groupBy("lead_id", utc_week_start(F.col("recorded_at")).alias("week_start"))
+            adoptions.groupBy("lead_id", "week_start")
             .agg(F.count("*").alias("adoptions"), F.sum("copies").alias("copies"))
             .join(regions, "lead_id", "left")
         )
@@ -134,7 +134,9 @@ def stream_weekly_adoptions(
         table.replace(totals, batch.version)
 
     arrivals = crm.stream("own_adoption", pace.source_options(spark)).dropna(subset="recorded_at")
-    run_stream(arrivals, folder, pace, apply, condense=_distinct)
+    week_start = utc_week_start(F.col("recorded_at")).alias("week_start")
+    dated = arrivals.select("adoption_id", "lead_id", week_start, "copies")
+    run_stream(dated, folder, pace, apply, condense=_distinct)
     return read_or_empty(table, "week_start date, region string, adoptions long, copies long")
 
 

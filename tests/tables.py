@@ -131,7 +131,8 @@ def extreme_tables(seed: int) -> dict[str, list[tuple]]:
             return value + timedelta(days=draw.choice([-60_000, -20_454, 30_000]))
         if column.name in ("copies", "grade", "students") and draw.random() < 0.1:
             return draw.choice([2**31 - 1, -(2**31)])
-        return value
+        # This makes deletes that still carry the lead's values.
+        return value.lower() if column.name == "op" else value
 
     return {
         name: [tuple(map(stretched, SCHEMAS[name], row)) for row in rows]

@@ -1,5 +1,7 @@
 """Every job with an exact result returns the same as its plain SQL statement."""
 
+from itertools import cycle
+
 import pytest
 
 from aulastat.catalog import JOBS
@@ -7,7 +9,7 @@ from aulastat.plain_sql import has_plain_sql, plain_sql
 from aulastat.plans.saved_views import CORE_SUBJECTS_SQL, MATHS_AND_READING_SQL, SCIENCES_SQL
 from aulastat.session import overridden
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import extreme_tables, write_tables
+from tests.tables import awkward_tables, extreme_tables, write_tables
 
 STATEMENTS = {name: plain_sql(job) for name, job in JOBS.items() if has_plain_sql(job)}
 SAVED_VIEWS = {
@@ -47,6 +49,17 @@ def test_on_extreme_values(spark, extreme, name):
     check(spark, name, extreme)
 
 
+@pytest.mark.parametrize(
+    "name", ["category_retention", "adoption_streaks", "category_portfolio_change"]
+)
+def test_on_more_category_names_than_one_word_of_bits_holds(spark, tmp_path, name):
+    tables, numbers = awkward_tables(seed=4), range(150)
+    tables["category"] = [(each, f"Tema {each:03d}") for each in numbers]
+    at_word_ends = cycle([0, 62, 63, 64, 65, 127, 128, 149])
+    tables["product"] = [(each, None, next(at_word_ends)) for each, *_ in tables["product"]]
+    assert check(spark, name, write_tables(tmp_path, **tables)).num_rows
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path)
