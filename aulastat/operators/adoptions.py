@@ -1,11 +1,14 @@
 """From adoption rows to categories, and to flags on leads and on a partner's seasons."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulastat.functions import bitsets
 from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import status_code
-from aulastat.operators.sizes import broadcast_if_small
+from aulastat.operators.sizes import broadcast_if_small, is_catalogue_sized
+
+_NUMBERING_SHARDS = 64
 
 
 def via_product(adoptions: DataFrame, product: DataFrame, categories: DataFrame) -> DataFrame:
@@ -28,13 +31,22 @@ def with_category(
 
 
 def numbered_names(category: DataFrame) -> DataFrame:
-    """Each `category_id` with its name, `category`, and that name's `number`, counted from 0.
+    """Each `category_id` with its name, `category`, and a small `number` that stands for the name.
 
-    One task does the numbering: the list is no longer than a single school's part of a report.
+    A table too large for one task is numbered in shards, which leaves some numbers unused.
     """
     name = F.col("name")
-    number = (F.dense_rank().over(Window.orderBy(name)) - 1).alias("number")
-    return category.coalesce(1).select("category_id", name.alias("category"), number)
+    shards = 1 if is_catalogue_sized(category) else _NUMBERING_SHARDS
+    shard = F.pmod(F.hash(name), F.lit(shards))
+    rank = F.dense_rank().over(Window.partitionBy(shard).orderBy(name))
+    number = ((rank - 1) * shards + shard).alias("number")
+    return category.coalesce(shards).select("category_id", name.alias("category"), number)
+
+
+def name_words(names: DataFrame) -> dict[str, Column]:
+    """A row's `number` as a set of bits, in as many word columns as the `numbered_names` need."""
+    [highest] = names.agg(F.zeroifnull(F.max("number"))).first()
+    return bitsets.singleton(F.col("number"), highest)
 
 
 def evidence(rows: DataFrame, flag: str) -> DataFrame:

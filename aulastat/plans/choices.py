@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.functions import bitsets
-from aulastat.operators.adoptions import numbered_names, via_product
+from aulastat.operators.adoptions import name_words, numbered_names, via_product
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.plans import facts
 from aulastat.session import shuffle_partitions
@@ -17,14 +17,16 @@ def packed_choices(crm: Crm) -> DataFrame:
     A lead's adoptions become one row before they meet the lead, and a school's leads one row
     before they meet the school. Seasons can be compared with bitwise operations.
     """
-    number = F.col("number")
+    names = _names(crm)
+    words = name_words(names)
+    unions = [F.bit_or(word).alias(word) for word in words]
+    own = via_product(crm["own_adoption"], crm["product"], names).withColumns(words)
+    leads = own.groupBy("lead_id").agg(*unions).join(crm["crm_lead"], "lead_id")
     return (
-        via_product(crm["own_adoption"], crm["product"], _names(crm))
-        .groupBy("lead_id", "word")
-        .agg(F.bit_or(bitsets.single_bit(number)).alias("adopted"))
-        .join(crm["crm_lead"], "lead_id")
-        .groupBy("partner_id", "season", "word")
-        .agg(F.bit_or("adopted").alias("adopted"))
+        leads.groupBy("partner_id", "season")
+        .agg(*unions)
+        .select("partner_id", "season", F.posexplode(F.array(*words)).alias("word", "adopted"))
+        .where(F.col("adopted") != 0)
     )
 
 
@@ -38,7 +40,8 @@ def choices_by_school(crm: Crm, packed: DataFrame | None = None) -> DataFrame:
 
 def unpack(crm: Crm, rows: DataFrame, bits: Column | str = "adopted") -> DataFrame:
     """Repeat each packed row for every `category`, with its `number`, that `bits` holds."""
-    names = _names(crm).select("word", "number", "category").distinct()
+    word = bitsets.word_index(F.col("number")).alias("word")
+    names = _names(crm).select(word, "number", "category").distinct()
     return rows.join(broadcast_if_small(names), "word").where(holds(bits))
 
 
@@ -48,5 +51,4 @@ def holds(bits: Column | str) -> Column:
 
 
 def _names(crm: Crm) -> DataFrame:
-    names = numbered_names(crm["category"].dropna(subset="name"))
-    return names.withColumn("word", bitsets.word_index(F.col("number")))
+    return numbered_names(crm["category"].dropna(subset="name"))

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from aulastat.functions import bitsets
 from aulastat.functions.filters import Filters, passes
 from aulastat.functions.status import ADOPTED, status_code
-from aulastat.operators.adoptions import evidence, flag_leads, numbered_names, via_product
+from aulastat.operators.adoptions import (
+    evidence,
+    flag_leads,
+    name_words,
+    numbered_names,
+    via_product,
+)
 from aulastat.operators.grid import expand
 from aulastat.operators.seasons import pair_seasons
 from aulastat.plans import facts
+from aulastat.session import catalogue_limit
 from aulastat.sinks import Output, Table, materialize
 from aulastat.sources import Crm
 
@@ -40,10 +47,10 @@ def build_portfolios(crm: Crm, filters: Filters = (), store: Output = None) -> P
     read neither leads nor adoptions until one of the input files changes.
     """
     # The label comes first, so that a file which lands while this runs makes the store stale.
-    label = crm.fingerprint(facts.STATUS_TABLES, crm.current_season) if store else None
+    label = _store_label(crm) if store else None
     categories = crm["category"] if store else crm["category"].where(passes(F.col("name"), filters))
     names = numbered_names(categories)
-    words = bitsets.singleton(F.col("number"), highest=names.count())
+    words = name_words(names)
     build = partial(_school_portfolios, crm, names, words)
     if store:
         schools = Table(crm.spark, f"{store}/portfolios").refresh(label, build)
@@ -60,6 +67,11 @@ def build_portfolios(crm: Crm, filters: Filters = (), store: Output = None) -> P
     )
 
 
+def _store_label(crm: Crm) -> str | None:
+    """What stored portfolios depend on. The catalogue limit decides how the names are numbered."""
+    return crm.fingerprint(facts.STATUS_TABLES, crm.current_season, catalogue_limit(crm.spark))
+
+
 def _school_portfolios(crm: Crm, names: DataFrame, words: dict[str, Column]) -> DataFrame:
     crm = facts.recent(crm, back=1)
     own = via_product(crm["own_adoption"], crm["product"], names).withColumns(words)
