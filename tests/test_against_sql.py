@@ -1,5 +1,6 @@
 """Every job with an exact result returns the same as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import cycle
 
 import pytest
@@ -9,8 +10,11 @@ from aulastat.plain_sql import has_plain_sql, plain_sql
 from aulastat.plans.saved_views import CORE_SUBJECTS_SQL, MATHS_AND_READING_SQL, SCIENCES_SQL
 from aulastat.session import overridden
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import AS_IF_LARGE
 from tests.tables import awkward_tables, extreme_tables, write_tables
 
+JOBS_AT_ONCE = 5
+ANOTHER_TIME_ZONE = {"spark.sql.session.timeZone": "America/Santiago"}
 STATEMENTS = {name: plain_sql(job) for name, job in JOBS.items() if has_plain_sql(job)}
 SAVED_VIEWS = {
     "category_status_change_filtered": ("category_status_change", CORE_SUBJECTS_SQL),
@@ -28,25 +32,58 @@ def check(spark, name, folder):
     return expected
 
 
+def check_side_by_side(request, spark, folder):
+    """Check the jobs of all selected tests that use a fixture; each test takes its own outcome.
+
+    On small tables a job mostly waits for Spark's planning, so several at once finish far sooner.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_root):
+    return check_side_by_side(request, spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    with overridden(spark, ANOTHER_TIME_ZONE):
+        return check_side_by_side(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_as_if_large(request, spark, awkward):
+    with overridden(spark, ANOTHER_TIME_ZONE | AS_IF_LARGE):
+        return check_side_by_side(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_extremes(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=11))
+    return check_side_by_side(request, spark, folder)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01").num_rows
+def test_on_the_sample_tables(on_samples, name):
+    assert on_samples[name].result().num_rows
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_in_another_time_zone(spark, awkward, at_either_size, name):
-    with overridden(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
-        assert check(spark, name, awkward).num_rows
+def test_on_awkward_tables_in_another_time_zone(on_awkward, name):
+    assert on_awkward[name].result().num_rows
 
 
-@pytest.fixture(scope="module")
-def extreme(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=11))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables_taken_for_large_ones(on_awkward_as_if_large, name):
+    assert on_awkward_as_if_large[name].result().num_rows
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_extreme_values(spark, extreme, name):
-    check(spark, name, extreme)
+def test_on_extreme_values(on_extremes, name):
+    on_extremes[name].result()
 
 
 @pytest.mark.parametrize(
