@@ -16,6 +16,10 @@ class Folder:
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
+    def uri(self) -> str:
+        """The folder's full address, by which code outside the JVM finds it."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._root):
