@@ -22,10 +22,17 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def among(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose id occurs in `chosen`."""
+    return _by_id(documents, chosen, "left_semi")
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among those `rejected`; a null id never is.
+    """The documents whose id does not occur in `rejected`; a null id never does."""
+    return _by_id(documents, rejected, "left_anti")
+
 
-    The ids are stored first, so that texts are shuffled only if the ids are too many to broadcast.
-    """
-    ids = broadcast_if_small(materialize(rejected.select("doc_id")))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+def _by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The ids are stored first, so that texts are shuffled only if those are too many to send."""
+    ids = broadcast_if_small(materialize(listed.select("doc_id").distinct()))
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.llm import secret_scan
-from aulastat.llm.corpus import Corpus, read_table
+from aulastat.llm.corpus import Corpus, in_fold, read_table
+from aulastat.llm.lm_scoring import fit_language_model, unigram_scores, with_model_score
+from aulastat.llm.near_duplicates import group_near_duplicates
 from aulastat.llm.packing import cut_into_pieces, pack_pieces
 from aulastat.llm.spans import span_report
 from aulastat.llm.token_files import read_token_files, write_token_files
 from aulastat.llm.tokens import Encoder, vocabulary_path
 from aulastat.llm.top_k import top_inner_products
+from aulastat.llm.toxicity import fit_toxicity, with_toxicity
 from aulastat.sinks import Output, output_folder
 
 SEQUENCE_TOKENS = 1024
@@ -30,6 +33,14 @@ def secret_spans(spark: SparkSession, corpus: Corpus) -> DataFrame:
     return span_report(scanned, "secrets", list(secret_scan.RULES))
 
 
+def toxicity_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out third."""
+    documents, held_out = read_table(spark, corpus, "documents"), in_fold(1, 3)
+    model = fit_toxicity(documents, read_table(spark, corpus, "labels").where(~held_out))
+    scored = with_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def stored_tokens(spark: SparkSession, corpus: Corpus, output: Output = None) -> DataFrame:
     """Write the documents as token files, and report each one's place and checksum as read back."""
     folder, encoder = output_folder(spark, output), Encoder(vocabulary_path(), FILE_END_ID)
@@ -37,6 +48,21 @@ def stored_tokens(spark: SparkSession, corpus: Corpus, output: Output = None) ->
     return _with_checksum(read_token_files(spark, folder))
 
 
+def near_duplicate_groups(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, corpus, "documents")).drop("n_rows")
+
+
+def language_model_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """Each document's probability under two models, which have not seen a held-out tenth."""
+    held_out = in_fold(0, 10).alias("held_out")
+    documents = read_table(spark, corpus, "documents").select("doc_id", held_out, "text")
+    training = documents.where(~F.col("held_out"))
+    scored = unigram_scores(with_model_score(documents, fit_language_model(training)), training)
+    baseline = "n_tokens", "n_known", "train_tokens", "base_score"
+    return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
+
+
 def nearest_vectors(spark: SparkSession, corpus: Corpus, k: int = 20) -> DataFrame:
     """For every twentieth embedding, the `k` others with the highest inner product.
 
