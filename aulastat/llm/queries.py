@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulastat.llm import secret_scan
+from aulastat.llm import pii, secret_scan
 from aulastat.llm.corpus import Corpus, in_fold, read_table
+from aulastat.llm.decontamination import contamination, find_leaks
+from aulastat.llm.extraction import fit_block_labeller, with_main_text
 from aulastat.llm.lm_scoring import fit_language_model, unigram_scores, with_model_score
 from aulastat.llm.near_duplicates import group_near_duplicates
 from aulastat.llm.packing import cut_into_pieces, pack_pieces
+from aulastat.llm.pii_examples import labelled_examples
 from aulastat.llm.spans import span_report
 from aulastat.llm.token_files import read_token_files, write_token_files
 from aulastat.llm.tokens import Encoder, vocabulary_path
@@ -20,6 +23,13 @@ SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID, FILE_END_ID = 2, 0
 
 
+def page_texts(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and other boilerplate."""
+    pages = read_table(spark, corpus, "pages")
+    extracted = with_main_text(pages, fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_documents(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     encoder = Encoder(vocabulary_path(), SEQUENCE_END_ID)
@@ -41,6 +51,19 @@ def toxicity_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def benchmark_leaks(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """Whether each document gives away a benchmark item, word for word or reworded, and which."""
+    documents = read_table(spark, corpus, "documents")
+    return contamination(documents, find_leaks(documents, read_table(spark, corpus, "benchmark")))
+
+
+def personal_data_spans(spark: SparkSession, corpus: Corpus, examples: int = 8_000) -> DataFrame:
+    """The personal data in each document: counts per rule, and the spans of rules and model."""
+    model = pii.fit_pii_model(labelled_examples(spark, examples))
+    scanned = pii.find_personal_data(read_table(spark, corpus, "documents"), model)
+    return span_report(scanned, "personal_data", list(pii.RULES))
+
+
 def stored_tokens(spark: SparkSession, corpus: Corpus, output: Output = None) -> DataFrame:
     """Write the documents as token files, and report each one's place and checksum as read back."""
     folder, encoder = output_folder(spark, output), Encoder(vocabulary_path(), FILE_END_ID)
