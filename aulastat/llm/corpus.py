@@ -5,12 +5,15 @@ from os import PathLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulastat.operators.sizes import broadcast_if_small
+from aulastat.session import broadcast_threshold
 from aulastat.sinks import materialize
 
 # A folder with `<table>.parquet` for documents, pages, labels, benchmark and embeddings.
 Corpus = str | PathLike
 
+# A table of a few numbers per row is broadcast up to this length, which is about 50 MB.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def read_table(spark: SparkSession, corpus: Corpus, name: str) -> DataFrame:
     """One table of the corpus."""
@@ -22,6 +25,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def for_joining(keys: DataFrame) -> DataFrame:
+    """Store and count a narrow table. It is broadcast if short, and otherwise joined by shuffle."""
+    stored = materialize(keys)
+    is_short = broadcast_threshold(keys.sparkSession) > 0 and stored.count() <= MAX_BROADCAST_ROWS
+    return stored.hint("broadcast" if is_short else "merge")
+
+
 def among(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose id occurs in `chosen`."""
     return _by_id(documents, chosen, "left_semi")
@@ -33,6 +43,5 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def _by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The ids are stored first, so that texts are shuffled only if those are too many to send."""
-    ids = broadcast_if_small(materialize(listed.select("doc_id").distinct()))
+    ids = for_joining(listed.select("doc_id").distinct())
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.llm import minhash
-from aulastat.llm.corpus import among, without
-from aulastat.llm.tasks import from_texts
+from aulastat.llm.arrays import owners_of
+from aulastat.llm.corpus import among, for_joining, without
+from aulastat.llm.tasks import from_texts, whole_text
 from aulastat.operators.components import connected_components
-from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup
 from aulastat.sinks import materialize
 
-# A centre meets the members of its bucket in slices of about this many, each with its own key.
-_SLICE_MEMBERS = 256
+# Centres and members meet in tiles of about this many shingles a side, each with its own key.
+_TILE_SHINGLES = 100_000
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,9 @@ class Similarity:
     bands: int = 40
     band_rows: int = 5
 
-    def is_reached(self, common: Column, both_sizes: Column) -> Column:
+    def is_reached(self, common: Column | np.ndarray, both_sizes: Column | np.ndarray):
         """Whether two sets with so many shingles in `common` are similar enough."""
-        return (100 + self.percent) * common.cast("long") >= self.percent * both_sizes.cast("long")
+        return (100 + self.percent) * common >= self.percent * both_sizes
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -51,14 +51,14 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     documents = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     sketches = materialize(_sketches(documents, similarity))
     copies, members = _copies_and_members(sketches)
-    sets = materialize(_shingle_sets(among(documents, members).distinct(), similarity))
-    links = _confirmed(_central_stars(members), sets, similarity)
+    texts = materialize(among(documents, members).distinct())
+    links = _confirmed(_central_stars(members), texts, similarity)
     heads = connected_components(copies.union(links))
 
     unsettled = materialize(_in_mixed_buckets(members, heads))
     if not unsettled.isEmpty():
-        stars = _remaining_stars(unsettled, sets, similarity)
-        links = materialize(_confirmed(stars, sets, similarity))
+        stars = _remaining_stars(unsettled, texts, similarity)
+        links = materialize(_confirmed(stars, texts, similarity))
         if not links.isEmpty():
             heads = connected_components(links.union(heads))
 
@@ -86,37 +86,27 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
             "doc_id": doc_ids,
             "n_shingles": np.diff(bounds),
             "fingerprint": minhash.fingerprints(shingles, bounds),
-            "buckets": _lists(keys.ravel(), similarity.bands * np.arange(len(bounds))),
+            "buckets": pa.ListArray.from_arrays(range(0, keys.size + 1, len(keys.T)), keys.ravel()),
         }
 
     schema = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
     return from_texts(documents, sketch, schema, "doc_id")
 
 
-def _shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    def sets(texts: pa.Array, doc_ids: pa.Array) -> dict:
-        shingles, bounds = minhash.shingle_sets(texts, similarity.shingle_words)
-        return {"doc_id": doc_ids, "shingles": _lists(shingles.view(np.int64), bounds)}
-
-    return from_texts(documents, sets, "doc_id long, shingles array<long>", "doc_id")
-
-
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
-
-
 def _copies_and_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links from copies to the first document with their set, and the buckets that those share."""
     firsts = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
     ends = F.min("doc_id").alias("low"), F.max("doc_id").alias("last")
-    firsts = materialize(firsts.agg(*ends, F.first("buckets").alias("buckets")))
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))
+    firsts = materialize(firsts.agg(*ends, *alike))
     copied = firsts.where(F.col("low") < F.col("last")).select("fingerprint", "low")
     copies = lookup(sketches.select("fingerprint", "doc_id"), copied, "fingerprint")
     copies = copies.select(F.col("doc_id").alias("high"), "low").where("high > low")
 
-    entries = firsts.select(F.col("low").alias("doc_id"), F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    return copies, materialize(lookup(entries, joined_by_own_size(shared), "bucket"))
+    entries = firsts.select("low", "n_shingles", F.explode("buckets"))
+    entries = entries.toDF("doc_id", "size", "bucket")
+    shared = for_joining(entries.groupBy("bucket").count().where("count > 1"))
+    return copies, materialize(lookup(entries, shared, "bucket"))
 
 
 def _central_stars(members: DataFrame) -> DataFrame:
@@ -126,73 +116,89 @@ def _central_stars(members: DataFrame) -> DataFrame:
     """
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
     centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")
-    centres = members.join(company, "doc_id").groupBy("bucket").agg(centre)
+    buckets = members.join(company, "doc_id").groupBy("bucket")
+    centres = for_joining(buckets.agg(centre, _slices(F.sum("size")).alias("slices")))
     edges = lookup(members, centres, "bucket").where(F.col("doc_id") != F.col("centre"))
-    return edges.select("centre", "doc_id", _slice().alias("slice"))
+    edges = edges.groupBy("centre", "doc_id").agg(F.max("slices").alias("slices"))
+    roles = F.create_map(F.lit(True), "centre", F.lit(False), "doc_id")
+    stars = edges.select(F.xxhash64("centre", _own("slices")), F.explode(roles)).distinct()
+    return stars.toDF("tile", "is_centre", "doc_id").withColumn("component_id", F.col("doc_id"))
 
 
 def _in_mixed_buckets(members: DataFrame, heads: DataFrame) -> DataFrame:
-    placed = _with_component(members.select("bucket", "doc_id"), heads)
-    is_mixed = F.min("component_id") < F.max("component_id")
-    mixed = placed.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    return lookup(placed, mixed, "bucket", "left_semi", sample=members)
+    placed = _with_component(members.drop("count"), heads)
+    return lookup(placed, _crossing(placed, "bucket"), "bucket", "left_semi", sample=members)
 
 
-def _remaining_stars(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates for every link that could still join two components within a bucket.
+def _remaining_stars(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stars that hold every link that could still join two components within a bucket.
 
     A document cannot have more in common with any one partner than with all other components
-    together. That count takes linear time, and rules out exactly those documents that share only
-    boilerplate. Of the rest, each one outside its bucket's main component becomes a centre for
-    the members that the same bound still allows.
+    together. That count takes linear time, and rules out the documents that share only
+    boilerplate. Of the rest, each one outside its bucket's main component becomes a centre.
     """
-    able = materialize(unsettled.join(_able_to_link(unsettled, sets, similarity), "doc_id"))
-    sizes = F.count("*").alias("count"), F.min("size").alias("smallest")
-    parts = able.groupBy("bucket", "component_id").agg(*sizes)
+    able = unsettled.join(_shared_counts(unsettled, texts, similarity), "doc_id")
+    shared, size = F.col("shared"), F.col("size")
+    able = materialize(able.where(similarity.is_reached(shared, size + shared)))
+    parts = able.groupBy("bucket", "component_id").agg(F.sum(size).alias("size"))
     buckets = parts.groupBy("bucket").agg(
-        F.sum("count").alias("count"),
-        F.min("smallest").alias("smallest"),
-        F.max_by("component_id", F.struct("count", "component_id")).alias("main"),
+        F.max_by("component_id", F.struct(size, "component_id")).alias("main"),
+        _slices(F.sum(size)).alias("slices"),
+        _slices(F.sum(size) - F.max(size)).alias("centre_slices"),
     )
-    able = lookup(able, buckets, "bucket")
-    is_main = F.col("component_id") == F.col("main")
-    may_link = similarity.is_reached(F.col("shared"), F.col("size") + F.col("smallest"))
-    centres = able.where(~is_main & may_link).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), _slices() - 1)).alias("slice"),
-        F.struct("doc_id", "component_id", "size", "shared").alias("other"),
+    able = lookup(able, for_joining(buckets.where("centre_slices > 0")), "bucket")
+    centres = able.where(F.col("component_id") != F.col("main")).withColumns(
+        {"is_centre": F.lit(True), "row": _own("centre_slices"), "column": _every("slices")}
     )
-    common = F.least("shared", "other.shared")
-    return (
-        able.withColumn("slice", _slice())
-        .join(centres.hint("merge"), ["bucket", "slice"])
-        .where(is_main | (F.col("component_id") < F.col("other.component_id")))
-        .where(similarity.is_reached(common, F.col("size") + F.col("other.size")))
-        .select(F.col("other.doc_id").alias("centre"), "doc_id", "slice")
+    members = able.withColumns(
+        {"is_centre": F.lit(False), "row": _every("centre_slices"), "column": _own("slices")}
     )
+    tile = F.xxhash64("bucket", "row", "column").alias("tile")
+    return centres.union(members).select(tile, "is_centre", "doc_id", "component_id")
 
 
-def _able_to_link(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents with enough shingles `shared` with other components, and their `size`."""
-    suspects = sets.join(unsettled.select("doc_id", "component_id").distinct(), "doc_id")
-    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    shingles = suspects.select("doc_id", "component_id", size, shingle)
+def _shared_counts(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `doc_id`, how many of its shingles are `shared` with other components."""
+
+    def listed(texts: pa.Array, doc_ids: pa.Array, components: pa.Array) -> dict:
+        shingles, bounds = minhash.shingle_sets(texts, similarity.shingle_words)
+        owners = owners_of(np.diff(bounds))
+        keys = {"doc_id": doc_ids.take(owners), "component_id": components.take(owners)}
+        return {**keys, "shingle": shingles.view(np.int64)}
+
+    keys, schema = ["doc_id", "component_id"], "doc_id long, component_id long, shingle long"
+    suspects = texts.join(for_joining(unsettled.select(keys).distinct()), "doc_id")
+    shingles = from_texts(suspects, listed, schema, *keys)
+    shared = lookup(shingles, _crossing(shingles, "shingle"), "shingle", "left_semi")
+    return shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
+
+
+def _crossing(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that occur in more than one component."""
     crosses = (F.min("component_id") < F.max("component_id")).alias("crosses")
-    crossing = materialize(shingles.groupBy("shingle").agg(crosses).where("crosses"))
-    shared = lookup(shingles, joined_by_own_size(crossing), "shingle", "left_semi")
-    counts = shared.groupBy("doc_id").agg(F.min("size").alias("size"), F.count("*").alias("shared"))
-    return counts.where(similarity.is_reached(F.col("shared"), F.col("size") + F.col("shared")))
+    return for_joining(rows.groupBy(key).agg(crosses).where("crosses").select(key))
+
 
+def _confirmed(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from a `high` to a `low` component id, confirmed on full sets, one tile at a time."""
+    tiles = texts.join(for_joining(stars), "doc_id").withColumn("text", whole_text()).groupBy("tile")
+    return tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "high long, low long")
 
-def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The edges whose full sets are similar enough. A centre's set is sent once to each slice."""
-    edges = materialize(edges.groupBy("centre", "doc_id").agg(F.max("slice").alias("slice")))
-    hubs = edges.select("centre", "slice").distinct().join(sets.toDF("centre", "others"), "centre")
-    pairs = edges.join(sets, "doc_id").join(hubs.hint("merge"), ["centre", "slice"])
-    common = F.size(F.array_intersect("shingles", "others"))
-    links = pairs.where(similarity.is_reached(common, F.size("shingles") + F.size("others")))
-    ends = F.greatest("centre", "doc_id").alias("high"), F.least("centre", "doc_id").alias("low")
-    return links.select(*ends)
+
+def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Components are merged as links turn up, so a tile gives fewer links than it has rows."""
+    shingles, bounds = minhash.shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
+    distinct, numbers = np.unique(shingles, return_inverse=True)
+    sizes, component = np.diff(bounds), tile["component_id"].to_numpy().copy()
+    links = []
+    for centre in np.flatnonzero(tile["is_centre"]):
+        holds = np.zeros(len(distinct), np.int64)
+        holds[numbers[bounds[centre] : bounds[centre + 1]]] = 1
+        common = np.add.reduceat(holds[numbers], bounds[:-1])
+        low, *higher = np.unique(component[similarity.is_reached(common, sizes + sizes[centre])])
+        links += [(high, low) for high in higher]
+        component[np.isin(component, higher)] = low
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["high", "low"])
 
 
 def _with_component(rows: DataFrame, heads: DataFrame) -> DataFrame:
@@ -200,9 +206,13 @@ def _with_component(rows: DataFrame, heads: DataFrame) -> DataFrame:
     return placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _slices() -> Column:
-    return F.ceil(F.col("count") / _SLICE_MEMBERS)
+def _slices(shingles: Column) -> Column:
+    return F.ceil(shingles / _TILE_SHINGLES)
+
+
+def _own(slices: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), slices)
 
 
-def _slice() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), _slices())
+def _every(slices: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
