@@ -49,7 +49,7 @@ def events_of(data: np.ndarray) -> Iterator[np.ndarray]:
     for part in chunks(len(data) - _WORD_BYTES, _BYTES_AT_ONCE):
         window = data[part.start : part.stop + _WORD_BYTES]
         count, eights = len(window) - _WORD_BYTES, eight_bytes_at(window)
-        place = np.arange(len(window), dtype=np.int32)
+        place = np.arange(1, len(window) + 1, dtype=np.int32)
         last_gap = np.maximum.accumulate(place * ((window == ord(" ")) | (window == ord(_PAD))))
         in_word = np.minimum(place - last_gap, _WORD_BYTES)[_WORD_BYTES - 1 : -1].astype(np.uint8)
         near = np.minimum(in_word, 8)
