@@ -9,10 +9,12 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray,
     """Weights and intercept of Platt's logistic fit, found by Newton's method.
 
     The targets are drawn in from 0 and 1 by the size of their class, so that the fit stays finite
-    when the classes are separable or one is missing. A feature that would get a negative weight
-    is left out: more evidence never lowers the probability.
+    when the classes are separable. A feature that would get a negative weight is left out: more
+    evidence never lowers the probability. Unless both classes occur, the probability is one half.
     """
     positives = labels.sum()
+    if positives in (0, len(labels)):
+        return np.zeros(features.shape[1]), 0.0
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     design = np.column_stack([features, np.ones(len(labels))])
     ridge = np.diag([0.1] * features.shape[1] + [1e-3])

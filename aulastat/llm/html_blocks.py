@@ -55,6 +55,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already say that a reference is out of range, and Python refuses thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _QUOTED = re.compile(r"""("[^"]*"|'[^']*')""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -119,7 +121,7 @@ class _Reader:
         self._link_chars = self._last_depth = self._least_depth = 0
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._in_link:
             self._link_chars += len(text)
 

@@ -59,7 +59,7 @@ RULES: dict[str, tuple[str, Callable[[Column], Column]]] = {
 # Patterns for what may be personal data. They overlap, and most of what they find is harmless.
 GENERATORS = (
     ("local_phone", r"[+(0-9](?<![0-9].)[0-9 ()./-]{5,20}[0-9](?![0-9])"),
-    ("local_phone", r"[(0-9](?<![0-9].)[0-9]{2,3}+\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    ("local_phone", r"(?:\([0-9]{3}\)|[0-9]{3}(?<![0-9]{4}))[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     ("account", r"[0-9](?<![0-9]{2})(?:[ ._/-]{0,3}[0-9]){11,18}(?![0-9])"),
     ("account", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ ._-]?[0-9]{4}){3}(?![0-9])"),
     ("account", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),

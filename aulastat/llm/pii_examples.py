@@ -49,6 +49,7 @@ _HARMLESS = (
     *("#.###.###", "### ### ###", "###.###.###.###", "#.#######", "##.######", "#.##.#.####"),
     *("978-#-###-#####-#", "# ## # ## ### #", "19## 19## 20## 20##", "%%:%%:%%:%%:%%:%%"),
     *("###-###", "AB## #### #### ####", "????? at ??????.?????", "??? at ????.???", "?? at #.##"),
+    *("###-#### ###.###.##.###", "## ### ## #### ### ## #", "#.### ##.### ###.### #.##", "#" * 18),
 )
 _PLAIN_LEADS = ("", "it is ", "and then ", "here: ", "they said, ", "(", "for now.\n")
 _TAILS = ("", ".", " and so on", ", thanks", ") or", " today", "\n")
@@ -60,6 +61,7 @@ def labelled_examples(spark: SparkSession, count: int) -> DataFrame:
     for table in (_TELLING, _AMBIGUOUS):
         formats += [(kind, each, table is _TELLING) for kind in table for each in table[kind]]
     kind, template, is_telling = (_pick(column, 0) for column in zip(*formats))
+    is_unmistakable = kind.isin("masked_email", "ipv6") | template.rlike("^..~~")
 
     setting = _pick(("cue", "cue", "plain", "plain", "other", "unit", "glued"), 1)
     cue = F.coalesce(*(F.when(kind == each, _pick(CUES[each], 2)) for each in CUES), F.lit("call"))
@@ -67,11 +69,10 @@ def labelled_examples(spark: SparkSession, count: int) -> DataFrame:
     before = (
         F.when(setting == "cue", F.concat(cue, link))
         .when(setting == "other", F.concat(_pick(OTHER_CUES, 2), link))
-        .when(setting == "glued", _pick(("$", "#", "x", "item-", "path/"), 2))
+        .when((setting == "glued") & ~is_unmistakable, _pick(("$", "#", "x", "item-", "path/"), 2))
         .otherwise(_pick(_PLAIN_LEADS, 2))
     )
     after = F.when(setting == "unit", F.concat(F.lit(" "), _pick(UNITS, 4))).otherwise(_pick(_TAILS, 4))
-    is_unmistakable = kind.isin("masked_email", "ipv6") | template.rlike("^..~~")
     is_personal = (setting == "cue") | (is_telling & (setting == "plain")) | is_unmistakable
     parts = spark.range(count).select(
         before.alias("before"),

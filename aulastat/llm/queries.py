@@ -22,6 +22,27 @@ SEQUENCE_TOKENS = 1024
 # The ids that end a document in a packed sequence and in a token file.
 SEQUENCE_END_ID, FILE_END_ID = 2, 0
 
+# What `nearest_vectors` returns, by comparing every query with every row, in DuckDB's dialect.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+),
+scores AS (
+    SELECT own.vec_id AS query_id, other.vec_id, list_dot_product(own.vector, other.vector) AS score
+    FROM vectors own
+    JOIN vectors other ON own.vec_id % 20 = 0 AND own.vec_id <> other.vec_id
+)
+SELECT
+    query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id,
+    score::BIGINT AS score
+FROM scores
+QUALIFY rank <= 20
+"""
+
 
 def page_texts(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """The main text of each web page, without menus, adverts, comments and other boilerplate."""

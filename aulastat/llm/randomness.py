@@ -27,7 +27,6 @@ _VALUES = np.array([[alphabet.find(chr(byte)) for byte in range(128)] for alphab
 _CLASSES = np.array([chr(byte).islower() + 2 * chr(byte).isupper() for byte in range(128)])
 _CLASS_SHARES = (_VALUES >= 0) @ np.eye(3)[_CLASSES] / _SIZES[:, None]
 _ENCODING_BITS = (1 << np.arange(len(_ALPHABETS))) @ (_VALUES >= 0)
-_erfc = np.vectorize(math.erfc, otypes=[float])
 
 
 class Tokens:
@@ -62,11 +61,12 @@ class Tokens:
         return np.exp(-surprise) * series
 
     def uniformity(self) -> np.ndarray:
-        """Chi-squared test of the symbol counts against an even use of the alphabet."""
+        """Chi-squared test of the symbol counts, which may be too uneven or too even."""
         cells, counts = np.unique(self._owner * 64 + self._values, return_counts=True)
         squares = np.bincount(cells // 64, counts**2, len(self.sizes))
         symbols = _SIZES[self.encoding]
-        return _chi_squared_tail(symbols * squares / self.sizes - self.sizes, symbols - 1)
+        tail = _chi_squared_tail(symbols * squares / self.sizes - self.sizes, symbols - 1)
+        return np.minimum(tail / 0.8, (1 - tail) / 0.2)
 
     def class_balance(self) -> np.ndarray:
         """The same test on digits, lower and upper case, which has power on short tokens too."""
@@ -96,6 +96,10 @@ class Tokens:
         return np.bincount(self._owner, values, len(self.sizes))
 
 
+def _erfc(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, values.tolist()), float, len(values))
+
+
 def _chi_squared_tail(statistic: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     """By Wilson and Hilferty's cube-root approximation."""
     variance = 2 / (9 * freedom)

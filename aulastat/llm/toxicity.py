@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.llm.arrays import (
-    GOLDEN,
     bytes_of,
     eight_bytes_at,
     from_bytes,
-    mix,
     owners_of,
     places_of,
     run_starts,
@@ -76,8 +74,8 @@ def fit_toxicity(
     for it in the machine. The sample is bounded: `max_texts_per_class` chosen by hash, of which
     the `max_words` commonest words and `max_witnesses` commonest witnesses are collected.
 
-    Null labels are ignored, and conflicting ones count as toxic. Without toxic examples, every
-    text gets the same score of at most one half.
+    Null labels are ignored, and conflicting ones count as toxic. Without examples of both kinds,
+    every text that has words scores one half.
     """
     sample = materialize(_labelled_sample(documents, labels, max_texts_per_class))
     words, toxic, clean = _vocabulary(sample, max_words)
@@ -123,27 +121,28 @@ def _vocabulary(sample: DataFrame, size: int) -> tuple[pa.Array, np.ndarray, np.
     counts = from_texts(sample, _word_counts, schema, "toxic").groupBy("word")
     counts = counts.agg(
         *(F.sum(label).alias(label) for label in _LABELS),
-        *(F.bit_count(F.bit_or(f"{label}_settings")).alias(f"{label}_bits") for label in _LABELS),
+        *(F.bit_or(f"{label}_settings").alias(f"{label}_settings") for label in _LABELS),
     )
     commonest = counts.orderBy(F.desc(F.col("toxic") + F.col("clean")), F.xxhash64("word"))
     table = commonest.limit(size).toArrow()
 
     def uses(label: str) -> np.ndarray:
         # Copies of a text repeat a word's neighbours, and are no further evidence about the word.
-        texts, bits = table[label].to_numpy(), table[f"{label}_bits"].to_numpy()
-        return np.where(bits > 48, texts, np.minimum(texts, bits))
+        sides = table[f"{label}_settings"].to_numpy().view(np.uint32).reshape(-1, 2)
+        texts, variety = table[label].to_numpy(), np.bitwise_count(sides).min(axis=1).astype(int)
+        return np.where(variety > 24, texts, np.minimum(texts, variety * 3 // 2))
 
     return table["word"].combine_chunks(), uses("toxic"), uses("clean")
 
 
 def _word_counts(texts: pa.Array, toxic: pa.Array) -> dict:
-    """Per word and label: its number of texts, and a bit for each hashed pair of neighbours."""
+    """Per word and label: its number of texts, and 32 bits a side for its hashed neighbours."""
     words = plain_words(texts)
     numbered, hashes, text = words.strings().dictionary_encode(), words.hashes(), words.owners()
     cell = 2 * numbered.indices.to_numpy().astype(np.int64) + np.asarray(toxic)[text]
-    setting = mix(np.roll(hashes, 1) * GOLDEN + np.roll(hashes, -1)) >> 58
+    bit = 1 << (hashes >> 59).view(np.int64)
     counts, settings = np.zeros((2, 2 * len(numbered.dictionary)), np.int64)
-    np.bitwise_or.at(settings, cell, 1 << setting.view(np.int64))
+    np.bitwise_or.at(settings, cell, np.roll(bit, 1) | np.roll(bit, -1) << 32)
     pairs = np.sort(cell * len(texts) + text)
     np.add.at(counts, pairs[run_starts(pairs)] // len(texts), 1)
     short = np.flatnonzero(pc.binary_length(numbered.dictionary).to_numpy() <= _WORD_BYTES)
