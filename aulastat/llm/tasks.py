@@ -7,16 +7,20 @@ alone. A null text arrives as an empty one, and bytes that are not UTF-8 as U+FF
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from math import ceil, prod
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.llm.arrays import bytes_of, chunks
 from aulastat.operators.sizes import estimated_bytes
 
+Value = TypeVar("Value")
+
 SLICE_BYTES = 1 << 21
 
 _STRIPE_VALUES = 1 << 15
@@ -32,12 +36,25 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def per_worker(value: Value) -> Callable[[], Value]:
+    """A getter for one copy of `value` per Python worker, so that its memos outlive a task."""
+    shelf = SparkSession.active().sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> Value:
+        if "value" not in shelf.value:
+            shelf.value["value"] = cloudpickle.loads(shelf.value.pop("pickled"))
+        return shelf.value["value"]
+
+    return get
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], kind: str, name: str = "text") -> Column:
-    """The column of type `kind` that `compute` derives from texts. No other column leaves the JVM."""
+    """The column of type `kind` that `compute` derives from texts; only they leave the JVM."""
+    local = per_worker(compute)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for (texts,) in slices(pa.record_batch([batch], [name]) for batch in batches):
-            yield compute(texts)
+            yield local()(texts)
 
     # Otherwise Spark copies the function into every filter on its result and runs it twice.
     return F.arrow_udf(evaluate, kind).asNondeterministic()(whole_text(name))
@@ -47,9 +64,10 @@ def from_texts(
     documents: DataFrame, compute: Callable[..., dict], schema: str, *columns: str | Column
 ) -> DataFrame:
     """The rows that `compute(texts, *columns)` makes of each slice, given as arrays by name."""
+    local = per_worker(compute)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(compute(*arrays)) for arrays in slices(batches))
+        return (pa.record_batch(local()(*arrays)) for arrays in slices(batches))
 
     return documents.select(whole_text().alias("text"), *columns).mapInArrow(evaluate, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aulastat.llm.arrays import from_bytes, run_starts
 from aulastat.llm.frames import FrameReader, FrameWriter
-from aulastat.llm.tasks import slices, whole_text
+from aulastat.llm.tasks import per_worker, slices, whole_text
 from aulastat.llm.tokens import ID_TYPE, Encoder
 from aulastat.session import shuffle_partitions
 from aulastat.sinks import materialize
@@ -51,6 +51,7 @@ def write_token_files(
     if MANIFEST in target.names():
         raise FileExistsError(f"{folder} already holds token files")
     uri, id_bytes = target.uri(), 2 if encoder.largest_id < 1 << 16 else 4
+    local_encoder = per_worker(encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
@@ -60,7 +61,7 @@ def write_token_files(
             files.create_dir(root)
             with files.open_output_stream(f"{root}/{name}", compression=None) as sink:
                 writer = FrameWriter(sink, id_bytes, frame_tokens)
-                entry = _fill_file(writer, chain([first], parts), encoder, file_tokens)
+                entry = _fill_file(writer, chain([first], parts), local_encoder(), file_tokens)
             yield pa.RecordBatch.from_pylist([{"file": name, **entry}])
 
     texts = documents.select(whole_text().alias("text"), F.col("doc_id").cast("long"))

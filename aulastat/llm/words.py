@@ -77,7 +77,7 @@ class WordMemo:
     A word's hash only says where to look: a value is used again only for the very same word.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 10 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 20 << 20):
         self._compute = compute
         self._capacity = capacity
         self._words = None
