@@ -14,7 +14,6 @@ from aulastat.llm.arrays import bounds_of, from_bytes, owners_of, places_of
 from aulastat.llm.bins import best_fit_decreasing, lower_bound
 from aulastat.llm.tasks import from_texts
 from aulastat.llm.tokens import ID_TYPE, Encoder
-from aulastat.operators.sizes import broadcast_if_small
 from aulastat.sinks import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -92,7 +91,7 @@ def pack_pieces(
         passes.append(_pack_parts(pool, ceil(count / part_size), capacity, seed=exchange))
 
     places = reduce(DataFrame.union, [*(each.where(~is_loose) for each in passes[:-1]), passes[-1]])
-    places = broadcast_if_small(places.select("key", "sequence_id", "offset"), passes[0])
+    places = places.select("key", "sequence_id", "offset")
     unshared = keyed.where(~is_short).select("*", alone, F.lit(0).cast("long").alias("offset"))
     placed = keyed.where(is_short).join(places, "key").unionByName(unshared)
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
