@@ -9,12 +9,22 @@ A byte and all its contexts fit into one 64-bit *event*, so equal events are wor
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aulastat.llm.arrays import GOLDEN, bounds_of, bytes_of, chunks, eight_bytes_at, mix, sigmoid
+from aulastat.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    bytes_of,
+    chunks,
+    eight_bytes_at,
+    mix,
+    run_starts,
+    sigmoid,
+)
 
 # The table sizes, as powers of two, for one to four bytes of context and for the word so far.
 _TABLE_BITS = (16, 18, 19, 20, 22)
@@ -23,7 +33,8 @@ COUNTS_SHAPE = (int(_TABLE_BOUNDS[-1]), 2)
 
 _PAD, _END = "\t", "\n"
 _WORD_BYTES = 16
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 15
+_CHUNKS_AT_ONCE = 64
 _EVENTS_AT_ONCE = 2048
 _MEMO_BITS = 21
 _CONFIDENCE_LEVELS = 8
@@ -32,6 +43,7 @@ _LOGIT_LIMIT = 12
 # By bit place and byte: the bits already seen, after a leading one, and the bit that follows.
 _NODES = (np.arange(256) + 256) >> np.arange(8, 0, -1)[:, None]
 _BITS = (np.arange(256) >> np.arange(7, -1, -1)[:, None]) & 1
+_CELLS = np.ascontiguousarray((2 * _NODES + _BITS).T)
 
 
 def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +55,7 @@ def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def events_of(data: np.ndarray) -> Iterator[np.ndarray]:
     """The events of all bytes but the pads, in chunks of bounded size.
 
-    From the low end, an event holds four bytes of context, the byte, and a hash of the word so far.
+    From the low end, an event holds a hash of the word so far, four bytes of context, and the byte.
     """
     data = np.concatenate([np.full(_WORD_BYTES, ord(_PAD), np.uint8), data])
     for part in chunks(len(data) - _WORD_BYTES, _BYTES_AT_ONCE):
@@ -55,18 +67,22 @@ def events_of(data: np.ndarray) -> Iterator[np.ndarray]:
         near = np.minimum(in_word, 8)
         word = (eights[:count] >> 64 - 8 * (in_word - near)) * GOLDEN
         word += eights[8 : 8 + count] >> 64 - 8 * near
-        events = (mix(word) << 40) | (eights[12 : 12 + count] & (1 << 40) - 1)
+        events = mix(word) >> 40 | eights[12 : 12 + count] << 24
         yield events[window[_WORD_BYTES:] != ord(_PAD)]
 
 
 def count_bits(counts: np.ndarray, texts: pa.Array) -> None:
     """Add every bit of the texts to the `counts` of all predictors."""
-    for events in events_of(spelled(texts)[0]):
+    for events in _in_large_chunks(events_of(spelled(texts)[0])):
         events, times = np.unique(events, return_counts=True)
-        for part in chunks(len(events), _EVENTS_AT_ONCE):
-            slots, _, bits = _unfold(events[part])
-            repeats = np.tile(times[part].astype(counts.dtype), 8 * len(slots))
-            np.add.at(counts.reshape(-1), (2 * slots + bits).ravel(), repeats)
+        # Sorted events that agree in the byte and a short context are neighbours, and merge.
+        for predictor in reversed(range(len(_TABLE_BITS))):
+            for part in chunks(len(events), 4 * _EVENTS_AT_ONCE):
+                cells = _CELLS.take((events[part] >> 56).view(np.int64), axis=0)
+                cells += 2 * _first_slots(events[part], predictor)[:, None]
+                np.add.at(counts.reshape(-1), cells.ravel(), times[part].astype(counts.dtype).repeat(8))
+            firsts = run_starts(events >> 56 - 8 * predictor)
+            events, times = events[firsts], np.add.reduceat(times, firsts)
 
 
 class Mixer:
@@ -154,16 +170,16 @@ class ContextMixingModel:
         return costs
 
     def _remembered_costs(self, events: np.ndarray) -> np.ndarray:
+        """The memo is a table of the last event seen in each cell, beside its cost."""
         if self._memo is None:
-            known = np.zeros(1 << _MEMO_BITS, np.uint64)
-            self._memo = known, np.repeat(self.costs(known[:1]), len(known))
-        known, remembered = self._memo
+            self._memo = np.zeros((1 << _MEMO_BITS, 2))
+            self._memo[0, 1] = self.costs(np.zeros(1, np.uint64))[0]
         cells = (events * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
-        costs, missed = remembered[cells], np.flatnonzero(known[cells] != events)
-        new, numbers = np.unique(events[missed], return_inverse=True)
-        costs[missed] = self.costs(new)[numbers]
-        known[cells[missed]], remembered[cells[missed]] = events[missed], costs[missed]
-        return costs
+        rows = self._memo.take(cells, axis=0)
+        missed = np.flatnonzero(rows.view(np.uint64)[:, 0] != events)
+        rows.view(np.uint64)[missed, 0], rows[missed, 1] = events[missed], self.costs(events[missed])
+        self._memo[cells[missed]] = rows[missed]
+        return rows[:, 1].astype(np.float32)
 
     def _state(self, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
         """A slot in 16 bits: its log odds in steps of 1/256, and its confidence level."""
@@ -178,9 +194,17 @@ def _opened(states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _unfold(events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The slots by predictor, bit place and event; the nodes and bits by place and event."""
-    contexts = [(events & 0xFFFFFFFF) >> 8 * (4 - order) for order in range(1, 5)] + [events >> 40]
-    shifts = 64 - np.array(_TABLE_BITS, np.uint64)[:, None]
-    starts = (np.stack(contexts) * GOLDEN >> shifts).view(np.int64) + _TABLE_BOUNDS[:-1, None]
-    byte = (events >> 32 & 0xFF).view(np.int64)
+    starts = np.stack([_first_slots(events, predictor) for predictor in range(len(_TABLE_BITS))])
+    byte = (events >> 56).view(np.int64)
     nodes = _NODES.take(byte, axis=1)
     return starts[:, None] + nodes, nodes, _BITS.take(byte, axis=1)
+
+
+def _first_slots(events: np.ndarray, predictor: int) -> np.ndarray:
+    """Where the slots of each event's context begin in a predictor's table."""
+    context = events << 8 >> 56 - 8 * predictor if predictor < 4 else events & 0xFFFFFF
+    return (context * GOLDEN >> 64 - _TABLE_BITS[predictor]).view(np.int64) + _TABLE_BOUNDS[predictor]
+
+
+def _in_large_chunks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    return (np.concatenate([first, *islice(parts, _CHUNKS_AT_ONCE)]) for first in parts)

@@ -1,11 +1,16 @@
 """How probable texts are: under a context-mixing model, and under word frequencies as a yardstick.
 
-Words are whatever stands between ASCII white space, with A-Z in lower case. In both scorers every
+Words are whatever stands between ASCII white space, with A-Z in lower case. Every
 row is scored whole and on its own, so repeated rows score alike and ids play no part. A null text
 counts as empty and still has its end. Result columns replace any of the same name. Without
 training texts, nothing is known and all bytes are equally likely.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+from math import log10
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +25,7 @@ from aulastat.llm.context_mixing import (
     events_of,
     spelled,
 )
-from aulastat.llm.tasks import from_texts, per_text, sum_over_texts
+from aulastat.llm.tasks import from_texts, per_text, slices, sum_over_texts, whole_text
 from aulastat.llm.words import spaced_words
 from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup
@@ -30,6 +35,9 @@ SMOOTHING = 0.1
 
 # Stands for the end of a text among the tokens; no word can be white space.
 _END = "\n"
+_TOKEN_COUNTS = "word string, count long"
+_SLICES_PER_COUNT = 24
+_TALLY = "tokens long, known long, gain double, rare array<string>, bits double, bytes long"
 
 
 def fit_language_model(
@@ -57,37 +65,30 @@ def fit_language_model(
     return ContextMixingModel(counts, lessons)
 
 
-def with_model_score(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
-    """The rows with `score`, the log10 probability of the text, and its `bits_per_byte`."""
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(model.code_lengths(texts), ["bits", "bytes"])
-
-    measured = documents.withColumn("score", per_text(measure, "bits double, bytes long"))
-    bits = F.col("score.bits")
-    return measured.withColumns(
-        {"score": -bits * np.log10(2), "bits_per_byte": bits / F.col("score.bytes")}
-    )
-
-
-def unigram_scores(
-    documents: DataFrame, training: DataFrame, common_words: int = 200_000
+def score_texts(
+    documents: DataFrame,
+    training: DataFrame,
+    model: ContextMixingModel | None = None,
+    common_words: int = 200_000,
 ) -> DataFrame:
-    """The rows without `text`, with `n_tokens`, `n_known`, `train_tokens` and `base_score`.
+    """The rows without `text`, with their scores by what was learned from the `training` texts.
 
-    The score sums log10 of each token's smoothed share of all training tokens. The `common_words`
-    most frequent ones are looked up inside the tasks. All others are joined by shuffle, so the
-    vocabulary may have any size.
+    `score` is the log10 probability of the text under the `model`, which is fitted here unless
+    given, and `bits_per_byte` its cost. `base_score` sums, over the `n_tokens` of the text, log10
+    of the token's smoothed share of all `train_tokens`; `n_known` of them occur there. The
+    `common_words` most frequent tokens are looked up inside the tasks. All others are joined by
+    shuffle, so the vocabulary may have any size.
     """
-    tokens = from_texts(training, _token_counts, "word string, count long")
+    model = model or fit_language_model(training)
+    tokens = training.select(whole_text()).toDF("text").mapInArrow(_token_counts, _TOKEN_COUNTS)
     vocabulary = materialize(tokens.groupBy("word").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     common = vocabulary.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
 
-    kind = "tokens long, known long, gain double, rare array<string>"
-    tally = per_text(lambda texts: _tally(texts, common), kind).alias("tally")
-    row = F.struct(F.col("*")).withField("text", F.lit(0)).alias("row")
-    tallies = materialize(documents.select(row, tally, F.monotonically_increasing_id().alias("key")))
+    tally = per_text(partial(_tally, model=model, common=common), _TALLY).alias("tally")
+    row = F.struct("*").withField("text", F.lit(0)).alias("row")
+    key = F.monotonically_increasing_id().alias("key")
+    tallies = materialize(documents.select(row, tally, key))
     rare = tallies.select("key", F.explode("tally.rare").alias("word"))
     sums = F.count("*").alias("known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain")
     rest = lookup(rare, joined_by_own_size(vocabulary), "word").groupBy("key").agg(*sums)
@@ -95,25 +96,35 @@ def unigram_scores(
     def both(name: str) -> Column:
         return F.col(f"tally.{name}") + F.zeroifnull(name)
 
-    unknown = float(np.log10(SMOOTHING / (total + SMOOTHING * (distinct + 1))))
+    unknown = log10(SMOOTHING / (total + SMOOTHING * (distinct + 1)))
     scored = (
         F.col("row")
         .withField("n_tokens", F.col("tally.tokens"))
         .withField("n_known", both("known"))
         .withField("train_tokens", F.lit(total).cast("long"))
         .withField("base_score", F.col("tally.tokens") * unknown + both("gain"))
+        .withField("score", -F.col("tally.bits") * log10(2))
+        .withField("bits_per_byte", F.col("tally.bits") / F.col("tally.bytes"))
     )
-    return tallies.join(rest, "key", "left").select(scored.alias("row")).select("row.*").drop("text")
+    rows = tallies.join(rest, "key", "left").select(scored.alias("row"))
+    return rows.select("row.*").drop("text")
+
 
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(texts: pa.Array) -> pa.Table:
+        words, counts = spaced_words(texts).strings().value_counts().flatten()
+        words = pa.concat_arrays([words, pa.array([_END])])
+        return pa.table({"word": words, "count": np.append(counts, len(texts))})
 
-def _token_counts(texts: pa.Array) -> dict:
-    words, counts = spaced_words(texts).strings().value_counts().flatten()
-    words = pa.concat_arrays([words, pa.array([_END])])
-    return {"word": words, "count": np.append(counts, len(texts))}
+    tables = (counted(texts) for (texts,) in slices(batches))
+    for first in tables:
+        several = pa.concat_tables([first, *islice(tables, _SLICES_PER_COUNT)])
+        merged = several.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        yield from merged.rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _tally(texts: pa.Array, common: pa.Table) -> pa.Array:
-    """Per text: its tokens, the common ones and what they gain over unknown ones, and the rest."""
+def _tally(texts: pa.Array, model: ContextMixingModel, common: pa.Table) -> pa.Array:
+    """Per text: its tokens, the common ones and their gain over unknown ones, the rest, its cost."""
     words = spaced_words(texts)
     order = np.insert(np.arange(words.bounds[-1]), words.bounds[1:], words.bounds[-1])
     tokens = pa.concat_arrays([words.strings(), pa.array([_END])]).take(order)
@@ -125,5 +136,6 @@ def _tally(texts: pa.Array, common: pa.Table) -> pa.Array:
         "known": np.diff(bounds - rare_bounds),
         "gain": np.add.reduceat(np.log10(1 + counts / SMOOTHING), bounds[:-1]),
         "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), tokens.filter(counts == 0)),
+        **dict(zip(("bits", "bytes"), model.code_lengths(texts))),
     }
     return pa.record_batch(columns).to_struct_array()

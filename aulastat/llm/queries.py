@@ -7,7 +7,7 @@ from aulastat.llm import pii, secret_scan
 from aulastat.llm.corpus import Corpus, in_fold, read_table
 from aulastat.llm.decontamination import contamination, find_leaks
 from aulastat.llm.extraction import fit_block_labeller, with_main_text
-from aulastat.llm.lm_scoring import fit_language_model, unigram_scores, with_model_score
+from aulastat.llm.lm_scoring import score_texts
 from aulastat.llm.near_duplicates import group_near_duplicates
 from aulastat.llm.packing import cut_into_pieces, pack_pieces
 from aulastat.llm.pii_examples import labelled_examples
@@ -101,8 +101,7 @@ def language_model_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """Each document's probability under two models, which have not seen a held-out tenth."""
     held_out = in_fold(0, 10).alias("held_out")
     documents = read_table(spark, corpus, "documents").select("doc_id", held_out, "text")
-    training = documents.where(~F.col("held_out"))
-    scored = unigram_scores(with_model_score(documents, fit_language_model(training)), training)
+    scored = score_texts(documents, training=documents.where(~F.col("held_out")))
     baseline = "n_tokens", "n_known", "train_tokens", "base_score"
     return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
 
