@@ -5,49 +5,64 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aulastat.functions.bitsets import single_bit
-from aulastat.operators.adoptions import evidence, flags_per_season
+from aulastat.operators.adoptions import evidence
 from aulastat.operators.seasons import in_seasons
 from aulastat.plans import facts
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
-FEATURES = ("has_rival", "breadth", "adopting_seasons", "rival_seasons")
-LOOKBACK_SEASONS = 3
-# The CRM's first seasons have no past to look back on and would bias the fit.
-TRAINING_SEASONS = 3
+FEATURES = ("has_rival", "breadth", "adopted_before", "adopting_share", "rival_share")
 REGULARIZATION = 0.001
 
 
-def adoption_loss_model(spark: SparkSession, source: Source) -> DataFrame:
+def adoption_loss_model(
+    spark: SparkSession, source: Source, training_seasons: int = 3
+) -> DataFrame:
     """For each school that adopted last season: the `risk` of losing it, and whether it was `lost`.
 
-    A logistic regression learns from the last few changes of season. It sees whether a rival is
-    present too, how many products the school takes, and its record in the seasons before. This
+    A logistic regression learns from the last `training_seasons` changes of season; the CRM's
+    first seasons have no past to look back on and would bias it. It sees whether a rival is
+    present too, how many products the school takes, and its record over all earlier seasons. This
     season's leads decide `lost` and nothing else, so that column is a fair test of the scores.
     """
-    crm = facts.recent(Crm(spark, source), back=1 + TRAINING_SEASONS + LOOKBACK_SEASONS)
+    crm = facts.until(Crm(spark, source))
     examples = materialize(_adopting_seasons(crm))
-    risk = _fit(examples.where(in_seasons(crm.season(back=2), TRAINING_SEASONS - 1)))
+    risk = _fit(examples.where(in_seasons(crm.season(back=2), training_seasons - 1)))
     last_season = examples.where(in_seasons(crm.season(back=1)))
     return last_season.select("partner_id", risk.alias("risk"), "lost")
 
 
 def _adopting_seasons(crm: Crm) -> DataFrame:
     """A row per school and season with an adoption: features up to then, `lost` from the next."""
-    # Each product sets one of 64 bits, which counts products well enough and ignores repeats.
-    product_bit = single_bit(F.hash("product_id")).alias("products")
-    own = facts.named_adoptions(crm).select("lead_id", product_bit)
-    seasons = flags_per_season(crm["crm_lead"], own, evidence(crm["rival_adoption"], "has_rival"))
-    adopts = F.col("products") != 0
-    by_season = Window.partitionBy("partner_id").orderBy("season")
-    before, after = by_season.rangeBetween(-LOOKBACK_SEASONS, -1), by_season.rangeBetween(1, 1)
+    own = facts.named_adoptions(crm).select("lead_id", "product_id")
+    seen = own.unionByName(evidence(crm["rival_adoption"], "has_rival"), allowMissingColumns=True)
+    seasons = (
+        crm["crm_lead"]
+        .join(seen.distinct(), "lead_id", "left")
+        .groupBy("partner_id", "season")
+        .agg(
+            F.count_distinct("product_id").alias("products"),
+            F.zeroifnull(F.max("has_rival")).alias("has_rival"),
+        )
+    )
+    adopts = F.col("products") > 0
+    by_season = Window.partitionBy("partner_id").orderBy(F.col("season").cast("long"))
+
+    def adopts_in(offset: int) -> Column:
+        return F.count_if(adopts).over(by_season.rangeBetween(offset, offset))
+
+    def share_so_far(condition: Column) -> Column:
+        earlier = by_season.rowsBetween(Window.unboundedPreceding, -1)
+        times, worked = (F.count_if(each).over(earlier) for each in (condition, F.lit(True)))
+        return F.round((times + 1) / (worked + 2), 2)
+
     examples = facts.of_known_partners(crm, seasons).withColumns(
         {
-            "breadth": F.log(F.bit_count("products")),
-            "adopting_seasons": F.count_if(adopts).over(before),
-            "rival_seasons": F.count_if(F.col("has_rival") == 1).over(before),
-            "lost": (F.count_if(adopts).over(after) == 0).cast("int"),
+            "breadth": F.log("products"),
+            "adopted_before": adopts_in(-1),
+            "adopting_share": share_so_far(adopts),
+            "rival_share": share_so_far(F.col("has_rival") == 1),
+            "lost": (adopts_in(1) == 0).cast("int"),
         }
     )
     return examples.where(adopts).drop("products")
@@ -56,7 +71,7 @@ def _adopting_seasons(crm: Crm) -> DataFrame:
 def _fit(examples: DataFrame) -> Column:
     """The fitted probability of `lost` as an expression of the features.
 
-    The features take a few thousand combinations at most. Counting those first makes every
+    The features take a limited number of combinations. Counting those first makes every
     iteration of the fit equally cheap however many schools there are.
     """
     cells = materialize(examples.groupBy(*FEATURES, "lost").count().orderBy(*FEATURES, "lost"))

@@ -1,7 +1,6 @@
 """Projections that assume the past goes on: of statuses, of category demand, and of wins."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED
@@ -10,12 +9,13 @@ from aulastat.operators.seasons import in_seasons
 from aulastat.operators.stages import LOST, WON, in_known_stage
 from aulastat.plans import facts
 from aulastat.plans.choices import packed_choices, unpack
-from aulastat.sources import Crm, InputError, Source
+from aulastat.sinks import materialize
+from aulastat.sources import Crm, Source
 
 # A school's state is its status, or 0 in a season without leads.
 STATES = (0, ADOPTED, NOT_ADOPTED, NO_INFO)
-# The chain of stages is solved as one dense linear system, which takes 128 MB at this size.
-MAX_STAGES = 4_000
+# Walks are followed until twice as many steps add less than this share to every chance.
+TOLERANCE = 1e-12
 
 
 def status_forecast(
@@ -101,47 +101,52 @@ def category_adoption_trend(spark: SparkSession, source: Source, seasons: int =
 def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that a lead in each stage ends up won, and this season's expected wins.
 
-    Spark counts the observed moves between stages. They define a Markov chain, no larger than the
-    stage table squared, in which a walk ends at the first won or lost stage.
+    The observed moves between stages define a Markov chain, in which a walk ends at the first won
+    or lost stage.
     """
     crm = Crm(spark, source)
-    stages, changes = crm["crm_stage"], crm["lead_change"]
-    outcomes = dict(stages.select("stage_id", "outcome").take(MAX_STAGES + 1))
-    if len(outcomes) > MAX_STAGES:
-        raise InputError(f"crm_stage has more than {MAX_STAGES} rows")
-    routes = stage_moves(in_known_stage(changes, stages))
-    index = {stage: number for number, stage in enumerate(outcomes)}
-    moves = np.zeros((len(index), len(index)), dtype=np.int64)
-    for origin, target, count in routes.groupBy("from_stage", "to_stage").count().collect():
-        moves[index[origin], index[target]] = count
-    chances = win_chances(moves, list(outcomes.values()))
-
-    position = F.array_position(F.lit(list(index)).cast("array<long>"), F.col("stage_id")) - 1
+    stages = crm["crm_stage"]
+    moves = stage_moves(in_known_stage(crm["lead_change"], stages))
+    routes = materialize(moves.groupBy("from_stage", "to_stage").count())
+    departures = routes.groupBy("from_stage").sum("count").toDF("stage_id", "moves")
     leads = crm["crm_lead"].where(in_seasons(crm.season())).groupBy("stage_id").count()
     return (
-        stages.join(leads, "stage_id", "left")
-        .select(
-            "stage_id",
-            F.lit(moves.sum(axis=1).tolist()).cast("array<long>")[position].alias("moves"),
-            F.lit(chances.tolist()).cast("array<double>")[position].alias("win_probability"),
-            F.zeroifnull("count").alias("leads"),
-        )
+        win_chances(routes, stages)
+        .join(departures, "stage_id", "left")
+        .join(leads.toDF("stage_id", "leads"), "stage_id", "left")
+        .fillna(0)
+        .select("stage_id", "moves", "win_probability", "leads")
         .withColumn("expected_wins", F.col("leads") * F.col("win_probability"))
     )
 
 
-def win_chances(moves: np.ndarray, outcomes: list[str | None]) -> np.ndarray:
-    """For counts of moves between stages, each stage's chance to reach `won` before `lost`."""
-    is_won = np.array([outcome == WON for outcome in outcomes], dtype=bool)
-    is_open = np.array([outcome not in (WON, LOST) for outcome in outcomes], dtype=bool)
-    # Leaving out the stages that have no way to a win makes the system regular.
-    can_win = is_won
-    while (grown := can_win | is_open & moves[:, can_win].any(axis=1)).sum() > can_win.sum():
-        can_win = grown
-    unknown = can_win & is_open
-    rates = moves[unknown] / moves[unknown].sum(axis=1, keepdims=True)
-    chances = is_won.astype(float)
-    chances[unknown] = np.linalg.solve(
-        np.eye(unknown.sum()) - rates[:, unknown], rates[:, is_won].sum(axis=1)
+def win_chances(routes: DataFrame, stages: DataFrame) -> DataFrame:
+    """Each stage's `win_probability`, from the `count` of moves per `from_stage` and `to_stage`.
+
+    The table of where walks stand is squared again and again, so n passes cover 2^n steps. Lost
+    walks are dropped from it, and won ones have no `next` stage.
+    """
+    outcome = F.coalesce("outcome", F.lit(""))
+    stages = stages.select("stage_id", outcome.alias("outcome"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("stage_id"))
+    walks = (
+        routes.withColumnRenamed("from_stage", "stage_id")
+        .withColumn("share", share)
+        .join(stages.where(~outcome.isin(WON, LOST)), "stage_id", "left_semi")
+        .join(stages.where(outcome != LOST).toDF("to_stage", "outcome"), "to_stage")
+        .select("stage_id", F.when(outcome != WON, F.col("to_stage")).alias("next"), "share")
     )
-    return chances.clip(0, 1)
+    is_won, is_moving = F.col("next").isNull(), True
+    while is_moving:
+        gain = F.col("share") * F.col("onward")
+        walks = materialize(
+            walks.join(walks.toDF("next", "then", "onward"), "next", "left")
+            .where(is_won | (gain > 0))
+            .groupBy("stage_id", F.col("then").alias("next"))
+            .agg(F.sum(F.coalesce(gain, "share")).alias("share"), F.sum(gain).alias("gain"))
+        )
+        is_moving = not walks.where(is_won & (F.col("gain") > TOLERANCE * F.col("share"))).isEmpty()
+        walks = walks.drop("gain")
+    chance = F.when(outcome == WON, 1.0).otherwise(F.least(F.zeroifnull("share"), F.lit(1.0)))
+    chances = stages.join(walks.where(is_won), "stage_id", "left")
+    return chances.select("stage_id", chance.alias("win_probability"))

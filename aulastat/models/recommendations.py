@@ -1,124 +1,99 @@
-"""New products for each school, from what other schools adopted alongside the ones it has."""
+"""New products for each school, from a factorisation of what all schools have adopted."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aulastat.operators.ranking import top_per_group
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.plans import facts
 from aulastat.session import shuffle_partitions
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
-# Products count as adopted together if they are at most this far apart in a school's history.
-CONTEXT = 4
-# The size of the model: how many companions it keeps per product.
-COMPANIONS = 10
-# What is left of an adoption's say after each season, for up to `MAX_AGE` seasons.
+ITERATIONS = 5
+REGULARIZATION = 0.05
+# The weight of last season's adoptions, and what is left of it after each further season.
+CONFIDENCE = 10.0
 DECAY = 0.7
-MAX_AGE = 10
-# Popularity only orders the products that nothing in a school's history speaks for.
-POPULARITY_WEIGHT = 1e-6
+SCHOOLS_PER_BLOCK = 4_000
 
 
-def product_recommendations(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, source: Source, limit: int = 10, rank: int = 64
+) -> DataFrame:
     """The best products for each school among those it has not adopted before this season.
 
-    Each product in the school's history votes for its usual companions, recent ones more, and
-    the most widely adopted products fill any remaining places. The model sees earlier seasons
-    only; `hit` shows whether the school really adopts the product this season.
+    Alternating least squares on implicit feedback learns `rank` factors from every school's whole
+    history, trusting recent adoptions more. The model sees earlier seasons only; `hit` shows
+    whether the school really adopts the product this season.
     """
     crm = facts.until(Crm(spark, source))
-    schools = materialize(_histories(crm))
-    model = materialize(_companions(schools).unionByName(_best_sellers(schools)))
-    scores = _scores(schools, broadcast_if_small(model), limit)
-    best = top_per_group(scores, ["partner_id"], [F.desc("score"), "product_id"], limit)
-    hit = F.array_contains("current", F.col("product_id")).cast("int").alias("hit")
-    return best.join(schools.select("partner_id", "current"), "partner_id").select(
-        "partner_id", "position", "product_id", "score", hit
-    )
-
-
-def _scores(schools: DataFrame, model: DataFrame, limit: int) -> DataFrame:
-    """A `score` for each product that a school's votes reach and that is new to it."""
-    votes = F.transform(
-        "history", lambda each: _vote(each.product_id, False, F.pow(DECAY, each.age))
-    )
-    # However many of the best sellers a school has, these ranks hold `limit` that it has not.
-    ranks = F.sequence(F.lit(1).cast("long"), F.size("history") + limit)
-    fallbacks = F.transform(ranks, lambda rank: _vote(rank, True, F.lit(POPULARITY_WEIGHT)))
-    # The shuffle comes before the rows multiply; scoring and ranking then need none of their own.
+    products = materialize(_numbered(crm["product"].select("product_id"), "product_id", "item"))
+    products = broadcast_if_small(products)
+    schools = materialize(_numbered(_histories(crm, products), "partner_id", "user"))
+    # A list this long holds `limit` new products, even if it opens with all that the school has.
+    needed = F.pow(4, F.ceil(F.log(4.0, F.size("history") + limit))).cast("int")
+    sizes = dict(schools.groupBy(needed).count().collect())
+    if not sizes:
+        schema = "partner_id long, position int, product_id long, score double, hit int"
+        return spark.createDataFrame([], schema)
+    model = _fit(schools, sum(sizes.values()), rank)
+    lists = (model.recommendForUserSubset(schools.where(needed == size), size) for size in sizes)
+
+    new = F.filter("recommendations", lambda each: ~F.array_contains("owned", each.item))
     return (
-        schools.repartition(shuffle_partitions(schools.sparkSession), "partner_id")
-        .withColumns({"owned": F.col("history.product_id"), "votes": F.concat(votes, fallbacks)})
-        .select("partner_id", "owned", F.inline("votes"))
-        .join(model, ["seed", "is_rank"])
-        .where(~F.array_contains("owned", F.col("product_id")))
-        .groupBy("partner_id", "product_id")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
+        schools.withColumn("owned", F.col("history.item"))
+        .join(reduce(DataFrame.union, lists), "user")
+        .select("partner_id", "current", F.posexplode(F.slice(new, 1, limit)))
+        .join(products, F.col("col.item") == F.col("item"))
+        .select(
+            "partner_id",
+            (F.col("pos") + 1).alias("position"),
+            "product_id",
+            F.col("col.rating").cast("double").alias("score"),
+            F.array_contains("current", F.col("item")).cast("int").alias("hit"),
+        )
     )
 
 
-def _vote(seed: Column, is_rank: bool, weight: Column) -> Column:
-    return F.struct(seed.alias("seed"), F.lit(is_rank).alias("is_rank"), weight.alias("weight"))
-
+def _histories(crm: Crm, products: DataFrame) -> DataFrame:
+    """Per school, its `history` with a rating per item, and its `current` items.
 
-def _histories(crm: Crm) -> DataFrame:
-    """Per school, its earlier products, newest first, and its `current` ones.
-
-    Neither list is longer than the product table. Products of equal age are shuffled.
+    Neither list is longer than the product table.
     """
     season = F.col("season")
-    last_time = F.max(F.when(season < crm.season(), season)).cast("long")
-    products = (
-        facts.on_leads(crm, facts.product_adoptions(crm))
-        .groupBy("partner_id", "product_id")
-        .agg((crm.season(back=1) - last_time).alias("age"), F.max(season).alias("season"))
-    )
-    entry = F.struct(
-        F.least("age", F.lit(MAX_AGE)).alias("age"),
-        F.hash("partner_id", "product_id").alias("lot"),
-        "product_id",
+    age = crm.season(back=1) - F.max(F.when(season < crm.season(), season)).cast("long")
+    items = (
+        facts.on_leads(crm, crm["own_adoption"].join(products, "product_id"))
+        .groupBy("partner_id", "item")
+        .agg((1 + CONFIDENCE * F.pow(DECAY, age)).alias("rating"), F.max(season).alias("season"))
     )
+    entry = F.when(F.isnotnull("rating"), F.struct("item", "rating"))
     # Lists do not shrink when they are merged, so they are built only after the shuffle.
     return (
-        facts.of_known_partners(crm, products.repartition("partner_id"))
+        facts.of_known_partners(crm, items.repartition("partner_id"))
         .groupBy("partner_id")
         .agg(
-            F.sort_array(F.collect_list(F.when(F.isnotnull("age"), entry))).alias("history"),
-            F.collect_list(F.when(season == crm.season(), F.col("product_id"))).alias("current"),
+            F.sort_array(F.collect_list(entry)).alias("history"),
+            F.collect_list(F.when(season == crm.season(), F.col("item"))).alias("current"),
         )
         .where(F.size("history") > 0)
     )
 
 
-def _companions(schools: DataFrame) -> DataFrame:
-    """For each `seed` product, the `share` that its most frequent companions have among all.
-
-    Pairing a product with its context alone keeps the work linear in the length of a history.
-    """
-    neighbour = F.get("products", F.col("index") + F.col("distance")).alias("neighbour")
-    ends = "product", "neighbour"
-    pairs = (
-        schools.select(F.col("history.product_id").alias("products"))
-        .select("products", F.posexplode("products").alias("index", "product"))
-        .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(CONTEXT))))
-        .select("product", neighbour)
-        .dropna()
-        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-        .count()
-    )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("seed", "product_id")
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("seed"))
-    counts = pairs.select(both_ways, "count").withColumn("share", share)
-    closest = top_per_group(counts, ["seed"], [F.desc("count"), "product_id"], COMPANIONS)
-    return closest.select("seed", F.lit(False).alias("is_rank"), "product_id", "share")
+def _numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a distinct 32-bit number for each 64-bit `key`, as the factorisation needs."""
+    shards = shuffle_partitions(rows.sparkSession)
+    shard = F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
+    place = F.row_number().over(Window.partitionBy(shard).orderBy(key))
+    return rows.withColumn(name, place * shards + shard)
 
 
-def _best_sellers(schools: DataFrame) -> DataFrame:
-    """Every adopted product, with its rank by number of schools as the `seed`."""
-    counts = schools.select(F.inline("history")).groupBy("product_id").count()
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), "product_id")).cast("long")
-    return counts.select(
-        rank.alias("seed"), F.lit(True).alias("is_rank"), "product_id", (1 / rank).alias("share")
-    )
+def _fit(schools: DataFrame, count: int, rank: int) -> ALSModel:
+    blocks = min(1 + count // SCHOOLS_PER_BLOCK, shuffle_partitions(schools.sparkSession))
+    # In a fixed order, the same history gives the same sums and so the same scores.
+    ordered = schools.repartition(blocks, "user").sortWithinPartitions("user")
+    als = ALS(rank=rank, maxIter=ITERATIONS, regParam=REGULARIZATION, implicitPrefs=True, seed=1)
+    return als.setNumBlocks(blocks).fit(ordered.select("user", F.inline("history")))

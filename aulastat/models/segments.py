@@ -1,17 +1,17 @@
 """Segments of schools that adopt a similar mix of categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from aulastat.operators.adoptions import numbered_names, via_product
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.plans import facts
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
-# Beyond this many category names, the rarest share one axis while the segments are being found.
-MAX_AXES = 512
 # The search ends once no centre moves by more than this much.
 TOLERANCE = 0.002
 
@@ -24,7 +24,8 @@ def partner_segments(
     `distance` is the squared distance from a school's shares to the mean of its segment.
     """
     crm = Crm(spark, source)
-    schools = _with_segment(materialize(_category_mixes(crm)), segments, seed)
+    names = numbered_names(crm["category"].dropna(subset="name"))
+    schools = _with_segment(materialize(_category_mixes(crm, names)), segments, seed)
     means = broadcast_if_small(_segment_means(schools), crm["category"])
     squares = F.map_zip_with("mix", "mean", lambda _, a, b: (F.zeroifnull(a) - b) ** 2)
     return schools.join(means, "segment").select(
@@ -32,26 +33,33 @@ def partner_segments(
     )
 
 
-def _category_mixes(crm: Crm) -> DataFrame:
-    """Per school, its `adoptions` and their `mix`: a map from category name to share."""
-    adoptions = facts.in_named_category(crm, facts.adoptions_once(crm))
-    counts = adoptions.groupBy("partner_id", "category").count()
+def _category_mixes(crm: Crm, names: DataFrame) -> DataFrame:
+    """Per school, its `adoptions` and each name's share of them, as a map and as `features`."""
+    [axes] = names.agg(F.zeroifnull(F.max("number")) + 1).first()
+    adoptions = via_product(facts.adoptions_once(crm), crm["product"], names)
     return (
-        facts.of_known_partners(crm, counts)
+        facts.of_known_partners(crm, adoptions.groupBy("partner_id", "number").count())
         .groupBy("partner_id")
         .agg(F.sum("count").alias("adoptions"), _shares("count").alias("mix"))
+        .withColumn("features", _sparse_vector(F.col("mix"), axes))
     )
 
 
-def _with_segment(schools: DataFrame, segments: int, seed: int) -> DataFrame:
-    usage = schools.select(F.explode("mix")).groupBy("key").count()
-    axes = [row.key for row in usage.orderBy(F.desc("count"), "key").take(MAX_AXES)]
-    if not axes:
-        return schools.withColumn("segment", F.lit(0))
-    shares = F.transform(F.lit(axes), lambda name: F.zeroifnull(F.try_element_at("mix", name)))
-    rest = 1 - _total(F.col("shares"))
-    vector = array_to_vector(F.array_append("shares", rest)).alias("features")
-    points = materialize(schools.withColumn("shares", shares).select(*schools.columns, vector))
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """Spark has no function that builds one, but reads one from the JSON of its stored form."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.map_keys(entries).alias("indices"),
+        F.map_values(entries).alias("values"),
+    )
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _with_segment(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    if points.isEmpty():
+        return points.withColumn("segment", F.lit(0))
     # Spark's block solver fails if there are fewer distinct points than segments.
     kmeans = KMeans(k=segments, seed=seed, tol=TOLERANCE, solver="row", predictionCol="segment")
     return materialize(kmeans.fit(points).transform(points).drop("features"))
@@ -59,14 +67,14 @@ def _with_segment(schools: DataFrame, segments: int, seed: int) -> DataFrame:
 
 def _segment_means(schools: DataFrame) -> DataFrame:
     """A school's shares add up to 1, so a segment's `mean` is the shares of its summed shares."""
-    parts = schools.select("segment", F.explode("mix").alias("category", "share"))
-    sums = parts.groupBy("segment", "category").agg(F.sum("share").alias("share"))
+    parts = schools.select("segment", F.explode("mix").alias("number", "share"))
+    sums = parts.groupBy("segment", "number").agg(F.sum("share").alias("share"))
     return sums.groupBy("segment").agg(_shares("share").alias("mean"))
 
 
 def _shares(amount: str) -> Column:
-    """Aggregate: a map from each `category` of the group to its part of the group's `amount`."""
-    amounts = F.map_from_entries(F.collect_list(F.struct("category", amount)))
+    """Aggregate: a map from each `number` of the group to its part of the group's `amount`."""
+    amounts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("number", amount))))
     return F.transform_values(amounts, lambda _, part: part / F.sum(amount))
 
 

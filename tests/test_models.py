@@ -5,14 +5,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from aulastat.models.attrition import adoption_loss_model
+from aulastat.models.attrition import _adopting_seasons, adoption_loss_model
 from aulastat.models.forecasts import win_chances
 from aulastat.models.head_counts import missing_students_model
 from aulastat.models.recommendations import product_recommendations
 from aulastat.models.segments import partner_segments
 from aulastat.plain_sql import plain_sql
+from aulastat.sources import Crm
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.tables import SEASON, awkward_tables, write_tables
+from tests.tables import SEASON, awkward_tables, frame, write_tables
 
 
 def facts(folder, name):
@@ -166,9 +167,69 @@ def test_segments_on_awkward_tables(spark, awkward, at_either_size):
     assert spread < 1
 
 
-def test_win_chances_with_loops_dead_ends_and_moves_after_the_end():
+def test_groups_that_differ_only_in_the_rarest_of_many_names_get_their_own_segments(spark, tmp_path):
+    schools, names = range(60), range(606)
+    products = [(school, name) for school in schools for name in [*range(6, 606), *[school % 6] * 99]]
+    folder = write_tables(
+        tmp_path,
+        category=[(name, f"Tema {name}") for name in names],
+        product=[(name, None, name) for name in names],
+        partner=[(school,) for school in schools],
+        crm_lead=[(school, school) for school in schools],
+        own_adoption=[(number, *each) for number, each in enumerate(products)],
+    )
+    assert checked_segments(spark, folder) == (set(range(6)), pytest.approx(0))
+
+
+def test_every_product_and_every_earlier_season_counts_towards_the_risk(spark, tmp_path):
+    breadths = {1: 65, 2: 1000, 3: 1}
+    adopted = [(lead, product) for lead, count in breadths.items() for product in range(count)]
+    folder = write_tables(
+        tmp_path,
+        category=[(1, "Artes")],
+        product=[(product, None, 1) for product in range(1000)],
+        partner=[(1,), (2,)],
+        crm_lead=[(1, 1, SEASON - 1), (2, 2, SEASON - 1), (3, 2, SEASON - 30)],
+        own_adoption=[(number, *each) for number, each in enumerate(2 * adopted)],
+    )
+    examples = _adopting_seasons(Crm(spark, folder)).where(f"season = {SEASON - 1}")
+    found = rows_of(examples.selectExpr("partner_id", "round(exp(breadth))", "adopting_share"))
+    assert found == [(1, 65, 0.5), (2, 1000, 0.67)]
+
+
+def test_a_companion_at_the_far_end_of_a_history_is_recommended(spark, tmp_path):
+    histories = [[100 + n % 2, *range(12), 200 + n % 2] for n in range(40)] + [[100], [101]]
+    entries = [
+        (school, product, SEASON - 1 - age)
+        for school, products in enumerate(histories)
+        for age, product in enumerate(products)
+    ]
+    folder = write_tables(
+        tmp_path,
+        product=[(product,) for product in range(202)],
+        partner=[(school,) for school in range(len(histories))],
+        crm_lead=[(lead, school, season) for lead, (school, _, season) in enumerate(entries)],
+        own_adoption=[(lead, lead, product) for lead, (_, product, _) in enumerate(entries)],
+    )
+    offers = product_recommendations(spark, folder, limit=20, rank=4).where("product_id >= 200")
+    score = {(school, product): score for school, _, product, score, _ in rows_of(offers)}
+    assert score[40, 200] > score[40, 201] and score[41, 201] > score[41, 200]
+
+
+def chances(spark, routes, outcomes):
+    routes = frame(spark, "from_stage long, to_stage long, count long", routes)
+    stages = frame(spark, "stage_id long, outcome string", list(enumerate(outcomes)))
+    return [chance for _, chance in rows_of(win_chances(routes, stages))]
+
+
+def test_win_chances_with_loops_dead_ends_and_moves_after_the_end(spark):
     outcomes = [None, None, "won", "lost", None, None, None]
-    moves = np.zeros((7, 7), dtype=int)
-    for origin, target in [(0, 1), (0, 3), (1, 0), (1, 2), (3, 2), (4, 5), (5, 4)]:
-        moves[origin, target] = 2
-    assert win_chances(moves, outcomes) == pytest.approx([1 / 3, 2 / 3, 1, 0, 0, 0, 0])
+    routes = [(*ends, 2) for ends in [(0, 1), (0, 3), (1, 0), (1, 2), (3, 2), (4, 5), (5, 4)]]
+    assert chances(spark, routes, outcomes) == pytest.approx([1 / 3, 2 / 3, 1, 0, 0, 0, 0])
+
+
+def test_win_chances_along_thousands_of_stages(spark):
+    onward = [(stage, stage - 1, 9999) for stage in range(2, 4002)]
+    routes = onward + [(stage, 0, 1) for stage, *_ in onward]
+    expected = [0, *(0.9999**steps for steps in range(4001))]
+    assert chances(spark, routes, ["lost", "won", *[None] * 4000]) == pytest.approx(expected)
