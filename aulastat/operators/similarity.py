@@ -9,7 +9,10 @@ from aulastat.operators.skew import lookup
 from aulastat.session import shuffle_partitions
 from aulastat.sinks import materialize
 
-HASHES_PER_BAND = 5
+# Each further hash in a band makes chance collisions about this many times rarer. Bands lengthen
+# with the number of sets, so that candidates grow about as fast as the true pairs do.
+CHANCE_FACTOR = 5
+HASHES_PER_BAND = range(5, 11)
 # The chance of missing a pair right at the threshold; more similar pairs are missed far less.
 MISS_RATE = 0.02
 # Larger buckets and groups of equal sets are cut into tiles of about this size, one task each.
@@ -29,11 +32,11 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         sets.groupBy("digest", "items").agg(F.min("id").alias("shape"), F.count("*").alias("ids"))
     )
     repeated = shapes.where(F.col("ids") > 1).select("shape", "shape").toDF("shape_a", "shape_b")
-    pairs = _candidate_pairs(shapes, threshold).unionByName(repeated)
+    pairs = candidates = materialize(_candidate_pairs(shapes, threshold).unionByName(repeated))
     details = shapes.select("shape", "items", _tile_count("ids").alias("tiles"))
     for side in "ab":
         of_side = details.toDF(*(f"{name}_{side}" for name in details.columns))
-        pairs = pairs.join(of_side, f"shape_{side}")
+        pairs = lookup(pairs, of_side, f"shape_{side}", sample=candidates)
     pairs = pairs.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
     union = F.size("items_a") + F.size("items_b") - F.col("shared")
     pairs = pairs.withColumn("similarity", F.col("shared") / union)
@@ -67,14 +70,16 @@ def _candidate_pairs(shapes: DataFrame, threshold: float) -> DataFrame:
 
 def _band_entries(shapes: DataFrame, threshold: float) -> DataFrame:
     """One row per shape and band, with the `bucket` that the band's MinHash values name."""
-    bands = ceil(log(MISS_RATE) / log(1 - threshold**HASHES_PER_BAND))
+    wanted = 1 + ceil(log(1 + shapes.count(), CHANCE_FACTOR))
+    hashes = min(max(wanted, HASHES_PER_BAND[0]), HASHES_PER_BAND[-1])
+    bands = ceil(log(MISS_RATE) / log(1 - threshold**hashes))
     one = F.lit(1).cast("long")
     bitmap = F.aggregate(
         "items",
         F.lit(0).cast("long"),
         lambda bits, item: bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(item))),
     )
-    minima = [F.min(F.xxhash64("seeded", F.lit(number))) for number in range(HASHES_PER_BAND)]
+    minima = [F.min(F.xxhash64("seeded", F.lit(number))) for number in range(hashes)]
     # The shuffle comes before the rows multiply; the grouping then needs none of its own.
     return (
         shapes.select("shape", "items", F.size("items").alias("size"), bitmap.alias("bitmap"))
@@ -89,12 +94,20 @@ def _band_entries(shapes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _member_pairs(shape_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn each matching pair of shapes into the pairs of the ids that have them."""
+    """Turn each matching pair of shapes into the pairs of the ids that have them, tile by tile."""
     members = members.select("shape", "id", _own_tile("id", _tile_count("ids")))
+    tiles = members.groupBy(F.concat_ws("/", "shape", "tile")).agg(F.collect_list("id"))
+    tiles, pairs = materialize(tiles.toDF("tile", "ids")), shape_pairs.drop("items_a", "items_b")
+    for side in "ab":
+        key = F.concat_ws("/", f"shape_{side}", "tile").alias(f"tile_{side}")
+        pairs = pairs.select("*", _every_tile(f"tiles_{side}")).select(*pairs.columns, key)
+    pairs = stored = materialize(pairs)
+    for side in "ab":
+        pairs = lookup(pairs, tiles.toDF(f"tile_{side}", side), f"tile_{side}", sample=stored)
     pairs = (
-        shape_pairs.join(members.drop("tile").toDF("shape_a", "a"), "shape_a")
-        .select("*", _every_tile("tiles_b"))
-        .join(members.toDF("shape_b", "b", "tile"), ["shape_b", "tile"])
+        pairs.repartition(shuffle_partitions(pairs.sparkSession), "tile_a", "tile_b")
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
         .where((F.col("shape_a") != F.col("shape_b")) | (F.col("a") < F.col("b")))
     )
     return pairs.select(

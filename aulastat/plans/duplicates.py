@@ -1,19 +1,18 @@
 """Partner records that stand for the same school and so split its adoption history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
 from aulastat.functions.text import folded, plain_name
 from aulastat.operators.components import connected_components, link_by_key
+from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup, with_group_totals
 from aulastat.plans import facts
 from aulastat.plans.reports import partner_report
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
-# In a shorter name, one letter is too large a part to be taken for a slip.
-MIN_LENGTH_FOR_TYPOS = 12
 # A name is a stock name if it is in use in more than this share, and this number, of places.
 STOCK_NAME_SHARE = 0.03
 STOCK_NAME_PLACES = 3
@@ -55,25 +54,39 @@ def merged_school_status_change(
 
 def _clustered_records(crm: Crm) -> DataFrame:
     """Every `partner_id` with its `cluster_id`."""
-    keys = [F.concat(F.lit(f"{name}:"), folded(F.col(name))) for name in ("school_code", "email")]
-    keyed = crm["partner"].select("partner_id", F.explode(F.array(*keys))).toDF("node", "key")
+    keyed = crm["partner"].select("partner_id", F.explode(_marks())).toDF("node", "key")
     heads = connected_components(link_by_key(keyed)).withColumnRenamed("node", "partner_id")
     records = crm["partner"].join(heads, "partner_id", "left")
     return records.select("partner_id", F.coalesce("head", "partner_id").alias("cluster_id"))
 
 
-def partner_name_matching(spark: SparkSession, source: Source) -> DataFrame:
+def _marks() -> Column:
+    """A record's code and e-mail, as far as it has them."""
+    marks = [F.concat(F.lit(f"{name}:"), folded(F.col(name))) for name in ("school_code", "email")]
+    return F.array_compact(F.array(*marks))
+
+
+def partner_name_matching(spark: SparkSession, source: Source, min_score: float = 0.9) -> DataFrame:
     """The records that share their commune and, but for the way it was typed, their name.
 
-    Names match regardless of case, accents, punctuation and remarks, and with one letter missing,
-    added, changed or moved. Numbers in them must agree.
+    Case, accents, punctuation and remarks are ignored, and numbers must agree. Names with one
+    letter missing, added, changed or moved match if they have `min_score` of their letters in
+    common. A record without a known place takes the commune of its matches, if they have only one.
 
     Returns one row per record that has a match; `match_id` is the lowest id in its group. Where
     `is_stock_name` is set, many communes have a school of that name, as with "rural school", so
-    one commune may well have two: check those groups before merging them.
+    one commune may well have two. Such records must also share a code or e-mail, or have neither.
     """
-    records = materialize(_placed_records(Crm(spark, source)))
-    heads = connected_components(link_by_key(_spelling_keys(records)))
+    crm = Crm(spark, source)
+    name = F.col("display_name")
+    names = name.alias("name"), plain_name(name).alias("plain_name"), _marks().alias("marks")
+    records = facts.located_partners(crm)
+    records = materialize(records.select("partner_id", *names, "commune_id", "commune", "region"))
+    spellings = materialize(_spellings(records.dropna(subset="plain_name")))
+    most_places = max(STOCK_NAME_PLACES, STOCK_NAME_SHARE * crm["place"].count())
+    settings = _settings(spellings, most_places, min_score)
+    records = materialize(records.drop("commune_id").join(settings, "partner_id"))
+    heads = connected_components(_name_links(records, min_score))
     members = heads.union(heads.select("head", "head").distinct()).toDF("partner_id", "match_id")
     return with_group_totals(
         materialize(members.join(records, "partner_id")),
@@ -83,36 +96,60 @@ def partner_name_matching(spark: SparkSession, source: Source) -> DataFrame:
     ).select("partner_id", "match_id", "match_size", "is_stock_name", "name", "commune", "region")
 
 
-def _placed_records(crm: Crm) -> DataFrame:
-    """The records with a `plain_name` and a `commune_id`, and whether the name `is_widespread`.
-
-    A record without a known place takes the commune of its namesakes, if they have only one.
-    """
-    name, commune = F.col("display_name"), F.col("commune_id")
-    names = name.alias("name"), plain_name(name).alias("plain_name")
-    records = facts.located_partners(crm).select("partner_id", *names, commune, "commune", "region")
-    records = materialize(records).dropna(subset="plain_name")
-    usage = records.groupBy("plain_name").agg(
-        F.count_distinct(commune).alias("places"), F.min(commune).alias("only_place")
-    )
-    most_places = max(STOCK_NAME_PLACES, STOCK_NAME_SHARE * crm["place"].count())
-    borrowed = F.when(F.col("places") == 1, F.col("only_place"))
+def _spellings(records: DataFrame, *more: Column) -> DataFrame:
+    """A key for the name and for each way to leave out a letter: names a slip apart share one."""
+    name, gap = F.col("plain_name"), F.col("gap")
+    spelling = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, 1))
     return (
-        lookup(records, usage, "plain_name")
-        .withColumn("is_widespread", F.col("places") > most_places)
-        .withColumn("commune_id", F.coalesce(commune, borrowed))
-        .dropna(subset="commune_id")
+        records.withColumn("numbers", F.regexp_replace(name, r"\P{N}+", ""))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .select(
+            *("partner_id", "commune_id", *more),
+            F.xxhash64("numbers", spelling).alias("key"),
+            F.length(spelling).alias("common"),
+            F.length(name).alias("letters"),
+        )
     )
 
 
-def _spelling_keys(records: DataFrame) -> DataFrame:
-    """Keys for the name and for each way to leave out one letter: names a slip apart share one."""
-    name, gap = F.col("plain_name"), F.col("gap")
-    gaps = F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, F.length(name)).otherwise(0)
-    spelling = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, 1))
+def _score(other_letters: str) -> Column:
+    """The share of their letters that two names with the same key have in common."""
+    return 2 * F.col("common") / (F.col("letters") + F.col(other_letters))
+
+
+def _settings(spellings: DataFrame, most_places: float, min_score: float) -> DataFrame:
+    """Per record: its own or borrowed `commune_id`, and whether its name `is_widespread`."""
+    commune = F.col("commune_id")
+    usage = spellings.groupBy("key").agg(
+        F.count_distinct(commune).alias("places"),
+        F.min(commune).alias("lowest"),
+        F.max(commune).alias("highest"),
+        F.min(F.when(commune.isNotNull(), F.col("letters"))).alias("shortest"),
+        (F.min("partner_id") < F.max("partner_id")).alias("is_shared"),
+    )
+    usage = joined_by_own_size(materialize(usage.where("is_shared")))
+
+    def of_matches(column: str) -> Column:
+        return F.when(_score("shortest") >= min_score, F.col(column))
+
+    lowest, highest = F.min(of_matches("lowest")), F.max(of_matches("highest"))
     return (
-        records.withColumn("numbers", F.regexp_replace(name, r"\P{N}+", ""))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), gaps)))
-        .select("partner_id", F.xxhash64("commune_id", "numbers", spelling))
-        .toDF("node", "key")
+        lookup(spellings, usage, "key", "left")
+        .groupBy("partner_id")
+        .agg(
+            F.coalesce(F.min(commune), F.when(lowest == highest, lowest)).alias("commune_id"),
+            (F.zeroifnull(F.max(of_matches("places"))) > most_places).alias("is_widespread"),
+        )
     )
+
+
+def _name_links(records: DataFrame, min_score: float) -> DataFrame:
+    """Edges to the shortest name under each key of a commune, with which all others score best."""
+    mark = F.explode_outer(F.when(F.col("is_widespread"), F.col("marks"))).alias("mark")
+    keyed = _spellings(records, mark).withColumn("key", F.xxhash64("key", "commune_id", "mark"))
+    own = F.struct("letters", "partner_id")
+    hubs = keyed.groupBy("key").agg(F.min(own).alias("hub"), F.max(own).alias("last"))
+    hubs = joined_by_own_size(materialize(hubs.where("hub < last").drop("last")))
+    links = lookup(keyed, hubs, "key").where(_score("hub.letters") >= min_score)
+    ends = (end("partner_id", "hub.partner_id") for end in (F.greatest, F.least))
+    return links.select(*ends).toDF("high", "low").where("high > low").distinct()

@@ -84,6 +84,25 @@ def test_names_match_within_a_commune_despite_typing(spark, tmp_path, at_either_
     ]
 
 
+def test_short_placeless_and_stock_names(spark, tmp_path):
+    # The school names, codes and addresses are made up for the test.
+    records = {
+        1: ("Liceo Luz", 1),
+        2: ("Lico Luz", 1),
+        3: ("Colegio Olveleña", 2),
+        4: ("Colegio Olvleña", None),
+        5: ("Escuela Truomel", None),
+        6: ("Escuela Troumel", None),
+        7: ("Escuela Rural", 1, None, None, "a1", "a@school.example"),
+        8: ("Escuela Rural", 1, None, None, "b2", "b@school.example"),
+        9: ("Escuela Rurl", 1, None, None, "c3", "B@school.example"),
+        **{10 + place: ("Escuela Rural", place) for place in (2, 3, 4)},
+    }
+    partners = [(each, name, None, *rest) for each, (name, *rest) in records.items()]
+    folder = write_tables(tmp_path, partner=partners, place=[(1,), (2,), (3,), (4,)])
+    assert matched_pairs(spark, folder) == {(1, 2), (3, 4), (5, 6), (8, 9)}
+
+
 def pairs_within_groups(rows):
     groups = defaultdict(list)
     for member, group in rows:
