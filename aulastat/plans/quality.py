@@ -144,19 +144,25 @@ def stage_outcome_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lead_feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Leads whose snapshot is no older than their last change and yet shows other values.
+    """Leads whose snapshot shows values that the change feed never delivered.
 
-    The feed has missed a change of theirs, so every table that is built from the feed alone is
-    wrong about them. `differs_in` names the columns.
+    Every table that is built from the feed alone is wrong about them. The `reason` is
+    `values_differ` if the snapshot is no older than the lead's last change and yet disagrees with
+    it, in the columns `differs_in`. It is `never_delivered` if the lead was updated within the
+    time that the feed covers, and has no change at all.
     """
     crm = Crm(spark, source)
-    change = F.col("change")
+    feed, change, updated_at = crm["lead_change"], F.col("change"), F.col("updated_at")
     differing = [F.when(~F.col(name).eqNullSafe(change[name]), name) for name in LEAD_VALUES]
+    disagrees = (updated_at >= change["changed_at"]) & (F.size("differs_in") > 0)
+    span = (feed.agg(end("changed_at")).scalar() for end in (F.min, F.max))
+    is_missing = change.isNull() & updated_at.between(*span)
+    reason = F.when(disagrees, "values_differ").when(is_missing, "never_delivered").alias("reason")
+    last_change = "change.change_id", "change.changed_at"
     return (
         crm["crm_lead"]
-        .join(last_changes(crm["lead_change"]), "lead_id")
-        .where(F.col("updated_at") >= change["changed_at"])
+        .join(last_changes(feed), "lead_id", "left")
         .withColumn("differs_in", F.array_compact(F.array(*differing)))
-        .where(F.size("differs_in") > 0)
-        .select("lead_id", "updated_at", "change.change_id", "change.changed_at", "differs_in")
+        .select("lead_id", "updated_at", *last_change, "differs_in", reason)
+        .dropna(subset="reason")
     )
