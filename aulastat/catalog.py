@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from aulastat.jobs import backfill, exports, loads, merges, refresh
+from aulastat.jobs import backfill, dashboard, exports, loads, merges, refresh, snapshots
 from aulastat.models import attrition, forecasts, head_counts, recommendations, segments
 from aulastat.plans import (
     affinities,
@@ -24,7 +24,7 @@ from aulastat.streaming import adoptions, leads
 _MODULES = (
     *(reports, saved_views, datasets, sales, call_lists, loyalty, funnel),
     *(quality, trees, duplicates, estimates, affinities),
-    *(refresh, loads, merges, backfill, exports),
+    *(refresh, dashboard, loads, merges, snapshots, backfill, exports),
     *(adoptions, leads),
     *(forecasts, attrition, head_counts, recommendations, segments),
 )

@@ -29,6 +29,11 @@ def has_bit(word: Column | str, number: Column) -> Column:
     return F.bit_get(word, number.bitwiseAND(WORD_BITS - 1)) == 1
 
 
+def nth_bit(word: Column | str, ordinal: Column | str) -> Column:
+    """The number of a word's first, second, ... set bit: the digits that come before that one."""
+    return F.length(F.call_function("substring_index", F.reverse(F.bin(word)), F.lit("1"), ordinal))
+
+
 def singleton(number: Column, highest: int) -> dict[str, Column]:
     """The set of just `number`, which is at most `highest`, as named word columns."""
     return {

@@ -27,6 +27,11 @@ class In:
         """Whether `name` is listed."""
         return name.isin(*self.names)
 
+    def sql(self, name: str, marker: str) -> tuple[str, dict[str, str]]:
+        """The same condition as SQL text, and the values of its parameter markers."""
+        values = {f"{marker}_{number}": each for number, each in enumerate(self.names)}
+        return f"{name} IN ({', '.join(f':{each}' for each in values) or 'NULL'})", values
+
 
 @dataclass(frozen=True)
 class Like:
@@ -43,9 +48,15 @@ class Like:
 
     def condition(self, name: Column) -> Column:
         """Whether `name` matches."""
+        return name.like(self._strict_pattern())
+
+    def sql(self, name: str, marker: str) -> tuple[str, dict[str, str]]:
+        """The same condition as SQL text, and the value of its parameter marker."""
+        return f"{name} LIKE :{marker}", {marker: self._strict_pattern()}
+
+    def _strict_pattern(self) -> str:
         # Spark rejects a backslash in front of a character that needs no escaping.
-        pattern = re.sub(r"(\\[%_\\])|\\", r"\1", self.pattern)
-        return name.like(pattern)
+        return re.sub(r"(\\[%_\\])|\\", r"\1", self.pattern)
 
 
 CategoryFilter = In | Like

@@ -56,8 +56,12 @@ def is_adopted(status: str) -> Column:
     return F.col(status).eqNullSafe(ADOPTED)
 
 
+def label_cells(labels: ChangeLabels) -> list[str]:
+    """The labels as a list with index 4 * previous + current, where 0 stands for no leads."""
+    statuses = (NO_LEAD, ADOPTED, NOT_ADOPTED, NO_INFO)
+    return [labels[before, after] for before in statuses for after in statuses]
+
+
 def change_label(previous: Column, current: Column, labels: ChangeLabels) -> Column:
     """Look up the label for a pair of statuses, either of which may be null."""
-    statuses = (NO_LEAD, ADOPTED, NOT_ADOPTED, NO_INFO)
-    cells = F.lit([labels[before, after] for before in statuses for after in statuses])
-    return cells[F.coalesce(previous, F.lit(0)) * len(statuses) + F.coalesce(current, F.lit(0))]
+    return F.lit(label_cells(labels))[4 * F.zeroifnull(previous) + F.zeroifnull(current)]

@@ -20,43 +20,30 @@ def season_status_backfill(
     """Store each school's status in every season beside that in the season before; return it all.
 
     Each season is a table of its own, `status_by_season/season=<year>`. A run writes the seasons
-    that are not there yet and those listed in `redo`, and leaves the others untouched. Unlike in
-    the partner report, schools that dropped out keep their id.
+    that are missing, whose statuses have changed, or that are listed in `redo`, and leaves the
+    others untouched. Unlike in the partner report, schools that dropped out keep their id.
     """
     crm = facts.until(Crm(spark, source))
     folder = f"{output_folder(spark, output)}/status_by_season"
     redo = set(redo)
     if any(crm.current_season is None or season > crm.current_season for season in redo):
         raise ValueError("only seasons up to the current one can be redone")
-    tables = {
-        season: Table(spark, f"{folder}/season={season}")
-        for season in sorted(_compared_seasons(crm) | redo)
-    }
-    due = {year: table for year, table in tables.items() if year in redo or not table.exists()}
-    if due:
-        _write_seasons(crm, due)
-    paths = [path for table in tables.values() for path in table.folders()]
-    return spark.read.schema(COMPARISON_SCHEMA).parquet(*paths)
-
-
-def _compared_seasons(crm: Crm) -> set[int]:
-    """The seasons with leads, and the seasons after them, up to the current one."""
-    worked = {row.season for row in crm["crm_lead"].select("season").distinct().collect()}
-    return worked | {season + 1 for season in worked if season < crm.current_season}
-
-
-def _write_seasons(crm: Crm, tables: dict[int, Table]) -> None:
-    """Work out the statuses once, so that each season then reads only two small folders."""
-    needed = {season - back for season in tables for back in (0, 1)}
-    crm = crm.where(F.col("season").isin(needed), "crm_lead")
     with scratch_scope():
+        # The statuses are worked out once, so that each season then reads only two small folders.
         statuses = facts.season_statuses(crm).select("partner_id", "status", "season")
         statuses = materialize(facts.of_known_partners(crm, statuses), partition_by=["season"])
-
-        def write(year: int) -> None:
-            season = F.lit(year).cast("long")
-            pairs = pair_seasons(statuses.where(in_seasons(season, back=1)), season)
-            columns = F.lit(year).alias("season"), "partner_id", "status_prev", "status_current"
-            tables[year].replace(pairs.select(*columns))
-
-        side_by_side(crm.spark, write, tables)
+        digest = F.bit_xor(F.xxhash64("partner_id", "status"))
+        digests = dict(statuses.groupBy("season").agg(digest).collect())
+        years = {*digests, *(year + 1 for year in digests if year < crm.current_season), *redo}
+        tables = {year: Table(spark, f"{folder}/season={year}") for year in sorted(years)}
+
+        def write_if_due(year: int) -> None:
+            label, season = repr((digests.get(year - 1), digests.get(year))), F.lit(year).cast("long")
+            if year in redo or not tables[year].holds(label):
+                pairs = pair_seasons(statuses.where(in_seasons(season, back=1)), season)
+                columns = F.lit(year).alias("season"), "partner_id", "status_prev", "status_current"
+                tables[year].replace(pairs.select(*columns), label=label)
+
+        side_by_side(spark, write_if_due, tables)
+    paths = [path for table in tables.values() for path in table.folders()]
+    return spark.read.schema(COMPARISON_SCHEMA).parquet(*paths)

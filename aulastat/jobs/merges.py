@@ -7,13 +7,14 @@ from aulastat.operators.changes import (
     ahead_of_feed,
     is_delete,
     last_changes,
-    pending_changes,
+    merged_leads,
     stage_spells,
     with_last_change,
 )
 from aulastat.operators.joins import touched_by
-from aulastat.operators.sizes import fits_broadcast
+from aulastat.operators.sizes import estimated_bytes
 from aulastat.plans import facts
+from aulastat.session import broadcast_threshold
 from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import Crm, Source
 
@@ -23,47 +24,67 @@ STATUS_KEYS = ["partner_id", "season"]
 def lead_change_merge(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Merge the change feed into the stored table `crm_lead`, and return that table.
 
-    The first run starts it as a copy of the snapshot. Only the affected leads are written, in one
-    commit. The table remembers each lead's last change, even a delete, so the feed may be merged
-    in any pieces, in any order and any number of times.
+    The table starts from the snapshot, and again whenever the snapshot's files change. It
+    remembers each lead's last change, even a delete, so the feed may be merged in any pieces, in
+    any order and any number of times.
+
+    While the changes are few, only the affected leads are written. Beyond that the table is
+    written whole, once, so that no read ever has to shuffle its long notes.
     """
     crm = Crm(spark, source)
     table = Table(spark, f"{output_folder(spark, output)}/crm_lead")
-    table.upsert(ahead_of_feed(crm["crm_lead"]), ["lead_id"], version=0)
-    feed, leads = crm["lead_change"], table.read(with_deleted=True)
-    if fits_broadcast(feed) and not fits_broadcast(leads):
-        # A small feed picks out its leads by broadcast, which spares the table a shuffle.
-        leads = table.read(only=lambda rows: touched_by(rows, feed, "lead_id"), with_deleted=True)
-    changes = pending_changes(leads, last_changes(feed))
-    table.upsert(changes, ["lead_id"], delete=is_delete(), columns=leads.columns)
-    return table.read().drop("change_id")
+    label, feed = crm.fingerprint(["crm_lead"]), crm["lead_change"]
+    is_few = False
+    if not table.holds(label):
+        leads = ahead_of_feed(crm["crm_lead"]).withColumn("op", F.lit("insert"))
+        if table.exists():
+            merged = table.read(with_deleted=True).withColumnRenamed("updated_at", "changed_at")
+            feed = feed.union(merged.dropna(subset="change_id").select(feed.columns))
+    elif is_few := estimated_bytes(feed) + table.upserted_bytes() <= broadcast_threshold(spark) / 2:
+        leads = table.read(only=touched_by(feed, "lead_id"), with_deleted=True)
+    else:
+        leads = table.read(with_deleted=True)
+    rows = merged_leads(leads, last_changes(feed), changed_only=is_few)
+    table.upsert(rows, ["lead_id"], delete=is_delete(), label=label, afresh=not is_few)
+    return table.read().drop("change_id", "op")
 
 
 def partner_status_upsert(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Bring the stored table `partner_status` in line with the change feed; return what changed.
+    """Bring the stored table `partner_status` in line with the change feed; return what it changes.
 
     The first run starts it with each school's status per season in the snapshot. Moving a lead
-    can change two rows: that of its old school or season, and that of its new one.
+    can change two rows: that of its old school or season, and that of its new one. The returned
+    list compares with the snapshot, and is stored as `status_changes` before anything is applied,
+    so a second or resumed run returns it again.
     """
-    statuses = materialize(_statuses_before_and_after(Crm(spark, source)))
-    table = Table(spark, f"{output_folder(spark, output)}/partner_status")
-    before, after = F.col("status_before"), F.col("status_after")
-    if table.exists():
+    crm, folder = Crm(spark, source), output_folder(spark, output)
+    table, log = Table(spark, f"{folder}/partner_status"), Table(spark, f"{folder}/status_changes")
+    label = crm.fingerprint({*facts.STATUS_TABLES, "partner", "lead_change"} - {"company"})
+    if table.holds(label) and log.holds(label):
+        return log.read()
+    statuses = materialize(_statuses_before_and_after(crm))
+    if is_new := not table.exists():
+        snapshot = statuses.select(*STATUS_KEYS, F.col("status_before").alias("status"))
+        table.upsert(snapshot.dropna(), STATUS_KEYS)
+    changes = pending = log.refresh(label, lambda: _differences(statuses))
+    if not is_new:
         stored = table.read().withColumnRenamed("status", "status_before")
-        statuses = stored.join(statuses.drop("status_before"), STATUS_KEYS, "full")
-    else:
-        snapshot = statuses.where(before.isNotNull()).select(*STATUS_KEYS, before.alias("status"))
-        table.upsert(snapshot, STATUS_KEYS)
-    action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    changes = statuses.where(~before.eqNullSafe(after)).withColumn("action", action)
-    apply_status_changes(table, changes)
+        pending = _differences(stored.join(statuses.drop("status_before"), STATUS_KEYS, "full"))
+    apply_status_changes(table, pending, label)
     return changes
 
 
-def apply_status_changes(table: Table, changes: DataFrame) -> None:
+def _differences(statuses: DataFrame) -> DataFrame:
+    before, after = F.col("status_before"), F.col("status_after")
+    action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    return statuses.where(~before.eqNullSafe(after)).withColumn("action", action)
+
+
+def apply_status_changes(table: Table, changes: DataFrame, label: str | None = None) -> None:
     """Carry out the rows that `partner_status_upsert` returns. Doing so twice changes nothing."""
     columns = [*STATUS_KEYS, F.col("status_after").alias("status")]
-    table.upsert(changes, STATUS_KEYS, delete=F.col("action") == "delete", columns=columns)
+    is_gone = F.col("action") == "delete"
+    table.upsert(changes, STATUS_KEYS, delete=is_gone, columns=columns, label=label)
 
 
 def _statuses_before_and_after(crm: Crm) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Publishing the four dashboard reports."""
+"""Publishing the four dashboard reports, and telling what a new publication has changed."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
+from aulastat.operators.stages import STAGE_COLUMNS
 from aulastat.plans import reports
 from aulastat.plans.portfolios import Portfolios, build_portfolios, overall_statuses
 from aulastat.session import side_by_side
@@ -18,6 +19,12 @@ STATUS_REPORTS = (
     "partner_season_flags_assigned",
 )
 STAGE_REPORT = "stage_report_by_region"
+# The columns that occur in any of the four reports.
+LINE_COLUMNS = (
+    *("name", "region", "category", "owner_name", "partner_id", "adm_dep", "season"),
+    *("status_current", "status_prev", "status_change", "has_adoption", "has_info"),
+    *("kind", *STAGE_COLUMNS),
+)
 
 
 def report_refresh(
@@ -40,22 +47,64 @@ def report_refresh(
     as the `store` from which these reports answer any other filters.
     """
     crm = Crm(spark, source)
+    tables = _publish(crm, output_folder(spark, output), filters, collation)
+    if view_schema:
+        for name, table in tables.items():
+            table.expose_as(f"{view_schema}.{name}")
+    totals = [_totals(name, table.read(), crm.season()) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def report_changes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Publish the reports from an extract and from its later one; return the lines that differ.
+
+    The two publications are compared as they are stored, and both stay readable. A line that was
+    altered shows in its old and its new form, with how often it occurs before and after. A
+    publication that is already there is used again, so a second run returns the same rows.
+    """
+    crm, folder = Crm(spark, source), output_folder(spark, output)
+    label, tables = crm.fingerprint(REPORT_TABLES, None), _report_tables(spark, folder)
+    earlier = {name: table.version_labelled(label) for name, table in tables.items()}
+    if None in earlier.values():
+        earlier = {name: table.version() for name, table in _publish(crm, folder).items()}
+    changes = []
+    for name, table in _publish(crm.later(), folder).items():
+        lines = changed_lines(table.read(before=earlier[name] + 1), table.read())
+        changes.append(lines.withColumn("report", F.lit(name)))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
+    return stacked.select("report", *LINE_COLUMNS, "rows_before", "rows_after")
+
+
+def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct lines of a report that occur `rows_before` and `rows_after` times, if unequal."""
+    is_after = F.col("is_after")
+    return (
+        before.withColumn("is_after", F.lit(False))
+        .unionByName(after.withColumn("is_after", F.lit(True)))
+        .groupBy(*before.columns)
+        .agg(F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after"))
+        .where(F.col("rows_before") != F.col("rows_after"))
+    )
+
+
+def _report_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
+    return {name: Table(spark, f"{folder}/{name}") for name in (*STATUS_REPORTS, STAGE_REPORT)}
+
+
+def _publish(
+    crm: Crm, folder: str, filters: Filters = (), collation: str | None = None
+) -> dict[str, Table]:
     crm.check_schemas(REPORT_TABLES)
     if crm.current_season is None:
         raise InputError("company has no row, so there is no season to report on")
-    folder = output_folder(spark, output)
     label = crm.fingerprint(REPORT_TABLES, collation, *filters)
-    tables = {name: Table(spark, f"{folder}/{name}") for name in (*STATUS_REPORTS, STAGE_REPORT)}
+    tables = _report_tables(crm.spark, folder)
     due = {name: table for name, table in tables.items() if not table.holds(label)}
-    contents = {STAGE_REPORT: reports.stage_report_by_region(spark, source)}
+    contents = {STAGE_REPORT: reports.stage_report(crm)}
     if due.keys() & STATUS_REPORTS:
         contents |= _status_reports(crm, build_portfolios(crm, filters, store=folder), collation)
-    side_by_side(spark, lambda name: due[name].replace(contents[name], label=label), due)
-    if view_schema:
-        for name, table in tables.items():
-            table.expose_as(f"{view_schema}.{name}")
-    totals = [_totals(name, table.read(), crm.season()) for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, totals)
+    side_by_side(crm.spark, lambda name: due[name].replace(contents[name], label=label), due)
+    return tables
 
 
 def _status_reports(

@@ -44,15 +44,19 @@ def ahead_of_feed(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("change_id", F.lit(None).cast("long"))
 
 
-def pending_changes(leads: DataFrame, last: DataFrame) -> DataFrame:
-    """The `last_changes` that apply to `leads`, as new rows of that table plus their `op`.
+def merged_leads(leads: DataFrame, last: DataFrame, changed_only: bool) -> DataFrame:
+    """The `leads`, which have an `op`, after the `last_changes` that apply to them.
 
-    Columns that the feed lacks keep the lead's values.
+    Columns that the feed lacks keep the lead's values, and deleted leads stay with their `op`.
     """
-    pending = with_last_change(leads, last, "right").where(F.col("change").isNotNull())
-    values = {name: F.col("change")[name] for name in (*LEAD_VALUES, "change_id")}
-    updated = pending.withColumns({**values, "updated_at": F.col("change.changed_at")})
-    return updated.select(*leads.columns, "change.op")
+    change = F.col("change")
+    merged = with_last_change(leads, last, "full").where(change.isNotNull() | (not changed_only))
+    sources = {name: name for name in (*LEAD_VALUES, "change_id", "op")}
+    values = {
+        name: F.when(change.isNull(), F.col(name)).otherwise(change[source])
+        for name, source in (sources | {"updated_at": "changed_at"}).items()
+    }
+    return merged.withColumns(values).select(leads.columns)
 
 
 def stage_spells(changes: DataFrame) -> DataFrame:
@@ -105,3 +109,24 @@ def _moves(rows: DataFrame, timelines: Timelines) -> DataFrame:
         F.col("stage_id").alias("to_stage"),
         (F.unix_micros("changed_at") - F.unix_micros("entered_at")).alias("micros"),
     )
+
+
+def with_change_in_force(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each event once, with the last `change` of its `lead_id` up to its `recorded_at`, or null.
+
+    An event is identified by its `source` and `id`. Events and changes are sorted into one timeline
+    per lead, along which the latest change is carried forward, so they are never paired off.
+    """
+    is_placed = F.col("lead_id").isNotNull() & F.col("recorded_at").isNotNull()
+    change = F.struct(*CHANGE_ORDER, "op", *LEAD_VALUES)
+    # The empty source sorts a change ahead of the events at the same instant.
+    marks = changes.select(F.lit(""), "change_id", "lead_id", "changed_at", change)
+    marks = marks.toDF("source", "id", "lead_id", "recorded_at", "mark")
+    rows = marks.unionByName(events.where(is_placed), allowMissingColumns=True)
+
+    def carry(rows: DataFrame, timelines: Timelines) -> DataFrame:
+        rows = timelines.annotate(timelines.distinct(rows), greatest={"change": F.col("mark")})
+        return rows.where(F.col("mark").isNull()).drop("mark")
+
+    placed = along_timelines(rows, ["lead_id"], ["recorded_at", "source", "id"], carry, sample=rows)
+    return placed.unionByName(events.where(~is_placed).distinct(), allowMissingColumns=True)

@@ -1,13 +1,20 @@
 """Two joins that several jobs share."""
 
+from collections.abc import Callable
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.operators.skew import lookup
 
+# A batch's keys are summed up as this many ranges, which are found from this many cells at most.
+MAX_RANGES = 48
+_MAX_CELLS = 10_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Inner join on columns of the same names, where null is a value like any other."""
@@ -16,11 +23,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())
 
 
-def touched_by(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose `key` occurs in a stored, usually much smaller, `batch`.
+def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Selects the rows of a large table whose integer `key` occurs in a stored, smaller `batch`.
 
-    Files outside the batch's range of keys are skipped, and as long as Spark can broadcast the
-    batch, the large table is not shuffled.
+    If the table is ordered by that key, everything outside a few ranges is skipped. As long as
+    Spark can broadcast the batch, the large table is not shuffled.
     """
-    in_range = F.col(key).between(batch.agg(F.min(key)).scalar(), batch.agg(F.max(key)).scalar())
-    return lookup(rows.where(in_range), batch.select(key).distinct(), key, "left_semi")
+    is_near, keys = _in_key_ranges(batch, key), batch.select(key).distinct()
+    return lambda rows: lookup(rows.where(is_near), keys, key, "left_semi")
+
+
+def _in_key_ranges(batch: DataFrame, key: str) -> Column:
+    """A filter for the scan that covers the batch's keys, but leaves out the widest gaps."""
+    for shift in (0, 10, 20, 35, 52):
+        cells = batch.select(F.shiftright(key, shift)).dropna().distinct().take(_MAX_CELLS + 1)
+        if len(cells) <= _MAX_CELLS:
+            break
+    cells = sorted(cell for (cell,) in cells)
+    gaps = sorted(nlargest(MAX_RANGES - 1, pairwise(cells), key=lambda gap: gap[1] - gap[0]))
+    ends = [*cells[:1], *chain(*gaps), *cells[-1:]]
+    ranges = [
+        f"{key} >= {low << shift} AND {key} <= {(high + 1 << shift) - 1}"
+        for low, high in zip(ends[::2], ends[1::2])
+    ]
+    return F.expr(" OR ".join(ranges) or "FALSE")

@@ -36,14 +36,13 @@ class Timelines:
         previous: Named | None = None,
         following: Named | None = None,
         running: Named | None = None,
+        greatest: Named | None = None,
     ) -> DataFrame:
-        """Add new columns: values on the previous and following row, and totals up to this row."""
-        return self._annotate(rows, previous or {}, following or {}, running or {})
+        """Add columns: values on the previous and following row, sums and maxima up to this row."""
+        return self._annotate(rows, *(each or {} for each in (previous, following, running, greatest)))
 
-    def _annotate(
-        self, rows: DataFrame, previous: Named, following: Named, running: Named
-    ) -> DataFrame:
-        return rows.withColumns(_windowed(self._keys, self._order, previous, following, running))
+    def _annotate(self, rows: DataFrame, *wanted: Named) -> DataFrame:
+        return rows.withColumns(_windowed(self._keys, self._order, *wanted))
 
 
 class SlicedTimelines(Timelines):
@@ -62,18 +61,19 @@ class SlicedTimelines(Timelines):
         return rows.distinct()
 
     def _annotate(
-        self, rows: DataFrame, previous: Named, following: Named, running: Named
+        self, rows: DataFrame, previous: Named, following: Named, running: Named, greatest: Named
     ) -> DataFrame:
         # In a struct, a neighbour's null value differs from there being no neighbour.
         previous, following = _boxed(previous), _boxed(following)
         sliced = materialize(self._with_slice(rows))
         slice_keys = [*self._keys, _SLICE]
-        inside = _windowed(slice_keys, self._order, previous, following, running)
-        outside = self._beyond_each_slice(sliced, previous, following, running)
+        inside = _windowed(slice_keys, self._order, previous, following, running, greatest)
+        outside = self._beyond_each_slice(sliced, previous, following, running, greatest)
         neighbours = [
             F.coalesce(inside[name], name)["value"].alias(name) for name in (*previous, *following)
         ]
         totals = [(inside[name] + F.zeroifnull(name)).alias(name) for name in running]
+        totals += [F.greatest(inside[name], name).alias(name) for name in greatest]
         joined = sliced.join(F.broadcast(outside), slice_keys)
         return joined.select(*rows.columns, *neighbours, *totals)
 
@@ -89,13 +89,14 @@ class SlicedTimelines(Timelines):
         return rows
 
     def _beyond_each_slice(
-        self, sliced: DataFrame, previous: Named, following: Named, running: Named
+        self, sliced: DataFrame, previous: Named, following: Named, running: Named, greatest: Named
     ) -> DataFrame:
         position = F.struct(*self._order)
         ends = sliced.groupBy(*self._keys, _SLICE).agg(
             *(F.max_by(value, position).alias(name) for name, value in previous.items()),
             *(F.min_by(value, position).alias(name) for name, value in following.items()),
             *(F.sum(value).alias(name) for name, value in running.items()),
+            *(F.max(value).alias(name) for name, value in greatest.items()),
         )
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,6 +106,7 @@ class SlicedTimelines(Timelines):
             *(F.lag(name).over(slices).alias(name) for name in previous),
             *(F.lead(name).over(slices).alias(name) for name in following),
             *(F.sum(name).over(earlier).alias(name) for name in running),
+            *(F.max(name).over(earlier).alias(name) for name in greatest),
         )
 
 
@@ -148,7 +150,12 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def _windowed(
-    keys: Sequence[str], order: Sequence[str], previous: Named, following: Named, running: Named
+    keys: Sequence[str],
+    order: Sequence[str],
+    previous: Named,
+    following: Named,
+    running: Named,
+    greatest: Named,
 ) -> dict[str, Column]:
     window = Window.partitionBy(*keys).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -156,6 +163,7 @@ def _windowed(
         **{name: F.lag(value).over(window) for name, value in previous.items()},
         **{name: F.lead(value).over(window) for name, value in following.items()},
         **{name: F.sum(value).over(so_far) for name, value in running.items()},
+        **{name: F.max(value).over(so_far) for name, value in greatest.items()},
     }
 
 

@@ -42,9 +42,16 @@ def owner_label(spark: SparkSession, source: Source) -> DataFrame:
 def sold_categories(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:
     """The choices for the category filter: the names adopted this season, with their reach."""
     crm = facts.recent(Crm(spark, source))
-    adoptions = facts.on_leads(crm, facts.categorized_adoptions(crm, filters))
-    return adoptions.groupBy("category").agg(
-        F.count_distinct("lead_id").alias("leads"), F.count_distinct("product_id").alias("products")
+    adoptions = facts.categorized_adoptions(crm, filters)
+    per_lead = adoptions.groupBy("lead_id", "category").agg(F.collect_set("product_id").alias("books"))
+    # A lead is counted under its first product only, so that plain sums give both figures.
+    return (
+        per_lead.join(crm["crm_lead"], "lead_id", "left_semi")
+        .select("category", F.posexplode("books").alias("place", "product_id"))
+        .groupBy("category", "product_id")
+        .agg(F.count_if(F.col("place") == 0).alias("leads"))
+        .groupBy("category")
+        .agg(F.sum("leads").alias("leads"), F.count("*").alias("products"))
     )
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulastat.functions.dates import MICROS_PER_DAY, utc_month_start
-from aulastat.operators.changes import latest, stage_moves
+from aulastat.operators.changes import (
+    LEAD_VALUES,
+    is_delete,
+    latest,
+    stage_moves,
+    with_change_in_force,
+)
 from aulastat.operators.seasons import in_seasons
 from aulastat.operators.stages import (
     FIGURES,
@@ -97,3 +103,25 @@ def stage_flow(spark: SparkSession, source: Source) -> DataFrame:
     return totals.join(exact_medians(moves, route, "micros"), route).select(
         *totals.columns, (F.col("median") / MICROS_PER_DAY).alias("median_days")
     )
+
+
+def stage_at_adoption(spark: SparkSession, source: Source) -> DataFrame:
+    """Every own and rival adoption with the stage that its lead was in when it was recorded.
+
+    This shows where in the funnel schools decide. The `state` is `unknown` if the feed has no
+    change of the lead up to then, and `deleted` if the last one removed it. Only a `known` state
+    has a school, season and stage.
+    """
+    crm = Crm(spark, source)
+    own, rival = (
+        crm[f"{kind}_adoption"].select(F.lit(kind), key, "lead_id", "recorded_at")
+        for kind, key in (("own", "adoption_id"), ("rival", "rival_id"))
+    )
+    events = own.union(rival).toDF("source", "id", "lead_id", "recorded_at")
+    is_known = ~is_delete("change.op")
+    state = F.when(is_known, "known").when(~is_known, "deleted").otherwise("unknown")
+    return with_change_in_force(events, crm["lead_change"]).select(
+        *("source", F.col("id").alias("source_id"), "lead_id", "recorded_at"),
+        *(state.alias("state"), "change.change_id"),
+        *(F.when(is_known, F.col("change")[name]).alias(name) for name in LEAD_VALUES),
+    )

@@ -118,6 +118,20 @@ def category_status(adopted: str, other: str) -> Column:
     return F.when(adopts(adopted), ADOPTED).otherwise(F.col(other))
 
 
+def adopted_cells(schools: DataFrame, sold: DataFrame) -> DataFrame:
+    """Only those cells of the grid in which a school adopts in either season."""
+    words = F.zip_with(
+        "adopted_prev", "adopted_current", lambda a, b: F.zeroifnull(a).bitwiseOR(F.zeroifnull(b))
+    )
+    return (
+        schools.select("*", F.posexplode(words).alias("word", "bits"))
+        .where(F.col("bits") != 0)
+        .withColumn("ordinal", F.explode(F.sequence(F.lit(1), F.bit_count("bits"))))
+        .withColumn("number", bitsets.WORD_BITS * F.col("word") + bitsets.nth_bit("bits", "ordinal"))
+        .join(sold, "number")
+    )
+
+
 def current_lines(grid: DataFrame) -> DataFrame:
     """Add `status_current` and `status_prev` to worked schools expanded along the sold names.
 

@@ -31,10 +31,9 @@ from aulastat.plans import facts
 from aulastat.plans.portfolios import (
     Portfolios,
     build_portfolios,
-    current_lines,
+    category_status,
     is_worked,
     overall_statuses,
-    past_lines,
 )
 from aulastat.sinks import Output
 from aulastat.sources import Crm, Source
@@ -122,7 +121,7 @@ def stage_report_by_region(spark: SparkSession, source: Source) -> DataFrame:
     Each region has a row of either kind. A school's students count once for each of its leads;
     `stage_students_once` is the variant that counts them only once.
     """
-    return stack_kinds(_stage_totals(Crm(spark, source)))
+    return stage_report(Crm(spark, source))
 
 
 def stage_students_by_region(spark: SparkSession, source: Source) -> DataFrame:
@@ -135,22 +134,36 @@ def stage_partners_by_region(spark: SparkSession, source: Source) -> DataFrame:
     return _stage_totals(Crm(spark, source)).select("region", "schools.*")
 
 
+def stage_report(crm: Crm) -> DataFrame:
+    """The lines of `stage_report_by_region` for any view of the tables."""
+    return stack_kinds(_stage_totals(crm))
+
+
 def category_report(crm: Crm, portfolios: Portfolios, collation: str | None = None) -> DataFrame:
     """The lines of `category_status_change` for portfolios that are already built."""
-    worked = portfolios.schools.where(is_worked())
+    # A school's lines without a status this season are sorted as one more row, without a name.
+    sides = F.when(is_worked(), True), F.when(F.col("other_prev").isNotNull(), False)
+    is_current, is_named = F.col("is_current"), F.col("category").isNotNull()
+    rows = (
+        portfolios.schools.join(_partners_with_namesake_flag(crm), "partner_id")
+        .withColumn("is_current", F.explode(F.array_compact(F.array(*sides))))
+        .withColumns({name: F.when(is_current, F.col(name)) for name in ("name", "region")})
+    )
     grid = expand_in_order(
-        worked.join(_partners_with_namesake_flag(crm), "partner_id"),
+        rows,
         portfolios.sold,
         by="name",
-        interleave=F.col("has_namesake"),
+        interleave=is_current & (F.col("has_namesake") | F.col("name").isNull()),
         tiebreak="partner_id",
         collation=collation,
     )
-    statuses = _status_columns(CATEGORY_CHANGE_LABELS)
-    identified = current_lines(grid).select("name", "region", "category", "partner_id", *statuses)
-    # These lines have neither name nor category, so they belong at the end without being sorted.
-    anonymous = past_lines(crm, portfolios).select(*statuses)
-    return identified.unionByName(anonymous, allowMissingColumns=True)
+    statuses = {
+        "status_current": F.when(is_current, category_status("adopted_current", "other_current")),
+        "status_prev": F.when(is_named | ~is_current, category_status("adopted_prev", "other_prev")),
+    }
+    shown = (F.when(is_current, F.col(name)).alias(name) for name in ("category", "partner_id"))
+    lines = grid.where(is_current | ~is_worked() | ~is_named).withColumns(statuses)
+    return lines.select("name", "region", *shown, *_status_columns(CATEGORY_CHANGE_LABELS))
 
 
 def partner_report(crm: Crm, status_pairs: DataFrame, collation: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED, is_adopted
 from aulastat.functions.text import folded, owner_name
 from aulastat.operators.grid import expand
 from aulastat.operators.ranking import rank_by_score, top_per_group
+from aulastat.operators.seasons import pair_seasons
 from aulastat.operators.sizes import broadcast_if_small
 from aulastat.plans import facts
-from aulastat.plans.portfolios import adopts, build_portfolios, category_status
+from aulastat.plans.portfolios import adopted_cells, build_portfolios, category_status
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
@@ -32,10 +33,8 @@ def category_transition_matrix(spark: SparkSession, source: Source) -> DataFrame
     real = [category_status(f"adopted_{side}", f"other_{side}") for side in ("prev", "current")]
 
     start = schools.groupBy(*others).count().toDF("status_prev", "status_current", "partners")
-    moves = (
-        expand(schools, sold)
-        .where(adopts("adopted_prev") | adopts("adopted_current"))
-        .select("category", F.inline(F.array(_cell(*others, F.lit(-1)), _cell(*real, F.lit(1)))))
+    moves = adopted_cells(schools, broadcast_if_small(sold, crm["category"])).select(
+        "category", F.inline(F.array(_cell(*others, F.lit(-1)), _cell(*real, F.lit(1))))
     )
     cells = (
         expand(start, sold.select("category"))
@@ -135,15 +134,18 @@ def top_products_by_region(spark: SparkSession, source: Source, limit: int = 10)
 
 def rival_gains(spark: SparkSession, source: Source) -> DataFrame:
     """Per region and rival publisher: the schools it holds, shares with us, and took from us."""
-    crm = Crm(spark, source)
-    current = facts.recent(crm)
-    rivals = current["rival_adoption"]
-    sightings = facts.on_leads(current, rivals, taken_from=rivals)
-    held = sightings.select("partner_id", folded(F.col("publisher")).alias("publisher")).distinct()
-    schools = facts.with_region(crm, facts.status_pairs(crm))
+    crm = facts.recent(Crm(spark, source), back=1)
+    own = facts.named_adoptions(crm).select("lead_id", F.lit(ADOPTED).alias("status"))
+    # In a struct, an unnamed publisher is collected like any other.
+    publisher = F.struct(folded(F.col("publisher")).alias("publisher")).alias("rival")
+    rivals = crm["rival_adoption"].select("lead_id", F.lit(NOT_ADOPTED).alias("status"), publisher)
+    seen = own.unionByName(rivals, allowMissingColumns=True).distinct()
+    holders = F.collect_set(F.when(F.col("season") == crm.season(), F.col("rival"))).alias("holders")
+    schools = pair_seasons(crm["crm_lead"].join(seen, "lead_id"), crm.season(), holders)
     was_taken = (F.col("status_prev") == ADOPTED) & (F.col("status_current") == NOT_ADOPTED)
     return (
-        held.join(schools, "partner_id")
+        facts.with_region(crm, schools)
+        .select("*", F.inline("holders"))
         .groupBy("region", "publisher")
         .agg(
             F.count("*").alias("partners"),

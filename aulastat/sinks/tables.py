@@ -12,10 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aulastat.operators.sizes import fits_broadcast
 from aulastat.sinks.files import Folder
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,8 @@ _DATA_FOLDER = re.compile(r"v\d{8}-\w+")
 MAX_FOLDERS = 16
 # A long-running writer keeps this many versions readable and removes its own older folders.
 KEPT_VERSIONS = 16
+# A look-up in a clustered table reads whole Parquet pages, so they are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -53,11 +56,15 @@ class Table:
 
     Writes are numbered. One that is given a `version` which is already committed does nothing,
     so a stream that replays a batch after a restart does not count its rows twice.
+
+    With `cluster_by`, every write and every merge of folders is ordered by that column, so that a
+    read of a few ranges of its values skips nearly all of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, cluster_by: str | None = None):
         self.spark = spark
         self.path = str(path)
+        self.cluster_by = cluster_by
         self._data = Folder(spark, self.path)
         self._commits = Folder(spark, f"{self.path}/_commits")
 
@@ -74,6 +81,15 @@ class Table:
         """Whether the current content was written under `label`; never true for None."""
         return label is not None and self.exists() and self._newest().label == label
 
+    def version_labelled(self, label: str | None) -> int | None:
+        """The newest version that is still kept and was written under `label`, if any."""
+        versions = reversed(self._versions() if label is not None else [])
+        return next((version for version in versions if self._at(version).label == label), None)
+
+    def upserted_bytes(self) -> int:
+        """The stored size of the changes that every read has to reconcile with the first folder."""
+        return sum(map(self._data.size, self._newest().folders[1:]))
+
     def folders(self) -> list[str]:
         """The subfolders that hold the current content; a single one after `replace`."""
         return [f"{self.path}/{name}" for name in self._newest().folders]
@@ -89,13 +105,16 @@ class Table:
         commits = [f"{self._commits.path}/{_commit_file(version)}" for version in versions[:-2]]
         return [*commits, *(f"{self.path}/{name}" for name in sorted(written - used))]
 
-    def expose_as(self, view: str) -> None:
-        """Point a view in Spark's catalog at the Parquet folder that `replace` last wrote."""
+    def relation(self) -> str:
+        """How SQL names the Parquet folder that `replace` last wrote."""
         commit = self._newest()
         if commit.keys or len(commit.folders) > 1 or commit.file_format != "parquet":
             raise ValueError(f"{self.path} is not one plain Parquet folder")
-        folder = self.folders()[0].replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+        return f"parquet.`{self.folders()[0].replace('`', '``')}`"
+
+    def expose_as(self, view: str) -> None:
+        """Point a view in Spark's catalog at the current `relation`."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.relation()}")
 
     def read(
         self, before: int | None = None, only: Selection = _everything, with_deleted: bool = False
@@ -125,7 +144,7 @@ class Table:
         if (version := self._claim(version)) is None:
             return
         name, options = self._new_folder(version), dict(options or {})
-        writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
+        writer = self._writer(rows).format(file_format).options(**options).partitionBy(*partition_by)
         writer.save(f"{self.path}/{name}")
         schema = rows.schema.jsonValue()
         self._commit(version, Commit([name], schema, [], label, file_format, options))
@@ -160,11 +179,13 @@ class Table:
         *,
         delete: Column | None = None,
         columns: Sequence[Column | str] | None = None,
+        label: str | None = None,
+        afresh: bool = False,
     ) -> None:
         """Insert or overwrite one row per non-null key, or remove the key where `delete` holds.
 
         Only these rows are written, so the cost follows the changes and not the table.
-        `columns` are the ones to store, by default all.
+        `columns` are the ones to store, by default all. `afresh` starts from an empty table.
         """
         if (version := self._claim(version)) is None:
             return
@@ -173,7 +194,7 @@ class Table:
             (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias(_DELETED),
             F.lit(version).cast("long").alias(_VERSION),
         )
-        self._add(changes, version, list(keys))
+        self._add(changes, version, list(keys), label, afresh)
 
     def _versions(self) -> list[int]:
         names = [name for name in self._commits.names() if name.endswith(".json")]
@@ -189,11 +210,26 @@ class Table:
     def _new_folder(self, version: int) -> str:
         return self._data.new_name(f"v{version:08d}")
 
-    def _add(self, rows: DataFrame, version: int, keys: list[str]) -> None:
-        earlier = self._merge_small_folders(version) if self.exists() else []
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.cluster_by is None:
+            return rows.write
+        if not fits_broadcast(rows):
+            # The hash lets a value that holds much of the table span several files.
+            rows = rows.repartitionByRange(self.cluster_by, F.hash(*rows.columns))
+        return rows.sortWithinPartitions(self.cluster_by).write.options(**_SHORT_PAGES)
+
+    def _add(
+        self,
+        rows: DataFrame,
+        version: int,
+        keys: list[str],
+        label: str | None = None,
+        afresh: bool = False,
+    ) -> None:
+        earlier = self._merge_small_folders(version) if self.exists() and not afresh else []
         name = self._new_folder(version)
-        rows.write.parquet(f"{self.path}/{name}")
-        self._commit(version, Commit([*earlier, name], rows.schema.jsonValue(), keys))
+        self._writer(rows).parquet(f"{self.path}/{name}")
+        self._commit(version, Commit([*earlier, name], rows.schema.jsonValue(), keys, label))
 
     def _merge_small_folders(self, version: int) -> list[str]:
         """Rewrite the newest folders as one, back to a folder that is larger than all of them."""
@@ -205,7 +241,7 @@ class Table:
         while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
         name = self._new_folder(version)
-        self._combine(commit, commit.folders[first:]).write.parquet(f"{self.path}/{name}")
+        self._writer(self._combine(commit, commit.folders[first:])).parquet(f"{self.path}/{name}")
         return [*commit.folders[:first], name]
 
     def _commit(self, version: int, commit: Commit) -> None:

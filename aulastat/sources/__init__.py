@@ -2,6 +2,15 @@
 
 from aulastat.sources.crm import Crm, InputError, Source, catalog_tables
 from aulastat.sources.database import Database
-from aulastat.sources.schemas import REPORT_TABLES, SCHEMAS
+from aulastat.sources.schemas import LATER_TABLES, REPORT_TABLES, SCHEMAS
 
-__all__ = ["REPORT_TABLES", "SCHEMAS", "Crm", "Database", "InputError", "Source", "catalog_tables"]
+__all__ = [
+    "LATER_TABLES",
+    "REPORT_TABLES",
+    "SCHEMAS",
+    "Crm",
+    "Database",
+    "InputError",
+    "Source",
+    "catalog_tables",
+]

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulastat.sources.schemas import SCHEMAS
+from aulastat.sources.schemas import LATER_TABLES, SCHEMAS
 
 # A folder with one `<table>.parquet` file or folder per table, or each table's own location.
 Source = str | PathLike | Mapping[str, str | DataFrame]
@@ -35,14 +35,22 @@ class Crm:
         self._source = source
         self._tables: dict[str, DataFrame] = {}
         self._conditions: list[tuple[str, Column]] = []
+        self._stand_ins: Mapping[str, str] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            path, schema = self.path(name), SCHEMAS[name]
-            rows = self.spark.read.schema(schema).parquet(path) if path else self._source[name]
+        stored = self._stand_ins.get(name, name)
+        if stored not in self._tables:
+            path, schema = self.path(stored), SCHEMAS[stored]
+            rows = self.spark.read.schema(schema).parquet(path) if path else self._source[stored]
             # This also puts a column that the folders are partitioned by back in its place.
-            self._tables[name] = rows if rows.schema == schema else rows.to(schema)
-        return self._filtered(name, self._tables[name])
+            self._tables[stored] = rows if rows.schema == schema else rows.to(schema)
+        return self._filtered(name, self._tables[stored])
+
+    def later(self) -> "Crm":
+        """A view of the same source with the leads and adoptions of its later extract."""
+        view = copy(self)
+        view._stand_ins = LATER_TABLES
+        return view
 
     def where(self, condition: Column, *names: str) -> "Crm":
         """A view of the same source in which the named tables are filtered."""
@@ -52,6 +60,7 @@ class Crm:
 
     def path(self, name: str) -> str | None:
         """Where a table is stored, or None if it was handed over as a DataFrame."""
+        name = self._stand_ins.get(name, name)
         if not isinstance(self._source, Mapping):
             return f"{str(self._source).rstrip('/')}/{name}.parquet"
         if name not in self._source:
@@ -115,6 +124,7 @@ class Crm:
         return rows
 
     def _schema_problems(self, name: str) -> list[str]:
+        name = self._stand_ins.get(name, name)
         path = self.path(name)
         try:
             stored = self.spark.read.parquet(path) if path else self._source[name]

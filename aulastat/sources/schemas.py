@@ -54,3 +54,11 @@ SCHEMAS = {
 
 # The tables that the four dashboard reports read: everything but the change feed.
 REPORT_TABLES = tuple(name for name in SCHEMAS if name != "lead_change")
+
+# A later extract of the leads and adoptions: its tables' names, and how many columns they keep.
+LATER_TABLES = {name: f"{name}_later" for name in ("crm_lead", "own_adoption", "rival_adoption")}
+SCHEMAS |= {
+    "crm_lead_later": SCHEMAS["crm_lead"][:5],
+    "own_adoption_later": SCHEMAS["own_adoption"][:3],
+    "rival_adoption_later": SCHEMAS["rival_adoption"][:2],
+}

@@ -8,11 +8,12 @@ from aulastat.functions.status import ADOPTED, NO_INFO, NOT_ADOPTED
 from aulastat.operators.adoptions import with_category
 from aulastat.operators.joins import touched_by
 from aulastat.operators.proximity import close_pairs
+from aulastat.operators.seasons import in_seasons
 from aulastat.operators.skew import lookup
 from aulastat.plans import facts
 from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import Crm, Source
-from aulastat.streaming.runner import Batch, Pace, read_or_empty, run_stream
+from aulastat.streaming.runner import Batch, Pace, read_or_empty, run_stream, static_index
 
 
 def stream_partner_status(
@@ -20,23 +21,28 @@ def stream_partner_status(
 ) -> DataFrame:
     """Keep each school's status for this season and last current, with the time since it holds.
 
-    Every school with leads starts without information. Evidence can only improve a row, so the
-    table is all the state there is, and a redelivered row changes nothing.
+    Evidence can only improve a row, so a redelivered or replayed batch changes nothing. It is also
+    kept per lead. When a run finds the leads or schools changed, it first derives the statuses
+    from that anew, so a lead may be loaded after its adoptions, or move to another school.
     """
-    crm = facts.recent(Crm(spark, source), back=1)
+    crm = Crm(spark, source)
     folder = f"{output_folder(spark, output)}/live_status_{crm.current_season}"
-    table, keys = Table(spark, f"{folder}/statuses"), ["partner_id", "season"]
-    worked = facts.of_known_partners(crm, crm["crm_lead"].select(*keys).distinct())
-    nothing_yet = _evidence(NO_INFO, F.lit(None).cast("timestamp"))
-    table.upsert(worked.select(*keys, *nothing_yet), keys, version=0)
+    table, keys = Table(spark, f"{folder}/statuses", "partner_id"), ["partner_id", "season"]
+    sightings, label = Table(spark, f"{folder}/evidence"), crm.fingerprint(["crm_lead", "partner"])
+    leads = crm["crm_lead"].where(in_seasons(crm.season(), back=1)).select("lead_id", *keys)
+    leads_of = static_index(leads, "lead_id", f"{folder}/leads", label)
+    if not table.holds(label):
+        so_far = read_or_empty(sightings, "lead_id long, status int, status_since timestamp")
+        statuses = _best_evidence(leads.join(so_far, "lead_id", "left"), *keys)
+        statuses = facts.of_known_partners(crm, statuses.fillna(NO_INFO, "status"))
+        table.upsert(statuses, keys, label=label, afresh=True)
 
     def apply(batch: Batch) -> None:
-        leads = batch.rows.join(crm["crm_lead"], "lead_id")
-        schools = materialize(_best_evidence(leads, *keys))
-        stored = batch.earlier(table, "partner_id", among=schools)
+        sightings.append(batch.rows, batch.version)
+        schools = materialize(_best_evidence(batch.rows.join(leads_of(batch.rows), "lead_id"), *keys))
+        stored = table.read(only=touched_by(schools, "partner_id"))
         compared = schools.join(stored.select(*keys, _strength().alias("stored")), keys)
-        improved = compared.where(_strength() < F.col("stored")).drop("stored")
-        table.upsert(improved, keys, batch.version)
+        table.upsert(compared.where(_strength() < F.col("stored")).drop("stored"), keys, label=label)
 
     def per_lead(sightings: DataFrame) -> DataFrame:
         return _best_evidence(sightings, "lead_id")
@@ -77,13 +83,15 @@ def stream_sold_categories(
     """
     crm = facts.recent(Crm(spark, source))
     folder = f"{output_folder(spark, output)}/sold_categories_{crm.current_season}"
-    totals, seen, buyers = (
-        Table(spark, f"{folder}/{name}") for name in ("categories", "counted_adoptions", "buyers")
-    )
+    totals = Table(spark, f"{folder}/categories")
+    seen = Table(spark, f"{folder}/counted_adoptions", "adoption_id")
+    buyers = Table(spark, f"{folder}/buyers", "partner_id")
+    leads = crm["crm_lead"].select("lead_id", "partner_id")
+    leads_of = static_index(leads, "lead_id", f"{folder}/leads", crm.fingerprint(["crm_lead"]))
 
     def apply(batch: Batch) -> None:
-        fresh = batch.first_deliveries(seen, "adoption_id")
-        adoptions = facts.on_leads(crm, fresh, taken_from=fresh)
+        fresh = batch.first_deliveries(seen)
+        adoptions = lookup(fresh, leads_of(fresh), "lead_id")
         # In a struct, the null name equals itself in the join below.
         sales = materialize(
             with_category(adoptions, crm["product"], crm["category"])
@@ -95,7 +103,7 @@ def stream_sold_categories(
             )
         )
         new_buyers = sales.select("partner_id", "name").dropna()
-        if (known := batch.earlier(buyers, "partner_id", among=sales)) is not None:
+        if (known := batch.earlier(buyers, among=sales)) is not None:
             new_buyers = new_buyers.join(known, ["partner_id", "name"], "left_anti")
         buyers.append(new_buyers, batch.version)
         gains = sales.withColumn("partners", F.lit(0)).unionByName(
@@ -117,17 +125,18 @@ def stream_weekly_adoptions(
     """Keep adoptions and copies per UTC week and region current; a late row joins its own week."""
     crm = Crm(spark, source)
     folder = f"{output_folder(spark, output)}/weekly_adoptions"
-    table, seen = Table(spark, f"{folder}/weeks"), Table(spark, f"{folder}/counted_adoptions")
-    school_regions = facts.located_partners(crm).select("partner_id", "region")
+    table = Table(spark, f"{folder}/weeks")
+    seen = Table(spark, f"{folder}/counted_adoptions", "adoption_id")
+    placed = lookup(crm["crm_lead"], facts.located_partners(crm), "partner_id")
+    label = crm.fingerprint(["crm_lead", "partner", "place"])
+    regions_of = static_index(placed["lead_id", "region"], "lead_id", f"{folder}/regions", label)
 
     def apply(batch: Batch) -> None:
-        adoptions = batch.first_deliveries(seen, "adoption_id")
-        leads = touched_by(crm["crm_lead"].select("lead_id", "partner_id"), adoptions, "lead_id")
-        regions = lookup(materialize(leads), school_regions, "partner_id")
+        adoptions = batch.first_deliveries(seen)
         weeks = (
             adoptions.groupBy("lead_id", "week_start")
             .agg(F.count("*").alias("adoptions"), F.sum("copies").alias("copies"))
-            .join(regions, "lead_id", "left")
+            .join(regions_of(adoptions), "lead_id", "left")
         )
         sums = {"adoptions": F.sum, "copies": F.sum}
         totals = batch.new_totals(table, weeks, ["week_start", "region"], **sums)
@@ -154,16 +163,16 @@ def stream_contested_leads(
     """
     crm = Crm(spark, source)
     folder = f"{output_folder(spark, output)}/contested_leads_{hours}h"
-    flags, history = Table(spark, f"{folder}/leads"), Table(spark, f"{folder}/sightings")
+    flags, history = (Table(spark, f"{folder}/{each}", "lead_id") for each in ("leads", "sightings"))
     reach = hours * MICROS_PER_HOUR
 
     def apply(batch: Batch) -> None:
         if history.exists(before=batch.version):
-            nearby = materialize(_near(history.read(before=batch.version), batch.rows, reach))
+            nearby = materialize(_near(batch.earlier(history), batch.rows, reach))
             contested = (
                 close_pairs(nearby.unionByName(batch.rows), reach)
                 .unionByName(close_pairs(nearby, reach).withColumn("matches", -F.col("matches")))
-                .unionByName(batch.earlier(flags, "lead_id"))
+                .unionByName(batch.earlier(flags))
                 .groupBy("lead_id")
                 .agg(F.sum("matches").alias("matches"), F.min("contested_at").alias("contested_at"))
             )

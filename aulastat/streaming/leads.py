@@ -4,7 +4,7 @@ Spark's state holds each lead's last change, deletes included, so a late change
 overwrite a newer one nor revive a deleted lead.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulastat.functions.dates import MICROS_PER_HOUR
@@ -18,9 +18,9 @@ from aulastat.operators.stages import (
     settle_figures,
     students_by_region,
 )
-from aulastat.sinks import Output, Table, materialize, output_folder, scratch_scope
+from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import Crm, Source
-from aulastat.streaming.runner import Batch, Pace, read_or_empty, run_stream
+from aulastat.streaming.runner import Batch, Pace, read_or_empty, run_stream, static_index
 
 STALL_HOURS = 30 * 24
 
@@ -52,13 +52,16 @@ def stream_stage_report(
     """
     crm = Crm(spark, source)
     folder = f"{output_folder(spark, output)}/stage_report_{crm.current_season}"
-    report, counted, counts = (
-        Table(spark, f"{folder}/{name}") for name in ("report", "counted_leads", "lead_counts")
-    )
+    report = Table(spark, f"{folder}/report")
+    counted = Table(spark, f"{folder}/counted_leads", "lead_id")
+    counts = Table(spark, f"{folder}/lead_counts", "partner_id")
+    students = students_by_region(crm["enrolment"], crm["place"])
+    label = crm.fingerprint(["enrolment", "place"])
+    students_of = static_index(students, "partner_id", f"{folder}/students", label)
 
     def apply(batch: Batch) -> None:
         moved = materialize(_new_lead_counts(batch, counted, counts))
-        effects = figure_changes(in_known_stage(moved, crm["crm_stage"]), school_students)
+        effects = figure_changes(in_known_stage(moved, crm["crm_stage"]), students_of(moved))
         sums = dict.fromkeys(FIGURES, F.sum)
         totals = batch.new_totals(report, effects, ["region", "stage_id"], **sums)
         report.replace(settle_figures(totals), batch.version)
@@ -69,9 +72,7 @@ def stream_stage_report(
     position = latest(report_position(crm.season()).alias("position"))["position"].alias("position")
     changes = crm.stream("lead_change", pace.source_options(spark))
     positions = changes.groupBy("lead_id").agg(position).select("lead_id", "position.*")
-    with scratch_scope():
-        school_students = materialize(students_by_region(crm["enrolment"], crm["place"]))
-        run_stream(positions, folder, pace, apply)
+    run_stream(positions, folder, pace, apply)
     schema = "region string, stage_id long, partners long, sized_partners long, students long"
     return read_or_empty(report, schema).drop("sized_partners")
 
@@ -79,10 +80,10 @@ def stream_stage_report(
 def _new_lead_counts(batch: Batch, counted: Table, counts: Table) -> DataFrame:
     """`leads_before` and `leads` for each school and stage where the batch changes the number."""
     steps = batch.rows.dropna().withColumn("step", F.lit(1))
-    if (left := batch.earlier(counted, "lead_id")) is not None:
+    if (left := batch.earlier(counted)) is not None:
         steps = materialize(steps.unionByName(left.withColumn("step", F.lit(-1))))
     net = steps.groupBy(*_POSITION).agg(F.sum("step").alias("step")).where(F.col("step") != 0)
-    if (stored := batch.earlier(counts, "partner_id", among=steps)) is None:
+    if (stored := batch.earlier(counts, among=steps)) is None:
         before = F.lit(0).cast("long")
     else:
         net, before = net.join(stored, _POSITION, "left"), F.zeroifnull("leads")
@@ -101,17 +102,30 @@ def stream_stalled_leads(
     Time is cut into periods of that length. Only a period's last change can be followed by so
     long a gap, and only a period's first can end one, so these two are all that is kept of a lead
     per period. A late change that falls into a gap corrects or withdraws the alert.
+
+    A gap that has not ended is measured up to the newest change of any lead, not by the clock.
+    The table `alerts` is current after every batch.
     """
     folder = f"{output_folder(spark, output)}/stalled_leads_{hours}h"
-    table, keys = Table(spark, f"{folder}/periods"), ["lead_id", "period"]
+    table, alerts = (Table(spark, f"{folder}/{name}", "lead_id") for name in ("periods", "alerts"))
+    clock, timers = Table(spark, f"{folder}/clock"), Table(spark, f"{folder}/timers", "due")
+    keys, due = ["lead_id", "period"], F.unix_micros("changed_at") + hours * MICROS_PER_HOUR
 
     def apply(batch: Batch) -> None:
-        periods = batch.rows
-        if (stored := batch.earlier(table, "lead_id")) is not None:
+        times = batch.rows.select(F.unix_micros("changed_at").alias("now"))
+        clock.replace(batch.new_totals(clock, times, [], now=F.max), batch.version)
+        now = _time_after(clock, batch.version)
+        leads, periods = _changed_or_due(batch, timers, clock), batch.rows
+        if (stored := batch.earlier(table, among=leads)) is not None:
             unchanged = stored.join(periods, keys, "left_anti")
-            periods = periods.unionByName(unchanged.drop("resumed_at"))
+            periods = periods.unionByName(unchanged)
         resumed_at = F.lead("first_at").over(Window.partitionBy("lead_id").orderBy("period"))
-        table.upsert(periods.withColumn("resumed_at", resumed_at), keys, batch.version)
+        periods = materialize(periods.withColumn("resumed_at", resumed_at).dropna(subset="stage_id"))
+        is_stalled = due < F.coalesce(F.unix_micros("resumed_at"), now)
+        waiting = periods.where(F.isnull("resumed_at") & ~is_stalled)
+        timers.append(waiting.select("lead_id", due.alias("due")), batch.version)
+        table.upsert(batch.rows, keys, batch.version)
+        _revise_alerts(batch, alerts, leads, periods.where(is_stalled))
 
     changes = Crm(spark, source).stream("lead_change", pace.source_options(spark))
     period = F.floor(F.unix_seconds("changed_at") / (hours * 3600)).alias("period")
@@ -119,18 +133,30 @@ def stream_stalled_leads(
     ends = changes.groupBy("lead_id", period).agg(
         F.min("changed_at").alias("first_at"), latest(tracked_stage).alias("last")
     )
-    ends = ends.select(*keys, "first_at", "last.*")
-    run_stream(ends, folder, pace, apply)
-    return stall_alerts(read_or_empty(table, f"{ends.schema.toDDL()}, resumed_at timestamp"), hours)
+    run_stream(ends.select(*keys, "first_at", "last.*"), folder, pace, apply)
+    ids = "change_id long, lead_id long, stage_id long"
+    return read_or_empty(alerts, f"{ids}, quiet_since timestamp, resumed_at timestamp")
 
 
-def stall_alerts(periods: DataFrame, hours: int = STALL_HOURS) -> DataFrame:
-    """The alerts in the table of `stream_stalled_leads`; this may be called while that runs.
+def _time_after(clock: Table, version: int) -> Column:
+    return F.lit(clock.read(before=version + 1).first().now).cast("long")
 
-    A gap that has not ended is measured up to the newest change of any lead, not by the clock.
-    """
-    quiet_until = F.coalesce("resumed_at", periods.agg(F.max("changed_at")).scalar())
-    is_long = F.unix_micros(quiet_until) - F.unix_micros("changed_at") > hours * MICROS_PER_HOUR
-    return periods.where(F.col("stage_id").isNotNull() & is_long).select(
-        "change_id", "lead_id", "stage_id", F.col("changed_at").alias("quiet_since"), "resumed_at"
-    )
+
+def _changed_or_due(batch: Batch, timers: Table, clock: Table) -> DataFrame:
+    """The batch's leads, and those whose time runs out as the batch moves the clock on."""
+    if not timers.exists(before=batch.version):
+        return batch.rows
+    passed = (_time_after(clock, version) for version in (batch.version - 1, batch.version))
+    expired = timers.read(before=batch.version).where(F.col("due").between(*passed))
+    return materialize(batch.rows.select("lead_id").union(expired.select("lead_id")))
+
+
+def _revise_alerts(batch: Batch, alerts: Table, leads: DataFrame, stalled: DataFrame) -> None:
+    """Make the `stalled` periods the only alerts of these `leads`."""
+    since = F.col("changed_at").alias("quiet_since")
+    keys = ["change_id", "lead_id"]
+    rows = stalled.select(*keys, "stage_id", since, "resumed_at")
+    if (raised := batch.earlier(alerts, among=leads)) is not None:
+        withdrawn = raised.select(keys).join(rows, keys, "left_anti")
+        rows = rows.unionByName(withdrawn, allowMissingColumns=True)
+    alerts.upsert(rows, keys, batch.version, delete=F.isnull("quiet_since"))

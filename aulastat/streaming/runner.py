@@ -57,22 +57,22 @@ class Batch:
     rows: DataFrame
     version: int
 
-    def earlier(self, table: Table, key: str, among: DataFrame | None = None) -> DataFrame | None:
-        """The table's rows for the keys of this batch (or of `among`); None if it is new."""
+    def earlier(self, table: Table, among: DataFrame | None = None) -> DataFrame | None:
+        """A clustered table's rows for the keys of this batch (or of `among`); None if it is new."""
         if not table.exists(before=self.version):
             return None
         keys = self.rows if among is None else among
-        return table.read(before=self.version, only=lambda rows: touched_by(rows, keys, key))
+        return table.read(before=self.version, only=touched_by(keys, table.cluster_by))
 
-    def first_deliveries(self, seen: Table, key: str) -> DataFrame:
+    def first_deliveries(self, seen: Table) -> DataFrame:
         """The batch's rows, which are distinct, whose id is not in `seen` yet; it is added there.
 
         Ids grow over time, so the look-up skips all but the newest files of that table.
         """
-        rows = self.rows
-        if (known := self.earlier(seen, key)) is not None:
+        rows, key = self.rows, seen.cluster_by
+        if (known := self.earlier(seen)) is not None:
             rows = materialize(rows.join(known, key, "left_anti"))
-        seen.append(rows.select(key).sortWithinPartitions(key), self.version)
+        seen.append(rows.select(key), self.version)
         return rows
 
     def new_totals(
@@ -115,6 +115,17 @@ def run_stream(
         query.stop()
 
 
+def static_index(
+    rows: DataFrame, key: str, path: str, label: str | None
+) -> Callable[[DataFrame], DataFrame]:
+    """A look-up of those `rows` whose `key` occurs in a batch, at a cost that follows the batch.
+
+    The rows are stored in key order under the `label` of their inputs, once per change of those.
+    """
+    stored = Table(rows.sparkSession, path, cluster_by=key).refresh(label, lambda: rows)
+    return lambda batch: touched_by(batch, key)(stored)
+
+
 def read_or_empty(table: Table, schema: str) -> DataFrame:
     """A stream's table, which does not exist until a first file has arrived."""
     return table.read() if table.exists() else table.spark.createDataFrame([], schema)

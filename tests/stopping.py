@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, as a crash would, and seeing what it has left on disk."""
+"""Stopping a job at a chosen point, as a crash would, and seeing what it has read and written."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from aulastat.sinks.files import Folder
 
@@ -26,6 +27,18 @@ def stopped_at_commit(number: int) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds how many rows each stage in the block has read from files."""
+    context, scans = spark.sparkContext._jsc.sc(), []
+    first_stage = context.dagScheduler().nextStageId()
+    yield scans
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            scans.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file under `folder`, with the time when it was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

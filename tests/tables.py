@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from aulastat.sources import SCHEMAS
+from aulastat.sources import LATER_TABLES, SCHEMAS
 
 SEASON = 2026
 
@@ -111,6 +111,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for each in draw.ids(900)
         for op in draw.choices(["insert", "update", "delete", "DELETE"], [3, 12, 2, 1])
     )
+    for name, later in LATER_TABLES.items():
+        rows = [*dict.fromkeys(tables[name]), *((-each, None) for each in range(1, 9))]
+        altered = [(row[0], *draw.choice([row] * 9 + [draw.choice(rows)])[1:]) for row in rows]
+        tables[later] = draw.sample(altered, len(rows) * 9 // 10)
     return tables
 
 

@@ -16,7 +16,7 @@ from aulastat.plain_sql import plain_sql
 from aulastat.plans import datasets, reports
 from aulastat.session import overridden
 from aulastat.sinks import Table
-from aulastat.sources import InputError
+from aulastat.sources import LATER_TABLES, InputError
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.stopping import files_under, stopped_at_commit
 from tests.tables import SEASON, TROUBLESOME_TEXTS, add_file, awkward_tables, day, write_tables
@@ -112,14 +112,36 @@ def test_lead_load_sorts_by_zone_and_season_and_notices_new_files(spark, tmp_pat
     assert rows_of(reloaded.select("verdict")) == [("accepted",)] * 3
 
 
-@pytest.mark.parametrize("commits", [0, 1])
-def test_a_stopped_merge_can_be_run_again_and_again(spark, awkward, tmp_path, commits):
-    with stopped_at_commit(commits):
-        merges.lead_change_merge(spark, awkward, tmp_path)
+def test_a_stopped_merge_can_be_run_again_and_again(spark, awkward, tmp_path):
     for _ in range(2):
+        with stopped_at_commit(0):
+            merges.lead_change_merge(spark, awkward, tmp_path)
         assert_runs_right(merges.lead_change_merge, spark, awkward, tmp_path)
 
 
+def test_after_a_large_merge_the_leads_are_read_without_a_shuffle(
+    spark, awkward, tmp_path, as_if_large, capsys
+):
+    for _ in range(2):
+        merges.lead_change_merge(spark, awkward, tmp_path).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "job", [merges.lead_change_merge, merges.partner_status_upsert, season_status_backfill]
+)
+def test_a_rerun_on_newer_tables_leaves_what_a_fresh_run_does(spark, awkward, tmp_path, job):
+    tables = awkward_tables(seed=1)
+    newer = {name: tables[later] for name, later in LATER_TABLES.items()}
+    source = write_tables(tmp_path / "newer", **tables | newer)
+    job(spark, awkward, tmp_path / "rerun")
+    for output in ("rerun", "fresh"):
+        assert_runs_right(job, spark, source, tmp_path / output)
+    if job is merges.partner_status_upsert:
+        rerun, fresh = (Table(spark, tmp_path / each / "partner_status") for each in ("rerun", "fresh"))
+        assert rows_of(rerun.read()) == rows_of(fresh.read())
+
+
 def test_a_feed_can_be_merged_as_it_grows(spark, tmp_path):
     tables = awkward_tables(seed=2)
     feed = tables.pop("lead_change")
@@ -163,7 +185,8 @@ def test_the_status_table_follows_a_lead_that_moves_and_returns(spark, tmp_path)
     ]
     assert rows_of(table.read(before=1)) == [(1, SEASON - 1, 3), (1, SEASON, 2)]
     merges.apply_status_changes(table, changes)
-    assert merges.partner_status_upsert(spark, source, tmp_path / "out").isEmpty()
+    again = merges.partner_status_upsert(spark, source, tmp_path / "out")
+    assert rows_of(again) == rows_of(changes)
     assert rows_of(table.read()) == [(1, SEASON, 3), (2, SEASON, 2)]
 
     add_file(source, "lead_change", [(3, 1, "update", day(2), 1, SEASON)])
@@ -177,7 +200,8 @@ def test_a_stopped_status_upsert_resumes(spark, awkward, tmp_path):
     snapshot = run_sql(awkward, plain_sql(datasets.adoption_status))
     stored = Table(spark, tmp_path / "partner_status").read()
     assert_same_rows(stored, snapshot.select(stored.columns))
-    assert_runs_right(merges.partner_status_upsert, spark, awkward, tmp_path)
+    for _ in range(2):
+        assert_runs_right(merges.partner_status_upsert, spark, awkward, tmp_path)
 
 
 def test_backfill_writes_only_unfinished_or_named_seasons(spark, awkward, tmp_path):

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from aulastat.plans import call_lists, datasets, facts, quality, reports, sales
+from aulastat.operators.adoptions import name_words, numbered_names
+from aulastat.plans import call_lists, datasets, facts, portfolios, quality, reports, sales
 from aulastat.sources import Crm
 from tests.comparing import rows_of
 
@@ -54,7 +55,25 @@ def test_repeats_are_dropped_before_hot_leads_rejoin_the_rest(spark, awkward, as
     assert re.search(r"isFinalPlan=false\s+\+- Union", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("job", [reports.partner_status_change, quality.broken_link_audit])
+def school_portfolios(spark, source):
+    """The costly half of the category report, which is stored before the rest is planned."""
+    crm = Crm(spark, source)
+    names = numbered_names(crm["category"])
+    return portfolios._school_portfolios(crm, names, name_words(names))
+
+
+def test_portfolios_read_once_and_reduce_adoptions_before_they_meet_leads(plan_of, at_either_size):
+    plan = plan_of(school_portfolios)
+    [leads], [own], [_] = (scans(plan, each) for each in ("crm_lead", "own_adoption", "rival_adoption"))
+    assert "GreaterThanOrEqual(season,2025)" in leads
+    assert "note" not in leads and "recorded_at" not in own
+    assert re.search(r"Keys \[1\]: \[lead_id#\w+\]\nFunctions .*partial_bit_or", plan)
+    assert not re.search("Expand|CartesianProduct|NestedLoopJoin", plan)
+
+
+@pytest.mark.parametrize(
+    "job", [reports.partner_status_change, quality.broken_link_audit, sales.rival_gains]
+)
 def test_large_tables_are_read_once(plan_of, job):
     plan = plan_of(job)
     for table in ("partner", "crm_lead", "own_adoption", "rival_adoption"):

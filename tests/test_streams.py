@@ -11,18 +11,18 @@ from aulastat.sinks import Table, tables
 from aulastat.sources import SCHEMAS
 from aulastat.streaming import Pace, adoptions, leads
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.stopping import stopped_at_commit
+from tests.stopping import rows_scanned, stopped_at_commit
 from tests.tables import SEASON, add_file, awkward_tables, day, write_tables
 
 # Each job with the number of tables that it commits per batch.
 STREAMS = {
-    adoptions.stream_partner_status: 1,
+    adoptions.stream_partner_status: 2,
     adoptions.stream_sold_categories: 3,
     adoptions.stream_weekly_adoptions: 2,
     adoptions.stream_contested_leads: 2,
     leads.stream_lead_state: 1,
     leads.stream_stage_report: 3,
-    leads.stream_stalled_leads: 1,
+    leads.stream_stalled_leads: 4,
 }
 STREAMED_TABLES = ("own_adoption", "rival_adoption", "lead_change")
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -82,6 +82,56 @@ def test_a_late_change_withdraws_an_alert_and_a_new_one_moves_the_clock(spark, t
     assert deliver(4, 8, on_day=81) == [(2, 7, 4, day(50), None)]
 
 
+def test_alerts_come_and_go_while_the_stream_runs(spark, tmp_path):
+    source = write_tables(tmp_path / "in")
+    for change_id, on_day in enumerate([0, 50, 25]):
+        add_file(source, "lead_change", [(change_id, 7, "update", day(on_day), 1, SEASON, 4)])
+    for age, file in enumerate(sorted((source / "lead_change.parquet").iterdir(), reverse=True)):
+        os.utime(file, (time.time() - 10 * age,) * 2)
+    leads.stream_stalled_leads(spark, source, tmp_path / "out", FILE_BY_FILE)
+    alerts = Table(spark, tmp_path / "out" / "stalled_leads_720h" / "alerts")
+    after_each_batch = [rows_of(alerts.read(before=version + 1)) for version in (2, 3, 4)]
+    assert after_each_batch == [[], [(0, 7, 4, day(0), day(50))], []]
+
+
+def test_a_lead_that_is_loaded_after_its_adoption_gives_its_school_a_status(spark, tmp_path):
+    source = write_tables(tmp_path / "in", partner=[(1,)], rival_adoption=[(1, 7, None, day(1))])
+    assert adoptions.stream_partner_status(spark, source, tmp_path / "out").isEmpty()
+    add_file(source, "crm_lead", [(7, 1, SEASON), (8, 1, SEASON - 1)])
+    statuses = adoptions.stream_partner_status(spark, source, tmp_path / "out")
+    assert rows_of(statuses) == [(1, SEASON - 1, 3, None), (1, SEASON, 2, day(1))]
+
+
+@pytest.mark.parametrize("job", [each for each in STREAMS if each is not leads.stream_lead_state])
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, job):
+    def arrivals(ids, first_id, on_day):
+        numbered = list(enumerate(ids, first_id))
+        return {
+            "own_adoption": [(row, each, 1, 1, day(on_day)) for row, each in numbered],
+            "rival_adoption": [(row, each, None, day(on_day)) for row, each in numbered],
+            "lead_change": [
+                (row, each, "update", day(on_day), each, SEASON, 4 + on_day) for row, each in numbered
+            ],
+        }
+
+    ids = range(100_000)
+    source = write_tables(
+        tmp_path / "in",
+        **{"place": [(1,)], "category": [(1, "Artes")], "product": [(1, None, 1)]},
+        crm_stage=[(4,), (5,)],
+        partner=[(each,) for each in ids],
+        crm_lead=[(each, each, SEASON) for each in ids],
+        enrolment=[(each, 1, 1, 20) for each in ids],
+        **arrivals(ids, first_id=0, on_day=0),
+    )
+    job(spark, source, tmp_path / "out")
+    for name, rows in arrivals([ids[0], ids[-1]], first_id=len(ids), on_day=1).items():
+        add_file(source, name, rows)
+    with rows_scanned(spark) as scans:
+        job(spark, source, tmp_path / "out")
+    assert 0 < max(scans) <= len(ids) / 4
+
+
 def test_a_stage_that_its_last_lead_has_left_is_gone_from_the_stored_report(spark, tmp_path):
     source = write_tables(
         tmp_path / "in", place=[(1, "Norte")], crm_stage=[(4,), (5,)], enrolment=[(1, 1, 1, 30)]
