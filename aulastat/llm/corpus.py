@@ -25,6 +25,14 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def drawn_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    """Up to `count` distinct rows, the same however the table is laid out. Only hashes are ranked."""
+    lot = F.xxhash64(*rows.columns)
+    lots = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(count)
+    [last] = lots.agg(F.max("lot")).first()
+    return rows.where(lot <= F.lit(last)).distinct()
+
+
 def for_joining(keys: DataFrame) -> DataFrame:
     """Store and count a narrow table. It is broadcast if short, and otherwise joined by shuffle."""
     stored = materialize(keys)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.llm.arrays import bounds_of, chunks
+from aulastat.llm.corpus import drawn_by_hash
 from aulastat.llm.html_blocks import CUES, PATH_BITS, Block, text_blocks
 from aulastat.llm.lstm import BiLstm
 from aulastat.llm.page_layouts import PracticePage
@@ -34,8 +35,8 @@ def fit_block_labeller(
     without such tags. It therefore works even if the table is empty.
     """
     texts = pages.select(whole_text("html").alias("html"))
-    drawn = texts.where(F.length("html") <= max_page_chars).withColumn("lot", F.xxhash64("html"))
-    sample = [text_blocks(row.html) for row in dict.fromkeys(drawn.orderBy("lot").take(max_pages))]
+    drawn = drawn_by_hash(texts.where(F.length("html") <= max_page_chars), max_pages)
+    sample = [text_blocks(row.html) for row in sorted(drawn.collect())]
     # Of a long page, both ends show all that there is to learn.
     sample = [blocks[:30] + blocks[30:][-30:] for blocks in sample]
     marked = [(blocks, list(map(_is_marked_main, blocks))) for blocks in sample]
