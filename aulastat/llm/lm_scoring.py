@@ -25,6 +25,7 @@ from aulastat.llm.context_mixing import (
     events_of,
     spelled,
 )
+from aulastat.llm.corpus import drawn_by_hash
 from aulastat.llm.tasks import from_texts, per_text, slices, sum_over_texts, whole_text
 from aulastat.llm.words import spaced_words
 from aulastat.operators.sizes import joined_by_own_size
@@ -37,6 +38,7 @@ SMOOTHING = 0.1
 _END = "\n"
 _TOKEN_COUNTS = "word string, count long"
 _SLICES_PER_COUNT = 24
+_COMMON_WORD_BYTES = 64
 _TALLY = "tokens long, known long, gain double, rare array<string>, bits double, bytes long"
 
 
@@ -57,9 +59,7 @@ def fit_language_model(
         return {"events": [events.tobytes() for events in drawn]}
 
     counts = sum_over_texts(training, count_bits, COUNTS_SHAPE, np.uint32)
-    lots = training.select(F.xxhash64("text").alias("lot")).distinct().orderBy("lot")
-    [last] = lots.limit(mixer_texts).agg(F.max("lot")).first()
-    chosen = training.where(F.xxhash64("text") <= F.lit(last)).select("text").distinct()
+    chosen = drawn_by_hash(training.select("text"), mixer_texts)
     drawn = sorted(row.events for row in from_texts(chosen, sample, "events binary").collect())
     lessons = np.random.default_rng(0).permutation(np.frombuffer(b"".join(drawn), np.uint64).copy())
     return ContextMixingModel(counts, lessons)
@@ -75,15 +75,14 @@ def score_texts(
 
     `score` is the log10 probability of the text under the `model`, which is fitted here unless
     given, and `bits_per_byte` its cost. `base_score` sums, over the `n_tokens` of the text, log10
-    of the token's smoothed share of all `train_tokens`; `n_known` of them occur there. The
-    `common_words` most frequent tokens are looked up inside the tasks. All others are joined by
+    of the token's smoothed share of all `train_tokens`; `n_known` of them occur there. Up to
+    `common_words` frequent tokens are looked up inside the tasks. All others are joined by
     shuffle, so the vocabulary may have any size.
     """
     model = model or fit_language_model(training)
     tokens = training.select(whole_text()).toDF("text").mapInArrow(_token_counts, _TOKEN_COUNTS)
     vocabulary = materialize(tokens.groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    common = vocabulary.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    total, distinct, common = _summary(vocabulary, common_words)
 
     tally = per_text(partial(_tally, model=model, common=common), _TALLY).alias("tally")
     row = F.struct("*").withField("text", F.lit(0)).alias("row")
@@ -110,6 +109,18 @@ def score_texts(
     return rows.select("row.*").drop("text")
 
 
+def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, pa.Table]:
+    """The numbers of all and of distinct tokens, and as many frequency levels of them as fit."""
+    level = F.floor(4 * F.log2("count"))
+    levels = vocabulary.groupBy(level).agg(F.count("*"), F.sum("count")).collect()
+    total, distinct, lowest = 0, 0, None
+    for each, words, tokens in sorted(levels, reverse=True):
+        total, distinct = total + tokens, distinct + words
+        lowest = each if distinct <= common_words else lowest
+    is_common = (level >= F.lit(lowest)) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
+    return total, distinct, vocabulary.where(is_common).toArrow()
+
+
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(texts: pa.Array) -> pa.Table:
         words, counts = spaced_words(texts).strings().value_counts().flatten()
