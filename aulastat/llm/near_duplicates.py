@@ -117,7 +117,8 @@ def _central_stars(members: DataFrame) -> DataFrame:
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
     centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")
     buckets = members.join(company, "doc_id").groupBy("bucket")
-    centres = for_joining(buckets.agg(centre, _slices(F.sum("size")).alias("slices")))
+    # A centre may lead many buckets, and is the only row that its tiles repeat: they can be small.
+    centres = for_joining(buckets.agg(centre, _slices(8 * F.sum("size")).alias("slices")))
     edges = lookup(members, centres, "bucket").where(F.col("doc_id") != F.col("centre"))
     edges = edges.groupBy("centre", "doc_id").agg(F.max("slices").alias("slices"))
     roles = F.create_map(F.lit(True), "centre", F.lit(False), "doc_id")
