@@ -51,8 +51,9 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, count: int, rate: float = 0.
             chosen.append(gain.sum(axis=0).argmax())
             leaf += answers[:, chosen[-1]].astype(int) << level
         pull, curvature = (np.bincount(leaf, each, 1 << DEPTH) for each in slopes)
-        trees.append(Tree(features[chosen], cuts[chosen], np.round(rate * pull / (curvature + 1), 4)))
-        margins += trees[-1].leaves[leaf]
+        leaves = np.round(rate * pull / (curvature + 1), 4)
+        trees.append(Tree(features[chosen], cuts[chosen], leaves))
+        margins += leaves[leaf]
     return trees
 
 
@@ -61,7 +62,8 @@ def boosted_margin(trees: list[Tree], features: Column) -> Column:
 
     def add(total: Column, tree: Column) -> Column:
         answers = (features[tree.features[level]] > tree.cuts[level] for level in range(DEPTH))
-        return total + tree.leaves[sum(is_so.cast("int") * 2**bit for bit, is_so in enumerate(answers))]
+        leaf = sum(answer.cast("int") * 2**level for level, answer in enumerate(answers))
+        return total + tree.leaves[leaf]
 
     kind = "array<struct<features array<int>, cuts array<int>, leaves array<double>>>"
     forest = F.expr(f"array({', '.join(tree.literal() for tree in trees)})").cast(kind)

@@ -80,7 +80,8 @@ def count_bits(counts: np.ndarray, texts: pa.Array) -> None:
             for part in chunks(len(events), 4 * _EVENTS_AT_ONCE):
                 cells = _CELLS.take((events[part] >> 56).view(np.int64), axis=0)
                 cells += 2 * _first_slots(events[part], predictor)[:, None]
-                np.add.at(counts.reshape(-1), cells.ravel(), times[part].astype(counts.dtype).repeat(8))
+                repeats = times[part].astype(counts.dtype).repeat(8)
+                np.add.at(counts.reshape(-1), cells.ravel(), repeats)
             firsts = run_starts(events >> 56 - 8 * predictor)
             events, times = events[firsts], np.add.reduceat(times, firsts)
 
@@ -177,7 +178,8 @@ class ContextMixingModel:
         cells = (events * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
         rows = self._memo.take(cells, axis=0)
         missed = np.flatnonzero(rows.view(np.uint64)[:, 0] != events)
-        rows.view(np.uint64)[missed, 0], rows[missed, 1] = events[missed], self.costs(events[missed])
+        rows.view(np.uint64)[missed, 0] = events[missed]
+        rows[missed, 1] = self.costs(events[missed])
         self._memo[cells[missed]] = rows[missed]
         return rows[:, 1].astype(np.float32)
 
@@ -203,7 +205,8 @@ def _unfold(events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _first_slots(events: np.ndarray, predictor: int) -> np.ndarray:
     """Where the slots of each event's context begin in a predictor's table."""
     context = events << 8 >> 56 - 8 * predictor if predictor < 4 else events & 0xFFFFFF
-    return (context * GOLDEN >> 64 - _TABLE_BITS[predictor]).view(np.int64) + _TABLE_BOUNDS[predictor]
+    hashed = context * GOLDEN >> 64 - _TABLE_BITS[predictor]
+    return hashed.view(np.int64) + _TABLE_BOUNDS[predictor]
 
 
 def _in_large_chunks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

@@ -26,7 +26,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def drawn_by_hash(rows: DataFrame, count: int) -> DataFrame:
-    """Up to `count` distinct rows, the same however the table is laid out. Only hashes are ranked."""
+    """Up to `count` distinct rows, whatever the table's layout. Only their hashes are ranked."""
     lot = F.xxhash64(*rows.columns)
     lots = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(count)
     [last] = lots.agg(F.max("lot")).first()

@@ -75,7 +75,7 @@ def find_leaks(
 
 
 def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row's `doc_id`: whether it is `contaminated`, by `n_items`, and the clearest leak."""
+    """Per row's `doc_id`: whether it is `contaminated`, by `n_items`, and the clearest leak."""
     clearest = F.max(F.struct("lcs_share", "cosine", "answer_found", "item_id")).alias("leak")
     found = materialize(leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), clearest))
     rows = documents.select("doc_id").join(found, "doc_id", "left").fillna({"n_items": 0})
@@ -183,7 +183,8 @@ class _Index:
         words, shares = self._words[target], self._shares[target]
         occurs = np.zeros((len(target), 1 << 12), bool)
         np.put_along_axis(occurs, (window >> 52).view(np.int64), True, axis=1)
-        most = (np.take_along_axis(occurs, (words >> 52).view(np.int64), axis=1) * shares).sum(axis=1)
+        is_there = np.take_along_axis(occurs, (words >> 52).view(np.int64), axis=1)
+        most = (is_there * shares).sum(axis=1)
         able = most >= min(self._rules.share, self._rules.share_with_answer)
         result = np.zeros(len(target))
         result[able] = heaviest_common_subsequence(words[able], shares[able], window[able])

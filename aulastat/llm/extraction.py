@@ -61,7 +61,8 @@ def train_block_labeller(pages: Iterable[LabelledPage], steps: int = 500) -> BiL
         random = np.random.default_rng(0)
         while True:
             chosen = [examples[at] for at in random.integers(len(examples), size=_PAGES_PER_STEP)]
-            inputs, labels, shares = (np.concatenate(each, dtype=np.float32) for each in zip(*chosen))
+            parts = (np.concatenate(each, dtype=np.float32) for each in zip(*chosen))
+            inputs, labels, shares = parts
             yield inputs, np.array([len(each[1]) for each in chosen]), labels, shares / shares.sum()
 
     network = BiLstm(PATH_BITS + WORD_BUCKETS + _MEASURES)
@@ -112,7 +113,7 @@ def _inputs(blocks: list[Block], measures: list[tuple]) -> np.ndarray:
 
 
 def _measures(blocks: list[Block]) -> list[tuple]:
-    """Each block's size, links and place in the tree, and how much of the page's text is near it."""
+    """Each block's size, links and place in the tree, and the share of the page's text near it."""
     total = 1 + sum(len(block.text) - block.link_chars for block in blocks)
     richest = max((block.element.parent for block in blocks), key=lambda it: it.chars, default=None)
     return [

@@ -19,7 +19,10 @@ CUES = {
     "menu": ("nav", "menu", "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination"),
     "header": ("header", "masthead", "topbar", "logo", "byline"),
     "footer": ("footer", "copyright", "contentinfo", "legal", "foot"),
-    "sidebar": ("aside", "sidebar", "side", "widget", "related", "share", "social", "complementary"),
+    "sidebar": (
+        *("aside", "sidebar", "side", "widget", "complementary"),
+        *("related", "recommended", "share", "social"),
+    ),
     "notice": ("dialog", "notice", "cookie", "cookies", "consent", "alert", "popup", "modal"),
     "advert": ("ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "banner"),
     "form": ("form", "newsletter", "subscribe", "signup", "login", "search", "button", "select"),
@@ -159,7 +162,8 @@ class _Reader:
         parent, names, is_hidden = self._element, [], False
         # The classes of a whole page describe its layout, and pages are unhidden by script.
         if attributes and tag not in ("html", "body"):
-            names = [word.lower() for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))]
+            values = " ".join(_NAMES.findall(attributes))
+            names = [word.lower() for word in _NAME_WORDS.findall(values)]
             bare = _QUOTED.sub("", attributes).lower().replace("=", " ").split()
             is_hidden = "hidden" in bare or bool(_INVISIBLE.search(attributes))
         path, cue = parent.path | 1 << _SLOTS[tag], None

@@ -135,7 +135,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _tally(texts: pa.Array, model: ContextMixingModel, common: pa.Table) -> pa.Array:
-    """Per text: its tokens, the common ones and their gain over unknown ones, the rest, its cost."""
+    """Per text: its tokens, what the common ones gain over unknown ones, the rest, the cost."""
     words = spaced_words(texts)
     order = np.insert(np.arange(words.bounds[-1]), words.bounds[1:], words.bounds[-1])
     tokens = pa.concat_arrays([words.strings(), pa.array([_END])]).take(order)

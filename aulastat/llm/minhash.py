@@ -13,7 +13,7 @@ _EMPTY = np.iinfo(np.uint64).max
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct runs of `size` words; a shorter text is one shingle, an empty one none."""
+    """Each text's distinct runs of `size` words; a text with fewer, but some, is one shingle."""
     words = spaced_words(texts)
     lengths = np.diff(words.bounds)
     padded_bounds = bounds_of(lengths + size)

@@ -182,7 +182,8 @@ def _crossing(rows: DataFrame, key: str) -> DataFrame:
 
 def _confirmed(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from a `high` to a `low` component id, confirmed on full sets, one tile at a time."""
-    tiles = texts.join(for_joining(stars), "doc_id").withColumn("text", whole_text()).groupBy("tile")
+    rows = texts.join(for_joining(stars), "doc_id")
+    tiles = rows.withColumn("text", whole_text()).groupBy("tile")
     return tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "high long, low long")
 
 

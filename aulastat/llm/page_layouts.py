@@ -75,7 +75,8 @@ class PracticePage:
         return self._part("content", title, *body, *closing)
 
     def _paragraphs(self) -> list[Piece]:
-        tag, longest = "p" if self._chance(0.8) else "div", self._random.choice((6, 20, 60, 150, 150))
+        tag = "p" if self._chance(0.8) else "div"
+        longest = self._random.choice((6, 20, 60, 150, 150))
         if self._chance(0.12):
             return [(self._text(1, longest), [True])]
         body = []
@@ -108,10 +109,11 @@ class PracticePage:
     def _footer(self) -> Piece:
         links = self._maybe(0.4, lambda: self._links("footer", 3))
         notice = _tagged("span", (f"© {self._text(1, 20)}", [False]))
-        return self._part("footer", links, notice if self._chance(0.4) else self._remarks("footer", 40))
+        small_print = notice if self._chance(0.4) else self._remarks("footer", 40)
+        return self._part("footer", links, small_print)
 
     def _sidebar(self) -> Piece:
-        heading = self._maybe(0.6, lambda: self._line("sidebar", f"h{self._random.randint(2, 4)}", 4))
+        heading = self._heading("sidebar")
         if self._chance(0.5):
             return self._part("sidebar", heading, self._links("sidebar", 10))
         teaser = self._wrapper(self._remarks("sidebar", 80), tags=("div", "article"))
@@ -126,7 +128,8 @@ class PracticePage:
 
     def _form(self) -> Piece:
         tags = self._random.sample(("h3", "p", "label", "option", "button"), 2)
-        return self._part("form", *(self._line("form", tag, 30 if tag == "p" else 6) for tag in tags))
+        lines = (self._line("form", tag, 30 if tag == "p" else 6) for tag in tags)
+        return self._part("form", *lines)
 
     def _comments(self) -> Piece:
         tag, is_signed = self._random.choice(("div", "div", "li", "article", "")), self._chance(0.7)
@@ -137,9 +140,12 @@ class PracticePage:
             said = self._several(1, 2, lambda: self._prose("p", 3, 120, False))
             return _tagged(tag, author, *said, name=name) if tag else _joined(author, *said)
 
-        heading = self._maybe(0.6, lambda: self._line("comments", f"h{self._random.randint(2, 4)}", 3))
+        heading = self._heading("comments")
         return self._part("comments", heading, *self._several(1, 5, comment))
 
+    def _heading(self, cue: str) -> Piece:
+        return self._maybe(0.6, lambda: self._line(cue, f"h{self._random.randint(2, 4)}", 4))
+
     def _links(self, cue: str, longest: int) -> Piece:
         links = self._several(2, 6, lambda: self._line(cue, "a", longest))
         if self._chance(0.3):
@@ -174,13 +180,14 @@ class PracticePage:
 
     def _wrapper(self, *pieces: Piece, tags: tuple[str, ...] = ("div",)) -> Piece:
         """Wrappers are often named after just one of the things that they hold."""
-        name = self._name(self._random.choices(("content", "sidebar", "form", ""), (8, 1, 0.5, 12))[0])
-        wrapped = _tagged(self._random.choice(tags), *pieces, name=name)
+        [cue] = self._random.choices(("content", "sidebar", "form", ""), (8, 1, 0.5, 12))
+        wrapped = _tagged(self._random.choice(tags), *pieces, name=self._name(cue))
         return wrapped if self._chance(0.5) else _joined(*pieces)
 
     def _name(self, cue: str) -> str:
         noise = "".join(self._random.choices(string.ascii_lowercase, k=6)) * self._chance(0.5)
-        return f"{noise} {self._random.choice(CUES[cue])}" if cue and self._chance(self._named) else noise
+        is_telling = cue and self._chance(self._named)
+        return f"{noise} {self._random.choice(CUES[cue])}" if is_telling else noise
 
     def _several(self, least: int, most: int, make) -> list[Piece]:
         return [make() for _ in range(self._random.randint(least, most))]

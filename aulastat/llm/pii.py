@@ -102,14 +102,16 @@ def _without_echoes(candidates: Column) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), each.kind)
         return F.struct(each.start, -each.end, rank, _span_of(each).alias("span"))
 
-    def outermost(spans: Column, reached: Column) -> Column:
-        def is_kept(span: Column, at: Column) -> Column:
-            return span.kind.isin(*RULES) | (span.end > F.zeroifnull(F.get(reached, at - 1)))
+    def outermost(spans: Column) -> Column:
+        def kept(reached: Column) -> Column:
+            def is_kept(span: Column, at: Column) -> Column:
+                return span.kind.isin(*RULES) | (span.end > F.zeroifnull(F.get(reached, at - 1)))
 
-        return F.filter(spans, is_kept)
+            return F.filter(spans, is_kept)
 
-    ordered = F.sort_array(F.transform(candidates, longest_first)).span
-    return bound(ordered, lambda it: bound(running(it.end, F.greatest), lambda to: outermost(it, to)))
+        return bound(running(spans.end, F.greatest), kept)
+
+    return bound(F.sort_array(F.transform(candidates, longest_first)).span, outermost)
 
 
 def _span_of(candidate: Column) -> Column:

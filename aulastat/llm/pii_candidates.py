@@ -38,7 +38,8 @@ def is_iban(value: Column) -> Column:
 
     rotated = F.regexp_replace(F.translate(value, " ", ""), "^(....)(.*)$", "$2$1")
     remainder = F.aggregate(F.split(rotated, ""), F.lit(0), append)
-    return F.when(value.rlike("^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{10,40}$"), remainder == 1).otherwise(False)
+    is_well_formed = value.rlike("^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{10,40}$")
+    return F.when(is_well_formed, remainder == 1).otherwise(False)
 
 
 # What always counts as personal data: a pattern, and a check on each match. The look-behinds and
@@ -63,7 +64,7 @@ GENERATORS = (
     ("account", r"[0-9](?<![0-9]{2})(?:[ ._/-]{0,3}[0-9]){11,18}(?![0-9])"),
     ("account", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ ._-]?[0-9]{4}){3}(?![0-9])"),
     ("account", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    ("national_id", r"[0-9](?<![0-9]{2})[0-9]{0,2}[ .-]?[0-9]{2,3}[ .-]?[0-9]{3}-?[0-9kK](?![0-9])"),
+    ("national_id", r"[0-9](?<![0-9]{2})[0-9]{0,2}[ .-]?[0-9]{2,3}[ .-]?[0-9]{3}-?[0-9kK]\b"),
     ("ipv6", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     (
         "masked_email",

@@ -19,6 +19,7 @@ from aulastat.llm.pii_candidates import (
 )
 from aulastat.llm.spans import bound
 
+_SYMBOLS = {"#": string.digits, "%": "0123456789abcdef", "?": "aeiostnrlm", "^": DOMAIN_ENDINGS}
 # Formats that are personal unless the context says otherwise.
 _TELLING = {
     "local_phone": (
@@ -31,7 +32,7 @@ _TELLING = {
         *("DE~~ #### #### #### #### ##", "ES~~####################", "GB~~ WEST #### #### #### ##"),
     ),
     "national_id": ("###-##-####", "##.###.###-#", "#.###.###-K"),
-    "ipv6": ("2%%%:%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%", "fe80::%%%%:%%%:%%%%:%%%%"),
+    "ipv6": ("2%%%:%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%", "fe80::%%%%:%%%:%%%%"),
     "masked_email": (
         *("?????[at]??????[dot]^", "????.????? (at) ??????? (dot) ^", "?????## [at] ?????.^"),
         *("?????? at ??????? dot ^", "???? @ ??????.^", "??? AT ????? DOT ???? DOT ^"),
@@ -39,7 +40,7 @@ _TELLING = {
 }
 # Formats that are personal only after a cue.
 _AMBIGUOUS = {
-    "local_phone": ("##########", "### ####", "###-####", "### ### ####", "0### ######", "0##/######"),
+    "local_phone": ("#" * 10, "### ####", "###-####", "### ### ####", "0### ######", "0##/######"),
     "account": ("#### #### ####", "##############"),
     "national_id": ("#########", "### ## ####", "########-#"),
 }
@@ -56,7 +57,7 @@ _TAILS = ("", ".", " and so on", ", thanks", ") or", " today", "\n")
 
 
 def labelled_examples(spark: SparkSession, count: int) -> DataFrame:
-    """`count` rows of a `text` and the `spans` of personal data in it, of which there may be none."""
+    """`count` rows of a `text` and the `spans` of personal data in it, if there are any."""
     formats = [("", template, False) for template in _HARMLESS]
     for table in (_TELLING, _AMBIGUOUS):
         formats += [(kind, each, table is _TELLING) for kind in table for each in table[kind]]
@@ -72,7 +73,8 @@ def labelled_examples(spark: SparkSession, count: int) -> DataFrame:
         .when((setting == "glued") & ~is_unmistakable, _pick(("$", "#", "x", "item-", "path/"), 2))
         .otherwise(_pick(_PLAIN_LEADS, 2))
     )
-    after = F.when(setting == "unit", F.concat(F.lit(" "), _pick(UNITS, 4))).otherwise(_pick(_TAILS, 4))
+    unit = F.concat(F.lit(" "), _pick(UNITS, 4))
+    after = F.when(setting == "unit", unit).otherwise(_pick(_TAILS, 4))
     is_personal = (setting == "cue") | (is_telling & (setting == "plain")) | is_unmistakable
     parts = spark.range(count).select(
         before.alias("before"),
@@ -92,8 +94,7 @@ def _pick(options: tuple | str, draw: int | Column) -> Column:
 
 def _filled(template: Column) -> Column:
     def symbol(mark: Column, place: Column) -> Column:
-        choices = {"#": string.digits, "%": "0123456789abcdef", "?": "aeiostnrlm", "^": DOMAIN_ENDINGS}
-        drawn = (F.when(mark == each, _pick(choices[each], place + 10)) for each in choices)
+        drawn = (F.when(mark == each, _pick(_SYMBOLS[each], place + 10)) for each in _SYMBOLS)
         return F.coalesce(*drawn, mark)
 
     return F.array_join(F.transform(F.split(template, ""), symbol), "")

@@ -48,7 +48,8 @@ def page_texts(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """The main text of each web page, without menus, adverts, comments and other boilerplate."""
     pages = read_table(spark, corpus, "pages")
     extracted = with_main_text(pages, fit_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def packed_documents(spark: SparkSession, corpus: Corpus) -> DataFrame:

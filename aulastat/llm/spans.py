@@ -23,8 +23,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Running sums or maxima of non-negative longs, by doubling: n log n steps for n values."""
 
     def widen(sofar: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
-        return F.transform(sofar, lambda own, at: combine(own, F.zeroifnull(F.get(sofar, at - reach))))
+        def with_earlier(own: Column, at: Column) -> Column:
+            return combine(own, F.zeroifnull(F.get(sofar, at - F.pow(2, level).cast("int"))))
+
+        return F.transform(sofar, with_earlier)
 
     levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
     return F.aggregate(levels, values.cast("array<long>"), widen)
@@ -34,7 +36,8 @@ def in_order(spans: Column, kinds: Sequence[str]) -> Column:
     """The spans sorted by start, and then by kind in the order of `kinds`."""
 
     def keyed(span: Column) -> Column:
-        return F.struct(span.start, F.array_position(F.lit(list(kinds)), span.kind), span.alias("span"))
+        rank = F.array_position(F.lit(list(kinds)), span.kind)
+        return F.struct(span.start, rank, span.alias("span"))
 
     return F.transform(F.sort_array(F.transform(spans, keyed)), lambda entry: entry.span)
 

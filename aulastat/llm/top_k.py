@@ -55,7 +55,7 @@ def top_inner_products(
 
 
 class VerticalVectors:
-    """Vectors as `blocks[block, dimension, vector]`, with the length `remaining` after each block."""
+    """Vectors as `blocks[block, dimension, vector]`, and their lengths `remaining` after each."""
 
     def __init__(self, by_dimension: np.ndarray):
         shape = (-1, BLOCK_DIMENSIONS, by_dimension.shape[1])

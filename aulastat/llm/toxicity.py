@@ -218,7 +218,7 @@ def _remembered(machine: KernelMachine) -> WordMemo:
 
 
 def _evidence(words: Words, margins: WordMemo) -> np.ndarray:
-    """Per text, from 0 to 1: how bad its worst and second worst word are, and how dense such are."""
+    """Per text, from 0 to 1: how bad its two worst words are, and how dense bad words are."""
     readings, text = _readings(words)
     badness = np.clip(margins(readings).to_numpy() + 0.5, 0, 1)
     notable = np.flatnonzero(badness)

@@ -69,7 +69,8 @@ def test_copied_and_reworded_items_are_found_block_by_block(spark):
     planted += [prose.reworded(item, len(item.split()) // 5) for item in items[30:60]]
     planted += [" ".join(items[60].split()[200:280])]
     texts = [f"{prose.text(n * n)} {leak}, {prose.text(n)}" for n, leak in enumerate(planted)]
-    texts += [" ".join(item.split()[::-1]) for item in items] + [prose.text(300) for _ in range(300)]
+    texts += [" ".join(item.split()[::-1]) for item in items]
+    texts += [prose.text(300) for _ in range(300)]
     benchmark = frame(spark, ITEM, list(enumerate(items)))
     leaks = find_leaks(documents(spark, texts), benchmark, block_bytes=8_000)
     assert rows_of(leaks.select("doc_id", "item_id")) == [(n, n) for n in range(len(items))]

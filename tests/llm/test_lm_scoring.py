@@ -38,7 +38,8 @@ def plain_figures(texts, training):
 @pytest.fixture(scope="module")
 def model(spark):
     prose = Prose(1)
-    return fit_language_model(documents(spark, [*(prose.text(200) for _ in range(300)), *ODD_TEXTS]))
+    texts = [*(prose.text(200) for _ in range(300)), *ODD_TEXTS]
+    return fit_language_model(documents(spark, texts))
 
 
 def test_the_sample_documents(spark, data_root):

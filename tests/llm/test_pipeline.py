@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
 import re
+from itertools import compress
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -32,7 +33,8 @@ def test_every_decision_takes_effect_and_clean_documents_stay(spark, data_root,
 
     items = [" ".join(row["text"].lower().split()) for row in sample_rows(folder, "benchmark")]
     plain = [" ".join(row["text"].lower().split()) for row in unique]
-    assert unleaked == [row for row, text in zip(unique, plain) if all(i not in text for i in items)]
+    is_clean = [all(item not in text for item in items) for text in plain]
+    assert unleaked == list(compress(unique, is_clean))
 
     has_secret = re.compile("password=|token = |AKIA|[0-9a-f]{32}").search
     assert len(redacted) == len(unleaked) and redacted != unleaked

@@ -125,9 +125,10 @@ def test_a_stratum_full_of_near_misses_gets_a_stricter_cut():
 
 
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
-    text = f"📚 token = '{'0f' * 16}'\N{ZERO WIDTH NO-BREAK SPACE} AKIA{'X' * 16}﻿é"
-    hidden = "📚 [ASSIGN]'\N{ZERO WIDTH NO-BREAK SPACE} [ACCESS]﻿é"
-    rows = [(None, text), (-1, text), (-1, text), *enumerate(ODD_TEXTS), (9, "passwd=hunter22 " * 30_000)]
+    text = f"📚 token = '{'0f' * 16}'\N{ZERO WIDTH NO-BREAK SPACE} AKIA{'X' * 16}\ufeffé"
+    hidden = "📚 [ASSIGN]'\N{ZERO WIDTH NO-BREAK SPACE} [ACCESS]\ufeffé"
+    many = "passwd=hunter22 " * 30_000
+    rows = [(None, text), (-1, text), (-1, text), *enumerate(ODD_TEXTS), (9, many)]
     redacted = secret_scan.redact_secrets(with_columns(frame(spark, DOCUMENT, rows), "secrets"))
     texts = [*[hidden] * 3, *ODD_TEXTS, "[ASSIGN] " * 30_000]
     assert rows_of(redacted) == [(row[0], each, "clash") for row, each in zip(rows, texts)]
@@ -170,7 +171,7 @@ def test_unseen_examples_are_labelled_almost_without_error(spark, model):
 
 def test_personal_data_in_long_runs_and_odd_rows_is_redacted_in_the_jvm(spark, model, capsys):
     runs = ["7" * 300_000, "1 " * 30_000, "x" * 300_000 + " @", "+1" + "." * 300_000]
-    rows = [*enumerate([*ODD_TEXTS, *runs]), (20, "é a@b.org " * 20_000), (21, "a@b" + ".c" * 99_999)]
+    rows = enumerate([*ODD_TEXTS, *runs, "é a@b.org " * 20_000, "a@b" + ".c" * 99_999])
     rows = [(None, "+1 (415) 555-0134"), (None, "+1 (415) 555-0134"), *rows]
     redacted = pii.redact_personal_data(frame(spark, DOCUMENT, rows).repartition(4), model)
     texts = ["[PHONE]", "[PHONE]", *ODD_TEXTS, *runs, "é [EMAIL] " * 20_000, "[EMAIL]"]

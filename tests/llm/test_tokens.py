@@ -28,7 +28,8 @@ from tests.tables import frame
 
 TOKENIZER = Tokenizer.from_file(str(vocabulary_path()))
 ENCODER = Encoder(vocabulary_path(), end_id=2)
-FRAGMENTS = [*" \n\t\x1c\x85\xa0  　.,'aé漢1📚", "'s", "the", "  ", "<|endoftext|>"]
+SPACES = " \n\t\x1c\x85\xa0\u1680\u2003\u3000"
+FRAGMENTS = [*SPACES, *".,'aé漢1📚", "'s", "the", "  ", "<|endoftext|>"]
 
 
 def ids_of(text, end_id=2, tokenizer=TOKENIZER):
