@@ -38,8 +38,9 @@ def season_status_backfill(
         tables = {year: Table(spark, f"{folder}/season={year}") for year in sorted(years)}
 
         def write_if_due(year: int) -> None:
-            label, season = repr((digests.get(year - 1), digests.get(year))), F.lit(year).cast("long")
+            label = repr((digests.get(year - 1), digests.get(year)))
             if year in redo or not tables[year].holds(label):
+                season = F.lit(year).cast("long")
                 pairs = pair_seasons(statuses.where(in_seasons(season, back=1)), season)
                 columns = F.lit(year).alias("season"), "partner_id", "status_prev", "status_current"
                 tables[year].replace(pairs.select(*columns), label=label)

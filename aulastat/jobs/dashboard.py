@@ -130,11 +130,13 @@ def _publication(crm: Crm) -> DataFrame:
     def sales(back: int) -> Column:
         return F.collect_set(F.when(F.col("season") == crm.season(back), F.col("sale")))["category"]
 
-    standings = materialize(pair_seasons(leads, crm.season(), sales(0).alias("current"), sales(1).alias("prev")))
+    both = sales(back=0).alias("current"), sales(back=1).alias("prev")
+    standings = materialize(pair_seasons(leads, crm.season(), *both))
     sold = standings.select(F.lit(False).alias("is_school"), F.explode("current").alias("category"))
     described = facts.with_owner(crm, facts.located_partners(crm))
+    described = described.withColumnRenamed("display_name", "name")
     is_worked = F.col("status_current").isNotNull()
-    schools = standings.join(described.withColumnRenamed("display_name", "name"), "partner_id").select(
+    schools = standings.join(described, "partner_id").select(
         F.lit(True).alias("is_school"),
         F.col("partner_id").alias("school_id"),
         *(F.when(is_worked, F.col(name)).alias(name) for name in _SHOWN),
@@ -145,11 +147,11 @@ def _publication(crm: Crm) -> DataFrame:
 
 
 def _with_places(schools: DataFrame) -> DataFrame:
-    """Add counts of the schools with leads this season, from which a request works out positions."""
+    """Add the counts of this season's schools from which a request works out positions."""
     name, is_worked = F.col("name"), F.col("other_current").isNotNull()
     schools = schools.withColumn("order", F.struct(name.isNull().alias("is_last"), name))
-    names = schools.groupBy(F.lit(0).alias("all"), "order").agg(F.count_if(is_worked).alias("namesakes"))
-    names = materialize(names)
+    names = schools.groupBy(F.lit(0).alias("all"), "order")
+    names = materialize(names.agg(F.count_if(is_worked).alias("namesakes")))
 
     def count_up(rows: DataFrame, timelines: Timelines) -> DataFrame:
         rows = timelines.annotate(rows, running={"reached": F.col("namesakes")})
@@ -157,7 +159,7 @@ def _with_places(schools: DataFrame) -> DataFrame:
 
     places = along_timelines(names, ["all"], ["order"], count_up, sample=names)
     named, nameless = schools.agg(F.count(name), F.count_if(is_worked & name.isNull())).first()
-    totals = {"named_schools": named, "nameless_schools": nameless}
+    totals = {"named_schools": F.lit(named), "nameless_schools": F.lit(nameless)}
     schools, places = (each.withColumn("order", F.to_json("order")) for each in (schools, places))
     placed = lookup(schools, places.drop("all", "reached"), "order").drop("order")
-    return placed.withColumns({column: F.lit(total).cast("long") for column, total in totals.items()})
+    return placed.withColumns({column: total.cast("long") for column, total in totals.items()})

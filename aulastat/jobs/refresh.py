@@ -76,7 +76,7 @@ def report_changes(spark: SparkSession, source: Source, output: Output = None) -
 
 
 def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct lines of a report that occur `rows_before` and `rows_after` times, if unequal."""
+    """The distinct lines of a report whose counts, `rows_before` and `rows_after`, differ."""
     is_after = F.col("is_after")
     return (
         before.withColumn("is_after", F.lit(False))

@@ -45,7 +45,8 @@ def snapshot_change_capture(
         key, *values = COMPARED[name]
         if not table.holds(start):
             table.upsert(crm[name].select(key, *values).distinct(), [key], label=start, afresh=True)
-        columns = [F.col("row_id").alias(key), *(F.col(f"{each}_after").alias(each) for each in values)]
+        latest = (F.col(f"{each}_after").alias(each) for each in values)
+        columns = [F.col("row_id").alias(key), *latest]
         own, is_gone = changes.where(F.col("table_name") == name), F.col("action") == "delete"
         table.upsert(own, [key], delete=is_gone, columns=columns, label=label)
 
@@ -66,7 +67,7 @@ def _changes(crm: Crm, name: str) -> DataFrame:
 
     old, new = (F.struct(*(on_side(side, value) for value in values)) for side in (0, 1))
     action = F.when(F.min("side") == 1, "insert").when(F.max("side") == 0, "delete")
-    pairs = (on_side(side, each).alias(f"{each}_{_SIDES[side]}") for each in values for side in (0, 1))
+    pairs = (on_side(at, each).alias(f"{each}_{_SIDES[at]}") for each in values for at in (0, 1))
     return (
         before.union(after)
         .groupBy(F.lit(name).alias("table_name"), "row_id")

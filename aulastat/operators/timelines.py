@@ -39,7 +39,8 @@ class Timelines:
         greatest: Named | None = None,
     ) -> DataFrame:
         """Add columns: values on the previous and following row, sums and maxima up to this row."""
-        return self._annotate(rows, *(each or {} for each in (previous, following, running, greatest)))
+        wanted = previous, following, running, greatest
+        return self._annotate(rows, *(each or {} for each in wanted))
 
     def _annotate(self, rows: DataFrame, *wanted: Named) -> DataFrame:
         return rows.withColumns(_windowed(self._keys, self._order, *wanted))

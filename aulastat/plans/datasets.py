@@ -43,7 +43,8 @@ def sold_categories(spark: SparkSession, source: Source, filters: Filters = ())
     """The choices for the category filter: the names adopted this season, with their reach."""
     crm = facts.recent(Crm(spark, source))
     adoptions = facts.categorized_adoptions(crm, filters)
-    per_lead = adoptions.groupBy("lead_id", "category").agg(F.collect_set("product_id").alias("books"))
+    books = F.collect_set("product_id").alias("books")
+    per_lead = adoptions.groupBy("lead_id", "category").agg(books)
     # A lead is counted under its first product only, so that plain sums give both figures.
     return (
         per_lead.join(crm["crm_lead"], "lead_id", "left_semi")

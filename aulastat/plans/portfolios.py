@@ -123,11 +123,12 @@ def adopted_cells(schools: DataFrame, sold: DataFrame) -> DataFrame:
     words = F.zip_with(
         "adopted_prev", "adopted_current", lambda a, b: F.zeroifnull(a).bitwiseOR(F.zeroifnull(b))
     )
+    number = bitsets.WORD_BITS * F.col("word") + bitsets.nth_bit("bits", "ordinal")
     return (
         schools.select("*", F.posexplode(words).alias("word", "bits"))
         .where(F.col("bits") != 0)
         .withColumn("ordinal", F.explode(F.sequence(F.lit(1), F.bit_count("bits"))))
-        .withColumn("number", bitsets.WORD_BITS * F.col("word") + bitsets.nth_bit("bits", "ordinal"))
+        .withColumn("number", number)
         .join(sold, "number")
     )
 

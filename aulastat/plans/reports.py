@@ -157,9 +157,10 @@ def category_report(crm: Crm, portfolios: Portfolios, collation: str | None = No
         tiebreak="partner_id",
         collation=collation,
     )
+    current, prev = (category_status(f"adopted_{at}", f"other_{at}") for at in ("current", "prev"))
     statuses = {
-        "status_current": F.when(is_current, category_status("adopted_current", "other_current")),
-        "status_prev": F.when(is_named | ~is_current, category_status("adopted_prev", "other_prev")),
+        "status_current": F.when(is_current, current),
+        "status_prev": F.when(is_named | ~is_current, prev),
     }
     shown = (F.when(is_current, F.col(name)).alias(name) for name in ("category", "partner_id"))
     lines = grid.where(is_current | ~is_worked() | ~is_named).withColumns(statuses)

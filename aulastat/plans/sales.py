@@ -140,7 +140,8 @@ def rival_gains(spark: SparkSession, source: Source) -> DataFrame:
     publisher = F.struct(folded(F.col("publisher")).alias("publisher")).alias("rival")
     rivals = crm["rival_adoption"].select("lead_id", F.lit(NOT_ADOPTED).alias("status"), publisher)
     seen = own.unionByName(rivals, allowMissingColumns=True).distinct()
-    holders = F.collect_set(F.when(F.col("season") == crm.season(), F.col("rival"))).alias("holders")
+    rival_now = F.when(F.col("season") == crm.season(), F.col("rival"))
+    holders = F.collect_set(rival_now).alias("holders")
     schools = pair_seasons(crm["crm_lead"].join(seen, "lead_id"), crm.season(), holders)
     was_taken = (F.col("status_prev") == ADOPTED) & (F.col("status_current") == NOT_ADOPTED)
     return (

@@ -144,8 +144,8 @@ class Table:
         if (version := self._claim(version)) is None:
             return
         name, options = self._new_folder(version), dict(options or {})
-        writer = self._writer(rows).format(file_format).options(**options).partitionBy(*partition_by)
-        writer.save(f"{self.path}/{name}")
+        writer = self._writer(rows).format(file_format).options(**options)
+        writer.partitionBy(*partition_by).save(f"{self.path}/{name}")
         schema = rows.schema.jsonValue()
         self._commit(version, Commit([name], schema, [], label, file_format, options))
 

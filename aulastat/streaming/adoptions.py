@@ -39,10 +39,12 @@ def stream_partner_status(
 
     def apply(batch: Batch) -> None:
         sightings.append(batch.rows, batch.version)
-        schools = materialize(_best_evidence(batch.rows.join(leads_of(batch.rows), "lead_id"), *keys))
+        on_leads = batch.rows.join(leads_of(batch.rows), "lead_id")
+        schools = materialize(_best_evidence(on_leads, *keys))
         stored = table.read(only=touched_by(schools, "partner_id"))
         compared = schools.join(stored.select(*keys, _strength().alias("stored")), keys)
-        table.upsert(compared.where(_strength() < F.col("stored")).drop("stored"), keys, label=label)
+        improved = compared.where(_strength() < F.col("stored")).drop("stored")
+        table.upsert(improved, keys, label=label)
 
     def per_lead(sightings: DataFrame) -> DataFrame:
         return _best_evidence(sightings, "lead_id")
@@ -55,9 +57,8 @@ def stream_partner_status(
     return table.read()
 
 
-def _evidence(status: int, since: Column | None = None) -> list[Column]:
-    since = F.col("recorded_at") if since is None else since
-    return [F.lit(status).alias("status"), since.alias("status_since")]
+def _evidence(status: int) -> list[Column]:
+    return [F.lit(status).alias("status"), F.col("recorded_at").alias("status_since")]
 
 
 def _strength() -> Column:
@@ -163,7 +164,8 @@ def stream_contested_leads(
     """
     crm = Crm(spark, source)
     folder = f"{output_folder(spark, output)}/contested_leads_{hours}h"
-    flags, history = (Table(spark, f"{folder}/{each}", "lead_id") for each in ("leads", "sightings"))
+    flags = Table(spark, f"{folder}/leads", "lead_id")
+    history = Table(spark, f"{folder}/sightings", "lead_id")
     reach = hours * MICROS_PER_HOUR
 
     def apply(batch: Batch) -> None:

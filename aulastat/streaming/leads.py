@@ -120,7 +120,8 @@ def stream_stalled_leads(
             unchanged = stored.join(periods, keys, "left_anti")
             periods = periods.unionByName(unchanged)
         resumed_at = F.lead("first_at").over(Window.partitionBy("lead_id").orderBy("period"))
-        periods = materialize(periods.withColumn("resumed_at", resumed_at).dropna(subset="stage_id"))
+        periods = periods.withColumn("resumed_at", resumed_at)
+        periods = materialize(periods.dropna(subset="stage_id"))
         is_stalled = due < F.coalesce(F.unix_micros("resumed_at"), now)
         waiting = periods.where(F.isnull("resumed_at") & ~is_stalled)
         timers.append(waiting.select("lead_id", due.alias("due")), batch.version)

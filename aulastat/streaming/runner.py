@@ -58,7 +58,7 @@ class Batch:
     version: int
 
     def earlier(self, table: Table, among: DataFrame | None = None) -> DataFrame | None:
-        """A clustered table's rows for the keys of this batch (or of `among`); None if it is new."""
+        """A clustered table's rows for the keys of this batch or of `among`; None if it is new."""
         if not table.exists(before=self.version):
             return None
         keys = self.rows if among is None else among

@@ -138,7 +138,8 @@ def test_a_rerun_on_newer_tables_leaves_what_a_fresh_run_does(spark, awkward, tm
     for output in ("rerun", "fresh"):
         assert_runs_right(job, spark, source, tmp_path / output)
     if job is merges.partner_status_upsert:
-        rerun, fresh = (Table(spark, tmp_path / each / "partner_status") for each in ("rerun", "fresh"))
+        folders = (tmp_path / output / "partner_status" for output in ("rerun", "fresh"))
+        rerun, fresh = (Table(spark, folder) for folder in folders)
         assert rows_of(rerun.read()) == rows_of(fresh.read())
 
 

@@ -167,9 +167,9 @@ def test_segments_on_awkward_tables(spark, awkward, at_either_size):
     assert spread < 1
 
 
-def test_groups_that_differ_only_in_the_rarest_of_many_names_get_their_own_segments(spark, tmp_path):
+def test_groups_that_differ_only_in_the_rarest_of_many_names_are_told_apart(spark, tmp_path):
     schools, names = range(60), range(606)
-    products = [(school, name) for school in schools for name in [*range(6, 606), *[school % 6] * 99]]
+    products = [(each, name) for each in schools for name in [*range(6, 606), *[each % 6] * 99]]
     folder = write_tables(
         tmp_path,
         category=[(name, f"Tema {name}") for name in names],

@@ -64,7 +64,8 @@ def school_portfolios(spark, source):
 
 def test_portfolios_read_once_and_reduce_adoptions_before_they_meet_leads(plan_of, at_either_size):
     plan = plan_of(school_portfolios)
-    [leads], [own], [_] = (scans(plan, each) for each in ("crm_lead", "own_adoption", "rival_adoption"))
+    [leads], [own] = scans(plan, "crm_lead"), scans(plan, "own_adoption")
+    assert len(scans(plan, "rival_adoption")) == 1
     assert "GreaterThanOrEqual(season,2025)" in leads
     assert "note" not in leads and "recorded_at" not in own
     assert re.search(r"Keys \[1\]: \[lead_id#\w+\]\nFunctions .*partial_bit_or", plan)

@@ -24,17 +24,18 @@ def plain_report(folder, name, condition="TRUE"):
 
 def assert_in_report_order(answer):
     rows = answer.toArrow().to_pylist()
-    keys = [[(row.get(each) is None, row.get(each)) for each in ("name", "category")] for row in rows]
+    columns = "name", "category"
+    keys = [[(row[each] is None, row[each]) for each in columns] for row in rows]
     assert keys == sorted(keys)
     assert [row["position"] for row in rows] == [1 + keys.index(key) for key in keys]
 
 
 def test_the_saved_requests_give_the_reports_in_order(spark, awkward, at_either_size):
     answers = dashboard_sql_reports(spark, awkward)
-    conditions = {"category_status_change": CORE_SUBJECTS_SQL, "partner_status_change": SCIENCES_SQL}
-    for report, condition in conditions.items():
+    for report, condition in zip(STATUS_REPORTS, (CORE_SUBJECTS_SQL, SCIENCES_SQL)):
         for request, passes in ((report, "TRUE"), (f"{report}_filtered", condition)):
-            answer, expected = answers[answers.request == request], plain_report(awkward, report, passes)
+            answer = answers[answers.request == request]
+            expected = plain_report(awkward, report, passes)
             assert_same_rows(answer.select(expected.column_names), expected)
             assert_in_report_order(answer)
 
@@ -54,7 +55,8 @@ def test_a_new_session_asks_the_view_under_any_filter(spark, awkward, tmp_path):
 
 def test_the_publication_needs_at_most_one_company_row(spark, tmp_path):
     tables = awkward_tables(seed=1)
-    assert dashboard_sql_reports(spark, write_tables(tmp_path / "a", company=[], **tables)).isEmpty()
+    unset = write_tables(tmp_path / "a", company=[], **tables)
+    assert dashboard_sql_reports(spark, unset).isEmpty()
     with pytest.raises(InputError):
         dashboard_sql_reports(spark, write_tables(tmp_path / "b", company=[(1, 2025), (2, 2026)]))
 
@@ -69,8 +71,10 @@ def test_changed_report_lines_after_a_stop_and_on_a_second_run(spark, awkward, t
     for name in (*STATUS_REPORTS, STAGE_REPORT):
         old, new = (plain_report(folder, name) for folder in (awkward, later))
         before, after = Counter(rows_of(old)), Counter(rows_of(new))
-        expected = {(*line, before[line], after[line]) for line in (before - after) | (after - before)}
-        found = changes[changes.report == name].select(*old.column_names, "rows_before", "rows_after")
+        differing = (before - after) | (after - before)
+        expected = {(*line, before[line], after[line]) for line in differing}
+        columns = *old.column_names, "rows_before", "rows_after"
+        found = changes[changes.report == name].select(*columns)
         assert expected and Counter(rows_of(found)) == Counter(expected)
     assert rows_of(report_changes(spark, awkward, output)) == rows_of(changes)
     assert files_under(output) == written

@@ -110,7 +110,8 @@ def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, job)
             "own_adoption": [(row, each, 1, 1, day(on_day)) for row, each in numbered],
             "rival_adoption": [(row, each, None, day(on_day)) for row, each in numbered],
             "lead_change": [
-                (row, each, "update", day(on_day), each, SEASON, 4 + on_day) for row, each in numbered
+                (row, each, "update", day(on_day), each, SEASON, 4 + on_day)
+                for row, each in numbered
             ],
         }
 
