@@ -6,6 +6,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from aulastat.llm.tasks import from_texts, whole_text
 from aulastat.llm.words import plain_words
 from aulastat.sinks import materialize
 
-_LEAKS = "doc_id long, item_id long, cosine double, lcs_share double, answer_found boolean"
+_EVIDENCE = {"lcs_share": "double", "run": "long", "cosine": "double", "answer_found": "boolean"}
+_LEAKS = ", ".join(["doc_id long", "item_id long", *map(" ".join, _EVIDENCE.items())])
 # An item is checked in stretches of this many words, so that a part of a long one counts too.
 _STRETCH_WORDS = 2 * PASSAGE_WORDS
 # Where an item has no answer of its own, so many of its last words stand for it.
@@ -31,14 +33,16 @@ class LeakRules:
 
     A passage is a candidate for an item from a `cosine` on, in a latent space of `rank`
     dimensions. It leaks the item if their longest common subsequence covers `share` of the item,
-    or `share_with_answer` while the item's answer stands there verbatim. Items of fewer than
-    `min_words` would match by chance, and are never reported.
+    or `share_with_answer` while the item's answer stands there verbatim, or if they have a `run` of
+    so many words in common. Items of fewer than `min_words` would match by chance, and are never
+    reported.
     """
 
     rank: int = 160
     cosine: float = 0.5
     share: float = 0.6
     share_with_answer: float = 0.4
+    run: int = 13
     min_words: int = 6
 
 
@@ -48,7 +52,7 @@ def find_leaks(
     rules: LeakRules = LeakRules(),
     block_bytes: int = 1 << 20,
 ) -> DataFrame:
-    """One row per document and leaked item: both ids, `cosine`, `lcs_share` and `answer_found`.
+    """One row per document and leaked item: `lcs_share`, `run`, `cosine` and `answer_found`.
 
     The benchmark has an `item_id`, a `text` and perhaps an `answer`. It goes to the tasks in blocks
     of about `block_bytes`, and every passage of every text is searched for every block.
@@ -70,13 +74,13 @@ def find_leaks(
         return from_texts(documents, index.leaks, _LEAKS, F.col("doc_id").cast("long"))
 
     leaks = reduce(DataFrame.union, map(search, range(blocks)))
-    best = (F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found"))
+    best = (F.max(name).alias(name) for name in _EVIDENCE)
     return leaks.groupBy("doc_id", "item_id").agg(*best)
 
 
 def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per row's `doc_id`: whether it is `contaminated`, by `n_items`, and the clearest leak."""
-    clearest = F.max(F.struct("lcs_share", "cosine", "answer_found", "item_id")).alias("leak")
+    clearest = F.max(F.struct(*_EVIDENCE, "item_id")).alias("leak")
     found = materialize(leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), clearest))
     rows = documents.select("doc_id").join(found, "doc_id", "left").fillna({"n_items": 0})
     return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "leak.*")
@@ -100,11 +104,21 @@ def heaviest_common_subsequence(
     return best[:, -1]
 
 
+def longest_common_run(pattern: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """Per row, the most words in a row that the two have in common. Zeros are padding."""
+    runs, longest = np.zeros((2, len(window), window.shape[1] + 1), np.int8)
+    for word in pattern.T:
+        runs[:, 1:] = (runs[:, :-1] + 1) * ((window == word[:, None]) & (word > 0)[:, None])
+        np.maximum(longest, runs, out=longest)
+    return longest.max(axis=1)
+
+
 class _Index:
     """The passages of a block of items, as points of the latent space and as words."""
 
     def __init__(self, items: pa.Table, passages: Passages, space: LatentSpace, rules: LeakRules):
         self._space, self._rules = space, rules
+        self._least_share = min(rules.share, rules.share_with_answer)
         self._item_ids = items["item_id"].combine_chunks().take(passages.text)
         points = [matrix.times(space.weighted) for _, matrix in passages.matrices(space.idf)]
         points = np.concatenate([space.weighted[:0], *points])
@@ -134,18 +148,19 @@ class _Index:
         passages, rules = Passages(texts), self._rules
         passage, target, cosine = self.candidates(passages)
         text, first = passages.text[passage], passages.first[passage] - _STRETCH_WORDS
-        share, answer = np.zeros(len(passage)), np.zeros(len(passage), bool)
+        share, run, answer = (np.zeros(len(passage), kind) for kind in (float, int, bool))
         for part in chunks(len(passage), 1024):
             window = passages.windows(passages.hashes, text[part], first[part], 5 * PASSAGE_WORDS)
-            share[part] = self._common_share(target[part], window)
+            share[part], run[part] = self._compare(target[part], window)
             for row in np.flatnonzero(share[part] >= rules.share_with_answer):
                 answer[part][row] = self._answers[target[part][row]] in window[row].tobytes()
-        found = np.flatnonzero((share >= rules.share) | answer)
+        found = np.flatnonzero((share >= rules.share) | (run >= rules.run) | answer)
         return {
             "doc_id": doc_ids.take(text[found]),
             "item_id": self._item_ids.take(target[found]),
-            "cosine": np.round(cosine[found].astype(float), 3),
             "lcs_share": np.round(share[found], 3),
+            "run": run[found],
+            "cosine": np.round(cosine[found].astype(float), 3),
             "answer_found": answer[found],
         }
 
@@ -176,16 +191,17 @@ class _Index:
         weights = self._space.idf[terms]
         held = (weights * self._holds[target[:, None], terms % _TERM_FLAGS]).sum(axis=1)
         whole = np.minimum(weights.sum(axis=1), self._weights[target])
-        return held >= 0.9 * min(self._rules.share, self._rules.share_with_answer) * whole
+        return held >= 0.8 * min(self._least_share, self._rules.run / PASSAGE_WORDS) * whole
 
-    def _common_share(self, target: np.ndarray, window: np.ndarray) -> np.ndarray:
-        """The subsequence is sought only where enough of the words occur at all."""
+    def _compare(self, target: np.ndarray, window: np.ndarray) -> np.ndarray:
+        """The common subsequence and run, which are sought only where their words occur at all."""
         words, shares = self._words[target], self._shares[target]
         occurs = np.zeros((len(target), 1 << 12), bool)
         np.put_along_axis(occurs, (window >> 52).view(np.int64), True, axis=1)
         is_there = np.take_along_axis(occurs, (words >> 52).view(np.int64), axis=1)
-        most = (is_there * shares).sum(axis=1)
-        able = most >= min(self._rules.share, self._rules.share_with_answer)
-        result = np.zeros(len(target))
-        result[able] = heaviest_common_subsequence(words[able], shares[able], window[able])
+        flags = sliding_window_view(is_there & (words > 0), self._rules.run, axis=1)
+        able = ((is_there * shares).sum(axis=1) >= self._least_share) | flags.all(2).any(1)
+        result = np.zeros((2, len(target)))
+        result[0, able] = heaviest_common_subsequence(words[able], shares[able], window[able])
+        result[1, able] = longest_common_run(words[able], window[able])
         return result

@@ -114,6 +114,11 @@ def text_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _hides(attributes: str) -> bool:
+    names = _QUOTED.sub("", attributes).lower().replace("=", " ").split()
+    return "hidden" in names or bool(_INVISIBLE.search(attributes))
+
+
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
@@ -121,9 +126,12 @@ class _Reader:
         self._open = dict.fromkeys(BLOCK_TAGS, 0)
         self._pieces: list[str] = []
         self._in_link = False
+        self._hidden_spans = 0
         self._link_chars = self._last_depth = self._least_depth = 0
 
     def add_text(self, text: str) -> None:
+        if self._hidden_spans:
+            return
         self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._in_link:
             self._link_chars += len(text)
@@ -141,6 +149,8 @@ class _Reader:
             self._in_link = not is_end
         elif tag == "br":
             self._pieces.append(" ")
+        elif tag == "span" and (self._hidden_spans or (not is_end and _hides(attributes))):
+            self._hidden_spans += -1 if is_end else 1
 
     def end_block(self) -> None:
         element = self._element
@@ -152,7 +162,7 @@ class _Reader:
             element.chars += len(text) - linked
             element.parent.chars += len(text) - linked
             self._last_depth = self._least_depth = element.depth
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._hidden_spans = [], 0, 0
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._element.tag == "p" or self._element.tag in _CLOSES.get(tag, ()):
@@ -164,8 +174,7 @@ class _Reader:
         if attributes and tag not in ("html", "body"):
             values = " ".join(_NAMES.findall(attributes))
             names = [word.lower() for word in _NAME_WORDS.findall(values)]
-            bare = _QUOTED.sub("", attributes).lower().replace("=", " ").split()
-            is_hidden = "hidden" in bare or bool(_INVISIBLE.search(attributes))
+            is_hidden = _hides(attributes)
         path, cue = parent.path | 1 << _SLOTS[tag], None
         for name in (tag, *names):
             if name in _CUE_OF:

@@ -65,7 +65,8 @@ def test_the_common_subsequence_against_trying_every_one():
 def test_copied_and_reworded_items_are_found_block_by_block(spark):
     prose = Prose(2)
     items = [prose.text(prose.randint(15, 60)) for _ in range(60)] + [prose.text(400)]
-    planted = [item.upper() for item in items[:30]]
+    planted = [item.upper() for item in items[:20]]
+    planted += [" ".join(item.split()[-17:]) for item in items[20:30]]
     planted += [prose.reworded(item, len(item.split()) // 5) for item in items[30:60]]
     planted += [" ".join(items[60].split()[200:280])]
     texts = [f"{prose.text(n * n)} {leak}, {prose.text(n)}" for n, leak in enumerate(planted)]

@@ -49,8 +49,9 @@ def labeller(spark, data_root):
         ('<title>t</title><script>"</p>"</script><!-- <p>c --><svg/>a<style>p{}', ["a"]),
         ("<ul><li>a<li>b</ul><p hidden>c</p><p class='hidden'>d<a href='", ["a", "b", "d"]),
         (f"<p>a&#{'1' * 5000};&#xD800;&#{'0' * 5000}65;", ["a��A"]),
+        ('<p>a<span style="display: none">b<span>c</span>d</span><span>e</span>', ["ae"]),
     ],
-    ids=range(5),
+    ids=range(6),
 )
 def test_blocks_of_untidy_markup(page, texts):
     assert [block.text for block in text_blocks(page)] == texts

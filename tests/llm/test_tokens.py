@@ -16,12 +16,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from aulastat.llm import queries
+from aulastat.llm.__main__ import main
 from aulastat.llm.bins import best_fit_decreasing, lower_bound
 from aulastat.llm.frames import DamagedFileError, FrameReader, FrameWriter
 from aulastat.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from aulastat.llm.token_files import read_token_files, write_token_files
 from aulastat.llm.tokens import Encoder, vocabulary_path
 from aulastat.llm.words import WordMemo
+from aulastat.sinks import Table
 from tests.comparing import rows_of
 from tests.llm.texts import DOCUMENT, ODD_TEXTS, Prose, documents, sample_rows, with_columns
 from tests.tables import frame
@@ -135,14 +137,16 @@ def test_an_empty_table_gives_no_sequences_and_no_files(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_sample_documents_are_read_back_in_id_order(spark, data_root):
+def test_the_sample_documents_are_read_back_in_id_order(spark, data_root, tmp_path):
     rows = sorted(sample_rows(data_root / "sf0.001"), key=lambda row: row["doc_id"])
     encoded = [ids_of(row["text"], end_id=0) for row in rows]
     expected = [
         (row["doc_id"], start, len(ids), zlib.crc32(as_bytes(ids)))
         for row, ids, start in zip(rows, encoded, accumulate(map(len, encoded), initial=0))
     ]
-    assert rows_of(queries.stored_tokens(spark, data_root / "sf0.001")) == expected
+    main(["stored_tokens", f"--input={data_root}/sf0.001", f"--output={tmp_path}"])
+    assert rows_of(Table(spark, tmp_path / "stored_tokens").read()) == expected
+    assert read_token_files(spark, f"{tmp_path}/token_files", [7]).count() == 1
 
 
 def test_odd_documents_in_several_files_are_read_whole_or_singly(spark, tmp_path):
