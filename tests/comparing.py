@@ -7,17 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aulastat.sources import SCHEMAS
-
 
 def run_sql(folder: Path, statement: str) -> pa.Table:
     """The statement's result in DuckDB, with each table of `folder` as a view."""
     with duckdb.connect() as db:
         db.execute("SET timezone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            db.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(db.sql(statement))
 
 
