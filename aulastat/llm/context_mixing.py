@@ -37,12 +37,15 @@ _BYTES_AT_ONCE = 1 << 15
 _CHUNKS_AT_ONCE = 64
 _EVENTS_AT_ONCE = 2048
 _MEMO_BITS = 21
+_MEMO_CELL = np.dtype([("event", np.uint64), ("cost", np.float32)], align=True)
 _CONFIDENCE_LEVELS = 8
 _LOGIT_LIMIT = 12
 
-# By bit place and byte: the bits already seen, after a leading one, and the bit that follows.
-_NODES = (np.arange(256) + 256) >> np.arange(8, 0, -1)[:, None]
-_BITS = (np.arange(256) >> np.arange(7, -1, -1)[:, None]) & 1
+# By bit place and byte: a number for the bits already seen, and the bit that follows. The nodes of
+# each half of a byte are neighbours, so that their slots share a cache line.
+_HALF = (np.arange(16) + 16) >> np.arange(4, 0, -1)[:, None]
+_NODES = np.vstack([_HALF.repeat(16, axis=1), np.tile(_HALF, 16) + 15 * (1 + np.arange(256) // 16)])
+_BITS = ((np.arange(256) >> np.arange(7, -1, -1)[:, None]) & 1).astype(np.int8)
 _CELLS = np.ascontiguousarray((2 * _NODES + _BITS).T)
 
 
@@ -159,29 +162,29 @@ class ContextMixingModel:
         data, bounds = spelled(texts)
         sizes = np.diff(bounds) - 4
         costs = np.concatenate([self._remembered_costs(events) for events in events_of(data)])
-        return np.add.reduceat(costs.astype(np.float64), bounds_of(sizes)[:-1]), sizes
+        return np.add.reduceat(costs, bounds_of(sizes)[:-1], dtype=np.float64), sizes
 
     def costs(self, events: np.ndarray) -> np.ndarray:
         """The bits that each event costs."""
         costs = np.empty(len(events), np.float32)
         for part in chunks(len(events), _EVENTS_AT_ONCE):
             slots, nodes, bits = _unfold(events[part])
-            logits = np.clip(self._mixer.logits(*_opened(self._states[slots]), nodes), -20, 20)
-            costs[part] = sum(np.log2(1 + np.exp(np.where(bits, -logits, logits))))
+            logits = np.clip(self._mixer.logits(*_opened(self._states.take(slots)), nodes), -20, 20)
+            costs[part] = sum(np.log2(1 + np.exp(logits * (1 - 2 * bits))))
         return costs
 
     def _remembered_costs(self, events: np.ndarray) -> np.ndarray:
         """The memo is a table of the last event seen in each cell, beside its cost."""
         if self._memo is None:
-            self._memo = np.zeros((1 << _MEMO_BITS, 2))
-            self._memo[0, 1] = self.costs(np.zeros(1, np.uint64))[0]
+            self._states = self._states.copy()  # Unlike an unpickled array, this gets huge pages.
+            self._memo = np.zeros(1 << _MEMO_BITS, _MEMO_CELL)
+            self._memo["cost"][:1] = self.costs(self._memo["event"][:1])
         cells = (events * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
-        rows = self._memo.take(cells, axis=0)
-        missed = np.flatnonzero(rows.view(np.uint64)[:, 0] != events)
-        rows.view(np.uint64)[missed, 0] = events[missed]
-        rows[missed, 1] = self.costs(events[missed])
-        self._memo[cells[missed]] = rows[missed]
-        return rows[:, 1].astype(np.float32)
+        rows = self._memo.take(cells)
+        missed = np.flatnonzero(rows["event"] != events)
+        rows["event"][missed], rows["cost"][missed] = events[missed], self.costs(events[missed])
+        self._memo.put(cells[missed], rows.take(missed))
+        return rows["cost"].copy()
 
     def _state(self, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
         """A slot in 16 bits: its log odds in steps of 1/256, and its confidence level."""

@@ -13,7 +13,6 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from aulastat.llm.context_mixing import (
 )
 from aulastat.llm.corpus import drawn_by_hash
 from aulastat.llm.tasks import from_texts, per_text, slices, sum_over_texts, whole_text
-from aulastat.llm.words import spaced_words
+from aulastat.llm.words import WordCounts, spaced_words
 from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup
 from aulastat.sinks import materialize
@@ -69,7 +68,7 @@ def score_texts(
     documents: DataFrame,
     training: DataFrame,
     model: ContextMixingModel | None = None,
-    common_words: int = 200_000,
+    common_words: int = 400_000,
 ) -> DataFrame:
     """The rows without `text`, with their scores by what was learned from the `training` texts.
 
@@ -109,7 +108,7 @@ def score_texts(
     return rows.select("row.*").drop("text")
 
 
-def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, pa.Table]:
+def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, WordCounts]:
     """The numbers of all and of distinct tokens, and as many frequency levels of them as fit."""
     level = F.floor(4 * F.log2("count"))
     levels = vocabulary.groupBy(level).agg(F.count("*"), F.sum("count")).collect()
@@ -118,7 +117,9 @@ def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, pa.Tab
         total, distinct = total + tokens, distinct + words
         lowest = each if distinct <= common_words else lowest
     is_common = (level >= F.lit(lowest)) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
-    return total, distinct, vocabulary.where(is_common).toArrow()
+    common = vocabulary.where(is_common).toArrow()
+    words, counts = common.sort_by([("count", "descending"), ("word", "ascending")]).columns
+    return total, distinct, WordCounts(words.combine_chunks(), counts.to_numpy())
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +135,13 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from merged.rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _tally(texts: pa.Array, model: ContextMixingModel, common: pa.Table) -> pa.Array:
+def _tally(texts: pa.Array, model: ContextMixingModel, common: WordCounts) -> pa.Array:
     """Per text: its tokens, what the common ones gain over unknown ones, the rest, the cost."""
     words = spaced_words(texts)
     order = np.insert(np.arange(words.bounds[-1]), words.bounds[1:], words.bounds[-1])
     tokens = pa.concat_arrays([words.strings(), pa.array([_END])]).take(order)
     bounds = words.bounds + np.arange(len(words.bounds))
-    counts = common["count"].take(pc.index_in(tokens, common["word"])).fill_null(0).to_numpy()
+    counts = common(tokens)
     rare_bounds = bounds_of(counts == 0)[bounds]
     columns = {
         "tokens": np.diff(bounds),

@@ -19,7 +19,7 @@ from aulastat.llm.arrays import (
 )
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_MEMO_BITS = 22
+_SLOT_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -71,6 +71,22 @@ def plain_words(texts: pa.Array) -> Words:
     return _runs(data, in_word, bounds)
 
 
+class WordCounts:
+    """A quick look-up of counts. Where two words hash alike, only the more frequent is found."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray):
+        self._words = pa.concat_arrays([pa.array([""]), words])
+        self._counts = np.append(0, counts)
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        order = np.argsort(self._counts, kind="stable")
+        self._entries[_slots(self._words)[order]] = order
+
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        """The count of each word, or 0 if it is not found."""
+        entries = self._entries[_slots(words)]
+        return self._counts[entries] * np.asarray(pc.equal(self._words.take(entries), words))
+
+
 class WordMemo:
     """Applies a costly function of words, remembering its values for `capacity` bytes of words.
 
@@ -84,11 +100,10 @@ class WordMemo:
 
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._words is None or self._words.nbytes > self._capacity:
-            self._entries = np.zeros(1 << _MEMO_BITS, np.int32)
+            self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
             self._words = pa.array([""])
             self._values = self._compute(self._words)
-        data, bounds = bytes_of(words)
-        slots = (_hash_ranges(data, bounds[:-1], np.diff(bounds)) >> 64 - _MEMO_BITS).view(np.int64)
+        slots = _slots(words)
         entries = self._entries[slots]
         missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         new = words.take(missed).dictionary_encode()
@@ -98,6 +113,11 @@ class WordMemo:
         return self._values.take(entries)
 
 
+def _slots(words: pa.Array) -> np.ndarray:
+    data, bounds = bytes_of(words)
+    return (_hash_ranges(data, bounds[:-1], np.diff(bounds)) >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     eights = eight_bytes_at(data)
     heads = eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
