@@ -99,10 +99,12 @@ def test_p_values_of_random_tokens_are_about_uniform(encoding):
 
 
 def test_each_test_sees_its_own_kind_of_order():
-    tokens = Tokens(["a1b2" * 10, "0918273645" * 2 + "afbecd" * 2, "00112233445566778899aabbccdd"])
-    assert tokens.uniformity()[0] < 1e-4 < tokens.uniformity()[1]
+    drawn = random.Random(4).choices(ENCODINGS["hex"], k=40)
+    by_class, by_value = sorted(drawn, key=str.isdigit), sorted(drawn)
+    tokens = Tokens(["a1b2" * 10, "".join(by_class), "".join(by_value), ENCODINGS["hex"] * 2])
+    assert (tokens.uniformity() < 1e-4).tolist() == [True, False, False, True]
     assert tokens.runs()[1] < 1e-4
-    assert tokens.serial_correlation()[2] < 1e-4 < tokens.uniformity()[2]
+    assert tokens.serial_correlation()[2] < 1e-4
 
 
 def test_random_tokens_are_found_and_long_names_are_not(spark):
