@@ -9,6 +9,7 @@ from aulastat.operators.seasons import in_seasons, pair_seasons
 from aulastat.plans import facts
 from aulastat.session import side_by_side
 from aulastat.sinks import Output, Table, materialize, output_folder, scratch_scope
+from aulastat.sinks.files import Folder
 from aulastat.sources import Crm, Source
 
 COMPARISON_SCHEMA = "season int, partner_id bigint, status_prev int, status_current int"
@@ -35,6 +36,7 @@ def season_status_backfill(
         digest = F.bit_xor(F.xxhash64("partner_id", "status"))
         digests = dict(statuses.groupBy("season").agg(digest).collect())
         years = {*digests, *(year + 1 for year in digests if year < crm.current_season), *redo}
+        years |= _stored_seasons(crm, folder)
         tables = {year: Table(spark, f"{folder}/season={year}") for year in sorted(years)}
 
         def write_if_due(year: int) -> None:
@@ -48,3 +50,10 @@ def season_status_backfill(
         side_by_side(spark, write_if_due, tables)
     paths = [path for table in tables.values() for path in table.folders()]
     return spark.read.schema(COMPARISON_SCHEMA).parquet(*paths)
+
+
+def _stored_seasons(crm: Crm, folder: str) -> set[int]:
+    """The seasons that earlier runs wrote; one whose leads have all gone must be emptied."""
+    names = (name.partition("=") for name in Folder(crm.spark, folder).names())
+    years = {int(year) for prefix, _, year in names if prefix == "season"}
+    return {year for year in years if crm.current_season is not None and year <= crm.current_season}
