@@ -1,9 +1,9 @@
 """How probable texts are: under a context-mixing model, and under word frequencies as a yardstick.
 
-Words are whatever stands between ASCII white space, with A-Z in lower case. Every
-row is scored whole and on its own, so repeated rows score alike and ids play no part. A null text
-counts as empty and still has its end. Result columns replace any of the same name. Without
-training texts, nothing is known and all bytes are equally likely.
+Words are whatever stands between ASCII white space, with A-Z in lower case. Every row is scored
+whole and on its own, so repeated rows score alike and ids play no part. A null text counts as empty
+and still has its end, and an empty table stays empty. Result columns replace any of the same name.
+Without training texts, nothing is known and all bytes are equally likely.
 """
 
 from collections.abc import Iterator

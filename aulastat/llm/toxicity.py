@@ -38,6 +38,8 @@ _LABELS = ("toxic", "clean")
 # A word is suspect only if it has at least these odds of standing in a toxic text, as against
 # the average word. Less than that may be due to language or topic.
 _SUSPECT_ODDS = 4
+# Its evidence is weighed against a harmless word with this much of the usual share of clean uses.
+_LEAST_CLEAN_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -157,13 +159,14 @@ def _suspicion(words: pa.Array, toxic: np.ndarray, clean: np.ndarray) -> np.ndar
 
     A rare word that leans that way borrows the evidence of the words that share a stem with it.
     """
-    odds = _SUSPECT_ODDS * (toxic.sum() + 1) / (clean.sum() + 1)
+    usual_odds = (toxic.sum() + 1) / (clean.sum() + 1)
+    clean_share = _LEAST_CLEAN_SHARE / (1 + usual_odds)
 
     def log_likelihood_ratio(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        expected = (toxic + clean) / (1 + odds)
-        ratio = toxic * np.log(toxic / (odds * expected) + 1e-12)
-        ratio += clean * np.log(clean / expected + 1e-12)
-        return np.where(clean < expected, ratio, -np.inf)
+        share = clean / (toxic + clean)
+        ratio = toxic * np.log((1 - share) / (1 - clean_share) + 1e-12)
+        ratio += clean * np.log(share / clean_share + 1e-12)
+        return np.where(toxic > _SUSPECT_ODDS * usual_odds * clean, ratio, -np.inf)
 
     data, bounds = bytes_of(pc.binary_join_element_wise("", words, "", " "))
     counts = np.maximum(0, np.diff(bounds) - _GRAM_BYTES + 1)
