@@ -25,7 +25,7 @@ from aulastat.llm.context_mixing import (
     spelled,
 )
 from aulastat.llm.corpus import drawn_by_hash
-from aulastat.llm.tasks import from_texts, per_text, slices, sum_over_texts, whole_text
+from aulastat.llm.tasks import from_texts, outgoing_text, per_text, slices, sum_over_texts
 from aulastat.llm.words import WordCounts, spaced_words
 from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup
@@ -79,7 +79,7 @@ def score_texts(
     shuffle, so the vocabulary may have any size.
     """
     model = model or fit_language_model(training)
-    tokens = training.select(whole_text()).toDF("text").mapInArrow(_token_counts, _TOKEN_COUNTS)
+    tokens = training.select(outgoing_text()).mapInArrow(_token_counts, _TOKEN_COUNTS)
     vocabulary = materialize(tokens.groupBy("word").agg(F.sum("count").alias("count")))
     total, distinct, common = _summary(vocabulary, common_words)
 

@@ -2,6 +2,8 @@
 
 The code is handed Arrow string arrays of about `SLICE_BYTES`; a longer text comes whole and
 alone. A null text arrives as an empty one, and bytes that are not UTF-8 as U+FFFD.
+
+Unless the session has its own limit on the size of Arrow batches, it is given one of a few slices.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -23,6 +25,8 @@ Value = TypeVar("Value")
 
 SLICE_BYTES = 1 << 21
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 5 << 20
 _STRIPE_VALUES = 1 << 15
 _STRIPES = "lane int, stripe int, kind string, packed binary"
 # A task hands its sum on after this many slices, long before a 32-bit counter can overflow.
@@ -36,6 +40,14 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def outgoing_text(name: str = "text") -> Column:
+    """The `whole_text` on its way to Python. Both sides hold several copies of each batch."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SIZE_SETTING, None) is None:
+        settings.set(_BATCH_SIZE_SETTING, _BATCH_BYTES)
+    return whole_text(name).alias(name)
+
+
 def per_worker(value: Value) -> Callable[[], Value]:
     """A getter for one copy of `value` per Python worker, so that its memos outlive a task."""
     shelf = SparkSession.active().sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
@@ -57,7 +69,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], kind: str, name: str = "te
             yield local()(texts)
 
     # Otherwise Spark copies the function into every filter on its result and runs it twice.
-    return F.arrow_udf(evaluate, kind).asNondeterministic()(whole_text(name))
+    return F.arrow_udf(evaluate, kind).asNondeterministic()(outgoing_text(name))
 
 
 def from_texts(
@@ -69,7 +81,7 @@ def from_texts(
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(local()(*arrays)) for arrays in slices(batches))
 
-    return documents.select(whole_text().alias("text"), *columns).mapInArrow(evaluate, schema)
+    return documents.select(outgoing_text(), *columns).mapInArrow(evaluate, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
@@ -109,7 +121,7 @@ def sum_over_texts(
                 yield _pack(lane[0].as_py(), stripe, total.reshape(-1)[part])
 
     lane = (F.spark_partition_id() % lanes).alias("lane")
-    stripes = documents.select(whole_text().alias("text"), lane).mapInArrow(fill, _STRIPES)
+    stripes = documents.select(outgoing_text(), lane).mapInArrow(fill, _STRIPES)
     if lanes > 1:
         stripes = stripes.groupBy("stripe", "lane").applyInArrow(_add_stripes, _STRIPES)
     result = np.zeros(prod(shape), np.float32)
