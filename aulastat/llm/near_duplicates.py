@@ -16,7 +16,7 @@ from aulastat.operators.skew import lookup
 from aulastat.sinks import materialize
 
 # Centres and members meet in tiles of about this many shingles a side, each with its own key.
-_TILE_SHINGLES = 100_000
+_TILE_SHINGLES = 60_000
 
 
 @dataclass(frozen=True)
