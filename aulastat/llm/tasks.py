@@ -6,6 +6,8 @@ alone. A null text arrives as an empty one, and bytes that are not UTF-8 as U+FF
 Unless the session has its own limit on the size of Arrow batches, it is given one of a few slices.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from math import ceil, prod
@@ -86,6 +88,7 @@ def from_texts(
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
     """Cut batches by the size of the texts in their first column, and yield each part's columns."""
+    _release_memory()
     for batch in batches:
         columns = [batch.column(0).cast(pa.string()), *batch.columns[1:]]
         _, bounds = bytes_of(columns[0])
@@ -95,7 +98,6 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
             stop = max(start + 1, np.searchsorted(sizes, sizes[start] + SLICE_BYTES, "right") - 1)
             yield [column[start:stop] for column in columns]
             start = stop
-    pa.default_memory_pool().release_unused()
 
 
 def sum_over_texts(
@@ -130,6 +132,13 @@ def sum_over_texts(
     return result.reshape(shape)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and what the last task has freed should not add to this one's peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _add_stripes(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
