@@ -1,11 +1,16 @@
 """A bitwise language model in the manner of the PAQ compressors.
 
-A text is read as its lower-cased words, joined by spaces and closed by an end byte. Five
-predictors hold counts of zeros and ones in hashed tables, under the last one to four bytes and
-under the word so far. A logistic mixer, whose set of weights is chosen by a gate, combines them,
-and an adaptive map refines the result.
+A text is read as its lower-cased words, each followed by a space, and an end byte. Five predictors
+hold counts of zeros and ones under hashed contexts: the last one to four bytes, and the word so
+far. A logistic mixer, whose set of weights is chosen by a gate, combines them, and an adaptive map
+refines the result.
 
-A byte and all its contexts fit into one 64-bit *event*, so equal events are worked out once.
+The first three bytes of a word are its *opening*. There the word so far is one of the short
+contexts, whose tables every task has. The other bytes are its *ending*, where no context reaches
+beyond the word; their counts grow with the vocabulary and are kept in `word_tables`.
+
+A byte and its contexts fit into one 64-bit *event*, so equal events are worked out once. From the
+low end, it holds three bytes for a hash of the word so far, four bytes of context, and the byte.
 """
 
 from collections.abc import Iterator
@@ -21,24 +26,27 @@ from aulastat.llm.arrays import (
     bytes_of,
     chunks,
     eight_bytes_at,
-    mix,
     run_starts,
     sigmoid,
 )
 
-# The table sizes, as powers of two, for one to four bytes of context and for the word so far.
-_TABLE_BITS = (16, 18, 19, 20, 22)
+# The table sizes, as powers of two, for one to four bytes of context.
+_TABLE_BITS = (16, 18, 19, 21)
 _TABLE_BOUNDS = bounds_of([(1 << bits) + 256 for bits in _TABLE_BITS])
 COUNTS_SHAPE = (int(_TABLE_BOUNDS[-1]), 2)
+_PREDICTORS = len(_TABLE_BITS) + 1
 
 _PAD, _END = "\t", "\n"
-_WORD_BYTES = 16
-_BYTES_AT_ONCE = 1 << 15
-_CHUNKS_AT_ONCE = 64
+_LEAD = 3 * _PAD + " "
+_BYTES_AT_ONCE = 1 << 16
+_CHUNKS_AT_ONCE = 32
 _EVENTS_AT_ONCE = 2048
+_LESSONS_AT_ONCE = 128
 _MEMO_BITS = 21
 _MEMO_CELL = np.dtype([("event", np.uint64), ("cost", np.float32)], align=True)
 _CONFIDENCE_LEVELS = 8
+# The counts up to which the word predictor has each level of confidence but the highest.
+_WORD_LEVELS = np.array([0, 1, 2, 4, 10, 40, 300])
 _LOGIT_LIMIT = 12
 
 # By bit place and byte: a number for the bits already seen, and the bit that follows. The nodes of
@@ -50,33 +58,28 @@ _CELLS = np.ascontiguousarray((2 * _NODES + _BITS).T)
 
 
 def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that the model reads, and each text's bounds. Four pad bytes lead every text."""
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-    return bytes_of(pc.binary_join_element_wise(4 * _PAD, pc.binary_join(words, " "), _END, ""))
-
+    """The bytes that the model reads, and each text's bounds. Four bytes of context lead each."""
+    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join(words, " "))
+    return bytes_of(pc.binary_join_element_wise(_LEAD, spaced, _END, ""))
 
-def events_of(data: np.ndarray) -> Iterator[np.ndarray]:
-    """The events of all bytes but the pads, in chunks of bounded size.
 
-    From the low end, an event holds a hash of the word so far, four bytes of context, and the byte.
-    """
-    data = np.concatenate([np.full(_WORD_BYTES, ord(_PAD), np.uint8), data])
-    for part in chunks(len(data) - _WORD_BYTES, _BYTES_AT_ONCE):
-        window = data[part.start : part.stop + _WORD_BYTES]
-        count, eights = len(window) - _WORD_BYTES, eight_bytes_at(window)
-        place = np.arange(1, len(window) + 1, dtype=np.int32)
-        last_gap = np.maximum.accumulate(place * ((window == ord(" ")) | (window == ord(_PAD))))
-        in_word = np.minimum(place - last_gap, _WORD_BYTES)[_WORD_BYTES - 1 : -1].astype(np.uint8)
-        near = np.minimum(in_word, 8)
-        word = (eights[:count] >> 64 - 8 * (in_word - near)) * GOLDEN
-        word += eights[8 : 8 + count] >> 64 - 8 * near
-        events = mix(word) >> 40 | eights[12 : 12 + count] << 24
-        yield events[window[_WORD_BYTES:] != ord(_PAD)]
+def events_of(data: np.ndarray, openings_only: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and events of `spelled` bytes, without word hashes, in chunks of bounded size."""
+    for part in chunks(len(data) - len(_LEAD), _BYTES_AT_ONCE):
+        window = data[part.start : part.stop + len(_LEAD)]
+        wanted = (window[4:] != ord(_PAD)) & (window[3:-1] != ord(_PAD))
+        if openings_only:
+            is_gap = window == ord(" ")
+            wanted &= is_gap[1:-3] | is_gap[2:-2] | is_gap[3:-1]
+        places = np.flatnonzero(wanted)
+        yield part.start + len(_LEAD) + places, eight_bytes_at(window)[places] << 24
 
 
 def count_bits(counts: np.ndarray, texts: pa.Array) -> None:
-    """Add every bit of the texts to the `counts` of all predictors."""
-    for events in _in_large_chunks(events_of(spelled(texts)[0])):
+    """Add every bit of the texts to the `counts` of the short contexts."""
+    parts = (events for _, events in events_of(spelled(texts)[0], openings_only=False))
+    for events in _in_large_chunks(parts):
         events, times = np.unique(events, return_counts=True)
         # Sorted events that agree in the byte and a short context are neighbours, and merge.
         for predictor in reversed(range(len(_TABLE_BITS))):
@@ -100,7 +103,7 @@ class Mixer:
 
     def __init__(self):
         gates = 8 * _CONFIDENCE_LEVELS**2
-        self.weights = np.full((len(_TABLE_BITS), gates), 1 / len(_TABLE_BITS), np.float32)
+        self.weights = np.full((_PREDICTORS, gates), 1 / _PREDICTORS, np.float32)
         self.corrections = np.zeros(256 * (2 * _LOGIT_LIMIT + 2), np.float32)
         self._squares = np.ones_like(self.weights), np.ones_like(self.corrections)
 
@@ -136,40 +139,56 @@ class Mixer:
 
 
 class ContextMixingModel:
-    """A model from the `counts` of a corpus, with a mixer that learns from `lessons`.
+    """The `counts` of a corpus's short contexts, and a mixer each for openings and endings.
 
-    Those are events of the same corpus. Each is predicted with its own count taken out, so that
-    the mixer trusts the predictors only as far as unseen text would allow.
+    The mixers learn from events of the same corpus, where `endings` come with the word predictor's
+    counts, `seen[bit place, event, bit]`. Each event is predicted with its own count taken out, so
+    that a mixer trusts the predictors only as far as unseen text would allow.
     """
 
-    def __init__(self, counts: np.ndarray, lessons: np.ndarray):
+    def __init__(
+        self, counts: np.ndarray, openings: np.ndarray, endings: np.ndarray, seen: np.ndarray
+    ):
         # The levels follow the corpus, as counts and hash collisions both grow with it.
-        seen = counts[_unfold(lessons[:20_000])[0][-2:]].sum(axis=-1)
-        shares = np.geomspace(0.01, 0.7, _CONFIDENCE_LEVELS - 1)
-        self._levels = np.quantile(np.append(seen - 1, 0), shares)
+        typical = counts[_unfold(np.append(openings[:10_000], endings[:10_000]))[0][-1]].sum(-1)
+        shares = np.geomspace(0.003, 0.7, _CONFIDENCE_LEVELS - 1)
+        levels = np.quantile(np.append(typical - 1, 0), shares)
         self._states = np.empty(len(counts), np.int16)
         for part in chunks(len(counts), 1 << 18):
-            self._states[part] = self._state(counts[part, 0], counts[part, 1])
-        self._mixer = Mixer()
-        for part in chunks(len(lessons), 128):
-            slots, nodes, bits = _unfold(lessons[part])
-            states = self._state(counts[slots, 0] - (1 - bits), counts[slots, 1] - bits)
-            self._mixer.logits(*_opened(states), nodes, learn_from=bits)
-        self._memo = None
-
-    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs, and its number of bytes including the end."""
+            self._states[part] = _state(counts[part], levels)
+        self._opening_mixer, self._ending_mixer, self._memo = Mixer(), Mixer(), None
+
+        own = np.eye(2, dtype=np.float32)
+        for part in chunks(len(openings), _LESSONS_AT_ONCE):
+            slots, nodes, bits = _unfold(openings[part])
+            states = _state(counts[slots] - own[bits], levels)
+            word = _since_gap(states, openings[part])
+            self._opening_mixer.logits(*_opened(states, word), nodes, learn_from=bits)
+        for part in chunks(len(endings), _LESSONS_AT_ONCE):
+            slots, nodes, bits = _unfold(endings[part])
+            states = _state(counts[slots] - own[bits], levels)
+            word = _state(seen[:, part] - own[bits], _WORD_LEVELS)
+            self._ending_mixer.logits(*_opened(states, word), nodes, learn_from=bits)
+
+    def opening_bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text's openings and end cost, and the number of all its bytes."""
         data, bounds = spelled(texts)
-        sizes = np.diff(bounds) - 4
-        costs = np.concatenate([self._remembered_costs(events) for events in events_of(data)])
-        return np.add.reduceat(costs, bounds_of(sizes)[:-1], dtype=np.float64), sizes
+        costs = np.zeros(len(data), np.float32)
+        for places, events in events_of(data, openings_only=True):
+            costs[places] = self._remembered_costs(events)
+        return np.add.reduceat(costs, bounds[:-1], dtype=np.float64), np.diff(bounds) - len(_LEAD)
 
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """The bits that each event costs."""
+    def costs(self, events: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+        """The bits that each event costs: in an opening, or, given what was `seen`, an ending."""
         costs = np.empty(len(events), np.float32)
         for part in chunks(len(events), _EVENTS_AT_ONCE):
             slots, nodes, bits = _unfold(events[part])
-            logits = np.clip(self._mixer.logits(*_opened(self._states.take(slots)), nodes), -20, 20)
+            states = self._states.take(slots)
+            if seen is None:
+                mixer, word = self._opening_mixer, _since_gap(states, events[part])
+            else:
+                mixer, word = self._ending_mixer, _state(seen[:, part], _WORD_LEVELS)
+            logits = np.clip(mixer.logits(*_opened(states, word), nodes), -20, 20)
             costs[part] = sum(np.log2(1 + np.exp(logits * (1 - 2 * bits))))
         return costs
 
@@ -178,22 +197,30 @@ class ContextMixingModel:
         if self._memo is None:
             self._states = self._states.copy()  # Unlike an unpickled array, this gets huge pages.
             self._memo = np.zeros(1 << _MEMO_BITS, _MEMO_CELL)
-            self._memo["cost"][:1] = self.costs(self._memo["event"][:1])
         cells = (events * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
         rows = self._memo.take(cells)
         missed = np.flatnonzero(rows["event"] != events)
         rows["event"][missed], rows["cost"][missed] = events[missed], self.costs(events[missed])
         self._memo.put(cells[missed], rows.take(missed))
-        return rows["cost"].copy()
+        return rows["cost"]
+
+
+def _state(counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Counts of zeros and ones in 16 bits: log odds in steps of 1/256, and a confidence level."""
+    zeros, ones = counts[..., 0], counts[..., 1]
+    odds = np.clip(np.log((ones + 0.25) / (zeros + 0.25)), -_LOGIT_LIMIT, _LOGIT_LIMIT)
+    level = np.searchsorted(levels, zeros + ones)
+    return (np.rint(256 * odds) * _CONFIDENCE_LEVELS + level).astype(np.int16)
+
 
-    def _state(self, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-        """A slot in 16 bits: its log odds in steps of 1/256, and its confidence level."""
-        odds = np.clip(np.log((ones + 0.25) / (zeros + 0.25)), -_LOGIT_LIMIT, _LOGIT_LIMIT)
-        level = np.searchsorted(self._levels, zeros + ones)
-        return (np.rint(256 * odds) * _CONFIDENCE_LEVELS + level).astype(np.int16)
+def _since_gap(states: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """The word predictor within an opening: the short context that begins at the last space."""
+    is_first, is_second = (events >> shift & 255 == ord(" ") for shift in (48, 40))
+    return np.where(is_first, states[0], np.where(is_second, states[1], states[2]))
 
 
-def _opened(states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _opened(short: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    states = np.concatenate([short, word[None]])
     return (states // _CONFIDENCE_LEVELS) * np.float32(1 / 256), states & _CONFIDENCE_LEVELS - 1
 
 
@@ -207,7 +234,7 @@ def _unfold(events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _first_slots(events: np.ndarray, predictor: int) -> np.ndarray:
     """Where the slots of each event's context begin in a predictor's table."""
-    context = events << 8 >> 56 - 8 * predictor if predictor < 4 else events & 0xFFFFFF
+    context = events << 8 >> 56 - 8 * predictor
     hashed = context * GOLDEN >> 64 - _TABLE_BITS[predictor]
     return hashed.view(np.int64) + _TABLE_BOUNDS[predictor]
 

@@ -7,6 +7,7 @@ Without training texts, nothing is known and all bytes are equally likely.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 from math import log10
@@ -26,7 +27,8 @@ from aulastat.llm.context_mixing import (
 )
 from aulastat.llm.corpus import drawn_by_hash
 from aulastat.llm.tasks import from_texts, outgoing_text, per_text, slices, sum_over_texts
-from aulastat.llm.words import WordCounts, spaced_words
+from aulastat.llm.word_tables import WordTables, count_endings
+from aulastat.llm.words import WordIndex, spaced_words
 from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup
 from aulastat.sinks import materialize
@@ -41,33 +43,57 @@ _COMMON_WORD_BYTES = 64
 _TALLY = "tokens long, known long, gain double, rare array<string>, bits double, bytes long"
 
 
-def fit_language_model(
-    training: DataFrame, mixer_texts: int = 2_000, bytes_per_text: int = 400
-) -> ContextMixingModel:
-    """Count the bits of all `training` texts, and let the mixer learn from a bounded sample.
+@dataclass(frozen=True)
+class LanguageModel:
+    """The `mixing` model, which goes to every task, and the `words`, which grow with the corpus."""
+
+    mixing: ContextMixingModel
+    words: WordTables
+
+
+def count_tokens(documents: DataFrame) -> DataFrame:
+    """Every `word` of the texts, and the token for their ends, with its `count`."""
+    tokens = documents.select(outgoing_text()).mapInArrow(_token_counts, _TOKEN_COUNTS)
+    return materialize(tokens.groupBy("word").agg(F.sum("count").alias("count")))
+
 
-    The sample is `mixer_texts` distinct texts chosen by hash, and of each at most `bytes_per_text`
-    random places. It sets only the mixer's weights; the predictors see everything.
+def fit_language_model(
+    training: DataFrame,
+    vocabulary: DataFrame | None = None,
+    mixer_texts: int = 2_000,
+    bytes_per_text: int = 200,
+    shard_keys: int = 1 << 19,
+) -> LanguageModel:
+    """Count the bits of all `training` texts, and let the mixers learn from a bounded sample.
+
+    The sample is `mixer_texts` distinct texts chosen by hash, with at most `bytes_per_text` random
+    bytes of each one's openings, and about as many bytes of the corpus's endings. It sets only the
+    mixers' weights; the predictors see everything. The word predictor gets one more shard for
+    every `shard_keys`. Pass the `vocabulary` if `count_tokens` has already been run on the texts.
     """
 
     def sample(texts: pa.Array) -> dict:
         drawn = []
         for number in range(len(texts)):
-            events = np.concatenate(list(events_of(spelled(texts[number : number + 1])[0])))
+            data, _ = spelled(texts[number : number + 1])
+            events = np.concatenate([each for _, each in events_of(data, openings_only=True)])
             drawn.append(np.random.default_rng(len(events)).permutation(events)[:bytes_per_text])
         return {"events": [events.tobytes() for events in drawn]}
 
     counts = sum_over_texts(training, count_bits, COUNTS_SHAPE, np.uint32)
+    words = count_endings(vocabulary or count_tokens(training), shard_keys)
     chosen = drawn_by_hash(training.select("text"), mixer_texts)
     drawn = sorted(row.events for row in from_texts(chosen, sample, "events binary").collect())
-    lessons = np.random.default_rng(0).permutation(np.frombuffer(b"".join(drawn), np.uint64).copy())
-    return ContextMixingModel(counts, lessons)
+    openings = np.frombuffer(b"".join(drawn), np.uint64).copy()
+    np.random.default_rng(0).shuffle(openings)
+    endings = words.lessons(mixer_texts * bytes_per_text)
+    return LanguageModel(ContextMixingModel(counts, openings, *endings), words)
 
 
 def score_texts(
     documents: DataFrame,
     training: DataFrame,
-    model: ContextMixingModel | None = None,
+    model: LanguageModel | None = None,
     common_words: int = 400_000,
 ) -> DataFrame:
     """The rows without `text`, with their scores by what was learned from the `training` texts.
@@ -78,18 +104,17 @@ def score_texts(
     `common_words` frequent tokens are looked up inside the tasks. All others are joined by
     shuffle, so the vocabulary may have any size.
     """
-    model = model or fit_language_model(training)
-    tokens = training.select(outgoing_text()).mapInArrow(_token_counts, _TOKEN_COUNTS)
-    vocabulary = materialize(tokens.groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct, common = _summary(vocabulary, common_words)
+    vocabulary = count_tokens(training)
+    model = model or fit_language_model(training, vocabulary)
+    total, distinct, frequent = _summary(vocabulary, common_words)
+    common = _CommonWords(model.words.with_ending_bits(frequent, model.mixing).toArrow())
 
-    tally = per_text(partial(_tally, model=model, common=common), _TALLY).alias("tally")
+    tally = per_text(partial(_tally, model=model.mixing, common=common), _TALLY).alias("tally")
     row = F.struct("*").withField("text", F.lit(0)).alias("row")
     key = F.monotonically_increasing_id().alias("key")
     tallies = materialize(documents.select(row, tally, key))
     rare = tallies.select("key", F.explode("tally.rare").alias("word"))
-    sums = F.count("*").alias("known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain")
-    rest = lookup(rare, joined_by_own_size(vocabulary), "word").groupBy("key").agg(*sums)
+    rest = _rare_totals(rare, vocabulary, model)
 
     def both(name: str) -> Column:
         return F.col(f"tally.{name}") + F.zeroifnull(name)
@@ -101,14 +126,39 @@ def score_texts(
         .withField("n_known", both("known"))
         .withField("train_tokens", F.lit(total).cast("long"))
         .withField("base_score", F.col("tally.tokens") * unknown + both("gain"))
-        .withField("score", -F.col("tally.bits") * log10(2))
-        .withField("bits_per_byte", F.col("tally.bits") / F.col("tally.bytes"))
+        .withField("score", -both("bits") * log10(2))
+        .withField("bits_per_byte", both("bits") / F.col("tally.bytes"))
     )
     rows = tallies.join(rest, "key", "left").select(scored.alias("row"))
     return rows.select("row.*").drop("text")
 
 
-def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, WordCounts]:
+class _CommonWords:
+    """By place in the `index`: each word's `gain` over an unknown one, and its ending's `bits`."""
+
+    def __init__(self, words: pa.Table):
+        words = words.sort_by([("count", "descending"), ("word", "ascending")])
+        self.index = WordIndex(words["word"].combine_chunks())
+        self.gain = np.append(0, np.log10(1 + words["count"].to_numpy() / SMOOTHING))
+        self.bits = np.append(0, words["bits"].to_numpy())
+
+
+def _rare_totals(rare: DataFrame, vocabulary: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per `key`, what the rows' words add to its tally. Each distinct word is worked out once."""
+    counted = rare.select("word").distinct().join(joined_by_own_size(vocabulary), "word", "left")
+    words = materialize(model.words.with_ending_bits(counted.fillna({"count": 0}), model.mixing))
+    return (
+        lookup(rare, joined_by_own_size(words), "word")
+        .groupBy("key")
+        .agg(
+            F.count_if(F.col("count") > 0).alias("known"),
+            F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain"),
+            F.sum("bits").alias("bits"),
+        )
+    )
+
+
+def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, DataFrame]:
     """The numbers of all and of distinct tokens, and as many frequency levels of them as fit."""
     level = F.floor(4 * F.log2("count"))
     levels = vocabulary.groupBy(level).agg(F.count("*"), F.sum("count")).collect()
@@ -117,9 +167,7 @@ def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, WordCo
         total, distinct = total + tokens, distinct + words
         lowest = each if distinct <= common_words else lowest
     is_common = (level >= F.lit(lowest)) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = vocabulary.where(is_common).toArrow()
-    words, counts = common.sort_by([("count", "descending"), ("word", "ascending")]).columns
-    return total, distinct, WordCounts(words.combine_chunks(), counts.to_numpy())
+    return total, distinct, vocabulary.where(is_common)
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,19 +183,21 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from merged.rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _tally(texts: pa.Array, model: ContextMixingModel, common: WordCounts) -> pa.Array:
+def _tally(texts: pa.Array, model: ContextMixingModel, common: _CommonWords) -> pa.Array:
     """Per text: its tokens, what the common ones gain over unknown ones, the rest, the cost."""
     words = spaced_words(texts)
     order = np.insert(np.arange(words.bounds[-1]), words.bounds[1:], words.bounds[-1])
     tokens = pa.concat_arrays([words.strings(), pa.array([_END])]).take(order)
     bounds = words.bounds + np.arange(len(words.bounds))
-    counts = common(tokens)
-    rare_bounds = bounds_of(counts == 0)[bounds]
+    places = common.index(tokens)
+    rare_bounds = bounds_of(places == 0)[bounds]
+    opening_bits, sizes = model.opening_bits(texts)
     columns = {
         "tokens": np.diff(bounds),
         "known": np.diff(bounds - rare_bounds),
-        "gain": np.add.reduceat(np.log10(1 + counts / SMOOTHING), bounds[:-1]),
-        "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), tokens.filter(counts == 0)),
-        **dict(zip(("bits", "bytes"), model.code_lengths(texts))),
+        "gain": np.add.reduceat(common.gain[places], bounds[:-1]),
+        "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), tokens.filter(places == 0)),
+        "bits": opening_bits + np.add.reduceat(common.bits[places], bounds[:-1]),
+        "bytes": sizes,
     }
     return pa.record_batch(columns).to_struct_array()

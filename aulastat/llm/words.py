@@ -71,20 +71,18 @@ def plain_words(texts: pa.Array) -> Words:
     return _runs(data, in_word, bounds)
 
 
-class WordCounts:
-    """A quick look-up of counts. Where two words hash alike, only the more frequent is found."""
+class WordIndex:
+    """A quick look-up in a list of words. Of two that hash alike, only the earlier is found."""
 
-    def __init__(self, words: pa.Array, counts: np.ndarray):
+    def __init__(self, words: pa.Array):
         self._words = pa.concat_arrays([pa.array([""]), words])
-        self._counts = np.append(0, counts)
         self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
-        order = np.argsort(self._counts, kind="stable")
-        self._entries[_slots(self._words)[order]] = order
+        self._entries[_slots(words)[::-1]] = np.arange(len(words), 0, -1)
 
     def __call__(self, words: pa.Array) -> np.ndarray:
-        """The count of each word, or 0 if it is not found."""
+        """Each word's place in the list, from 1, or 0 if it is not found."""
         entries = self._entries[_slots(words)]
-        return self._counts[entries] * np.asarray(pc.equal(self._words.take(entries), words))
+        return entries * np.asarray(pc.equal(self._words.take(entries), words))
 
 
 class WordMemo:

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aulastat.llm import context_mixing, queries, tasks
+from aulastat.llm import context_mixing, queries, tasks, word_tables
 from aulastat.llm.lm_scoring import fit_language_model, score_texts
+from aulastat.llm.word_tables import KeyCounts
 from tests.comparing import rows_of
 from tests.llm.texts import (
     DOCUMENT,
@@ -63,26 +64,60 @@ def test_words_beyond_the_common_ones_are_counted_by_a_join(spark, as_if_large,
     assert found == list(plain_figures([text for _, text in rows], training))
 
 
-@pytest.mark.parametrize("context", ["", "bada ", "some unseen wor"])
+@pytest.mark.parametrize("context", ["\t\t\t ", "ada ", "a ba", " wor"])
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
-    [events] = context_mixing.events_of(np.frombuffer(f"{context}?".encode(), np.uint8))
-    followers = events[-1] & ~np.uint64(255 << 56) | np.arange(256, dtype=np.uint64) << 56
-    assert np.exp2(-model.costs(followers)).sum() == pytest.approx(1, abs=1e-4)
-
-
-def test_unseen_prose_is_cheaper_than_its_letters_shuffled(model):
+    followers = np.arange(256)
+    events = int.from_bytes(context.encode(), "little") << 24 | followers.astype(np.uint64) << 56
+    table = KeyCounts.of(pa.table({"keys": [list(b"dkd")], "counts": [[3, 1, 50]]}))
+    seen = None if " " in context[1:] else table.seen(followers)
+    assert np.exp2(-model.mixing.costs(events, seen)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_scores_from_shards_against_reading_byte_by_byte(spark, monkeypatch):
+    monkeypatch.setattr(word_tables, "_WORDS_PER_BLOCK", 50)
+    prose = Prose(4)
+    alike = " ".join(f"https://example.org/{number}" for number in range(300))
+    training = [alike, *(prose.text(60) for _ in range(30))]
+    texts = [training[1], prose.text(40), "https://example.org/17 https://other", *ODD_TEXTS[:6]]
+    model = fit_language_model(documents(spark, training), shard_keys=500)
+    assert model.words.shards > 10
+
+    def bits_of(data):
+        return "".join(f"{byte:08b}" for byte in data)
+
+    words = [bits_of(f"{word} ".encode()) for text in training for word in spaced_words(text)]
+    beginnings = Counter(word[: size + 1] for word in words for size in range(len(word)))
+    [stored] = model.words.rows.selectExpr("sum(size(keys))").first()
+    assert stored == sum(len(each) > 24 and len(each) % 8 == 0 for each in beginnings)
+
+    def cost(data, at):
+        event = np.uint64([int.from_bytes(data[at - 4 : at + 1], "little") << 24])
+        word = bits_of(data[data.rindex(b" ", 0, at) + 1 : at + 1])
+        seen = [[[beginnings[word[:place] + bit] for bit in "01"]] for place in range(-8, 0)]
+        return model.mixing.costs(event, np.float32(seen) if len(word) > 24 else None).item()
+
+    def score(text):
+        data = " ".join(["\t\t\t", *spaced_words(text), "\n"]).encode()
+        return -math.log10(2) * sum(cost(data, at) for at in range(4, len(data)))
+
+    scored = score_texts(documents(spark, texts), documents(spark, training), model, 40)
+    found = [each for _, each in rows_of(scored.select("doc_id", "score"))]
+    assert found == pytest.approx(list(map(score, texts)), rel=1e-5)
+
+
+def test_unseen_prose_is_cheaper_than_its_letters_shuffled(spark, model):
     text = Prose(2).text(500)
-    shuffled = "".join(Prose(2).sample(text, len(text)))
-    bits, sizes = model.code_lengths(pa.array([text, shuffled]))
-    assert bits[0] < 0.85 * 8 * len(zlib.compress(text.encode(), 9))
-    assert bits[0] / sizes[0] < 0.5 * bits[1] / sizes[1]
+    table = documents(spark, [text, "".join(Prose(2).sample(text, len(text)))])
+    prose, shuffled = score_texts(table, table, model).orderBy("doc_id").collect()
+    assert -prose.score / math.log10(2) < 0.85 * 8 * len(zlib.compress(text.encode(), 9))
+    assert prose.bits_per_byte < 0.5 * shuffled.bits_per_byte
 
 
 def test_a_score_depends_neither_on_neighbours_nor_on_chunks(model, monkeypatch):
-    texts = pa.array([Prose(3).text(300), "", "z" * 99])
-    together, _ = model.code_lengths(texts)
+    texts, bits_of = pa.array([Prose(3).text(300), "", "z" * 99]), model.mixing.opening_bits
+    together, _ = bits_of(texts)
     monkeypatch.setattr(context_mixing, "_BYTES_AT_ONCE", 7)
-    assert [model.code_lengths(texts[at : at + 1])[0][0] for at in range(3)] == together.tolist()
+    assert [bits_of(texts[at : at + 1])[0][0] for at in range(3)] == together.tolist()
 
 
 def test_odd_rows_and_empty_tables(spark, model):
