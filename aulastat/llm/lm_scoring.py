@@ -51,9 +51,15 @@ class LanguageModel:
     words: WordTables
 
 
-def count_tokens(documents: DataFrame) -> DataFrame:
-    """Every `word` of the texts, and the token for their ends, with its `count`."""
-    tokens = documents.select(outgoing_text()).mapInArrow(_token_counts, _TOKEN_COUNTS)
+def count_tokens(training: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Every `word` of both tables' texts, and the end token, with its `count` in `training`."""
+
+    def tokens_of(documents: DataFrame) -> DataFrame:
+        return documents.select(outgoing_text()).mapInArrow(_token_counts, _TOKEN_COUNTS)
+
+    tokens = tokens_of(training)
+    if others is not None:
+        tokens = tokens.union(tokens_of(others).withColumn("count", F.lit(0)))
     return materialize(tokens.groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -81,7 +87,8 @@ def fit_language_model(
         return {"events": [events.tobytes() for events in drawn]}
 
     counts = sum_over_texts(training, count_bits, COUNTS_SHAPE, np.uint32)
-    words = count_endings(vocabulary or count_tokens(training), shard_keys)
+    vocabulary = count_tokens(training) if vocabulary is None else vocabulary
+    words = count_endings(vocabulary.where("count > 0"), shard_keys)
     chosen = drawn_by_hash(training.select("text"), mixer_texts)
     drawn = sorted(row.events for row in from_texts(chosen, sample, "events binary").collect())
     openings = np.frombuffer(b"".join(drawn), np.uint64).copy()
@@ -92,7 +99,7 @@ def fit_language_model(
 
 def score_texts(
     documents: DataFrame,
-    training: DataFrame,
+    training: DataFrame | Column,
     model: LanguageModel | None = None,
     common_words: int = 400_000,
 ) -> DataFrame:
@@ -103,18 +110,24 @@ def score_texts(
     of the token's smoothed share of all `train_tokens`; `n_known` of them occur there. Up to
     `common_words` frequent tokens are looked up inside the tasks. All others are joined by
     shuffle, so the vocabulary may have any size.
+
+    `training` is a table, or a condition that picks rows of `documents`, which saves a pass.
     """
-    vocabulary = count_tokens(training)
+    others = documents
+    if isinstance(training, Column):
+        training, others = documents.where(training), documents.where(~training.eqNullSafe(True))
+    vocabulary = count_tokens(training, others)
     model = model or fit_language_model(training, vocabulary)
-    total, distinct, frequent = _summary(vocabulary, common_words)
-    common = _CommonWords(model.words.with_ending_bits(frequent, model.mixing).toArrow())
+    vocabulary = materialize(model.words.with_ending_bits(vocabulary, model.mixing))
+    total, distinct, frequent = _summary(vocabulary.where("count > 0"), common_words)
+    common = _CommonWords(frequent.toArrow())
 
     tally = per_text(partial(_tally, model=model.mixing, common=common), _TALLY).alias("tally")
     row = F.struct("*").withField("text", F.lit(0)).alias("row")
     key = F.monotonically_increasing_id().alias("key")
     tallies = materialize(documents.select(row, tally, key))
     rare = tallies.select("key", F.explode("tally.rare").alias("word"))
-    rest = _rare_totals(rare, vocabulary, model)
+    rest = _rare_totals(rare, vocabulary)
 
     def both(name: str) -> Column:
         return F.col(f"tally.{name}") + F.zeroifnull(name)
@@ -143,12 +156,10 @@ class _CommonWords:
         self.bits = np.append(0, words["bits"].to_numpy())
 
 
-def _rare_totals(rare: DataFrame, vocabulary: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per `key`, what the rows' words add to its tally. Each distinct word is worked out once."""
-    counted = rare.select("word").distinct().join(joined_by_own_size(vocabulary), "word", "left")
-    words = materialize(model.words.with_ending_bits(counted.fillna({"count": 0}), model.mixing))
+def _rare_totals(rare: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per `key`, what the rows' words add to its tally."""
     return (
-        lookup(rare, joined_by_own_size(words), "word")
+        lookup(rare, joined_by_own_size(vocabulary), "word")
         .groupBy("key")
         .agg(
             F.count_if(F.col("count") > 0).alias("known"),

@@ -102,7 +102,7 @@ def language_model_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """Each document's probability under two models, which have not seen a held-out tenth."""
     held_out = in_fold(0, 10).alias("held_out")
     documents = read_table(spark, corpus, "documents").select("doc_id", held_out, "text")
-    scored = score_texts(documents, training=documents.where(~F.col("held_out")))
+    scored = score_texts(documents, training=~F.col("held_out"))
     baseline = "n_tokens", "n_known", "train_tokens", "base_score"
     return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
 

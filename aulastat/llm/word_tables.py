@@ -115,7 +115,7 @@ def count_endings(vocabulary: DataFrame, shard_keys: int) -> WordTables:
 
 @dataclass(frozen=True)
 class KeyCounts:
-    """Distinct `keys` in order, and their `counts`."""
+    """Distinct `keys` in order, their `counts`, and before each the sum of all `earlier` counts."""
 
     keys: np.ndarray
     counts: np.ndarray
