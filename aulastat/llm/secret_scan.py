@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
 
     Matches of `RULES` always count. Any other long token is tested for randomness in its inferred
     encoding, and becomes a `random` span if it passes the cut for its encoding and length. The
-    cuts come from a first pass over all texts (see `lowest_levels`); no text is shuffled.
+    cuts come from a first pass over all texts (see `lowest_levels`). Each distinct token counts
+    once there, as its copies are no new draws; only the tokens' hashes are shuffled.
 
     Every row is scanned whole and on its own, so null or repeated ids do not matter. A null or
     empty text has no spans, an empty table stays empty, and a column `secrets` is replaced.
@@ -75,6 +77,7 @@ def lowest_levels(counts: np.ndarray, rate: float) -> np.ndarray:
 class _Candidates:
     """Tokens that may be random: the number of each one's text, its span, stratum and level."""
 
+    tokens: list[str]
     places: list[tuple[int, int, int]]
     strata: np.ndarray
     levels: np.ndarray
@@ -82,17 +85,19 @@ class _Candidates:
 
 def _secrets(documents: DataFrame, rate: float) -> Column:
     counts = np.zeros((_STRATA, len(_LEVELS)))
-    cells = from_texts(documents, _histogram, "cell long, tokens long")
-    for cell, tokens in cells.groupBy("cell").sum("tokens").collect():
+    cells = from_texts(documents, _token_cells, "token long, cell long").distinct()
+    for cell, tokens in cells.groupBy("cell").count().collect():
         counts.flat[cell] = tokens
     cuts = lowest_levels(counts, rate)
     return per_text(lambda texts: _spans(texts, cuts), SPANS)
 
 
-def _histogram(texts: pa.Array) -> dict:
+def _token_cells(texts: pa.Array) -> dict:
+    """The hash of each distinct token, and its cell in the histogram."""
     found = _candidates(texts)
-    cells, tokens = np.unique(found.strata * len(_LEVELS) + found.levels, return_counts=True)
-    return {"cell": cells, "tokens": tokens}
+    hashes = np.fromiter((xxhash.xxh64_intdigest(each.encode()) for each in found.tokens), "u8")
+    hashes, firsts = np.unique(hashes.view(np.int64), return_index=True)
+    return {"token": hashes, "cell": (found.strata * len(_LEVELS) + found.levels)[firsts]}
 
 
 def _spans(texts: pa.Array, cuts: np.ndarray) -> pa.Array:
@@ -125,7 +130,7 @@ def _candidates(texts: pa.Array) -> _Candidates:
     strata = tokens.encoding * (len(_LENGTHS) + 1) + _LENGTHS.searchsorted(tokens.sizes, "right")
     kept = np.flatnonzero((tokens.bits >= MIN_BITS) & (levels >= 0))
     places = [(matches[number][0], *matches[number][1].span()) for number in kept]
-    return _Candidates(places, strata[kept], levels[kept])
+    return _Candidates([matches[number][1][1] for number in kept], places, strata[kept], levels[kept])
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:

@@ -126,6 +126,20 @@ def test_a_stratum_full_of_near_misses_gets_a_stricter_cut():
     assert secret_scan.lowest_levels(np.stack([only_random, with_words]), 0.05).tolist() == [0, 4]
 
 
+@pytest.mark.parametrize("others", [0, 300])
+def test_copies_of_one_key_change_no_spans(spark, others):
+    draw = random.Random(5)
+    # Keys made up for the test.
+    keys = ["".join(draw.choices(ENCODINGS["base62"], k=40)) for _ in range(400)]
+    copied = next(key for key, p in zip(keys, Tokens(keys).p_values()) if 0.3 < p < 0.5)
+    texts = [f"use {key} here" for key in [copied, *keys[:others]]]
+    copies = [f"copy {number} has {copied}." for number in range(3000)]
+    alone = found_values(secret_scan.find_secrets(documents(spark, texts)), "secrets")
+    assert alone[0] == [("random", copied)]
+    scanned = secret_scan.find_secrets(documents(spark, texts + copies).repartition(7))
+    assert found_values(scanned, "secrets") == alone + [alone[0]] * len(copies)
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     text = f"📚 token = '{'0f' * 16}'\N{ZERO WIDTH NO-BREAK SPACE} AKIA{'X' * 16}\ufeffé"
     hidden = "📚 [ASSIGN]'\N{ZERO WIDTH NO-BREAK SPACE} [ACCESS]\ufeffé"
