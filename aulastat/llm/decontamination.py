@@ -14,6 +14,7 @@ from aulastat.llm.arrays import chunks
 from aulastat.llm.corpus import without
 from aulastat.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from aulastat.llm.tasks import from_texts, whole_text
+from aulastat.llm.verbatim import RunIndex
 from aulastat.llm.words import plain_words
 from aulastat.sinks import materialize
 
@@ -31,11 +32,14 @@ _PAIRS_AT_ONCE = 1 << 18
 class LeakRules:
     """What counts as a leak. Shares weigh words by their idf, so common words prove little.
 
-    A passage is a candidate for an item from a `cosine` on, in a latent space of `rank`
+    A text leaks an item if it holds a `run` of so many of its words, or the whole of a shorter one.
+    Such copies are looked up at every word, whatever their cosine.
+
+    A passage is a candidate for a reworded item from a `cosine` on, in a latent space of `rank`
     dimensions. It leaks the item if their longest common subsequence covers `share` of the item,
-    or `share_with_answer` while the item's answer stands there verbatim, or if they have a `run` of
-    so many words in common. Items of fewer than `min_words` would match by chance, and are never
-    reported.
+    or `share_with_answer` while the item's answer stands there verbatim.
+
+    Items of fewer than `min_words` would match by chance, and are never reported.
     """
 
     rank: int = 160
@@ -124,7 +128,10 @@ class _Index:
         points = np.concatenate([space.weighted[:0], *points])
         self._lengths = np.maximum(np.linalg.norm(points, axis=1), 1e-9)
         start, end = passages.bounds[passages.text], passages.bounds[passages.text + 1]
-        self._directions = points * ((end - start >= rules.min_words) / self._lengths)[:, None]
+        self._directions = points / self._lengths[:, None]
+        is_long = np.diff(passages.bounds) >= rules.min_words
+        self._floors = np.where(is_long[passages.text], rules.cosine * 0.5 * self._lengths, np.inf)
+        self._runs = RunIndex(passages, is_long, rules.run)
 
         around = passages.first - (_STRETCH_WORDS - PASSAGE_WORDS) // 2
         stretch = passages.text, np.maximum(start, np.minimum(around, end - _STRETCH_WORDS))
@@ -146,7 +153,9 @@ class _Index:
     def leaks(self, texts: pa.Array, doc_ids: pa.Array) -> dict:
         """Every passage of the texts that leaks an item."""
         passages, rules = Passages(texts), self._rules
-        passage, target, cosine = self.candidates(passages)
+        copies = self._runs.copies(passages)
+        passage, target, cosine = self.candidates(passages, copies)
+        is_copy = np.isin(passage * len(self._lengths) + target, copies)
         text, first = passages.text[passage], passages.first[passage] - _STRETCH_WORDS
         share, run, answer = (np.zeros(len(passage), kind) for kind in (float, int, bool))
         for part in chunks(len(passage), 1024):
@@ -154,7 +163,7 @@ class _Index:
             share[part], run[part] = self._compare(target[part], window)
             for row in np.flatnonzero(share[part] >= rules.share_with_answer):
                 answer[part][row] = self._answers[target[part][row]] in window[row].tobytes()
-        found = np.flatnonzero((share >= rules.share) | (run >= rules.run) | answer)
+        found = np.flatnonzero((share >= rules.share) | is_copy | answer)
         return {
             "doc_id": doc_ids.take(text[found]),
             "item_id": self._item_ids.take(target[found]),
@@ -164,8 +173,8 @@ class _Index:
             "answer_found": answer[found],
         }
 
-    def candidates(self, passages: Passages) -> tuple[np.ndarray, ...]:
-        """All pairs of a passage and an item's passage that are close enough, with their cosine.
+    def candidates(self, passages: Passages, copies: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All pairs of a passage and an item's passage that are close or `copies`, with the cosine.
 
         A passage that hardly reaches into the space has a direction by chance alone. It is taken
         to be at least half as long there as the item.
@@ -177,12 +186,17 @@ class _Index:
             lengths = np.sqrt(np.einsum("ij,ij->i", points, points))
             for rows in chunks(len(points), 1 + _PAIRS_AT_ONCE // (1 + len(least))):
                 products = points[rows] @ self._directions.T
-                near = np.flatnonzero(products >= self._rules.cosine * least)
+                offset = (part.start + rows.start) * len(least)
+                low, high = copies.searchsorted([offset, offset + products.size])
+                copied, is_near = copies[low:high] - offset, products >= self._floors
+                is_near.flat[copied] = True
+                near = np.flatnonzero(is_near)
                 row, target = np.divmod(near, len(least))
                 cosine = products[row, target] / np.maximum(lengths[rows][row], least[target])
                 passage = part.start + rows.start + row
                 close = np.flatnonzero(cosine >= self._rules.cosine)
                 close = close[self._overlaps(passages.rows(passage[close]), target[close])]
+                close = np.union1d(close, near.searchsorted(copied))
                 found.append((passage[close], target[close], cosine[close]))
         return tuple(map(np.concatenate, zip(*found)))
 

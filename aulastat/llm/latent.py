@@ -56,6 +56,10 @@ class Passages:
         """The terms of the chosen passages."""
         return self.blocks[self.block[chosen, None] + np.arange(2)].reshape(-1, PASSAGE_WORDS)
 
+    def holding(self, words: np.ndarray) -> np.ndarray:
+        """The last passage that holds each of these words."""
+        return self.first.searchsorted(words, "right") - 1
+
     def windows(
         self, values: np.ndarray, text: np.ndarray, first: np.ndarray, width: int
     ) -> np.ndarray:

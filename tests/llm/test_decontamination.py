@@ -6,7 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 from aulastat.llm import queries
-from aulastat.llm.decontamination import drop_contaminated, find_leaks, heaviest_common_subsequence
+from aulastat.llm.decontamination import (
+    LeakRules,
+    drop_contaminated,
+    find_leaks,
+    heaviest_common_subsequence,
+)
 from aulastat.llm.latent import TERMS, Passages, fit_latent_space
 from tests.comparing import rows_of
 from tests.llm.texts import DOCUMENT, ODD_TEXTS, Prose, documents, sample_rows, with_columns
@@ -77,6 +82,28 @@ def test_copied_and_reworded_items_are_found_block_by_block(spark):
     assert rows_of(leaks.select("doc_id", "item_id")) == [(n, n) for n in range(len(items))]
 
 
+def test_no_verbatim_copy_is_lost_among_thousands_of_items(spark):
+    prose = Prose(5)
+    items = [prose.words(prose.randint(6, 12) if n % 2 else 70) for n in range(3200)]
+    runs = [item if n % 2 else item[n % 58 :][:13] for n, item in enumerate(items[:600])]
+    texts = [" ".join([prose.text(n % 50), *run, prose.text(n % 47)]) for n, run in enumerate(runs)]
+    benchmark = frame(spark, ITEM, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(documents(spark, texts), benchmark).where("doc_id = item_id")
+    found = dict(rows_of(leaks.select("doc_id", "run")))
+    assert sum(found.get(n, 0) >= len(run) for n, run in enumerate(runs)) == len(runs)
+
+
+def test_a_run_counts_for_all_its_items_but_only_whole_and_within_a_text(spark):
+    words = [f"w{number}" for number in range(40)]
+    items = [words, words[20:] + ["end"], words[30:37]]
+    texts = [words[:12], words[12:24], words[:13], words[27:], [], words[30:36], words[36:]]
+    benchmark = frame(spark, ITEM, list(enumerate(map(" ".join, items))))
+    only_copies = LeakRules(cosine=2)
+    leaks = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark, only_copies)
+    expected = [(2, 0, 13), (3, 0, 13), (3, 1, 13), (3, 2, 7)]
+    assert rows_of(leaks.select("doc_id", "item_id", "run")) == expected
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     words = [f"w{number}" for number in range(20)]
     loose = " ".join(word if number % 2 else f"x{number}" for number, word in enumerate(words))
