@@ -14,8 +14,8 @@ from aulastat.llm.arrays import chunks
 from aulastat.llm.corpus import without
 from aulastat.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from aulastat.llm.tasks import from_texts, whole_text
-from aulastat.llm.verbatim import RunIndex
-from aulastat.llm.words import plain_words
+from aulastat.llm.verbatim import RunIndex, half_words, letters
+from aulastat.llm.words import segmented_words
 from aulastat.sinks import materialize
 
 _EVIDENCE = {"lcs_share": "double", "run": "long", "cosine": "double", "answer_found": "boolean"}
@@ -39,7 +39,9 @@ class LeakRules:
     dimensions. It leaks the item if their longest common subsequence covers `share` of the item,
     or `share_with_answer` while the item's answer stands there verbatim.
 
-    Items of fewer than `min_words` would match by chance, and are never reported.
+    Items of fewer than `min_words` would seem reworded by chance, and count only as whole copies.
+    Below `min_letters`, a copy proves nothing either, unless the item's own answer stands beside
+    it. In these lengths, a Chinese or Japanese character is half a word, or three letters.
     """
 
     rank: int = 160
@@ -48,6 +50,7 @@ class LeakRules:
     share_with_answer: float = 0.4
     run: int = 13
     min_words: int = 6
+    min_letters: int = 20
 
 
 def find_leaks(
@@ -129,9 +132,10 @@ class _Index:
         self._lengths = np.maximum(np.linalg.norm(points, axis=1), 1e-9)
         start, end = passages.bounds[passages.text], passages.bounds[passages.text + 1]
         self._directions = points / self._lengths[:, None]
-        is_long = np.diff(passages.bounds) >= rules.min_words
+        words = segmented_words(items["text"].combine_chunks())
+        halves = half_words(words)
+        is_long = np.diff(halves[words.bounds]) >= 2 * rules.min_words
         self._floors = np.where(is_long[passages.text], rules.cosine * 0.5 * self._lengths, np.inf)
-        self._runs = RunIndex(passages, is_long, rules.run)
 
         around = passages.first - (_STRETCH_WORDS - PASSAGE_WORDS) // 2
         stretch = passages.text, np.maximum(start, np.minimum(around, end - _STRETCH_WORDS))
@@ -142,13 +146,16 @@ class _Index:
         self._holds = np.zeros((len(terms), _TERM_FLAGS), bool)
         np.put_along_axis(self._holds, terms % _TERM_FLAGS, True, axis=1)
 
-        given = plain_words(items["answer"].combine_chunks())
+        given = segmented_words(items["answer"].combine_chunks())
         answers = np.split(given.hashes(), given.bounds[1:-1])
         texts = np.split(passages.hashes, passages.bounds[1:-1])
         self._answers = [
             (answers[item] if len(answers[item]) else texts[item][-_CLOSING_WORDS:]).tobytes()
             for item in passages.text
         ]
+        slight = np.flatnonzero(~is_long & (letters(words) < rules.min_letters))
+        needed = {item: answers[item].tobytes() for item in slight.tolist()}
+        self._runs = RunIndex(passages, halves, rules.run, needed)
 
     def leaks(self, texts: pa.Array, doc_ids: pa.Array) -> dict:
         """Every passage of the texts that leaks an item."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from aulastat.llm.arrays import bounds_of, chunks, owners_of, places_of, run_starts
 from aulastat.llm.tasks import sum_over_texts
-from aulastat.llm.words import plain_words
+from aulastat.llm.words import segmented_words
 from aulastat.operators.sizes import estimated_bytes
 
 BLOCK_WORDS = 16
@@ -36,7 +36,7 @@ class Passages:
     """
 
     def __init__(self, texts: pa.Array):
-        words = plain_words(texts)
+        words = segmented_words(texts)
         self.hashes, self.bounds = words.hashes(), words.bounds
         self.terms = (1 + ((self.hashes >> 32) * (TERMS - 1) >> 32)).astype(np.uint16)
         lengths = np.diff(self.bounds)

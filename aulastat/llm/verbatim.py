@@ -3,27 +3,46 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 
 from aulastat.llm.arrays import GOLDEN, bounds_of, chunks, owners_of, places_of
-from aulastat.llm.latent import Passages
+from aulastat.llm.latent import BLOCK_WORDS, Passages
+from aulastat.llm.words import Words
 
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _FILTER_BITS = 22
 _PAIRS_AT_ONCE = 1 << 18
 
 
+def half_words(words: Words) -> np.ndarray:
+    """The length before each word and after the last. An unspaced character is half a word."""
+    return bounds_of(2 - words.are_unspaced())
+
+
+def letters(words: Words) -> np.ndarray:
+    """The letters and digits of each text. An unspaced character says as much as three."""
+    sizes = pc.utf8_length(words.strings()).to_numpy() + 2 * words.are_unspaced()
+    return np.diff(bounds_of(sizes)[words.bounds])
+
+
 class RunIndex:
-    """All runs of `run` words of the `chosen` items. A shorter item is one run as a whole."""
-
-    def __init__(self, items: Passages, chosen: np.ndarray, run: int):
-        lengths = np.diff(items.bounds)
-        counts = np.maximum(1, lengths - run + 1) * (chosen & (lengths > 0))
-        item = owners_of(counts)
-        first, size = items.bounds[item] + places_of(counts), np.minimum(lengths, run)[item]
-        keys = _RangeHashes(items.hashes)(first, first + size)
+    """All runs of `run` words of the items, measured in `halves`. A shorter item is one run.
+
+    `answers` has the word hashes that must stand beside a copy, for the items that need them.
+    """
+
+    def __init__(self, items: Passages, halves: np.ndarray, run: int, answers: dict[int, bytes]):
+        item, first = owners_of(np.diff(items.bounds)), np.arange(len(items.hashes))
+        stop, end = halves.searchsorted(halves[:-1] + 2 * run), items.bounds[item + 1]
+        is_run = (stop <= end) | (first == items.bounds[item])
+        is_run &= ~np.isin(item, [number for number, answer in answers.items() if not answer])
+        item, first, stop = item[is_run], first[is_run], np.minimum(stop, end)[is_run]
+        keys = _RangeHashes(items.hashes)(first, stop)
         _, kept = np.unique(np.rec.fromarrays([keys, item]), return_index=True)
-        self._keys, self._sizes = keys[kept], np.unique(size)
+        self._keys, self._items, self._sizes = keys[kept], item[kept], (stop - first)[kept]
+        self._distinct_sizes = np.unique(self._sizes)
         self._targets, self._width = items.holding(first[kept]), len(items.text)
+        self._answers, self._needs_answer = answers, np.isin(self._items, list(answers))
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[_slots(keys)] = True
 
@@ -31,13 +50,24 @@ class RunIndex:
         """The sorted pairs that share a run, as flat places in a table of text by item passages."""
         found = [np.empty(0, np.int64)]
         for word, run in self._matches(texts):
-            found.append(np.unique(texts.holding(word) * self._width + self._targets[run]))
+            passage, counts = texts.holding(word), ~self._needs_answer[run]
+            for each in np.flatnonzero(~counts):
+                counts[each] = self._is_answered(texts, passage[each], word[each], run[each])
+            found.append(np.unique((passage * self._width + self._targets[run])[counts]))
         return np.unique(np.concatenate(found))
 
+    def _is_answered(self, texts: Passages, passage: int, word: int, run: int) -> bool:
+        """Whether the answer stands in the same text, at most a block of words from the copy."""
+        answer, stop = self._answers[self._items[run]], word + self._sizes[run]
+        reach = BLOCK_WORDS + len(answer) // texts.hashes.itemsize
+        start, end = texts.bounds[texts.text[passage] :][:2]
+        sides = texts.hashes[start:word][-reach:], texts.hashes[stop:end][:reach]
+        return any(answer in side.tobytes() for side in sides)
+
     def _matches(self, texts: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first word of each copy and the number of its run, in parts of bounded size."""
         hashes = _RangeHashes(texts.hashes)
-        for size in self._sizes:
+        for size in self._distinct_sizes:
             keys = hashes(slice(None, -size), slice(size, None))
             word = np.flatnonzero(self._filter.take(_slots(keys)))
             word = word[word + size <= texts.bounds[texts.bounds.searchsorted(word, "right")]]

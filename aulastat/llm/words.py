@@ -21,6 +21,16 @@ from aulastat.llm.arrays import (
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SLOT_BITS = 22
 
+# Ranges of code points, each from its first to beyond its last: Han and kana, and their marks.
+_UNSPACED = np.ravel(
+    [(0x3005, 0x3008), (0x3041, 0x30A0), (0x30A1, 0x30FB), (0x30FC, 0x3100), (0x31F0, 0x3200)]
+    + [(0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, 0x40000)]
+)
+_WIDE_MARKS = np.ravel(
+    [(0x3000, 0x3005), (0x3008, 0x3021), (0x30A0, 0x30A1), (0x30FB, 0x30FC), (0xFE30, 0xFE70)]
+    + [(0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66)]
+)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -44,6 +54,10 @@ class Words:
         """A 64-bit hash of all the bytes of each word."""
         return _hash_ranges(self.data, self.starts, self.sizes)
 
+    def are_unspaced(self) -> np.ndarray:
+        """Which words begin with a Chinese or Japanese character."""
+        return _within(_wide_codes(self.data, self.starts), _UNSPACED)
+
 
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
@@ -63,12 +77,22 @@ def spaced_words(texts: pa.Array) -> Words:
 
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits of any script in lower case, without the usual punctuation."""
-    data, bounds = _ending_in_space(pc.utf8_lower(texts))
-    in_word = is_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
-    # These lead bytes open U+0080-00BF and U+2000-2FFF: spaces, quotes, dashes and symbols.
-    for lead, size in ((0xC2, 2), (0xE2, 3)):
-        in_word[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
-    return _runs(data, in_word, bounds)
+    return _runs(*_plain_bytes(texts))
+
+
+def segmented_words(texts: pa.Array) -> Words:
+    """As `plain_words`, but Chinese and Japanese come as single characters, without their marks."""
+    data, in_word, bounds = _plain_bytes(texts)
+    leads = np.flatnonzero(data >= 0xE3)
+    codes = _wide_codes(data, leads)
+    in_word[leads[_within(codes, _WIDE_MARKS), None] + np.arange(3)] = False
+    singles = leads[_within(codes, _UNSPACED)]
+    if not len(singles):
+        return _runs(data, in_word, bounds)
+    is_edge = np.diff(in_word, prepend=False)
+    is_edge[singles] = is_edge[singles + 3 + (data[singles] >= 0xF0)] = True
+    starts, ends = np.flatnonzero(is_edge & in_word), 1 + np.flatnonzero(is_edge[1:] & in_word[:-1])
+    return Words(data, in_word, starts, ends - starts, np.searchsorted(starts, bounds))
 
 
 class WordIndex:
@@ -132,6 +156,26 @@ def _ending_in_space(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bytes_of(pc.binary_join_element_wise(texts, "", " "))
 
 
+def _plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data, bounds = _ending_in_space(pc.utf8_lower(texts))
+    in_word = is_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    # These lead bytes open U+0080-00BF and U+2000-2FFF: spaces, quotes, dashes and symbols.
+    for lead, size in ((0xC2, 2), (0xE2, 3)):
+        in_word[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
+    return data, in_word, bounds
+
+
+def _wide_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The code points that begin at `starts`, or zero for those of fewer than three bytes."""
+    lead, *rest = data.take(starts + np.arange(4)[:, None], mode="clip").astype(np.int32)
+    codes = (lead & 15) << 12 | (rest[0] & 63) << 6 | rest[1] & 63
+    return np.where(lead >= 0xF0, codes << 6 | rest[2] & 63, codes * (lead >= 0xE0))
+
+
+def _within(codes: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    return ranges.searchsorted(codes, "right") % 2 == 1
+
+
 def _runs(data: np.ndarray, in_word: np.ndarray, text_bounds: np.ndarray) -> Words:
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts = edges[::2].copy()

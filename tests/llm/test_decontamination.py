@@ -104,6 +104,31 @@ def test_a_run_counts_for_all_its_items_but_only_whole_and_within_a_text(spark):
     assert rows_of(leaks.select("doc_id", "item_id", "run")) == expected
 
 
+def test_short_items_count_as_whole_copies_and_the_shortest_with_their_answer(spark):
+    # Questions and answers made up for the test.
+    items = [(0, "Define transverse glimmerwaves.", None), (1, "Who is Zog?", "A red fox")]
+    items += [(2, "Tig or tog?", "tog"), (3, "Why?", None)]
+    prose = Prose(6)
+    planted = ["DEFINE transverse, glimmerwaves", "Q: Who is Zog? A: It is a red fox."]
+    planted += ["Tog! (Tig or tog?)", "Why?", "Who is Zog?", "Tig or tog?", "define transverse"]
+    texts = [f"{prose.text(40)} {each} {prose.text(40)}" for each in planted]
+    benchmark = frame(spark, f"{ITEM}, answer string", items)
+    table = documents(spark, [*texts, "Who is Zog?", "A red fox"]).coalesce(1)
+    leaks = find_leaks(table, benchmark)
+    assert rows_of(leaks.select("doc_id", "item_id", "lcs_share")) == [(n, n, 1) for n in range(3)]
+
+
+def test_chinese_and_japanese_items_are_found_inside_unspaced_text(spark):
+    # Questions and strings of characters made up for the test.
+    han = "".join(map(chr, Prose(7).sample(range(0x4E00, 0x9FFF), 500)))
+    items = ["蓝色的狐狸住在哪里，为什么？", "𠮷田さんは3匹のキツネを見ましたか。", han[:200], han[200:240]]
+    reworded = han[200:210] + han[212:225] + "的" + han[226:240]
+    planted = ["蓝色的狐狸住在哪里, 为什么", items[1], han[70:96], reworded, han[70:85], "蓝色的"]
+    texts = [han[300:400] + each + han[400:] for each in planted]
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEM, list(enumerate(items))))
+    assert rows_of(leaks.select("doc_id", "item_id")) == [(n, n) for n in range(4)]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     words = [f"w{number}" for number in range(20)]
     loose = " ".join(word if number % 2 else f"x{number}" for number, word in enumerate(words))
