@@ -13,7 +13,7 @@ A byte and its contexts fit into one 64-bit *event*, so equal events are worked
 low end, it holds three bytes for a hash of the word so far, four bytes of context, and the byte.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -26,6 +26,7 @@ from aulastat.llm.arrays import (
     bytes_of,
     chunks,
     eight_bytes_at,
+    owners_of,
     run_starts,
     sigmoid,
 )
@@ -42,12 +43,16 @@ _BYTES_AT_ONCE = 1 << 16
 _CHUNKS_AT_ONCE = 32
 _EVENTS_AT_ONCE = 2048
 _LESSONS_AT_ONCE = 128
+# Beyond this many gradient steps, more lessons make the steps larger rather than more numerous.
+_STEPS = 2048
 _MEMO_BITS = 21
 _MEMO_CELL = np.dtype([("event", np.uint64), ("cost", np.float32)], align=True)
 _CONFIDENCE_LEVELS = 8
 # The counts up to which the word predictor has each level of confidence but the highest.
 _WORD_LEVELS = np.array([0, 1, 2, 4, 10, 40, 300])
 _LOGIT_LIMIT = 12
+_OWN = np.eye(2, dtype=np.float32)
+MIXER_CELLS = "cell long, value float, evidence double"
 
 # By bit place and byte: a number for the bits already seen, and the bit that follows. The nodes of
 # each half of a byte are neighbours, so that their slots share a cache line.
@@ -92,6 +97,24 @@ def count_bits(counts: np.ndarray, texts: pa.Array) -> None:
             events, times = events[firsts], np.add.reduceat(times, firsts)
 
 
+def count_openings(texts: pa.Array) -> Iterator[pa.Table]:
+    """Each `event` of the texts' openings with its `count`, in tables of bounded size."""
+    parts = (events for _, events in events_of(spelled(texts)[0], openings_only=True))
+    for events in _in_large_chunks(parts):
+        events, times = np.unique(events, return_counts=True)
+        yield pa.table({"event": events.view(np.int64), "count": times})
+
+
+def confidence_levels(counts: np.ndarray) -> np.ndarray:
+    """Quantiles, over every counted bit, of how many others share its longest context's slot.
+
+    The levels follow the corpus, as counts and hash collisions both grow with it.
+    """
+    totals, slots = np.unique(counts[_TABLE_BOUNDS[-2] :].sum(-1), return_counts=True)
+    bits, shares = np.cumsum(totals * slots), np.geomspace(0.003, 0.7, _CONFIDENCE_LEVELS - 1)
+    return np.maximum(0, totals[bits.searchsorted(shares * bits[-1])] - 1)
+
+
 class Mixer:
     """Gated weights and a refining map, both learned online by gradient steps (AdaGrad).
 
@@ -113,6 +136,7 @@ class Mixer:
         confidence: np.ndarray,
         nodes: np.ndarray,
         learn_from: np.ndarray | None = None,
+        emphasis: np.ndarray | float = 1,
     ) -> np.ndarray:
         """The log odds that each bit is one. Given the true bits, it then learns from them."""
         gates = (confidence[-1] * _CONFIDENCE_LEVELS + confidence[-2]) * 8 + np.arange(8)[:, None]
@@ -123,13 +147,24 @@ class Mixer:
         refined = mixed + self.corrections[knots] * (1 - beyond)
         refined += self.corrections[knots + 1] * beyond
         if learn_from is not None:
-            error = learn_from - sigmoid(mixed)
+            error = (learn_from - sigmoid(mixed)) * emphasis
             for weights, squares, values in zip(self.weights, self._squares[0], inputs):
                 self._step(weights, squares, gates, error * values)
-            shares = (learn_from - sigmoid(refined)) * np.stack([1 - beyond, beyond])
+            shares = (learn_from - sigmoid(refined)) * emphasis * np.stack([1 - beyond, beyond])
             self._step(self.corrections, self._squares[1], np.stack([knots, knots + 1]), shares)
         return refined
 
+    def evidence(self) -> np.ndarray:
+        """How much each weight, and then each correction, has learned. A gate counts as a whole."""
+        gates = (self._squares[0] - 1).sum(axis=0)
+        return np.append(np.tile(gates, _PREDICTORS), self._squares[1] - 1)
+
+    def assign(self, cells: np.ndarray, values: np.ndarray) -> None:
+        """Set some of the weights and corrections, numbered as in `evidence`."""
+        is_weight = cells < self.weights.size
+        self.weights.flat[cells[is_weight]] = values[is_weight]
+        self.corrections[cells[~is_weight] - self.weights.size] = values[~is_weight]
+
     def _step(
         self, values: np.ndarray, squares: np.ndarray, cells: np.ndarray, pulls: np.ndarray
     ) -> None:
@@ -138,37 +173,54 @@ class Mixer:
         values += self.RATE * gradient / np.sqrt(squares)
 
 
-class ContextMixingModel:
-    """The `counts` of a corpus's short contexts, and a mixer each for openings and endings.
+class MixerTrainer:
+    """Trains mixers on the events of the corpus that these `counts` come from.
 
-    The mixers learn from events of the same corpus, where `endings` come with the word predictor's
-    counts, `seen[bit place, event, bit]`. Each event is predicted with its own count taken out, so
-    that a mixer trusts the predictors only as far as unseen text would allow.
+    Each event is predicted with its own count taken out, so that a mixer trusts the predictors
+    only as far as unseen text would allow.
     """
 
-    def __init__(
-        self, counts: np.ndarray, openings: np.ndarray, endings: np.ndarray, seen: np.ndarray
-    ):
-        # The levels follow the corpus, as counts and hash collisions both grow with it.
-        typical = counts[_unfold(np.append(openings[:10_000], endings[:10_000]))[0][-1]].sum(-1)
-        shares = np.geomspace(0.003, 0.7, _CONFIDENCE_LEVELS - 1)
-        levels = np.quantile(np.append(typical - 1, 0), shares)
-        self._states = np.empty(len(counts), np.int16)
-        for part in chunks(len(counts), 1 << 18):
-            self._states[part] = _state(counts[part], levels)
-        self._opening_mixer, self._ending_mixer, self._memo = Mixer(), Mixer(), None
-
-        own = np.eye(2, dtype=np.float32)
-        for part in chunks(len(openings), _LESSONS_AT_ONCE):
-            slots, nodes, bits = _unfold(openings[part])
-            states = _state(counts[slots] - own[bits], levels)
-            word = _since_gap(states, openings[part])
-            self._opening_mixer.logits(*_opened(states, word), nodes, learn_from=bits)
-        for part in chunks(len(endings), _LESSONS_AT_ONCE):
-            slots, nodes, bits = _unfold(endings[part])
-            states = _state(counts[slots] - own[bits], levels)
-            word = _state(seen[:, part] - own[bits], _WORD_LEVELS)
-            self._ending_mixer.logits(*_opened(states, word), nodes, learn_from=bits)
+    def __init__(self, counts: np.ndarray):
+        levels = confidence_levels(counts)
+        self._states = np.stack([_table_states(counts, levels, own) for own in _OWN], axis=1)
+
+    def __call__(
+        self,
+        events: np.ndarray,
+        times: np.ndarray,
+        seen: Callable[[slice], np.ndarray] | None = None,
+    ) -> pa.Table:
+        """The `MIXER_CELLS` learned from all these distinct events, which occur so many `times`.
+
+        An event weighs as much as all its occurrences; a frequent one is spread over many steps.
+        Endings come with the word predictor's counts, `seen(part)[bit place, event, bit]`.
+        """
+        if seen is not None:
+            words = np.empty((len(events), 8), np.int16)
+            for part in chunks(len(events), 8 * _EVENTS_AT_ONCE):
+                bits = _BITS.take((events[part] >> 56).view(np.int64), axis=1)
+                words[part] = _state(seen(part) - _OWN[bits], _WORD_LEVELS).T
+        unit = max(1, times.sum() / max(len(events), _STEPS * _LESSONS_AT_ONCE))
+        repeats = np.ceil(times / unit).astype(np.int64)
+        emphasis = np.float32(times / (repeats * unit))
+        mixer, lessons = Mixer(), np.random.default_rng(0).permutation(owners_of(repeats))
+        for part in chunks(len(lessons), max(_LESSONS_AT_ONCE, len(lessons) // _STEPS)):
+            chosen = lessons[part]
+            slots, nodes, bits = _unfold(events[chosen])
+            states = self._states.take(2 * slots + bits)
+            word = _since_gap(states, events[chosen]) if seen is None else words[chosen].T
+            mixer.logits(*_opened(states, word), nodes, bits, emphasis[chosen])
+        values = np.append(mixer.weights, mixer.corrections)
+        evidence = unit * mixer.evidence().astype(float)
+        return pa.table({"cell": np.arange(len(values)), "value": values, "evidence": evidence})
+
+
+class ContextMixingModel:
+    """The `counts` of a corpus's short contexts, and a mixer each for openings and endings."""
+
+    def __init__(self, counts: np.ndarray, opening_mixer: Mixer, ending_mixer: Mixer):
+        self._states = _table_states(counts, confidence_levels(counts))
+        self._opening_mixer, self._ending_mixer, self._memo = opening_mixer, ending_mixer, None
 
     def opening_bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text's openings and end cost, and the number of all its bytes."""
@@ -205,6 +257,11 @@ class ContextMixingModel:
         return rows["cost"]
 
 
+def _table_states(counts: np.ndarray, levels: np.ndarray, own: np.ndarray | int = 0) -> np.ndarray:
+    parts = (np.maximum(0, counts[part] - own) for part in chunks(len(counts), 1 << 18))
+    return np.concatenate([_state(part, levels) for part in parts])
+
+
 def _state(counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Counts of zeros and ones in 16 bits: log odds in steps of 1/256, and a confidence level."""
     zeros, ones = counts[..., 0], counts[..., 1]

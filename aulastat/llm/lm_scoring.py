@@ -6,11 +6,11 @@ and still has its end, and an empty table stays empty. Result columns replace an
 Without training texts, nothing is known and all bytes are equally likely.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
-from math import log10
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from aulastat.llm.arrays import bounds_of
 from aulastat.llm.context_mixing import (
     COUNTS_SHAPE,
+    MIXER_CELLS,
     ContextMixingModel,
+    Mixer,
+    MixerTrainer,
     count_bits,
-    events_of,
-    spelled,
+    count_openings,
 )
-from aulastat.llm.corpus import drawn_by_hash
-from aulastat.llm.tasks import from_texts, outgoing_text, per_text, slices, sum_over_texts
-from aulastat.llm.word_tables import WordTables, count_endings
+from aulastat.llm.tasks import outgoing_text, per_text, per_worker, slices, sum_over_texts
+from aulastat.llm.word_tables import WordTables, count_endings, spread_shards
 from aulastat.llm.words import WordIndex, spaced_words
 from aulastat.operators.sizes import joined_by_own_size
 from aulastat.operators.skew import lookup
@@ -66,35 +67,20 @@ def count_tokens(training: DataFrame, others: DataFrame | None = None) -> DataFr
 def fit_language_model(
     training: DataFrame,
     vocabulary: DataFrame | None = None,
-    mixer_texts: int = 2_000,
-    bytes_per_text: int = 200,
     shard_keys: int = 1 << 19,
 ) -> LanguageModel:
-    """Count the bits of all `training` texts, and let the mixers learn from a bounded sample.
+    """Count the bits of all `training` texts, and let the mixers learn from all of them too.
 
-    The sample is `mixer_texts` distinct texts chosen by hash, with at most `bytes_per_text` random
-    bytes of each one's openings, and about as many bytes of the corpus's endings. It sets only the
-    mixers' weights; the predictors see everything. The word predictor gets one more shard for
-    every `shard_keys`. Pass the `vocabulary` if `count_tokens` has already been run on the texts.
+    Equal events are merged and dealt to shards, one more for every `shard_keys`. Each shard trains
+    a mixer online, and these are averaged. Pass the `vocabulary` if `count_tokens` has already
+    been run on the texts.
     """
-
-    def sample(texts: pa.Array) -> dict:
-        drawn = []
-        for number in range(len(texts)):
-            data, _ = spelled(texts[number : number + 1])
-            events = np.concatenate([each for _, each in events_of(data, openings_only=True)])
-            drawn.append(np.random.default_rng(len(events)).permutation(events)[:bytes_per_text])
-        return {"events": [events.tobytes() for events in drawn]}
-
     counts = sum_over_texts(training, count_bits, COUNTS_SHAPE, np.uint32)
     vocabulary = count_tokens(training) if vocabulary is None else vocabulary
     words = count_endings(vocabulary.where("count > 0"), shard_keys)
-    chosen = drawn_by_hash(training.select("text"), mixer_texts)
-    drawn = sorted(row.events for row in from_texts(chosen, sample, "events binary").collect())
-    openings = np.frombuffer(b"".join(drawn), np.uint64).copy()
-    np.random.default_rng(0).shuffle(openings)
-    endings = words.lessons(mixer_texts * bytes_per_text)
-    return LanguageModel(ContextMixingModel(counts, openings, *endings), words)
+    trainer = per_worker(MixerTrainer(counts))
+    mixers = _opening_mixers(training, trainer, shard_keys), words.mixers(trainer)
+    return LanguageModel(ContextMixingModel(counts, *map(_averaged, mixers)), words)
 
 
 def score_texts(
@@ -156,6 +142,35 @@ class _CommonWords:
         self.bits = np.append(0, words["bits"].to_numpy())
 
 
+def _opening_mixers(
+    training: DataFrame, trainer: Callable[[], MixerTrainer], shard_keys: int
+) -> DataFrame:
+    """The cells of one mixer per shard of the distinct events in all openings."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = (table for (texts,) in slices(batches) for table in count_openings(texts))
+        return _added_up(tables, "event")
+
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("event")
+        return trainer()(rows["event"].to_numpy().view(np.uint64), rows["count"].to_numpy())
+
+    events = training.select(outgoing_text()).mapInArrow(count, "event long, count long")
+    events = materialize(events.groupBy("event").agg(F.sum("count").alias("count")))
+    shards = max(1, ceil(events.count() / shard_keys))
+    events = events.withColumn("shard", F.pmod(F.xxhash64("event"), F.lit(shards)))
+    return spread_shards(events, shards).applyInArrow(learn, MIXER_CELLS)
+
+
+def _averaged(mixers: DataFrame) -> Mixer:
+    """The mean of the mixers, in which each counts for a cell as far as it has learned there."""
+    mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
+    cells = mixers.where("evidence > 0").groupBy("cell").agg(mean).toArrow()
+    mixer = Mixer()
+    mixer.assign(*(column.to_numpy() for column in cells.columns))
+    return mixer
+
+
 def _rare_totals(rare: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per `key`, what the rows' words add to its tally."""
     return (
@@ -187,10 +202,13 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words = pa.concat_arrays([words, pa.array([_END])])
         return pa.table({"word": words, "count": np.append(counts, len(texts))})
 
-    tables = (counted(texts) for (texts,) in slices(batches))
+    return _added_up((counted(texts) for (texts,) in slices(batches)), "word")
+
+
+def _added_up(tables: Iterator[pa.Table], key: str) -> Iterator[pa.RecordBatch]:
     for first in tables:
         several = pa.concat_tables([first, *islice(tables, _SLICES_PER_COUNT)])
-        merged = several.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        merged = several.group_by(key, use_threads=False).aggregate([("count", "sum")])
         yield from merged.rename_columns({"count_sum": "count"}).to_batches()
 
 

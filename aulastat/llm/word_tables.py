@@ -6,14 +6,14 @@ however many words begin alike. Words ask for their keys in blocks, each distinc
 task ever holds more than one shard or one block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aulastat.llm.arrays import (
@@ -26,7 +26,7 @@ from aulastat.llm.arrays import (
     places_of,
     run_starts,
 )
-from aulastat.llm.context_mixing import ContextMixingModel
+from aulastat.llm.context_mixing import MIXER_CELLS, ContextMixingModel, MixerTrainer
 from aulastat.llm.tasks import from_texts, per_worker
 from aulastat.sinks import materialize
 
@@ -34,32 +34,24 @@ _COUNTS = "shard long, keys array<long>, counts array<long>"
 _CONTEXTS_PER_ROW = 128
 _WORDS_PER_BLOCK = 2048
 _KEYS_AT_ONCE = 1 << 14
-_LESSON = np.dtype([("key", np.int64), ("seen", np.float32, (8, 2))])
 
 
 @dataclass(frozen=True)
 class WordTables:
-    """Stored `rows` of keys and counts, in so many `shards`, from so many `events` in all."""
+    """Stored `rows` of keys and counts, in so many `shards`."""
 
     rows: DataFrame
     shards: int
-    events: int
 
-    def lessons(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """About `count` events, drawn in proportion to their counts, and what was seen there."""
-        rate = min(1.0, count / max(1, self.events))
+    def mixers(self, trainer: Callable[[], MixerTrainer]) -> DataFrame:
+        """The cells of one mixer per shard, which has learned from all of that shard's keys."""
 
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in map(KeyCounts.of, batches):
-                lots = mix(table.keys.view(np.uint64)) / 2.0**64
-                keys = table.keys.repeat((table.counts * rate + lots).astype(int))
-                drawn = np.rec.fromarrays([keys, table.seen(keys).swapaxes(0, 1)], _LESSON)
-                yield pa.record_batch({"drawn": [drawn.tobytes()]})
+        def learn(rows: pa.Table) -> pa.Table:
+            table = KeyCounts.of(rows)
+            events = _as_events(table.keys)
+            return trainer()(events, table.counts, lambda part: table.seen(table.keys[part]))
 
-        parts = self.rows.mapInArrow(draw, "drawn binary").collect()
-        drawn = np.frombuffer(b"".join(row.drawn for row in parts), _LESSON)
-        drawn = drawn[np.random.default_rng(0).permutation(np.argsort(drawn["key"]))]
-        return _as_events(drawn["key"]), drawn["seen"].swapaxes(0, 1)
+        return spread_shards(self.rows, self.shards).applyInArrow(learn, MIXER_CELLS)
 
     def with_ending_bits(self, vocabulary: DataFrame, model: ContextMixingModel) -> DataFrame:
         """Each `word` and its `count`, with the `bits` that its ending costs. It may be unseen."""
@@ -100,8 +92,7 @@ class WordTables:
 def count_endings(vocabulary: DataFrame, shard_keys: int) -> WordTables:
     """The tables for every `word` with its `count`, in shards of up to about `shard_keys`."""
     size = F.greatest(F.octet_length("word") - 2, F.lit(0))
-    totals = (F.zeroifnull(F.sum(each)) for each in (size, size * F.col("count")))
-    keys, events = vocabulary.agg(*totals).first()
+    [keys] = vocabulary.agg(F.zeroifnull(F.sum(size))).first()
     shards = max(1, ceil(keys / shard_keys))
 
     def deal(words: pa.Array, counts: pa.Array) -> dict:
@@ -110,7 +101,12 @@ def count_endings(vocabulary: DataFrame, shard_keys: int) -> WordTables:
         return endings.by_shard(counts=times.astype(np.int64))
 
     dealt = from_texts(_sorted(vocabulary), deal, _COUNTS, "count").groupBy("shard")
-    return WordTables(materialize(dealt.applyInArrow(_merged, _COUNTS)), shards, events)
+    return WordTables(materialize(dealt.applyInArrow(_merged, _COUNTS)), shards)
+
+
+def spread_shards(rows: DataFrame, shards: int) -> GroupedData:
+    """Group by `shard`. Shards are small but slow to learn from, so Spark must not merge them."""
+    return rows.repartition(2 * shards, "shard").groupBy("shard")
 
 
 @dataclass(frozen=True)

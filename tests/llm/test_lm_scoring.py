@@ -105,6 +105,22 @@ def test_scores_from_shards_against_reading_byte_by_byte(spark, monkeypatch):
     assert found == pytest.approx(list(map(score, texts)), rel=1e-5)
 
 
+def test_the_mixers_learn_from_the_whole_of_a_long_text(spark):
+    prose = Prose(5)
+    texts, unseen = [prose.text(50) for _ in range(600)], pa.array([prose.text(3000)])
+    apart, joined = (
+        fit_language_model(documents(spark, training)).mixing.opening_bits(unseen)[0].item()
+        for training in (texts, [" ".join(texts)])
+    )
+    assert joined <= apart
+
+
+def test_confidence_levels_come_from_every_counted_bit():
+    counts = np.zeros(context_mixing.COUNTS_SHAPE, np.float32)
+    counts[-1000:-1, 0], counts[-1] = 1, (4000, 5001)
+    assert context_mixing.confidence_levels(counts).tolist() == [0] * 4 + [9000] * 3
+
+
 def test_unseen_prose_is_cheaper_than_its_letters_shuffled(spark, model):
     text = Prose(2).text(500)
     table = documents(spark, [text, "".join(Prose(2).sample(text, len(text)))])
