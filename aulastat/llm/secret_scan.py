@@ -130,7 +130,8 @@ def _candidates(texts: pa.Array) -> _Candidates:
     strata = tokens.encoding * (len(_LENGTHS) + 1) + _LENGTHS.searchsorted(tokens.sizes, "right")
     kept = np.flatnonzero((tokens.bits >= MIN_BITS) & (levels >= 0))
     places = [(matches[number][0], *matches[number][1].span()) for number in kept]
-    return _Candidates([matches[number][1][1] for number in kept], places, strata[kept], levels[kept])
+    values = [matches[number][1][1] for number in kept]
+    return _Candidates(values, places, strata[kept], levels[kept])
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
