@@ -1,14 +1,16 @@
 """New products for each school, from a factorisation of what all schools have adopted."""
 
 from functools import reduce
+from math import ceil
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aulastat.operators.sizes import broadcast_if_small
+from aulastat.models.factors import improved, initial_factors, with_best_new_items
+from aulastat.operators.sizes import broadcast_if_small, spread
 from aulastat.plans import facts
-from aulastat.session import shuffle_partitions
+from aulastat.session import catalogue_limit, shuffle_partitions
 from aulastat.sinks import materialize
 from aulastat.sources import Crm, Source
 
@@ -18,6 +20,9 @@ REGULARIZATION = 0.05
 CONFIDENCE = 10.0
 DECAY = 0.7
 SCHOOLS_PER_BLOCK = 4_000
+# With broadcast product factors, a task sums up the equations of at most this many schools.
+SCHOOLS_PER_TASK = 100_000
+_BYTES_PER_FACTOR = 8
 
 
 def product_recommendations(
@@ -31,22 +36,18 @@ def product_recommendations(
     """
     crm = facts.until(Crm(spark, source))
     products = materialize(_numbered(crm["product"].select("product_id"), "product_id", "item"))
+    factor_bytes = products.count() * rank * _BYTES_PER_FACTOR
     products = broadcast_if_small(products)
     schools = materialize(_numbered(_histories(crm, products), "partner_id", "user"))
-    # A list this long holds `limit` new products, even if it opens with all that the school has.
-    needed = F.pow(4, F.ceil(F.log(4.0, F.size("history") + limit))).cast("int")
-    sizes = dict(schools.groupBy(needed).count().collect())
-    if not sizes:
+    if not (count := schools.count()):
         schema = "partner_id long, position int, product_id long, score double, hit int"
         return spark.createDataFrame([], schema)
-    model = _fit(schools, sum(sizes.values()), rank)
-    lists = (model.recommendForUserSubset(schools.where(needed == size), size) for size in sizes)
-
-    new = F.filter("recommendations", lambda each: ~F.array_contains("owned", each.item))
+    # Spark's ALS sends a school's factors to every block that holds one of its products.
+    broadcast_pays = count >= SCHOOLS_PER_BLOCK and factor_bytes <= catalogue_limit(spark)
+    recommend = _by_broadcast if broadcast_pays else _by_shuffle
     return (
-        schools.withColumn("owned", F.col("history.item"))
-        .join(reduce(DataFrame.union, lists), "user")
-        .select("partner_id", "current", F.posexplode(F.slice(new, 1, limit)))
+        recommend(schools, count, rank, limit)
+        .select("partner_id", "current", F.posexplode("recommendations"))
         .join(products, F.col("col.item") == F.col("item"))
         .select(
             "partner_id",
@@ -58,6 +59,32 @@ def product_recommendations(
     )
 
 
+def _by_broadcast(schools: DataFrame, count: int, rank: int, limit: int) -> DataFrame:
+    """The schools' `recommendations`, learnt and scored in the tasks that hold their histories."""
+    busy = min(count // SCHOOLS_PER_BLOCK, schools.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(busy, ceil(count / SCHOOLS_PER_TASK))
+    blocks = schools.repartition(tasks, "user").sortWithinPartitions("user")
+    factors = initial_factors(schools, rank, REGULARIZATION)
+    for _ in range(ITERATIONS):
+        factors = improved(blocks, factors)
+    return with_best_new_items(blocks, factors, limit)
+
+
+def _by_shuffle(schools: DataFrame, count: int, rank: int, limit: int) -> DataFrame:
+    """The same by Spark's ALS, for a single block of schools or a catalogue of any size."""
+    # A list this long holds `limit` new products, even if it opens with all that the school has.
+    needed = F.pow(4, F.ceil(F.log(4.0, F.size("history") + limit))).cast("int")
+    sizes = [size for (size,) in schools.select(needed).distinct().collect()]
+    model = _fit(schools, count, rank)
+    lists = (model.recommendForUserSubset(schools.where(needed == size), size) for size in sizes)
+    new = F.filter("recommendations", lambda each: ~F.array_contains("owned", each.item))
+    return (
+        schools.withColumn("owned", F.col("history.item"))
+        .join(reduce(DataFrame.union, lists), "user")
+        .withColumn("recommendations", F.slice(new, 1, limit))
+    )
+
+
 def _histories(crm: Crm, products: DataFrame) -> DataFrame:
     """Per school, its `history` with a rating per item, and its `current` items.
 
@@ -72,8 +99,9 @@ def _histories(crm: Crm, products: DataFrame) -> DataFrame:
     )
     entry = F.when(F.isnotnull("rating"), F.struct("item", "rating"))
     # Lists do not shrink when they are merged, so they are built only after the shuffle.
+    by_school = spread(items.repartition("partner_id"), crm["own_adoption"].count(), "partner_id")
     return (
-        facts.of_known_partners(crm, items.repartition("partner_id"))
+        facts.of_known_partners(crm, by_school)
         .groupBy("partner_id")
         .agg(
             F.sort_array(F.collect_list(entry)).alias("history"),

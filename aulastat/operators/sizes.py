@@ -1,15 +1,15 @@
-"""Size checks ahead of a broadcast.
+"""Size checks ahead of a broadcast or a shuffle.
 
 *Catalogues* are the places, users, stages, categories and products. They do not grow with the
 number of schools and are normally broadcast, but even their size is checked each time.
 """
 
-from math import prod
+from math import ceil, prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.session import broadcast_threshold, catalogue_limit
+from aulastat.session import broadcast_threshold, catalogue_limit, shuffle_partitions, task_rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -43,3 +43,15 @@ def broadcast_if_small(rows: DataFrame, *bounded_by: DataFrame) -> DataFrame:
     For a derived table, `bounded_by` names the catalogues whose combinations limit its size.
     """
     return F.broadcast(rows) if is_catalogue_sized(*(bounded_by or [rows])) else rows
+
+
+def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition up to `row_count` rows by `keys`, so that more rows make more tasks, not larger.
+
+    Spark merges partitions by their compressed size, and narrow rows take some forty times as much
+    once they are sorted and grouped. It leaves a given number of partitions alone. Rows that one
+    task could take as a whole are returned as they are.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(row_count / task_rows(spark))
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys) if tasks > 1 else rows

@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
 
 CATALOGUE_SIZE_SETTING = "spark.aulastat.catalogueSize"
 HOT_KEY_ROWS_SETTING = "spark.aulastat.hotKeyRows"
+TASK_ROWS_SETTING = "spark.aulastat.taskRows"
 CONCURRENT_ACTIONS = 4
 
 
@@ -80,6 +81,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task should have to sort or group at most."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "500000"))
+
+
 def _bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

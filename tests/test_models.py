@@ -1,11 +1,15 @@
 """The learned models: their accuracy on held-out facts, and what they must not look at."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
+from aulastat.models import recommendations
 from aulastat.models.attrition import _adopting_seasons, adoption_loss_model
+from aulastat.models.factors import ItemFactors, improved, with_best_new_items
 from aulastat.models.forecasts import win_chances
 from aulastat.models.head_counts import missing_students_model
 from aulastat.models.recommendations import product_recommendations
@@ -142,6 +146,39 @@ def test_this_seasons_leads_change_no_recommendation(spark, awkward, awkward_wit
     assert with_it == without
 
 
+def test_blocks_of_schools_are_scored_without_a_cross_join(spark, awkward, monkeypatch, capsys):
+    monkeypatch.setattr(recommendations, "SCHOOLS_PER_BLOCK", 20)
+    product_recommendations(spark, awkward).explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin", capsys.readouterr().out)
+    assert checked_hits(spark, awkward)[0]
+
+
+def test_broadcast_factors_learn_and_score_as_sparks_als_does(spark):
+    draw, rank = np.random.default_rng(3), 6
+    histories = [
+        (user, [(int(item), draw.uniform(1, 11)) for item in 3 * draw.permutation(40)[: 1 + user]])
+        for user in range(20)
+    ]
+    schema = "user int, history array<struct<item: int, rating: double>>"
+    users = spark.createDataFrame(histories, schema)
+    als = ALS(rank=rank, regParam=0.05, implicitPrefs=True, seed=1).setNumBlocks(1)
+    ratings = users.selectExpr("user", "inline(history)")
+    first, second = (als.setMaxIter(count).fit(ratings) for count in (1, 2))
+
+    def arrays(factors):
+        return [np.array(column) for column in zip(*rows_of(factors))]
+
+    items, values = arrays(first.itemFactors)
+    factors = improved(users.repartition(2), ItemFactors(np.int32(items), values, 0.05))
+    np.testing.assert_allclose(factors.values, arrays(second.itemFactors)[1], atol=1e-4)
+    scores = arrays(second.userFactors)[1] @ factors.values.T
+    for user, best in with_best_new_items(users, factors, 30).collect():
+        owned = dict(histories[user][1])
+        new = [(score, item) for score, item in zip(scores[user], items) if item not in owned]
+        found = [(rating, item) for item, rating in best]
+        np.testing.assert_allclose(found, sorted(new, reverse=True)[:30], atol=1e-4)
+
+
 def checked_segments(spark, folder):
     """The segments in use, and their spread as a share of that of all schools together."""
     counts = facts(folder, "adoptions_per_category").to_pandas()
