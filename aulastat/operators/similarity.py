@@ -5,18 +5,22 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulastat.operators.sizes import joined_by_own_size, spread
 from aulastat.operators.skew import lookup
 from aulastat.session import shuffle_partitions
 from aulastat.sinks import materialize
 
-# Each further hash in a band makes chance collisions about this many times rarer. Bands lengthen
-# with the number of sets, so that candidates grow about as fast as the true pairs do.
+# Each further hash in a band makes chance collisions about this many times rarer, but takes more
+# bands for the same miss rate. Bands lengthen with the number of sets only up to a point: a band
+# costs a shuffled row per set, whereas a collision costs only a comparison of bitmaps in a task.
 CHANCE_FACTOR = 5
-HASHES_PER_BAND = range(5, 11)
+HASHES_PER_BAND = range(5, 7)
 # The chance of missing a pair right at the threshold; more similar pairs are missed far less.
 MISS_RATE = 0.02
 # Larger buckets and groups of equal sets are cut into tiles of about this size, one task each.
 TILE_SIZE = 500
+_SAMPLED_PER_TILE = 10
+_BITMAPS = ("low_bits", "high_bits")
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -33,74 +37,116 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
     repeated = shapes.where(F.col("ids") > 1).select("shape", "shape").toDF("shape_a", "shape_b")
     pairs = candidates = materialize(_candidate_pairs(shapes, threshold).unionByName(repeated))
-    details = shapes.select("shape", "items", _tile_count("ids").alias("tiles"))
+    details = shapes.select("shape", "items", "ids")
     for side in "ab":
         of_side = details.toDF(*(f"{name}_{side}" for name in details.columns))
         pairs = lookup(pairs, of_side, f"shape_{side}", sample=candidates)
     pairs = pairs.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
     union = F.size("items_a") + F.size("items_b") - F.col("shared")
     pairs = pairs.withColumn("similarity", F.col("shared") / union)
+    pairs = materialize(pairs.where(F.col("similarity") >= threshold).drop("items_a", "items_b"))
+    # A shape that only one id has is named after it, so most pairs are complete already.
+    is_complete = (F.col("ids_a") == 1) & (F.col("ids_b") == 1)
+    complete = pairs.where(is_complete).select("shape_a", "shape_b", "shared", "similarity")
     members = lookup(sets.drop("items"), shapes.drop("items"), "digest")
-    return _member_pairs(pairs.where(F.col("similarity") >= threshold), members)
+    return _member_pairs(pairs.where(~is_complete), members).union(complete)
 
 
 def _candidate_pairs(shapes: DataFrame, threshold: float) -> DataFrame:
     """Distinct shapes that agree in a whole band and whose bitmaps do not rule them out."""
-    entries = materialize(_band_entries(shapes, threshold))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    buckets = materialize(sizes.select("bucket", _tile_count("count").alias("tiles")))
-    # Most entries are alone in their bucket and end here.
-    entries = materialize(lookup(entries, buckets, "bucket"))
-    entry = F.struct("shape", "size", "bitmap")
-    in_every_tile = entries.select("bucket", _every_tile("tiles"), entry.alias("a"))
-    in_own_tile = entries.select("bucket", _own_tile("shape", F.col("tiles")), entry.alias("b"))
+    count = shapes.count()
+    hashes, bands = _banding(count, threshold)
+    crowded = _crowded_buckets(shapes, hashes, bands)
+    entries = _band_entries(shapes, hashes, bands).join(crowded, "bucket", "left")
+    # Every two tiles of a bucket meet in a cell. Most buckets have one tile, and so one cell.
+    ends = F.least("own", "tile"), F.greatest("own", "tile")
+    cells = (
+        entries.fillna(1, "tiles")
+        .withColumn("own", _own_tile("shape", F.col("tiles")))
+        .select("*", _every_tile("tiles"))
+        .select(
+            F.xxhash64("bucket", *ends).alias("cell"),
+            F.signum(F.col("own") - F.col("tile")).cast("int").alias("side"),
+            *("shape", "size", *_BITMAPS),
+        )
+    )
+    # Both sides of the join read this one shuffle.
+    cells = spread(cells, count * bands, "cell")
     # Each differing bit, like each unit of difference in size, proves an item that only one has.
     least_unshared = F.greatest(
-        F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap"))),
+        sum(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in _BITMAPS),
         F.abs(F.col("a.size") - F.col("b.size")),
     )
     most_unshared = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold))
     return (
-        in_every_tile.join(in_own_tile.hint("merge"), ["bucket", "tile"])
-        .where((F.col("a.shape") < F.col("b.shape")) & (least_unshared <= most_unshared + 1e-6))
+        cells.alias("a")
+        .join(cells.alias("b").hint("merge"), "cell")
+        .where((F.col("a.shape") < F.col("b.shape")) & (F.col("a.side") + F.col("b.side") == 0))
+        .where(least_unshared <= most_unshared + 1e-6)
         .select(F.col("a.shape").alias("shape_a"), F.col("b.shape").alias("shape_b"))
         .distinct()
     )
 
 
-def _band_entries(shapes: DataFrame, threshold: float) -> DataFrame:
-    """One row per shape and band, with the `bucket` that the band's MinHash values name."""
-    wanted = 1 + ceil(log(1 + shapes.count(), CHANCE_FACTOR))
+def _banding(count: int, threshold: float) -> tuple[int, int]:
+    """The hashes per band for `count` shapes, and the bands that it takes to keep `MISS_RATE`."""
+    wanted = 1 + ceil(log(1 + count, CHANCE_FACTOR))
     hashes = min(max(wanted, HASHES_PER_BAND[0]), HASHES_PER_BAND[-1])
-    bands = ceil(log(MISS_RATE) / log(1 - threshold**hashes))
-    one = F.lit(1).cast("long")
-    bitmap = F.aggregate(
-        "items",
-        F.lit(0).cast("long"),
-        lambda bits, item: bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(item))),
+    return hashes, ceil(log(MISS_RATE) / log(1 - threshold**hashes))
+
+
+def _crowded_buckets(shapes: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """Each `bucket` that needs several `tiles`, going by a sample. No pair depends on the guess."""
+    fraction = min(1.0, _SAMPLED_PER_TILE / TILE_SIZE)
+    sizes = (
+        _band_entries(shapes.sample(fraction, seed=1), hashes, bands)
+        .groupBy("bucket")
+        .agg((F.count("*") / fraction).alias("entries"))
     )
+    tiles = sizes.select("bucket", _tile_count("entries").alias("tiles"))
+    return joined_by_own_size(materialize(tiles.where(F.col("tiles") > 1)))
+
+
+def _band_entries(shapes: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """One row per shape and band, with the `bucket` that the band's MinHash values name."""
+    bitmaps = [_bitmap(word).alias(name) for word, name in enumerate(_BITMAPS)]
     minima = [F.min(F.xxhash64("seeded", F.lit(number))) for number in range(hashes)]
     # The shuffle comes before the rows multiply; the grouping then needs none of its own.
+    by_shape = shapes.select("shape", "items", F.size("items").alias("size"), *bitmaps).repartition(
+        shuffle_partitions(shapes.sparkSession), "shape"
+    )
     return (
-        shapes.select("shape", "items", F.size("items").alias("size"), bitmap.alias("bitmap"))
-        .repartition(shuffle_partitions(shapes.sparkSession), "shape")
+        spread(by_shape, shapes.count() * bands, "shape")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("item", F.explode("items"))
         .withColumn("seeded", F.xxhash64("band", "item"))
-        .groupBy("shape", "size", "bitmap", "band")
+        .groupBy("shape", "size", *_BITMAPS, "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
 
 
+def _bitmap(word: int) -> Column:
+    """One word of a bitmap in which each of the `items` sets a single bit."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def with_item(bits: Column, item: Column) -> Column:
+        is_here = F.pmod(F.xxhash64(item), F.lit(len(_BITMAPS))) == word
+        bit = F.call_function("shiftleft", one, F.hash(item))
+        return bits.bitwiseOR(F.when(is_here, bit).otherwise(zero))
+
+    return F.aggregate("items", zero, with_item)
+
+
 def _member_pairs(shape_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn each matching pair of shapes into the pairs of the ids that have them, tile by tile."""
     members = members.select("shape", "id", _own_tile("id", _tile_count("ids")))
     tiles = members.groupBy(F.concat_ws("/", "shape", "tile")).agg(F.collect_list("id"))
-    tiles, pairs = materialize(tiles.toDF("tile", "ids")), shape_pairs.drop("items_a", "items_b")
+    tiles, pairs = materialize(tiles.toDF("tile", "ids")), shape_pairs
     for side in "ab":
         key = F.concat_ws("/", f"shape_{side}", "tile").alias(f"tile_{side}")
-        pairs = pairs.select("*", _every_tile(f"tiles_{side}")).select(*pairs.columns, key)
+        counted = pairs.withColumn("tiles", _tile_count(f"ids_{side}"))
+        pairs = counted.select("*", _every_tile("tiles")).select(*pairs.columns, key)
     pairs = stored = materialize(pairs)
     for side in "ab":
         pairs = lookup(pairs, tiles.toDF(f"tile_{side}", side), f"tile_{side}", sample=stored)

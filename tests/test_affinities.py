@@ -10,6 +10,8 @@ from aulastat.operators.baskets import frequent_itemsets
 from aulastat.plain_sql import plain_sql
 from aulastat.plans.affinities import similar_partners
 from aulastat.plans.duplicates import duplicate_partner_clusters, partner_name_matching
+from aulastat.session import TASK_ROWS_SETTING, overridden
+from aulastat.sinks import materialize
 from tests.comparing import rows_of, run_sql
 from tests.tables import frame, write_tables
 
@@ -41,6 +43,23 @@ def test_crowded_buckets_and_equal_sets_are_tiled_without_loss(spark, at_either_
     assert_nearly_all_and_nothing_else(rows_of(similarity.similar_sets(rows, 0.6)), true)
 
 
+def test_rows_per_set_stop_growing_and_keep_the_miss_rate():
+    hashes, bands = similarity._banding(10**9, 0.6)
+    assert (hashes, bands) == similarity._banding(10**4, 0.6)
+    assert (1 - 0.6**hashes) ** bands <= 0.02
+
+
+def test_band_entries_are_shuffled_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similarity, "TILE_SIZE", 20)
+    sets = [(each, [*range(30), 100 + each]) for each in range(90)]
+    shapes = materialize(frame(spark, "shape long, items array<long>", sets))
+    with overridden(spark, {TASK_ROWS_SETTING: "500"}):
+        candidates = similarity._candidate_pairs(shapes, 0.6)
+    assert sorted(candidates.collect()) == list(combinations(range(90), 2))
+    candidates.explain()
+    assert "ReusedExchange [cell" in capsys.readouterr().out
+
+
 def test_frequent_itemsets_with_baskets_that_hold_everything(spark):
     draw = random.Random(7)
     baskets = [sorted(draw.sample(range(9), draw.randint(1, 4))) for _ in range(97)]
