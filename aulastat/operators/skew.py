@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulastat.operators.sizes import estimated_bytes, fits_broadcast
-from aulastat.session import hot_key_rows, shuffle_partitions
+from aulastat.operators.sizes import estimated_bytes, fits_broadcast, spread
+from aulastat.session import hot_key_rows, shuffle_partitions, task_rows
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def lookup(
     key: str,
     how: str = "inner",
     sample: DataFrame | None = None,
-    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+    then: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Join `rows` to `details`, which has at most one row per `key`; both may be large.
 
@@ -74,15 +74,19 @@ def lookup(
     as `sample`. `how` is any join type that keeps or drops each of `rows` on its own.
 
     `then` is a next step that treats each key by itself. It runs before the two kinds of rows are
-    put together again, while the ordinary ones are still partitioned by their key.
+    put together again, while the ordinary ones are still partitioned by their key. As it may hold
+    all rows of its task in memory, the number of tasks then follows the number of rows.
     """
     sample = rows if sample is None else sample
+    held_rows = sample.count() if then else 0
+    then = then or (lambda joined: joined)
     if how in ("inner", "left_semi"):
         sample = sample.where(F.col(key).isNotNull())
-    hot = None if fits_broadcast(details) else find_hot_keys(sample, F.col(key))
+    rows_stay = fits_broadcast(details) and held_rows <= task_rows(rows.sparkSession)
+    hot = None if rows_stay else find_hot_keys(sample, F.col(key))
     if hot is None:
-        return then(rows.join(details, key, how))
-    ordinary = rows.where(~hot.condition).join(details, key, how)
+        return then(spread(rows, held_rows, key).join(details, key, how))
+    ordinary = spread(rows.where(~hot.condition), held_rows, key).join(details, key, how)
     frequent = rows.where(hot.condition).join(F.broadcast(details.where(hot.condition)), key, how)
     return then(ordinary).unionByName(then(frequent))
 
