@@ -8,6 +8,7 @@ from aulastat.functions.status import ADOPTED, NO_INFO, PARTNER_CHANGE_LABELS, c
 from aulastat.operators.adoptions import evidence, flags_per_season
 from aulastat.operators.grid import expand
 from aulastat.operators.seasons import in_seasons
+from aulastat.operators.sizes import spread
 from aulastat.plans import facts
 from aulastat.plans.portfolios import (
     build_portfolios,
@@ -87,12 +88,19 @@ def own_adoption_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The products and copies that each school adopted per season and category name."""
     crm = facts.dated(Crm(spark, source))
     copies = F.sum("copies").alias("copies")
-    products = facts.adoptions_once(crm, "copies").groupBy("partner_id", "season", "product_id")
-    return (
-        facts.of_known_partners(crm, facts.in_named_category(crm, products.agg(copies)))
-        .groupBy("partner_id", "season", "category")
-        .agg(F.count("*").alias("products"), copies)
+    keys, adoptions = ("partner_id", "season", "category"), crm["own_adoption"].count()
+    # Summed per lead first, so that a lead with very many rows does not fill a task.
+    products = (
+        facts.adoptions_once(crm, "copies")
+        .groupBy("lead_id", "partner_id", "season", "product_id")
+        .agg(copies)
+    )
+    totals = (
+        spread(facts.in_named_category(crm, products), adoptions, *keys)
+        .groupBy(*keys)
+        .agg(F.count_distinct("product_id").alias("products"), copies)
     )
+    return facts.of_known_partners(crm, spread(totals, adoptions, "partner_id"))
 
 
 def partner_category_grid(spark: SparkSession, source: Source, filters: Filters = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aulastat.jobs.loads import adoption_extract_load
 from aulastat.plain_sql import plain_sql
+from aulastat.plans.datasets import own_adoption_by_category
 from aulastat.session import TASK_ROWS_SETTING, overridden
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.tables import SEASON, write_tables
@@ -45,3 +46,10 @@ def test_adoptions_are_loaded_in_bounded_parts(spark, one_adoption_each, thresho
 def test_a_load_in_parts_counts_every_delivery(spark, awkward, as_if_large):
     expected = run_sql(awkward, plain_sql(adoption_extract_load))
     assert_same_rows(adoption_extract_load(spark, awkward), expected)
+
+
+def test_categories_are_summed_in_bounded_parts(spark, one_adoption_each, awkward, as_if_large):
+    totals = own_adoption_by_category(spark, one_adoption_each)
+    assert most_rows_per(totals, F.spark_partition_id()) < 1.5 * TASK_ROWS
+    expected = run_sql(awkward, plain_sql(own_adoption_by_category))
+    assert_same_rows(own_adoption_by_category(spark, awkward), expected)
