@@ -1,12 +1,17 @@
 """More rows make more tasks, not larger ones, although Spark would merge small partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from aulastat.jobs.loads import adoption_extract_load
+from aulastat.models.segments import _category_mixes
+from aulastat.operators.adoptions import numbered_names
 from aulastat.plain_sql import plain_sql
 from aulastat.plans.datasets import own_adoption_by_category
 from aulastat.session import TASK_ROWS_SETTING, overridden
+from aulastat.sources import Crm
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.tables import SEASON, write_tables
 
@@ -53,3 +58,11 @@ def test_categories_are_summed_in_bounded_parts(spark, one_adoption_each, awkwar
     assert most_rows_per(totals, F.spark_partition_id()) < 1.5 * TASK_ROWS
     expected = run_sql(awkward, plain_sql(own_adoption_by_category))
     assert_same_rows(own_adoption_by_category(spark, awkward), expected)
+
+
+def test_category_mixes_drop_repeats_in_bounded_parts(spark, one_adoption_each, capsys):
+    crm = Crm(spark, one_adoption_each)
+    mixes = _category_mixes(crm, numbered_names(crm["category"]))
+    mixes.explain()
+    assert re.search(r"\(lead_id#\w+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert rows_of(mixes.select("partner_id", "adoptions")) == [(each, 1) for each in range(ROWS)]
