@@ -10,6 +10,7 @@ from aulastat.models.segments import _category_mixes
 from aulastat.operators.adoptions import numbered_names
 from aulastat.plain_sql import plain_sql
 from aulastat.plans.datasets import own_adoption_by_category
+from aulastat.plans.estimates import approx_frequent_products
 from aulastat.session import TASK_ROWS_SETTING, overridden
 from aulastat.sources import Crm
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -66,3 +67,10 @@ def test_category_mixes_drop_repeats_in_bounded_parts(spark, one_adoption_each,
     mixes.explain()
     assert re.search(r"\(lead_id#\w+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert rows_of(mixes.select("partner_id", "adoptions")) == [(each, 1) for each in range(ROWS)]
+
+
+def test_frequent_products_drop_repeats_in_bounded_parts(spark, one_adoption_each, capsys):
+    frequent = approx_frequent_products(spark, one_adoption_each)
+    frequent.explain()
+    assert re.search(r"\(lead_id#\w+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert rows_of(frequent) == [(SEASON, 1, ROWS, ROWS)]
