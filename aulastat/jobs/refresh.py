@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
+from aulastat.operators.sizes import spread
 from aulastat.operators.stages import STAGE_COLUMNS
 from aulastat.plans import reports
 from aulastat.plans.portfolios import Portfolios, build_portfolios, overall_statuses
@@ -77,11 +78,22 @@ def report_changes(spark: SparkSession, source: Source, output: Output = None) -
 
 def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct lines of a report whose counts, `rows_before` and `rows_after`, differ."""
+    lines = before.withColumn("is_after", F.lit(False)).unionByName(
+        after.withColumn("is_after", F.lit(True))
+    )
+    if "partner_id" not in lines.columns:
+        return _unequal_counts(lines)
+    # A school has few lines, all distinct, so they are counted only after the shuffle. Those
+    # without a school are many copies of a few lines, which are counted ahead of it.
+    has_school = F.col("partner_id").isNotNull()
+    by_school = spread(lines.where(has_school), lines.count(), "partner_id")
+    return _unequal_counts(by_school).unionByName(_unequal_counts(lines.where(~has_school)))
+
+
+def _unequal_counts(lines: DataFrame) -> DataFrame:
     is_after = F.col("is_after")
     return (
-        before.withColumn("is_after", F.lit(False))
-        .unionByName(after.withColumn("is_after", F.lit(True)))
-        .groupBy(*before.columns)
+        lines.groupBy(*lines.drop("is_after").columns)
         .agg(F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after"))
         .where(F.col("rows_before") != F.col("rows_after"))
     )

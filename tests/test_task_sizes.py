@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aulastat.jobs.loads import adoption_extract_load
+from aulastat.jobs.refresh import changed_lines
 from aulastat.models.segments import _category_mixes
 from aulastat.operators.adoptions import numbered_names
 from aulastat.plain_sql import plain_sql
@@ -14,7 +15,7 @@ from aulastat.plans.estimates import approx_frequent_products
 from aulastat.session import TASK_ROWS_SETTING, overridden
 from aulastat.sources import Crm
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.tables import SEASON, write_tables
+from tests.tables import SEASON, frame, write_tables
 
 TASK_ROWS = 100
 ROWS = 20 * TASK_ROWS
@@ -74,3 +75,13 @@ def test_frequent_products_drop_repeats_in_bounded_parts(spark, one_adoption_eac
     frequent.explain()
     assert re.search(r"\(lead_id#\w+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert rows_of(frequent) == [(SEASON, 1, ROWS, ROWS)]
+
+
+def test_report_lines_are_compared_in_bounded_parts(spark):
+    schema, nameless = "partner_id long, status int", [(None, 3)]
+    before = frame(spark, schema, [(each, 1) for each in range(ROWS)] + nameless * 500)
+    after = frame(spark, schema, [(each, 2) for each in range(ROWS)] + nameless * 400)
+    changes = changed_lines(before, after)
+    assert most_rows_per(changes, F.spark_partition_id()) < 1.5 * TASK_ROWS
+    altered = [(each, *rest) for each in range(ROWS) for rest in [(1, 1, 0), (2, 0, 1)]]
+    assert rows_of(changes) == [(None, 3, 500, 400), *altered]
