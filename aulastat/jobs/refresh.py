@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulastat.functions.filters import Filters
-from aulastat.operators.sizes import spread
+from aulastat.operators.sizes import spread, task_count
 from aulastat.operators.stages import STAGE_COLUMNS
 from aulastat.plans import reports
 from aulastat.plans.portfolios import Portfolios, build_portfolios, overall_statuses
-from aulastat.session import side_by_side
-from aulastat.sinks import Output, Table, output_folder
+from aulastat.session import overridden, side_by_side
+from aulastat.sinks import Output, Table, materialize, output_folder
 from aulastat.sources import REPORT_TABLES, Crm, InputError, Source
 
 STATUS_REPORTS = (
@@ -70,7 +70,7 @@ def report_changes(spark: SparkSession, source: Source, output: Output = None) -
         earlier = {name: table.version() for name, table in _publish(crm, folder).items()}
     changes = []
     for name, table in _publish(crm.later(), folder).items():
-        lines = changed_lines(table.read(before=earlier[name] + 1), table.read())
+        lines = stored_changes(table.read(before=earlier[name] + 1), table.read())
         changes.append(lines.withColumn("report", F.lit(name)))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
     return stacked.select("report", *LINE_COLUMNS, "rows_before", "rows_after")
@@ -90,6 +90,19 @@ def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
     return _unequal_counts(by_school).unionByName(_unequal_counts(lines.where(~has_school)))
 
 
+def stored_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `changed_lines` of two stored reports, read in as many tasks as their lines need.
+
+    A stored line can take less than a byte, so by file size Spark would give one task millions.
+    """
+    changes = changed_lines(before, after)
+    tasks = task_count(after, before.unionByName(after).count())
+    if tasks <= 1:
+        return changes
+    with overridden(after.sparkSession, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        return materialize(changes)
+
+
 def _unequal_counts(lines: DataFrame) -> DataFrame:
     is_after = F.col("is_after")
     return (

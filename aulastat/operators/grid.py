@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.functions.text import sort_keys, text_order
-from aulastat.operators.sizes import is_catalogue_sized
+from aulastat.operators.sizes import is_catalogue_sized, spread, spread_in_order
 from aulastat.session import shuffle_partitions
 
 
@@ -30,25 +30,27 @@ def expand_in_order(
     interleave: Column,
     tiebreak: str,
     collation: str | None = None,
+    cells: int = 0,
 ) -> DataFrame:
     """Like `expand`, in the `text_order` of column `by` and then of the axis's first column.
 
     Sorting the finished grid would shuffle every cell. A row that is alone with its value of `by`
     is therefore sorted as one row and unrolled afterwards along the sorted axis. `interleave` must
     hold for rows that share their value, as their cells alternate and are sorted one by one. The
-    unique column `tiebreak` lets the sort spread a very frequent value over many tasks.
+    unique column `tiebreak` lets the sort spread a very frequent value over many tasks. Given about how
+    many `cells` the grid has, a larger grid is built and sorted in more tasks, not larger ones.
     """
 
     def order(label: Column) -> list[Column | str]:
         return [*text_order(F.col(by), collation), *text_order(label, collation), tiebreak]
 
     if not is_catalogue_sized(axis):
-        return expand(rows, axis).orderBy(order(F.col(axis.columns[0])))
+        return spread_in_order(expand(rows, axis), cells, order(F.col(axis.columns[0])))
     entries, entry = _sorted_entries(axis, collation), F.col("_entry")
-    return (
-        rows.withColumn("_entry", F.explode_outer(F.when(interleave, entries)))
-        .orderBy(order(entry[axis.columns[0]]))
-        .select(*rows.columns, F.inline(F.when(entry.isNull(), entries).otherwise(F.array(entry))))
+    rows = spread(rows, cells, tiebreak)
+    unsorted = rows.withColumn("_entry", F.explode_outer(F.when(interleave, entries)))
+    return spread_in_order(unsorted, cells, order(entry[axis.columns[0]])).select(
+        *rows.columns, F.inline(F.when(entry.isNull(), entries).otherwise(F.array(entry)))
     )
 
 

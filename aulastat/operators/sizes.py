@@ -6,7 +6,7 @@ number of schools and are normally broadcast, but even their size is checked eac
 
 from math import ceil, prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulastat.session import broadcast_threshold, catalogue_limit, shuffle_partitions, task_rows
@@ -52,6 +52,19 @@ def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     once they are sorted and grouped. It leaves a given number of partitions alone. Rows that one
     task could take as a whole are returned as they are.
     """
-    spark = rows.sparkSession
-    tasks = ceil(row_count / task_rows(spark))
+    spark, tasks = rows.sparkSession, task_count(rows, row_count)
     return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys) if tasks > 1 else rows
+
+
+def spread_in_order(rows: DataFrame, row_count: int, order: list[Column | str]) -> DataFrame:
+    """Sort up to `row_count` rows as `orderBy` does, in as many tasks as `spread` would take."""
+    spark, tasks = rows.sparkSession, task_count(rows, row_count)
+    if tasks <= 1:
+        return rows.orderBy(order)
+    ranges = rows.repartitionByRange(max(tasks, shuffle_partitions(spark)), *order)
+    return ranges.sortWithinPartitions(order)
+
+
+def task_count(rows: DataFrame, row_count: int) -> int:
+    """The fewest tasks that `row_count` of the `rows` should be shared among."""
+    return ceil(row_count / task_rows(rows.sparkSession))

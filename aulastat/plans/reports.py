@@ -156,6 +156,7 @@ def category_report(crm: Crm, portfolios: Portfolios, collation: str | None = No
         interleave=is_current & (F.col("has_namesake") | F.col("name").isNull()),
         tiebreak="partner_id",
         collation=collation,
+        cells=portfolios.schools.count() * portfolios.sold.count(),
     )
     current, prev = (category_status(f"adopted_{at}", f"other_{at}") for at in ("current", "prev"))
     statuses = {

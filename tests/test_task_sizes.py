@@ -1,17 +1,19 @@
 """More rows make more tasks, not larger ones, although Spark would merge small partitions."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from aulastat.jobs.loads import adoption_extract_load
-from aulastat.jobs.refresh import changed_lines
+from aulastat.jobs.refresh import changed_lines, stored_changes
 from aulastat.models.segments import _category_mixes
 from aulastat.operators.adoptions import numbered_names
 from aulastat.plain_sql import plain_sql
 from aulastat.plans.datasets import own_adoption_by_category
 from aulastat.plans.estimates import approx_frequent_products
+from aulastat.plans.reports import category_status_change
 from aulastat.session import TASK_ROWS_SETTING, overridden
 from aulastat.sources import Crm
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -85,3 +87,29 @@ def test_report_lines_are_compared_in_bounded_parts(spark):
     assert most_rows_per(changes, F.spark_partition_id()) < 1.5 * TASK_ROWS
     altered = [(each, *rest) for each in range(ROWS) for rest in [(1, 1, 0), (2, 0, 1)]]
     assert rows_of(changes) == [(None, 3, 500, 400), *altered]
+
+
+def test_namesakes_are_sorted_in_bounded_parts(spark, tmp_path, at_either_size):
+    schools, categories = range(ROWS // 10), range(10)
+    folder = write_tables(
+        tmp_path,
+        category=[(each, f"Artes {each}") for each in categories],
+        product=[(each, "a", each) for each in categories],
+        partner=[(each, f"Escuela {each % 7}") for each in schools],
+        crm_lead=[(each, each, SEASON) for each in schools],
+        own_adoption=[(each, each, each % 10) for each in schools],
+    )
+    report = category_status_change(spark, folder)
+    lines = report.select("name", "category", "partner_id", F.spark_partition_id()).collect()
+    assert max(Counter(line[-1] for line in lines).values()) < 1.5 * TASK_ROWS
+    cells = [(f"Escuela {each % 7}", f"Artes {at}", each) for each in schools for at in categories]
+    assert [line[:-1] for line in lines] == sorted(cells)
+
+
+def test_stored_report_lines_are_scanned_in_bounded_parts(spark, tmp_path):
+    lines = spark.range(0, 4 * ROWS, numPartitions=4 * ROWS // TASK_ROWS).toDF("partner_id")
+    lines.write.parquet(folder := str(tmp_path / "lines"))
+    after = spark.read.parquet(folder).withColumn("scan_task", F.spark_partition_id())
+    changes = stored_changes(after.limit(0), after)
+    assert most_rows_per(changes, F.col("scan_task")) < 1.5 * TASK_ROWS
+    assert rows_of(changes.drop("scan_task")) == [(each, 0, 1) for each in range(4 * ROWS)]
