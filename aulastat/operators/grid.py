@@ -37,8 +37,8 @@ def expand_in_order(
     Sorting the finished grid would shuffle every cell. A row that is alone with its value of `by`
     is therefore sorted as one row and unrolled afterwards along the sorted axis. `interleave` must
     hold for rows that share their value, as their cells alternate and are sorted one by one. The
-    unique column `tiebreak` lets the sort spread a very frequent value over many tasks. Given about how
-    many `cells` the grid has, a larger grid is built and sorted in more tasks, not larger ones.
+    unique column `tiebreak` lets the sort spread a very frequent value over many tasks. Given about
+    how many `cells` the grid has, a larger grid is built and sorted in more tasks, not larger ones.
     """
 
     def order(label: Column) -> list[Column | str]:
