near_duplicate_groups: move less text in the second pass

Symptom: Shuffle grew faster than the corpus: 152 MB on 0.10 GB of documents, 918 MB on 0.51 GB.
Evidence: The second pass made over half of it. It shuffled the shingles of all undecided documents twice (236 MB), then fetched each text again for every bucket it was in (162,495 rows, 264 MB).
Fix: Buckets with the same lowest document share their tiles where that moves less text, and shingles are counted only in buckets with many centres. A link still needs a common bucket, and a wordless text under a repeated id no longer breaks its tile.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 533 -> 535 s, shuffle 1.57 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.99 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 3533 -> 2266 s, shuffle 22.90 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 21.16 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1102 -> 638 MB; with hot keys, at 0.6 GB of input CPU 592 -> 531 s, shuffle 0.78 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.88 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 138 -> 101 MB.

@@ -17,6 +17,8 @@ from aulastat.sinks import materialize
 
 # Centres and members meet in tiles of about this many shingles a side, each with its own key.
 _TILE_SHINGLES = 60_000
+# Comparing a text with up to this many centres is cheaper than shuffling its shingles.
+_FEW_CENTRES = 64
 
 
 @dataclass(frozen=True)
@@ -127,35 +129,84 @@ def _central_stars(members: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame, heads: DataFrame) -> DataFrame:
-    placed = _with_component(members.drop("count"), heads)
+    placed = _with_component(members, heads)
     return lookup(placed, _crossing(placed, "bucket"), "bucket", "left_semi", sample=members)
 
 
 def _remaining_stars(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Stars that hold every link that could still join two components within a bucket.
 
-    A document cannot have more in common with any one partner than with all other components
-    together. That count takes linear time, and rules out the documents that share only
-    boilerplate. Of the rest, each one outside its bucket's main component becomes a centre.
+    Each document outside its bucket's main component becomes a centre. A tile has one row per
+    document, with the `buckets` that it is there for.
     """
-    able = unsettled.join(_shared_counts(unsettled, texts, similarity), "doc_id")
-    shared, size = F.col("shared"), F.col("size")
-    able = materialize(able.where(similarity.is_reached(shared, size + shared)))
-    parts = able.groupBy("bucket", "component_id").agg(F.sum(size).alias("size"))
+    able = materialize(_able_to_link(unsettled, texts, similarity))
+    size, first = F.col("size"), F.min("doc_id").alias("first")
+    parts = able.groupBy("bucket", "component_id").agg(F.sum(size).alias("size"), first)
     buckets = parts.groupBy("bucket").agg(
+        F.min("first").alias("first"),
         F.max_by("component_id", F.struct(size, "component_id")).alias("main"),
         _slices(F.sum(size)).alias("slices"),
         _slices(F.sum(size) - F.max(size)).alias("centre_slices"),
     )
     able = lookup(able, for_joining(buckets.where("centre_slices > 0")), "bucket")
-    centres = able.where(F.col("component_id") != F.col("main")).withColumns(
-        {"is_centre": F.lit(True), "row": _own("centre_slices"), "column": _every("slices")}
+    is_centre = F.col("component_id") != F.col("main")
+    able = _bundled(materialize(able.withColumn("is_centre", is_centre).drop("main")))
+    centres = able.where("is_centre").withColumns(
+        {"row": _own("centre_slices"), "column": _every("slices")}
     )
     members = able.withColumns(
         {"is_centre": F.lit(False), "row": _every("centre_slices"), "column": _own("slices")}
     )
-    tile = F.xxhash64("bucket", "row", "column").alias("tile")
-    return centres.union(members).select(tile, "is_centre", "doc_id", "component_id")
+    tile = F.xxhash64("bundle", "row", "column").alias("tile")
+    seats = centres.union(members).groupBy(tile, "doc_id", "component_id")
+    return seats.agg(
+        F.max("is_centre").alias("is_centre"), F.collect_set("bucket").alias("buckets")
+    )
+
+
+def _bundled(members: DataFrame) -> DataFrame:
+    """Add the `bundle` of buckets that are tiled as one, and give its slices instead of theirs.
+
+    Similar documents meet in many bands, and each bucket would fetch their texts again. So buckets
+    with the same `first` document share their tiles, unless that would move more text in all.
+    """
+    size, is_centre = F.col("size"), F.col("is_centre")
+    copies = F.col("centre_slices") + F.when(is_centre, F.col("slices")).otherwise(0)
+    documents = members.groupBy("first", "doc_id", "size").agg(
+        F.max(is_centre).alias("is_centre"), F.sum(copies).alias("copies")
+    )
+    total, of_centres = F.sum(size), F.sum(F.when(is_centre, size))
+    moved_as_one = total * _slices(of_centres) + of_centres * _slices(total)
+    bundles = documents.groupBy("first").agg(
+        _slices(total).alias("joint_slices"),
+        _slices(of_centres).alias("joint_centre_slices"),
+        (moved_as_one < F.sum(size * F.col("copies"))).alias("saves"),
+    )
+    members = lookup(members, for_joining(bundles.where("saves")), "first", "left")
+    return members.withColumns(
+        {
+            "bundle": F.when(F.col("saves"), F.col("first")).otherwise(F.col("bucket")),
+            "slices": F.coalesce("joint_slices", "slices"),
+            "centre_slices": F.coalesce("joint_centre_slices", "centre_slices"),
+        }
+    )
+
+
+def _able_to_link(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rid the buckets that would have many centres of the documents that share only boilerplate.
+
+    A document cannot have more in common with any one partner than with all other components
+    together. That count takes linear time, whereas comparing a crowd does not.
+    """
+    large = unsettled.where(F.col("count") > _FEW_CENTRES)
+    parts = large.groupBy("bucket", "component_id").count()
+    is_crowded = (F.sum("count") - F.max("count") > _FEW_CENTRES).alias("is_crowded")
+    crowded = for_joining(parts.groupBy("bucket").agg(is_crowded).where("is_crowded"))
+    crowds = lookup(large, crowded, "bucket", "left_semi")
+    able = crowds.join(_shared_counts(crowds, texts, similarity), "doc_id")
+    shared, size = F.col("shared"), F.col("size")
+    able = able.where(similarity.is_reached(shared, size + shared)).drop("shared")
+    return lookup(unsettled, crowded, "bucket", "left_anti").unionByName(able).drop("count")
 
 
 def _shared_counts(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -190,6 +241,9 @@ def _confirmed(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Components are merged as links turn up, so a tile gives fewer links than it has rows."""
     shingles, bounds = minhash.shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
+    # A repeated id brings all its texts along, wordless ones too.
+    if not (has_words := np.diff(bounds) > 0).all():
+        tile, bounds = tile.filter(has_words), np.unique(bounds)
     distinct, numbers = np.unique(shingles, return_inverse=True)
     sizes, component = np.diff(bounds), tile["component_id"].to_numpy().copy()
     links = []
@@ -197,12 +251,26 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         holds = np.zeros(len(distinct), np.int64)
         holds[numbers[bounds[centre] : bounds[centre + 1]]] = 1
         common = np.add.reduceat(holds[numbers], bounds[:-1])
-        low, *higher = np.unique(component[similarity.is_reached(common, sizes + sizes[centre])])
-        links += [(high, low) for high in higher]
-        component[np.isin(component, higher)] = low
+        is_similar = similarity.is_reached(common, sizes + sizes[centre])
+        others = np.flatnonzero(is_similar & (component != component[centre]))
+        if len(others):
+            low, *higher = np.unique(component[[centre, *_bucket_mates(tile, centre, others)]])
+            links += [(high, low) for high in higher]
+            component[np.isin(component, higher)] = low
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["high", "low"])
 
 
+def _bucket_mates(tile: pa.Table, centre: int, others: np.ndarray) -> np.ndarray:
+    """The `others` that share a bucket with `centre`, so that bundling changes no group.
+
+    A tile without `buckets` is one central star, in which all of them do.
+    """
+    if "buckets" not in tile.column_names:
+        return others
+    own, *theirs = map(set, tile["buckets"].take([centre, *others]).to_pylist())
+    return others[[not own.isdisjoint(each) for each in theirs]]
+
+
 def _with_component(rows: DataFrame, heads: DataFrame) -> DataFrame:
     placed = rows.join(heads.toDF("doc_id", "component_id"), "doc_id", "left")
     return placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))

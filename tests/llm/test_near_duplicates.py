@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from aulastat.llm import minhash, near_duplicates, queries
-from aulastat.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from aulastat.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.comparing import rows_of
 from tests.llm.texts import (
     DOCUMENT,
@@ -74,6 +74,64 @@ def test_the_later_stars_find_every_link_that_the_first_ones_leave(spark, monkey
     assert rows_of(groups.drop("n_rows")) == brute_force(texts)
 
 
+def ids_passed_to(monkeypatch, name):
+    """A list that gets the sorted `doc_id` column of the first argument of each call of a step."""
+    step, calls = getattr(near_duplicates, name), []
+
+    def recording(rows, *others):
+        calls.append(sorted(row.doc_id for row in rows.collect()))
+        return step(rows, *others)
+
+    monkeypatch.setattr(near_duplicates, name, recording)
+    return calls
+
+
+def test_near_misses_are_fetched_once_and_their_shingles_are_not_shuffled(spark, monkeypatch):
+    compared = ids_passed_to(monkeypatch, "_confirmed")
+    counted = ids_passed_to(monkeypatch, "_shared_counts")
+    prose = Prose(2)
+    core, parts = prose.text(700), [prose.text(130) for _ in range(3)]
+    texts = [f"{parts[number - 1]} {core} {parts[number]}" for number in range(3)]
+    groups = group_near_duplicates(documents(spark, texts), Similarity(percent=80))
+    assert rows_of(groups.select("component_id")) == [(0,), (1,), (2,)]
+    # One tile serves all the buckets that 0 is in, and one those that 1 and 2 have to themselves.
+    assert compared[-1] == [0, 1, 1, 2, 2]
+    assert counted == [[]]
+
+
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared(spark, monkeypatch):
+    compared = ids_passed_to(monkeypatch, "_confirmed")
+    prose = Prose(3)
+    passage = prose.text(70)
+    texts = [f"{passage} {prose.text(30)}" for _ in range(600)]
+    groups = group_near_duplicates(documents(spark, texts), Similarity(bands=1, band_rows=1))
+    assert rows_of(groups.drop("n_rows")) == brute_force(texts)
+    assert len(compared[0]) > near_duplicates._FEW_CENTRES > len(compared[1])
+
+
+def test_a_tile_links_only_texts_that_have_words_and_share_a_bucket():
+    tile = {
+        "text": [*[Prose(4).text(50)] * 3, "", " "],
+        "component_id": [1, 2, 3, 1, 2],
+        "is_centre": [False, False, True, True, False],
+        "buckets": [[10], [10, 20], [20, 30], [10], [10, 20]],
+    }
+    assert rows_of(near_duplicates._links_in_tile(pa.table(tile), Similarity())) == [(3, 2)]
+
+
+def test_the_later_stars_with_repeated_and_missing_ids_and_texts(spark, monkeypatch):
+    first_stars = near_duplicates._central_stars
+    monkeypatch.setattr(near_duplicates, "_central_stars", lambda rows: first_stars(rows).limit(0))
+    one, other = (" ".join(f"{letter}{number}" for number in range(60)) for letter in "ab")
+    rows = [(1, one), (2, f"{one} x"), (2, other), (3, f"{other} y z"), (None, one), (4, None)]
+    assert rows_of(group_near_duplicates(frame(spark, DOCUMENT, rows * 2))) == [
+        (1, 56, 1, True, 2),
+        (2, 57, 1, False, 4),
+        (3, 58, 1, False, 2),
+        (4, 0, 4, True, 2),
+    ]
+
+
 @pytest.mark.parametrize("words", [12, 60, 3000])
 def test_densified_signatures_agree_as_often_as_the_sets_overlap(words):
     errors = []
