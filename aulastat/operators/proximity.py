@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from aulastat.operators.skew import lookup
 from aulastat.operators.timelines import Timelines, along_timelines
+from aulastat.session import hot_key_rows
+from aulastat.sinks import materialize
 
 
 def close_pairs(sightings: DataFrame, reach: int) -> DataFrame:
@@ -16,21 +18,30 @@ def close_pairs(sightings: DataFrame, reach: int) -> DataFrame:
     A sighting stays open for `reach`. Sweeping through time, each arrival matches the open
     sightings of the other kind, so n rows on a lead cost a sort and not n squared.
     """
-    candidates = lookup(sightings, _leads_with_both_kinds(sightings, reach), "lead_id", "left_semi")
+    leads = materialize(_leads_with_both_kinds(sightings, reach))
+    # Hot keys are looked for only where the busy leads are, and nowhere if there is none.
+    lowest, highest = leads.where("is_busy").agg(F.min("lead_id"), F.max("lead_id")).first()
+    busy = sightings.where(F.col("lead_id").between(lowest, highest))
+    candidates = lookup(sightings, leads.where("meet"), "lead_id", "left_semi", sample=busy)
     return along_timelines(
         _steps(candidates, reach),
         ["lead_id"],
         ["at", "step", "is_own", "id"],
         _sweep,
-        sample=_steps(sightings, reach),
+        sample=_steps(busy, reach),
     )
 
 
 def _leads_with_both_kinds(sightings: DataFrame, reach: int) -> DataFrame:
-    """Most leads drop out here: the time spans of their two kinds do not come within reach."""
+    """Most leads drop out here: the time spans of their two kinds do not `meet` within reach.
+
+    A lead that `is_busy` enough to be a hot key is listed either way.
+    """
     own, rival = F.when(F.col("is_own"), F.col("micros")), F.when(~F.col("is_own"), F.col("micros"))
     meet = (F.min(own) - reach <= F.max(rival)) & (F.min(rival) - reach <= F.max(own))
-    return sightings.groupBy("lead_id").agg(meet.alias("meet")).where("meet")
+    is_busy = F.count("*") >= hot_key_rows(sightings.sparkSession)
+    leads = sightings.groupBy("lead_id").agg(meet.alias("meet"), is_busy.alias("is_busy"))
+    return leads.where("meet OR is_busy")
 
 
 def _steps(sightings: DataFrame, reach: int) -> DataFrame:

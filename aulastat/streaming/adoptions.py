@@ -180,7 +180,8 @@ def stream_contested_leads(
             )
         else:
             contested = close_pairs(batch.rows, reach)
-        flags.upsert(contested, ["lead_id"], batch.version)
+        # A write in key order reads its rows twice, and would repeat the sweep.
+        flags.upsert(materialize(contested), ["lead_id"], batch.version)
         history.append(batch.rows, batch.version)
 
     options = pace.source_options(spark)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from aulastat.plain_sql import plain_sql
+from aulastat.session import HOT_KEY_ROWS_SETTING, overridden
 from aulastat.sinks import Table, tables
 from aulastat.sources import SCHEMAS
 from aulastat.streaming import Pace, adoptions, leads
@@ -26,6 +27,7 @@ STREAMS = {
 }
 STREAMED_TABLES = ("own_adoption", "rival_adoption", "lead_change")
 FILE_BY_FILE = Pace(files_per_batch=1)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -49,7 +51,14 @@ def test_shuffled_deliveries_with_a_stop_inside_a_batch(spark, tmp_path, monkeyp
     run_and_check()
 
 
-@pytest.mark.parametrize("job", [adoptions.stream_weekly_adoptions, leads.stream_stage_report])
+@pytest.mark.parametrize(
+    "job",
+    [
+        adoptions.stream_weekly_adoptions,
+        adoptions.stream_contested_leads,
+        leads.stream_stage_report,
+    ],
+)
 def test_a_finished_batch_that_is_replayed_counts_once(spark, awkward, tmp_path, job):
     job(spark, awkward, tmp_path)
     # Without its entry in the commit log, Spark takes the batch for unfinished.
@@ -133,6 +142,34 @@ def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, job)
     assert 0 < max(scans) <= len(ids) / 4
 
 
+def test_contested_leads_does_not_search_for_hot_keys_unless_a_lead_is_busy(spark, tmp_path):
+    ids = range(5000)
+    source = write_tables(
+        tmp_path / "in",
+        own_adoption=[(each, each, 1, 1, day(0)) for each in ids],
+        rival_adoption=[(each, each, None, day(each % 400)) for each in ids],
+    )
+    job = adoptions.stream_contested_leads
+    with overridden(spark, {**NO_BROADCAST, HOT_KEY_ROWS_SETTING: "100"}):
+        with rows_scanned(spark) as scans:
+            flags = job(spark, source, tmp_path / "out")
+    assert_same_rows(flags, run_sql(source, plain_sql(job)))
+    # One pass stores the batch, two find the matches and two put it into the history in order.
+    assert sum(scans) < 5.5 * 2 * len(ids)
+
+
+def test_contested_leads_with_copies_nulls_and_busy_leads(spark, tmp_path, as_if_large):
+    own = [(1, day(0)), (1, None), (None, day(0)), (3, day(0)), *[(2, day(0)), (4, day(0))] * 30]
+    rival = [(1, day(7)), (1, None), (None, day(0)), (3, day(7.01)), (4, day(-1)), (4, day(1))]
+    source = write_tables(
+        tmp_path / "in",
+        own_adoption=[(row, lead, None, None, at) for row, (lead, at) in enumerate(own)] * 2,
+        rival_adoption=[(row, lead, None, at) for row, (lead, at) in enumerate(rival)] * 2,
+    )
+    flags = adoptions.stream_contested_leads(spark, source, tmp_path / "out")
+    assert rows_of(flags) == [(1, 1, day(7)), (4, 60, day(0))]
+
+
 def test_a_stage_that_its_last_lead_has_left_is_gone_from_the_stored_report(spark, tmp_path):
     source = write_tables(
         tmp_path / "in", place=[(1, "Norte")], crm_stage=[(4,), (5,)], enrolment=[(1, 1, 1, 30)]
