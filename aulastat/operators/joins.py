@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulastat.operators.sizes import fits_broadcast
 from aulastat.operators.skew import lookup
 
 # A batch's keys are summed up as this many ranges, which are found from this many cells at most.
@@ -23,24 +24,29 @@ def join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())
 
 
-def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def touched_by(batch: DataFrame, key: str, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """Selects the rows of a large table whose integer `key` occurs in a stored, smaller `batch`.
 
     If the table is ordered by that key, everything outside a few ranges is skipped. As long as
-    Spark can broadcast the batch, the large table is not shuffled.
+    Spark can broadcast the batch, the large table is not shuffled. Beyond that, unless `exact`,
+    all rows in the ranges are kept, which spares a shuffle if a join on the key follows anyway.
     """
     is_near, keys = _in_key_ranges(batch, key), batch.select(key).distinct()
+    if not exact and not fits_broadcast(keys):
+        return lambda rows: rows.where(is_near)
     return lambda rows: lookup(rows.where(is_near), keys, key, "left_semi")
 
 
 def _in_key_ranges(batch: DataFrame, key: str) -> Column:
     """A filter for the scan that covers the batch's keys, but leaves out the widest gaps."""
-    for shift in (0, 10, 20, 35, 52):
+    # Trying single keys first would shuffle all those of a large batch, only to find too many.
+    for shift in (0, 10, 20, 35, 52) if fits_broadcast(batch) else (10, 20, 35, 52):
         cells = batch.select(F.shiftright(key, shift)).dropna().distinct().take(_MAX_CELLS + 1)
         if len(cells) <= _MAX_CELLS:
             break
     cells = sorted(cell for (cell,) in cells)
-    gaps = sorted(nlargest(MAX_RANGES - 1, pairwise(cells), key=lambda gap: gap[1] - gap[0]))
+    gaps = [(low, high) for low, high in pairwise(cells) if high - low > 1]
+    gaps = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     ends = [*cells[:1], *chain(*gaps), *cells[-1:]]
     ranges = [
         f"{key} >= {low << shift} AND {key} <= {(high + 1 << shift) - 1}"

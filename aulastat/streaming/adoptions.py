@@ -88,7 +88,8 @@ def stream_sold_categories(
     seen = Table(spark, f"{folder}/counted_adoptions", "adoption_id")
     buyers = Table(spark, f"{folder}/buyers", "partner_id")
     leads = crm["crm_lead"].select("lead_id", "partner_id")
-    leads_of = static_index(leads, "lead_id", f"{folder}/leads", crm.fingerprint(["crm_lead"]))
+    label = crm.fingerprint(["crm_lead"])
+    leads_of = static_index(leads, "lead_id", f"{folder}/leads", label, exact=False)
 
     def apply(batch: Batch) -> None:
         fresh = batch.first_deliveries(seen)

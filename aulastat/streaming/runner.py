@@ -116,14 +116,15 @@ def run_stream(
 
 
 def static_index(
-    rows: DataFrame, key: str, path: str, label: str | None
+    rows: DataFrame, key: str, path: str, label: str | None, exact: bool = True
 ) -> Callable[[DataFrame], DataFrame]:
     """A look-up of those `rows` whose `key` occurs in a batch, at a cost that follows the batch.
 
     The rows are stored in key order under the `label` of their inputs, once per change of those.
+    Unless `exact`, a large batch also gets the rows with keys near its own.
     """
     stored = Table(rows.sparkSession, path, cluster_by=key).refresh(label, lambda: rows)
-    return lambda batch: touched_by(batch, key)(stored)
+    return lambda batch: touched_by(batch, key, exact)(stored)
 
 
 def read_or_empty(table: Table, schema: str) -> DataFrame:

@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from aulastat.operators.joins import touched_by
 from aulastat.plain_sql import plain_sql
 from aulastat.session import HOT_KEY_ROWS_SETTING, overridden
-from aulastat.sinks import Table, tables
+from aulastat.sinks import Table, materialize, tables
 from aulastat.sources import SCHEMAS
 from aulastat.streaming import Pace, adoptions, leads
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -170,6 +171,30 @@ def test_contested_leads_with_copies_nulls_and_busy_leads(spark, tmp_path, as_if
     assert rows_of(flags) == [(1, 1, day(7)), (4, 60, day(0))]
 
 
+def test_a_large_batch_is_read_once_to_select_its_ranges_without_a_join(spark, as_if_large):
+    batch = materialize(spark.range(100 * 1024).union(spark.range(200 * 1024, 201 * 1024)))
+    with rows_scanned(spark) as scans:
+        selected = touched_by(batch, "id", exact=False)(spark.range(-5000, 300_000))
+    assert selected.count() == 101 * 1024
+    assert sum(scans) == 101 * 1024
+    plan = selected._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count(">=") == 2
+
+
+def test_sold_categories_with_copies_nulls_and_unknown_leads(spark, tmp_path, at_either_size):
+    sales = [(1, 1, day(1)), (1, 2, day(3)), (2, 1, None), (5, 3, None), (1, None, day(0))]
+    sales += [(lead, 1, day(9)) for lead in (None, 4, 6)]
+    source = write_tables(
+        tmp_path / "in",
+        category=[(1, "Artes"), (2, "Artes"), (3, None)],
+        product=[(each, None, each) for each in (1, 2, 3)],
+        crm_lead=[(1, 7, SEASON), (2, None, SEASON), (3, 8, SEASON), (4, 9), (5, 7, SEASON)],
+        own_adoption=[(row, lead, item, 1, at) for row, (lead, item, at) in enumerate(sales)] * 2,
+    )
+    sold = adoptions.stream_sold_categories(spark, source, tmp_path / "out")
+    assert rows_of(sold) == [(None, 1, 1, None, None), ("Artes", 3, 1, day(1), day(3))]
+
+
 def test_a_stage_that_its_last_lead_has_left_is_gone_from_the_stored_report(spark, tmp_path):
     source = write_tables(
         tmp_path / "in", place=[(1, "Norte")], crm_stage=[(4,), (5,)], enrolment=[(1, 1, 1, 30)]
